@@ -32,17 +32,16 @@ def parse_unless_plain(text: Column, fields: Sequence[str]) -> Column:
     A *plain* text holds exactly ``fields``, in order, as integers. Nearly all of a healthy feed is plain, and
     recognising that costs a fraction of parsing it, so plain texts give null here.
 
-    Any other text is parsed as the first item of an array whose second item holds the text's own hash. The hash
-    comes back in second place only if the text was exactly one JSON value.
+    Any other text is parsed in an array, between two seals that hold the text's own hash. They come back in first and
+    third place only if the text was exactly one JSON value.
     """
     if not fields or not all(re.fullmatch(r"[\w-]+", field) for field in fields):
         raise ValueError(f"field names must consist of letters, digits, '_' and '-', got {list(fields)}")
     plain = r"^\{" + ", ?".join(f'"{field}": ?{_SHORT_INTEGER}' for field in fields) + r"\}\z"
     item = StructType([StructField(field, VariantType()) for field in fields])
     schema = StructType([StructField("items", ArrayType(item)), StructField("malformed", StringType())])
-    sealed = F.concat(
-        F.lit('{"items":['), text, F.lit(f',{{"{fields[0]}":'), F.xxhash64(text).cast("string"), F.lit("}]}")
-    )
+    seal = F.concat(F.lit(f'{{"{fields[0]}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return F.when(~text.rlike(plain), F.from_json(sealed, schema, _STANDARD_JSON))
 
 
@@ -54,12 +53,10 @@ def describe_fields(text: Column, parsed: Column, fields: Sequence[str]) -> Colu
     the last wins. Fields mean something only where the shape is ``object``.
     """
     plain = text.isNotNull() & parsed.isNull()
-    document, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[fields[0]]
-    one_object = (
-        parsed["malformed"].isNull()
-        & document.isNotNull()
-        & (F.try_variant_get(seal, "$", "bigint") == F.xxhash64(text))
-    )
+    opening, document, closing = (F.get(parsed["items"], place) for place in range(3))
+    one_object = parsed["malformed"].isNull() & document.isNotNull()
+    for seal in (opening, closing):
+        one_object &= seal[fields[0]].try_cast("bigint") == F.xxhash64(text)
     shape = (
         F.when(plain | one_object, "object").when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("not_object")
     )

@@ -32,16 +32,10 @@ def end_of_time() -> Column:
     return F.timestamp_millis(F.lit(2 * SHIFT_MS))
 
 
-def event_ms(stream_timestamp: ColumnOrName) -> Column:
-    """The inverse of ``stream_time``."""
-    return F.unix_millis(as_column(stream_timestamp)) - SHIFT_MS
-
-
 def duration(length_ms: int) -> str:
     return f"{length_ms} milliseconds"
 
 
-def stream_window(window_ms: int, slide_ms: int | None = None) -> Column:
-    """Spark's ``window`` over stream time, aligned to event time 0."""
-    slide_ms = slide_ms or window_ms
-    return F.window(STREAM_TIME, duration(window_ms), duration(slide_ms), duration(SHIFT_MS % slide_ms))
+def stream_window(window_ms: int) -> Column:
+    """Spark's tumbling ``window`` over stream time, aligned to event time 0."""
+    return F.window(STREAM_TIME, duration(window_ms), startTime=duration(SHIFT_MS % window_ms))

@@ -34,7 +34,8 @@ def cluster_keys(behaviour: DataFrame, clusters: int = 4, seed: int = 0) -> Data
     """
     behaviour = materialize(behaviour)
     kinds = materialize(behaviour.groupBy(*FEATURES).agg(F.count("*").alias("keys")))
-    if kinds.count() < 2:
+    clusters = min(clusters, kinds.count())
+    if clusters < 2:
         return behaviour.withColumn("cluster_no", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     k_means = KMeans(k=clusters, seed=seed, weightCol="keys", predictionCol="cluster_no", maxIter=100, tol=1e-5)

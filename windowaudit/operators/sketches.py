@@ -15,6 +15,7 @@ from windowaudit.rules import DEFAULT_RULES, AuditRules
 
 # 2^14 registers: at most 16 KiB per summary, for a standard error of 0.8%.
 _KEY_SUMMARY_BITS = 14
+_LAG_SUMMARY_SIZE = 4096
 # Per-task summaries of heavy keys are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 # A block of the event filter is 8 words with one bit set in each. At 16 bits per event, about 1 in 1,000 absent
@@ -50,15 +51,18 @@ def roll_up_keys(summaries: DataFrame) -> DataFrame:
     )
 
 
-def lag_quantiles(arrivals: DataFrame, percents: Mapping[str, int], rank_error: float = 0.001) -> DataFrame:
-    """Per source and hour of arrival: percentiles of the arrival lag, off by at most ``rank_error`` in rank."""
-    fractions = [percent / 100 for percent in percents.values()]
-    estimates = F.percentile_approx(arrival_lag(), fractions, math.ceil(1 / rank_error))
-    return (
+def lag_quantiles(arrivals: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    """Per source and hour of arrival: percentiles of the arrival lag from a KLL summary.
+
+    Each estimate is a lag that occurred, about 0.1% or less from the wanted rank.
+    """
+    hours = (
         arrivals.where(F.col("time_ms").isNotNull())
         .groupBy("source_id", floor_to("clock_ms", HOUR_MS).alias("hour_start_ms"))
-        .agg(F.count("*").alias("event_count"), *[estimates[place].alias(name) for place, name in enumerate(percents)])
+        .agg(F.count("*").alias("event_count"), F.kll_sketch_agg_bigint(arrival_lag(), _LAG_SUMMARY_SIZE).alias("lags"))
     )
+    estimates = {name: F.kll_sketch_get_quantile_bigint("lags", F.lit(p / 100)) for name, p in percents.items()}
+    return hours.withColumns(estimates).drop("lags")
 
 
 def heavy_keys(events: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
@@ -76,7 +80,8 @@ def heavy_keys(events: DataFrame, share: float = 0.005, error: float = 0.001) ->
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "user_id", counters).alias("seen"))
     )
-    merged = summaries.agg(
+    # Spark cannot combine zero summaries. Grouped by a constant, an empty log gives no row instead.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "seen", counters).alias("seen")
     )
     return (

@@ -160,7 +160,7 @@ def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
     return line.where(~F.col("is_period")).select(
         "at_ms",
         F.col("slowest.before_ms").alias("slowest_ms"),
-        "fastest_ms",
+        F.coalesce("fastest_ms", "slowest.before_ms").alias("fastest_ms"),
         F.col("slowest.source_id").alias("slowest_source_id"),
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.stream_time import STREAM_TIME, duration, event_ms, stream_time, stream_window
+from windowaudit.functions.stream_time import STREAM_TIME, duration, stream_time, stream_window
 from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, time_bucket
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 
@@ -45,10 +45,19 @@ def keyed_window_stats(
     )
 
 
-def sliding_window_counts(events: DataFrame, window_ms: int, slide_ms: int, keys: Sequence[str] = KEY) -> DataFrame:
-    """``event_count`` per key and sliding window, for events that went through ``with_bounded_disorder``."""
-    counts = events.groupBy(*keys, stream_window(window_ms, slide_ms)).agg(F.count("*").alias("event_count"))
-    return counts.withColumn("window_start_ms", event_ms("window.start"))
+def sliding_window_counts(
+    events: DataFrame, span: int, rules: AuditRules = DEFAULT_RULES, keys: Sequence[str] = KEY
+) -> DataFrame:
+    """``event_count`` per key and every run of ``span`` adjacent windows. This sets the watermark itself.
+
+    A run is counted under its last window: each event is repeated into the ``span - 1`` windows after its own, and
+    the watermark is held back by as much.
+    """
+    reach_ms = (span - 1) * rules.window_ms
+    time = F.col("time_ms")
+    copies = events.select(*keys, F.explode(F.sequence(time, time + reach_ms, F.lit(rules.window_ms))).alias("time_ms"))
+    stats = keyed_window_stats(with_bounded_disorder(copies, rules.delay_ms + reach_ms), keys, rules.window_ms)
+    return stats.select(*keys, (F.col("window_start_ms") - reach_ms).alias("window_start_ms"), "window", "event_count")
 
 
 def keys_per_window(stats: DataFrame, *extra: Column) -> DataFrame:

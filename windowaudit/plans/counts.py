@@ -11,17 +11,12 @@ from windowaudit.operators.parse import key_by_field
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.files import write_report, write_table
-from windowaudit.sources.tables import check_table, read_activity, read_arrivals, read_events, roster_size
+from windowaudit.sources.tables import check_table, read_activity, read_arrivals, read_events, read_stats, roster_size
 from windowaudit.storage import new_job_dir
 
 WINDOW_SIZES_MS = (MINUTE_MS, 5 * MINUTE_MS, 15 * MINUTE_MS, HOUR_MS)
 
 
-def event_stats(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """The stats per key and window of the complete events, which most batch jobs start from."""
-    return windows.keyed_window_stats(read_events(spark, data_dir), window_ms=rules.window_ms)
-
-
 def audit_stored_log(
     spark: SparkSession,
     data_dir: str,
@@ -36,7 +31,7 @@ def audit_stored_log(
     check_table(spark, data_dir, "event_arrivals")
     job_dir = job_dir or new_job_dir(spark, "audit_stored_log")
     write_table(read_arrivals(spark, data_dir).where(~is_complete()), f"{job_dir}/quarantine")
-    verdicts = checks.window_verdicts(event_stats(spark, data_dir, rules), roster_size(spark, data_dir), rules, mode)
+    verdicts = checks.window_verdicts(read_stats(spark, data_dir, rules), roster_size(spark, data_dir), rules, mode)
     return write_table(verdicts, f"{job_dir}/report")
 
 
@@ -67,7 +62,7 @@ def composite_key_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keys_per_window(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """The exact number of keys and events in each window."""
-    return windows.keys_per_window(event_stats(spark, data_dir, rules))
+    return windows.keys_per_window(read_stats(spark, data_dir, rules))
 
 
 def bucket_counts(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
@@ -88,7 +83,7 @@ def check_key_counts(
     mode: Mode = "report",
 ) -> DataFrame:
     """Write a CSV ``report`` of every key-window that does not hold exactly the expected events."""
-    wrong = violations.wrong_counts(event_stats(spark, data_dir, rules), rules, mode)
+    wrong = violations.wrong_counts(read_stats(spark, data_dir, rules), rules, mode)
     return write_report(wrong, f"{job_dir or new_job_dir(spark, 'check_key_counts')}/report")
 
 
@@ -96,13 +91,13 @@ def check_count_cap(
     spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES, mode: Mode = "report"
 ) -> DataFrame:
     """The key-windows that hold more events than the cap, with the time span of the flood."""
-    checked = checks.check_count_cap(event_stats(spark, data_dir, rules), rules.cap, mode)
+    checked = checks.check_count_cap(read_stats(spark, data_dir, rules), rules.cap, mode)
     return checked.where("over_cap").drop("over_cap")
 
 
 def multi_size_window_audit(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Audit at 1, 5, 15 and 60 minutes, to tell events that slipped into another window from lost ones."""
-    return windows.audit_at_sizes(event_stats(spark, data_dir, rules), WINDOW_SIZES_MS, rules)
+    return windows.audit_at_sizes(read_stats(spark, data_dir, rules), WINDOW_SIZES_MS, rules)
 
 
 AUDIT_STORED_LOG_SQL = f"WITH {sql.COUNTS}, {sql.VERDICTS} SELECT * FROM verdicts"

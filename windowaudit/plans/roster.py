@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from windowaudit.functions.verdicts import Mode
 from windowaudit.operators import roster
 from windowaudit.plans import sql
-from windowaudit.plans.counts import event_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.sources.tables import read_arrivals, read_events, read_roster, read_table
+from windowaudit.sources.tables import read_arrivals, read_events, read_roster, read_stats, read_table
 
 
 def check_window_keys(
     spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES, mode: Mode = "report"
 ) -> DataFrame:
     """Check each window's keys against the roster, and expose windows where a stranger hides a missing key."""
-    return roster.compare_with_roster(event_stats(spark, data_dir, rules), read_roster(spark, data_dir), mode)
+    return roster.compare_with_roster(read_stats(spark, data_dir, rules), read_roster(spark, data_dir), mode)
 
 
 def missing_key_windows(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Name the roster keys that sent nothing in an audited window."""
     windows = roster.audited_windows(read_arrivals(spark, data_dir), rules.window_ms)
-    return roster.missing_key_windows(event_stats(spark, data_dir, rules), read_roster(spark, data_dir), windows)
+    return roster.missing_key_windows(read_stats(spark, data_dir, rules), read_roster(spark, data_dir), windows)
 
 
 def unknown_keys(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
@@ -34,14 +33,14 @@ def unknown_keys(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT
 def key_scorecard(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Count each roster key's correct, wrong and missing windows, and rank the least reliable keys first."""
     windows = roster.audited_windows(read_arrivals(spark, data_dir), rules.window_ms)
-    stats = event_stats(spark, data_dir, rules)
+    stats = read_stats(spark, data_dir, rules)
     return roster.key_scorecard(stats, read_roster(spark, data_dir), windows, rules.expected)
 
 
 def completeness_rollup(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """The share of owed events that were delivered, by assigned source, by site and in total."""
     return roster.completeness(
-        event_stats(spark, data_dir, rules),
+        read_stats(spark, data_dir, rules),
         read_roster(spark, data_dir),
         read_table(spark, data_dir, "event_sources"),
         roster.audited_windows(read_arrivals(spark, data_dir), rules.window_ms),

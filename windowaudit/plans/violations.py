@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from windowaudit.operators import violations
 from windowaudit.operators.incidents import group_incidents
 from windowaudit.plans import sql
-from windowaudit.plans.counts import event_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.sources.tables import read_arrivals, read_events
+from windowaudit.sources.tables import read_arrivals, read_events, read_stats
 
 
 def count_cap_breaches(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
@@ -17,7 +16,7 @@ def count_cap_breaches(spark: SparkSession, data_dir: str, rules: AuditRules = D
 
 def hot_keys_per_window(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """The five keys that flood each window the most, with their share of its events."""
-    return violations.hot_keys(event_stats(spark, data_dir, rules), rules.cap)
+    return violations.hot_keys(read_stats(spark, data_dir, rules), rules.cap)
 
 
 def masked_losses(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +36,7 @@ def time_to_complete(spark: SparkSession, data_dir: str, rules: AuditRules = DEF
 
 def violation_episodes(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Fold a key's consecutive violating windows into episodes, so that one fault raises one alert."""
-    return violations.episodes(event_stats(spark, data_dir, rules), rules)
+    return violations.episodes(read_stats(spark, data_dir, rules), rules)
 
 
 def incident_groups(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

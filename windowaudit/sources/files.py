@@ -33,7 +33,8 @@ def write_json_lines(events: DataFrame, folder: str) -> None:
 def write_report(rows: DataFrame, folder: str) -> DataFrame:
     """Write CSV with a header, in place of an earlier report, and return it as read back."""
     rows.write.mode("overwrite").options(**_CSV).csv(folder)
-    return rows.sparkSession.read.schema(rows.schema).options(**_CSV, mode="FAILFAST").csv(folder)
+    # An empty field is null either way; another null marker keeps a quoted empty text from becoming null too.
+    return rows.sparkSession.read.schema(rows.schema).options(**_CSV, mode="FAILFAST", nullValue="\0").csv(folder)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from windowaudit import storage
 from windowaudit.functions.wire import is_complete
+from windowaudit.operators.windows import keyed_window_stats
+from windowaudit.rules import DEFAULT_RULES, AuditRules
 
 SCHEMAS = {
     "event_arrivals": "arrival_id bigint, source_id bigint, clock_ms bigint, user_id bigint, time_ms bigint",
@@ -66,6 +68,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_arrivals(spark, data_dir).where(is_complete())
 
 
+def read_stats(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The complete events counted per key and window, which most batch jobs start from."""
+    return keyed_window_stats(read_events(spark, data_dir), window_ms=rules.window_ms)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 

@@ -113,7 +113,7 @@ def start_sliding_audit(
 ) -> StreamJob:
     """After every window, judge each key over the last ``span`` windows, to show sustained shortfalls and floods."""
     owed, count = span * rules.expected, F.col("event_count")
-    counts = sliding_window_counts(_watermarked(events, rules), span * rules.window_ms, rules.window_ms)
+    counts = sliding_window_counts(events.where(is_complete()), span, rules)
     report = keys_per_window(counts, *keys_off_target(owed), sum_if(count < owed, owed - count).alias("shortfall"))
     return StreamJob(events.sparkSession, job_dir, options).append("report", report)
 
