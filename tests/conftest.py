@@ -5,6 +5,7 @@ import pytest
 
 from tests import feeds
 from windowaudit import build_session
+from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,7 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        COUNT_ON_DISK_ENTRIES: "true",
         # Far from UTC and with daylight saving, so that a result which depends on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

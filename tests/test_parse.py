@@ -40,7 +40,7 @@ HAND_PICKED = [
     '{"time":5,"userId":1,"x":"a\tb"}',
     '{"time":5,"userId":1,"x":"a\\qb"}',
     '{"time":5,"userId":1,"x":{"a":1,"a":2}}',
-    '{"time":5,"userId":1,"malformed":"x","items":3}',
+    '{"time":5,"userId":1,"malformed":"x","items":3,"#seal":[{}]}',
     '{"time":5,/* note */"userId":1}',
     '{time:5,"userId":1}',
     '{"Time":5,"userId":1}',
@@ -55,11 +55,12 @@ def _payloads() -> list[str | None]:
     rng = random.Random(3)
     sound = [f'{{"time":{a},"userId":{b}}}' for value in VALUES for a, b in ((value, 1), (1, value))]
     repeated = [f'{{"time":{rng.choice(VALUES)},"userId":1,"time":{rng.choice(VALUES)}}}' for _ in range(200)]
+    further = [f'{{"userId": 1, "a":{value},"time":2,"b:,}}":"time"}}' for value in VALUES]
     damaged = []
-    for text in rng.choices(sound + repeated, k=3000):
+    for text in rng.choices(sound + repeated + further * 5, k=8000):
         at = rng.randrange(len(text) + 1)
         damaged.append(text[:at] + rng.choice(["", *'{}[]",: 0-\\\n']) + text[at + rng.choice([0, 1, 2]) :])
-    return HAND_PICKED + sound + repeated + damaged
+    return HAND_PICKED + sound + repeated + further + damaged
 
 
 def _document(text):

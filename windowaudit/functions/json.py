@@ -5,17 +5,21 @@ field type it cannot tell ``7`` from ``"7"``, nor a wrong type from an absent fi
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 _BLANK = r"^[ \t\r\n]*\z"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
-# Up to 18 digits always fit 64 bits. Longer numbers are left to the parser.
+# What a plain text is made of. Up to 18 digits always fit 64 bits; longer integers are left to the parser.
 _SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SCALAR = rf"(?:{_UNESCAPED_STRING}|{_SHORT_INTEGER}(?:\.[0-9]++)?|true|false|null)"
 
+_SEAL = "#seal"
 _UNLIMITED = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -26,65 +30,93 @@ _STANDARD_JSON = {
 }
 
 
-def parse_unless_plain(text: Column, fields: Sequence[str]) -> Column:
-    """Run the JSON parser on the texts that need it; the result goes to ``describe_fields``.
+class Field(NamedTuple):
+    """A top-level field. Its ``kind`` is ``integer``, ``string``, ``other``, or ``none`` if it is absent or null."""
 
-    A *plain* text holds exactly ``fields``, in order, as integers. Nearly all of a healthy feed is plain, and
-    recognising that costs a fraction of parsing it, so plain texts give null here.
+    kind: Column
+    integer: Column
+    string: Column
 
-    Any other text is parsed in an array, between two seals that hold the text's own hash. They come back in first and
-    third place only if the text was exactly one JSON value.
+    def quoted_integer(self) -> Column:
+        """The value of a string of ASCII digits with an optional sign, if it fits 64 bits."""
+        return F.when(self.string.rlike(_SIGNED_DIGITS), self.string.try_cast("bigint"))
+
+
+def is_plain(text: Column, names: Sequence[str]) -> Column:
+    """Whether a text is a compact JSON object, without nesting or escapes, that has the named fields as integers.
+
+    Nearly all of a healthy feed is plain, and recognising that costs a fraction of parsing it.
     """
-    if not fields or not all(re.fullmatch(r"[\w-]+", field) for field in fields):
-        raise ValueError(f"field names must consist of letters, digits, '_' and '-', got {list(fields)}")
-    plain = r"^\{" + ", ?".join(f'"{field}": ?{_SHORT_INTEGER}' for field in fields) + r"\}\z"
-    item = StructType([StructField(field, VariantType()) for field in fields])
-    schema = StructType([StructField("items", ArrayType(item)), StructField("malformed", StringType())])
-    seal = F.concat(F.lit(f'{{"{fields[0]}":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    return F.when(~text.rlike(plain), F.from_json(sealed, schema, _STANDARD_JSON))
+    if not names or not all(re.fullmatch(r"[\w-]+", name) for name in names):
+        raise ValueError(f"field names must consist of letters, digits, '_' and '-', got {list(names)}")
+    wanted = '"(?:' + "|".join(names) + ')"'
+    member = f"(?:{wanted}: ?{_SHORT_INTEGER}|(?!{wanted}){_UNESCAPED_STRING}: ?{_SCALAR})"
+    plain = text.isNotNull() & text.rlike(rf"^\{{{member}(?:, ?{member})*+\}}\z")
+    for name in names:
+        plain &= text.contains(f'"{name}":')
+    return plain
 
 
-def describe_fields(text: Column, parsed: Column, fields: Sequence[str]) -> Column:
-    """A struct of the text's ``shape`` and of ``fields``, a struct with one member per field.
+def with_fields(rows: DataFrame, text_col: str, names: Sequence[str], build: Callable[..., Column]) -> DataFrame:
+    """Add the members of the struct ``build(shape, *fields)`` as columns, given one ``Field`` per name.
 
-    ``shape`` is ``object``, ``empty`` or ``not_object``. Each field has a ``kind`` (``integer``, ``string``,
-    ``other``, or ``none`` if absent or null), and holds its value in ``integer`` or ``string``. Of a repeated field
-    the last wins. Fields mean something only where the shape is ``object``.
+    ``shape`` is ``object``, ``empty`` or ``not_object``, and the fields mean something only for an object. Of a
+    repeated field the last wins. A plain text is just cut at its colons and commas; only the rest is parsed.
     """
-    plain = text.isNotNull() & parsed.isNull()
-    opening, document, closing = (F.get(parsed["items"], place) for place in range(3))
-    one_object = parsed["malformed"].isNull() & document.isNotNull()
-    for seal in (opening, closing):
-        one_object &= seal[fields[0]].try_cast("bigint") == F.xxhash64(text)
-    shape = (
-        F.when(plain | one_object, "object").when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("not_object")
+    text, sealed, described = F.col(text_col), F.col("_sealed"), F.col("_described")
+    cut = [_plain_field(text, name) for name in names]
+    parsed = [Field(*[described["fields"][name][part] for part in Field._fields]) for name in names]
+    built = F.when(described.isNull(), build(F.lit("object"), *cut)).otherwise(build(described["shape"], *parsed))
+    # Filters are not pushed below a generator. Without the one-row inline, each of them would parse the text again.
+    return (
+        rows.withColumn("_sealed", F.when(~is_plain(text, names), _parse_sealed(text, names)))
+        .withColumn("_described", F.when(text.isNull() | sealed.isNotNull(), _describe(text, sealed, names)))
+        .select(*rows.columns, F.inline(F.array(built)))
     )
-    members = [
-        F.when(plain, _plain_field(text, position)).otherwise(_parsed_field(document[field])).alias(field)
-        for position, field in enumerate(fields, start=1)
-    ]
-    return F.struct(shape.alias("shape"), F.struct(*members).alias("fields"))
 
 
-def lenient_integer(field: Column) -> Column:
-    """A described field as a 64-bit integer, whether it is a literal or a string of signed ASCII digits."""
-    quoted = F.when(field["string"].rlike(_SIGNED_DIGITS), field["string"].try_cast("bigint"))
-    return F.coalesce(field["integer"], quoted)
+def _plain_field(text: Column, name: str) -> Field:
+    rest = F.substring_index(text, f'"{name}":', -1)
+    digits = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+    return Field(F.lit("integer"), digits.try_cast("bigint"), F.lit(None).cast("string"))
+
+
+def _parse_sealed(text: Column, names: Sequence[str]) -> Column:
+    """Parse the text as the item of an array, between two seals that hold the text's own hash.
+
+    The seals come back in first and third place only if the text was exactly one JSON value.
+    """
+    item = StructType([StructField(name, VariantType()) for name in names]).add(_SEAL, StringType())
+    schema = StructType([StructField("items", ArrayType(item)), StructField("malformed", StringType())])
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _digest(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, schema, _STANDARD_JSON)
 
 
-def _plain_field(text: Column, position: int) -> Column:
-    up_to_field = F.substring_index(F.substring_index(text, "}", 1), ",", position)
-    value = F.substring_index(up_to_field, ":", -1).try_cast("bigint")
-    return _field(F.lit("integer"), value, F.lit(None).cast("string"))
+def _digest(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _describe(text: Column, sealed: Column, names: Sequence[str]) -> Column:
+    opening, document, closing = (F.get(sealed["items"], place) for place in range(3))
+    one_object = sealed["malformed"].isNull() & document.isNotNull()
+    for seal in (opening, closing):
+        one_object &= seal[_SEAL] == _digest(text)
+    shape = F.when(one_object, "object").when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("not_object")
+    fields = F.struct(*[_parsed_field(document[name]).alias(name) for name in names])
+    return F.struct(shape.alias("shape"), fields.alias("fields"))
 
 
 def _parsed_field(value: Column) -> Column:
     json_type = F.schema_of_variant(value)
-    is_integer, is_string = json_type == "BIGINT", json_type == "STRING"
-    kind = F.when(is_integer, "integer").when(is_string, "string").when(json_type != "VOID", "other").otherwise("none")
-    return _field(kind, F.when(is_integer, value.try_cast("bigint")), F.when(is_string, value.cast("string")))
+    no_integer, no_string = F.lit(None).cast("bigint"), F.lit(None).cast("string")
 
+    def field(kind: str, integer: Column = no_integer, string: Column = no_string) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), integer.alias("integer"), string.alias("string"))
 
-def _field(kind: Column, integer: Column, string: Column) -> Column:
-    return F.struct(kind.alias("kind"), integer.alias("integer"), string.alias("string"))
+    return (
+        F.when(json_type == "BIGINT", field("integer", integer=value.try_cast("bigint")))
+        .when(json_type == "STRING", field("string", string=value.cast("string")))
+        .when(json_type != "VOID", field("other"))
+        .otherwise(field("none"))
+    )

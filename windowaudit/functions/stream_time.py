@@ -15,21 +15,16 @@ from windowaudit.functions.time import DAY_MS
 STREAM_TIME = "stream_time"
 
 # The Gregorian calendar repeats every 400 years, which are 146,097 days.
-SHIFT_MS = 250 * 146_097 * DAY_MS
+_SHIFT_MS = 250 * 146_097 * DAY_MS
 
 # Times are held within this distance of 1970, about 95,000 years, so that a timestamp can always hold them.
-FARTHEST_MS = 3 * 10**15
+_FARTHEST_MS = 3 * 10**15
 
 
 def stream_time(time_ms: ColumnOrName) -> Column:
     time_ms = as_column(time_ms)
-    held = F.when(time_ms > FARTHEST_MS, FARTHEST_MS).when(time_ms < -FARTHEST_MS, -FARTHEST_MS).otherwise(time_ms)
-    return F.timestamp_millis(held + SHIFT_MS)
-
-
-def end_of_time() -> Column:
-    """A stream time far beyond that of any event. A row that carries it closes every window."""
-    return F.timestamp_millis(F.lit(2 * SHIFT_MS))
+    held = F.when(time_ms > _FARTHEST_MS, _FARTHEST_MS).when(time_ms < -_FARTHEST_MS, -_FARTHEST_MS).otherwise(time_ms)
+    return F.timestamp_millis(held + _SHIFT_MS)
 
 
 def duration(length_ms: int) -> str:
@@ -38,4 +33,4 @@ def duration(length_ms: int) -> str:
 
 def stream_window(window_ms: int) -> Column:
     """Spark's tumbling ``window`` over stream time, aligned to event time 0."""
-    return F.window(STREAM_TIME, duration(window_ms), startTime=duration(SHIFT_MS % window_ms))
+    return F.window(STREAM_TIME, duration(window_ms), startTime=duration(_SHIFT_MS % window_ms))

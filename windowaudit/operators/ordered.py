@@ -16,9 +16,9 @@ from pyspark.sql.types import ArrayType
 from windowaudit.functions.columns import ColumnOrName, as_column
 from windowaudit.session import shuffle_partitions
 
-_SMALLEST_BLOCK_ROWS = 10_000
+_SMALLEST_BLOCK_ROWS = 2_000
 _LARGEST_BLOCK_ROWS = 1_000_000
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK = 32
 # Together these two bound the sample from which the cuts between blocks are chosen.
 _MOST_BLOCKS = 2**16
 _SAMPLES_PER_BLOCK = 12

@@ -1,11 +1,9 @@
 """From raw JSON text to typed events. Every operator here works on tables and on streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.json import describe_fields, lenient_integer, parse_unless_plain
+from windowaudit.functions.json import Field, is_plain, with_fields
 from windowaudit.functions.time import FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS, MINUTE_MS, floor_to, time_bucket
 from windowaudit.functions.verdicts import Mode, fails, require
 from windowaudit.functions.wire import KEY_FIELD, TIME_FIELD, WIRE_FIELDS
@@ -17,18 +15,10 @@ def parse_events(rows: DataFrame, text_col: str = "payload", on_error: Mode = "r
     ``error`` is ``empty``, ``not_object``, ``missing_field``, ``wrong_type`` or null. A row with an error has
     neither key nor time.
     """
-    time, key = _field(TIME_FIELD), _field(KEY_FIELD)
-    error = (
-        F.when(F.col("_shape") != "object", F.col("_shape"))
-        .when((time["kind"] == "none") | (key["kind"] == "none"), "missing_field")
-        .when(time["integer"].isNull() | key["integer"].isNull(), "wrong_type")
-    )
-    parsed = _with_fields(rows, text_col, WIRE_FIELDS).withColumn("error", error)
-    sound = F.col("error").isNull()
+    parsed = with_fields(rows, text_col, WIRE_FIELDS, _strictly)
     if fails(on_error):
-        parsed = parsed.where(require(sound, "bad message (%s): %s", "error", text_col))
-    typed = {"user_id": F.when(sound, key["integer"]), "time_ms": F.when(sound, time["integer"])}
-    return parsed.withColumns(typed).drop("_shape", "_fields")
+        return parsed.where(require(F.col("error").isNull(), "bad message (%s): %s", "error", text_col))
+    return parsed
 
 
 def coerce_events(rows: DataFrame, text_col: str = "line_text", on_error: Mode = "report") -> DataFrame:
@@ -36,19 +26,10 @@ def coerce_events(rows: DataFrame, text_col: str = "line_text", on_error: Mode =
 
     ``status`` is ``clean`` (two literals), ``coerced`` (at least one string) or ``invalid`` (no key, no time).
     """
-    time, key = _field(TIME_FIELD), _field(KEY_FIELD)
-    time_ms, user_id = lenient_integer(time), lenient_integer(key)
-    status = (
-        F.when((F.col("_shape") != "object") | time_ms.isNull() | user_id.isNull(), "invalid")
-        .when(time["integer"].isNull() | key["integer"].isNull(), "coerced")
-        .otherwise("clean")
-    )
-    parsed = _with_fields(rows, text_col, WIRE_FIELDS).withColumn("status", status)
-    sound = F.col("status") != "invalid"
+    parsed = with_fields(rows, text_col, WIRE_FIELDS, _leniently)
     if fails(on_error):
-        parsed = parsed.where(require(sound, "bad line: %s", text_col))
-    typed = {"user_id": F.when(sound, user_id), "time_ms": F.when(sound, time_ms)}
-    return parsed.withColumns(typed).drop("_shape", "_fields")
+        return parsed.where(require(F.col("status") != "invalid", "bad line: %s", text_col))
+    return parsed
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -56,20 +37,37 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return parse_events(messages).where(F.col("error").isNull()).drop("error")
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that fail the strict rules, with their ``error``."""
+    doubtful = messages.where(~is_plain(F.col("payload"), WIRE_FIELDS))
+    return parse_events(doubtful).where(F.col("error").isNotNull()).drop("user_id", "time_ms")
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The dump lines that pass the lenient rules, with their key and time."""
     return coerce_events(lines).where(F.col("status") != "invalid").drop("status")
 
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The dump lines that fail even the lenient rules."""
+    doubtful = lines.where(~is_plain(F.col("line_text"), WIRE_FIELDS))
+    return coerce_events(doubtful).where(F.col("status") == "invalid").select(*lines.columns)
+
+
 def key_by_field(rows: DataFrame, text_col: str, field: str) -> DataFrame:
     """Add ``key``, a top-level JSON field of undeclared type, as a struct that can be grouped by.
 
     The struct holds the value's ``kind`` and the value itself as ``integer`` or ``string``, so ``7`` and ``"7"``
     are different keys. It is null where the text is not a JSON object.
     """
-    fields = WIRE_FIELDS if field in WIRE_FIELDS else (field,)
-    key = F.when(F.col("_shape") == "object", _field(field))
-    return _with_fields(rows, text_col, fields).withColumn("key", key).drop("_shape", "_fields")
+    names = WIRE_FIELDS if field in WIRE_FIELDS else (field,)
+
+    def as_key(shape: Column, *fields: Field) -> Column:
+        parts = fields[names.index(field)]._asdict()
+        key = F.struct(*[part.alias(name) for name, part in parts.items()])
+        return F.struct(F.when(shape == "object", key).alias("key"))
+
+    return with_fields(rows, text_col, names, as_key)
 
 
 def with_event_time(events: DataFrame, time_col: str = "time_ms", window_ms: int = MINUTE_MS) -> DataFrame:
@@ -89,16 +87,24 @@ def with_event_time(events: DataFrame, time_col: str = "time_ms", window_ms: int
     )
 
 
-def _with_fields(rows: DataFrame, text_col: str, fields: Sequence[str]) -> DataFrame:
-    # Filters are not pushed below a generator. Without the one-row inline, each of them would parse the text again.
-    text = F.col(text_col)
-    description = describe_fields(text, F.col("_parsed"), fields)
-    return (
-        rows.withColumn("_parsed", parse_unless_plain(text, fields))
-        .select("*", F.inline(F.array(description)).alias("_shape", "_fields"))
-        .drop("_parsed")
+def _strictly(shape: Column, time: Field, key: Field) -> Column:
+    error = (
+        F.when(shape != "object", shape)
+        .when((time.kind == "none") | (key.kind == "none"), "missing_field")
+        .when((time.kind != "integer") | (key.kind != "integer"), "wrong_type")
     )
+    return _event(error.isNull(), key.integer, time.integer, error.alias("error"))
+
+
+def _leniently(shape: Column, time: Field, key: Field) -> Column:
+    def usable(field: Field) -> Column:
+        return (field.kind == "integer") | field.quoted_integer().isNotNull()
+
+    sound = (shape == "object") & usable(time) & usable(key)
+    status = F.when(~sound, "invalid").when((time.kind == "string") | (key.kind == "string"), "coerced").otherwise("clean")
+    user_id, time_ms = (F.coalesce(field.integer, field.quoted_integer()) for field in (key, time))
+    return _event(sound, user_id, time_ms, status.alias("status"))
 
 
-def _field(name: str) -> Column:
-    return F.col("_fields")[name]
+def _event(sound: Column, user_id: Column, time_ms: Column, outcome: Column) -> Column:
+    return F.struct(F.when(sound, user_id).alias("user_id"), F.when(sound, time_ms).alias("time_ms"), outcome)

@@ -8,7 +8,7 @@ from windowaudit.functions.time import HOUR_MS, floor_to
 from windowaudit.functions.verdicts import count_status
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.offsets import MESSAGE_ID
-from windowaudit.operators.parse import coerce_events, parse_events, valid_messages
+from windowaudit.operators.parse import coerce_events, rejected_messages, valid_messages
 from windowaudit.operators.reconcile import EVENT
 from windowaudit.operators.windows import KEY_WINDOW, keyed_window_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -31,8 +31,8 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 def reread_rejected(messages: DataFrame) -> DataFrame:
     """Each strictly rejected message once, with its ``error``, and with a key and time if the lenient rules find them."""
-    rejected = parse_events(messages).where(F.col("error").isNotNull()).select(*MESSAGE_ID, "payload", "error")
-    return coerce_events(rejected.distinct(), "payload").drop("status")
+    rejected = rejected_messages(messages).select(*MESSAGE_ID, "payload", "error")
+    return coerce_events(rejected, "payload").drop("status").distinct()
 
 
 def recovery_effect(messages: DataFrame, recovered: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

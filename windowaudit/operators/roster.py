@@ -13,7 +13,7 @@ from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import check_window_keys
 from windowaudit.operators.ordered import fold_earlier, sum_of, value_block, with_each_number
 from windowaudit.operators.windows import keys_per_window
-from windowaudit.storage import materialize
+from windowaudit.storage import checkpoint, materialize
 
 
 def audited_windows(arrivals: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
@@ -22,7 +22,7 @@ def audited_windows(arrivals: DataFrame, window_ms: int = MINUTE_MS) -> DataFram
     These are the non-empty windows that end after the log's first arrival. Older ones stem from wrong clocks.
     """
     window = F.when(is_complete(), floor_to("time_ms", window_ms)).alias("window_start_ms")
-    windows = materialize(arrivals.groupBy(window).agg(F.min("clock_ms").alias("clock_ms")))
+    windows = checkpoint(arrivals.groupBy(window).agg(F.min("clock_ms").alias("clock_ms")))
     log_start = windows.agg(F.min("clock_ms")).scalar()
     return number_windows(windows.where(F.col("window_start_ms") > log_start - window_ms), window_ms)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windowaudit.functions.time import MINUTE_MS, floor_to, quotient
 from windowaudit.operators.lateness import fold_earlier_arrivals
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_in_ranges, sum_of, value_block
-from windowaudit.storage import materialize
+from windowaudit.storage import checkpoint, materialize
 
 # The size that an event is taken to have where its real size is unknown.
 EVENT_BYTES = 32
@@ -51,7 +51,7 @@ def source_stalls(arrivals: DataFrame, longer_than_ms: int = MINUTE_MS, burst_ms
         F.min("clock_ms").alias("resumed_ms"), F.max("clock_ms").alias("last_ms")
     )
     resumptions = fold_earlier(
-        materialize(periods),
+        checkpoint(periods),
         by=["source_id"],
         order=["period_ms"],
         block=value_block("period_ms", longer_than_ms),

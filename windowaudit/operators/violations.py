@@ -11,7 +11,7 @@ from windowaudit.operators.ordered import fold_earlier, max_of, value_block
 from windowaudit.operators.percentiles import histogram, percentiles
 from windowaudit.operators.windows import KEY_WINDOW, keyed_window_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.storage import materialize
+from windowaudit.storage import checkpoint, materialize
 
 
 def wrong_counts(stats: DataFrame, rules: AuditRules = DEFAULT_RULES, on_violation: Mode = "report") -> DataFrame:
@@ -101,7 +101,7 @@ def masked_losses(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
 
 def empty_window_gaps(events: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """The stretches without any event between two non-empty windows. No audit of windows would report them."""
-    windows = materialize(
+    windows = checkpoint(
         events.where(F.col("time_ms").isNotNull()).groupBy(floor_to("time_ms", window_ms).alias("start")).count()
     )
     neighbours = fold_earlier(

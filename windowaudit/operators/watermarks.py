@@ -14,7 +14,7 @@ from windowaudit.functions.wire import is_complete
 from windowaudit.operators.lateness import is_too_late
 from windowaudit.operators.ordered import fold_earlier, max_of, min_of, sum_of, value_block
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.storage import materialize
+from windowaudit.storage import checkpoint, materialize
 
 POLL_MS = 8_000
 _NEVER = MAX_LONG
@@ -22,7 +22,7 @@ _NEVER = MAX_LONG
 
 def watermark_timeline(arrivals: DataFrame, delay_ms: int = MINUTE_MS, poll_ms: int = POLL_MS) -> DataFrame:
     """At every poll that sees new rows: the slowest and the fastest watermark, and the source that is slowest."""
-    marks = _source_marks(materialize(_periods(arrivals, poll_ms)), delay_ms, poll_ms)
+    marks = _source_marks(checkpoint(_periods(arrivals, poll_ms)), delay_ms, poll_ms)
     return _job_marks(marks, poll_ms, at=F.col("period_ms") + poll_ms).select(
         F.col("at_ms").alias("poll_ms"),
         "slowest_ms",
@@ -35,7 +35,7 @@ def watermark_timeline(arrivals: DataFrame, delay_ms: int = MINUTE_MS, poll_ms:
 def compare_policies(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, poll_ms: int = POLL_MS) -> DataFrame:
     """Per source: the rows dropped if the watermark follows the slowest source, their own, or the fastest."""
     window = floor_to("time_ms", rules.window_ms).alias("window_start_ms")
-    tallies = materialize(_periods(arrivals, poll_ms, window))
+    tallies = checkpoint(_periods(arrivals, poll_ms, window))
     periods = tallies.groupBy("source_id", "period_ms").agg(F.max("newest_ms").alias("newest_ms"))
     marks = _source_marks(periods, rules.delay_ms, poll_ms)
     job_marks = _job_marks(marks, poll_ms, at=F.col("period_ms")).withColumnRenamed("at_ms", "period_ms")
@@ -85,13 +85,13 @@ def open_state_size(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, ever
     clock, so a key-window is handled once however long it stays open.
     """
     timeline = watermark_timeline(arrivals, rules.delay_ms, every_ms)
-    instants = materialize(timeline.select(F.col("poll_ms").alias("at_ms"), F.col("slowest_ms").alias("watermark_ms")))
+    instants = checkpoint(timeline.select(F.col("poll_ms").alias("at_ms"), F.col("slowest_ms").alias("watermark_ms")))
     events = arrivals.where(is_complete()).select(
         "user_id",
         floor_to("time_ms", rules.window_ms).alias("window_start_ms"),
         (floor_to("clock_ms", every_ms) + every_ms).alias("opens"),
     )
-    windows = materialize(events.groupBy("window_start_ms").agg(F.min("opens").alias("opens")))
+    windows = checkpoint(events.groupBy("window_start_ms").agg(F.min("opens").alias("opens")))
     windows = materialize(_with_closing_instant(windows, instants, rules.window_ms))
     entries = (
         events.groupBy("user_id", "window_start_ms")
@@ -111,7 +111,7 @@ def open_state_size(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, ever
     gauges = ("open_entries", "open_keys", "open_windows")
     net = changes.groupBy("at_ms").agg(*[sum_if(F.col("gauge") == name, "change").alias(name) for name in gauges])
     summed = fold_earlier(
-        materialize(instants.join(net, "at_ms", "left")),
+        checkpoint(instants.join(net, "at_ms", "left")),
         order=["at_ms"],
         block=value_block("at_ms", every_ms),
         **{f"{name}_before": sum_of(name) for name in gauges},
@@ -137,7 +137,7 @@ def _source_marks(periods: DataFrame, delay_ms: int, period_ms: int) -> DataFram
         block=value_block("period_ms", period_ms),
         high_mark_ms=max_of("newest_ms"),
     )
-    return materialize(
+    return checkpoint(
         marks.select(
             "source_id",
             "period_ms",
@@ -153,7 +153,7 @@ def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
     periods = marks.groupBy(F.col("period_ms").alias("at_ms"), F.lit(True).alias("is_period")).agg(
         F.min(F.struct("before_ms", "source_id")).alias("lowest"), F.max("after_ms").alias("highest")
     )
-    line = materialize(periods.unionByName(instants.distinct(), allowMissingColumns=True))
+    line = checkpoint(periods.unionByName(instants.distinct(), allowMissingColumns=True))
     along = {"order": ["at_ms", "is_period"], "block": value_block("at_ms", period_ms)}
     line = fold_earlier(line, **along, fastest_ms=max_of("highest"))
     line = fold_earlier(line, **along, descending=True, slowest=min_of("lowest"))
@@ -168,7 +168,7 @@ def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
 def _closing_clocks(arrivals: DataFrame, window: Column, rules: AuditRules) -> DataFrame:
     # A row releases every window that starts below its reach. One without a time releases none.
     reach = F.coalesce(floor_to(F.col("time_ms") - rules.delay_ms, rules.window_ms), F.lit(MIN_LONG)).alias("reach")
-    tallies = materialize(arrivals.groupBy("source_id", reach, window).agg(F.min("clock_ms").alias("clock_ms")))
+    tallies = checkpoint(arrivals.groupBy("source_id", reach, window).agg(F.min("clock_ms").alias("clock_ms")))
     origins = tallies.select("source_id", F.lit(MIN_LONG).alias("reach"))
     reaches = (
         tallies.unionByName(origins, allowMissingColumns=True)
@@ -185,7 +185,7 @@ def _closing_clocks(arrivals: DataFrame, window: Column, rules: AuditRules) -> D
     )
     waits = waits.groupBy("reach", F.lit(False).alias("is_window")).agg(F.max(wait).alias("wait"))
     windows = tallies.select(F.col("window_start_ms").alias("reach"), F.lit(True).alias("is_window")).dropna()
-    line = materialize(waits.unionByName(windows.distinct(), allowMissingColumns=True))
+    line = checkpoint(waits.unionByName(windows.distinct(), allowMissingColumns=True))
     longest = F.when(F.col("longest.until") != _NEVER, F.col("longest"))
     return (
         fold_earlier(line, order=["reach", "is_window"], block=block, longest=max_of("wait"))

@@ -12,10 +12,11 @@ from windowaudit.plans.publishing import STANDARD_FEED, TEN_SLICES
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.generator import FeedShape, Pace
 from windowaudit.sources.replay import Inbox
-from windowaudit.sources.tables import read_arrivals, read_roster, stream_table
+from windowaudit.sources.tables import read_arrivals, read_roster
 from windowaudit.sources.topics import Topic
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming import audit
+from windowaudit.streaming.backlog import open_backlog
 from windowaudit.streaming.gate import GateClosed, run_gate
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
 from windowaudit.streaming.soak import start_generated_audit
@@ -34,7 +35,10 @@ def audit_topic_stream(
 
     Writes ``report``, ``quarantine`` and ``meter``. Pass ``topic`` to read a broker instead of the stored messages.
     """
-    messages = topic.stream(spark) if topic else stream_table(spark, data_dir, "topic_messages")
+    if topic:
+        messages = topic.stream(spark)
+    else:
+        messages, options = open_backlog(spark, data_dir, "topic_messages", options)
     job_dir = job_dir or new_job_dir(spark, "audit_topic_stream")
     num_keys = read_roster(spark, data_dir).count()
     return audit.start_topic_audit(messages, job_dir, num_keys, rules, options, mode).wait().read("report")
@@ -68,7 +72,8 @@ def audit_fail_fast(
     Windows that ended before the log's first arrival stem from wrong clocks and are not judged.
     """
     job_dir = job_dir or new_job_dir(spark, "audit_fail_fast")
-    arrivals, num_keys = stream_table(spark, data_dir, "event_arrivals"), read_roster(spark, data_dir).count()
+    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options)
+    num_keys = read_roster(spark, data_dir).count()
     log_start = read_arrivals(spark, data_dir).agg(F.min("clock_ms")).first()[0]
     try:
         judged = run_gate(arrivals, job_dir, num_keys, log_start, rules, options)
@@ -105,8 +110,9 @@ def stream_dedup_audit(
 ) -> DataFrame:
     """Audit the topic after removing repeated events, so that retries and redeliveries raise no alarm."""
     job_dir = job_dir or new_job_dir(spark, "stream_dedup_audit")
-    events = valid_messages(stream_table(spark, data_dir, "topic_messages"))
-    job = audit.start_dedup_audit(events, job_dir, read_roster(spark, data_dir).count(), rules, options).wait()
+    messages, options = open_backlog(spark, data_dir, "topic_messages", options)
+    num_keys = read_roster(spark, data_dir).count()
+    job = audit.start_dedup_audit(valid_messages(messages), job_dir, num_keys, rules, options).wait()
     return job.read("report").select("window_start_ms", "event_count", "key_count", "keys_under", "keys_over", "passed")
 
 
@@ -116,11 +122,12 @@ def stream_sliding_audit(
     job_dir: str | None = None,
     rules: AuditRules = DEFAULT_RULES,
     options: RunOptions = DEFAULT_OPTIONS,
+    span: int = 5,
 ) -> DataFrame:
     """Track each key's delivery over the last five windows, to show sustained shortfalls and floods."""
     job_dir = job_dir or new_job_dir(spark, "stream_sliding_audit")
-    arrivals = stream_table(spark, data_dir, "event_arrivals")
-    return audit.start_sliding_audit(arrivals, job_dir, rules=rules, options=options).wait().read("report")
+    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options, entries_per_row=span)
+    return audit.start_sliding_audit(arrivals, job_dir, span, rules, options).wait().read("report")
 
 
 def stream_approx_key_check(
@@ -132,7 +139,8 @@ def stream_approx_key_check(
 ) -> DataFrame:
     """Watch each window's number of keys when there are too many keys to keep state for each."""
     job_dir = job_dir or new_job_dir(spark, "stream_approx_key_check")
-    arrivals, num_keys = stream_table(spark, data_dir, "event_arrivals"), read_roster(spark, data_dir).count()
+    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options)
+    num_keys = read_roster(spark, data_dir).count()
     return audit.start_approx_key_check(arrivals, job_dir, num_keys, rules, options).wait().read("report")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowaudit.functions.verdicts import Mode
-from windowaudit.operators.parse import coerce_events
+from windowaudit.operators.parse import coerce_events, invalid_lines
 from windowaudit.operators.windows import bucket_counts, with_window_count
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -25,9 +25,10 @@ def recount_folder(
     Writes the counts as a CSV ``report`` and the invalid lines to ``quarantine``; a rerun replaces both.
     """
     job_dir = job_dir or new_job_dir(spark, "recount_folder")
-    lines = coerce_events(read_json_lines(spark, dump_dir), on_error=mode)
-    write_table(lines.where(F.col("status") == "invalid").select("file_name", "line_text"), f"{job_dir}/quarantine")
-    return write_report(with_window_count(bucket_counts(lines, size_ms=rules.window_ms)), f"{job_dir}/report")
+    lines = read_json_lines(spark, dump_dir)
+    write_table(invalid_lines(lines), f"{job_dir}/quarantine")
+    counts = bucket_counts(coerce_events(lines, on_error=mode), size_ms=rules.window_ms)
+    return write_report(with_window_count(counts), f"{job_dir}/report")
 
 
 def dump_file_gate(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

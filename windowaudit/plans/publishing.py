@@ -10,10 +10,12 @@ from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.files import read_json_lines, write_json_lines
 from windowaudit.sources.generator import FeedShape, Pace
-from windowaudit.sources.tables import read_arrivals, read_events, read_roster, stream_table
+from windowaudit.sources.tables import read_arrivals, read_events, read_roster
 from windowaudit.sources.topics import FolderTopic, Topic
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming.audit import start_topic_audit
+from windowaudit.streaming.backlog import open_backlog
+from windowaudit.streaming.job import DEFAULT_OPTIONS
 from windowaudit.streaming.publish import start_generator, start_publisher
 
 STANDARD_FEED = FeedShape()
@@ -59,10 +61,11 @@ def publish_audit_round_trip(
     """
     job_dir = job_dir or new_job_dir(spark, "publish_audit_round_trip")
     topic = topic or FolderTopic(f"{job_dir}/topic")
-    start_publisher(stream_table(spark, data_dir, "event_arrivals"), topic, f"{job_dir}/publisher").wait()
+    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", DEFAULT_OPTIONS)
+    start_publisher(arrivals, topic, f"{job_dir}/publisher").wait()
     extra = (bad_keys(rules.expected), F.max("user_id").alias("max_user_id"))
     num_keys = read_roster(spark, data_dir).count()
-    audit = start_topic_audit(topic.stream(spark), f"{job_dir}/audit", num_keys, rules, extra=extra).wait()
+    audit = start_topic_audit(topic.stream(spark), f"{job_dir}/audit", num_keys, rules, options, extra=extra).wait()
 
     events = read_events(spark, data_dir)
     watermark = events.agg(F.max("time_ms") - rules.delay_ms).scalar()

@@ -1,10 +1,14 @@
 """Feeding stored rows, unchanged, to a stream in portions."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from windowaudit import storage
 
+_ROWS_PER_FILE = 200_000
+
 
 class Inbox:
     """A folder that a stream reads, and that named portions of rows are delivered to."""
@@ -39,5 +43,5 @@ def replay_in_batches(spark: SparkSession, path: str, schema: StructType, batche
     if len(table.inputFiles()) >= batches and not storage.is_file(spark, path):
         return stream_files(spark, path, schema, batches)
     inbox = Inbox(spark, spare_dir, schema)
-    inbox.deliver(table, "table", rows_per_file=-(-table.count() // batches))
+    inbox.deliver(table, "table", rows_per_file=min(math.ceil(table.count() / batches), _ROWS_PER_FILE))
     return inbox.stream(batches)

@@ -43,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a summary once and keep it on shared storage.
+
+    For few rows this is quicker than ``materialize``, but Spark does not learn the size of the result.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)

@@ -17,6 +17,8 @@ _LEAST_RELATIVE_SPREAD = 0.05
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _DEVIATION_SCALE = 1.4826
 _WARM_UP_WINDOWS = 5
+# 2^17 registers put the standard error of a repeat rate at 0.3%, well below its least spread.
+_EVENT_SUMMARY_BITS = 17
 
 
 def start_anomaly_scores(
@@ -51,16 +53,15 @@ def start_anomaly_scores(
 
 
 def _measure(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
-    lag = F.col("clock_ms").cast("double") - F.col("time_ms")
+    """Distinct events are estimated, so the state of a source-window has a fixed size however busy the source is."""
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id", "time_ms"), _EVENT_SUMMARY_BITS))
     return (
         with_bounded_disorder(arrivals.where(is_complete()), rules.delay_ms)
-        .groupBy("source_id", "user_id", "time_ms", stream_window(rules.window_ms))
-        .agg(F.count("*").alias("copies"), F.sum(lag).alias("lag_ms"))
-        .groupBy("source_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), "window")
+        .groupBy("source_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), stream_window(rules.window_ms))
         .agg(
-            F.sum("copies").alias("event_count"),
-            (F.sum("lag_ms") / F.sum("copies")).alias("mean_lag_ms"),
-            (1 - F.count("*") / F.sum("copies")).alias("repeat_rate"),
+            F.count("*").alias("event_count"),
+            F.avg(F.col("clock_ms").cast("double") - F.col("time_ms")).alias("mean_lag_ms"),
+            F.greatest(1 - distinct / F.count("*"), F.lit(0.0)).alias("repeat_rate"),
         )
         .drop("window")
     )

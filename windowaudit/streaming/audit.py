@@ -13,10 +13,9 @@ from windowaudit.functions.time import floor_to
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import window_verdicts
-from windowaudit.operators.parse import parse_events
+from windowaudit.operators.parse import parse_events, rejected_messages
 from windowaudit.operators.sketches import key_summary
 from windowaudit.operators.windows import (
-    KEY_WINDOW,
     keyed_window_stats,
     keys_off_target,
     keys_per_window,
@@ -74,11 +73,10 @@ def start_topic_audit(
     message or a violation ends the job.
     """
     events = parse_events(metered(messages, F.octet_length("payload")), on_error=mode)
-    rejected = parse_events(messages).where(F.col("error").isNotNull()).select(*messages.columns, "error")
     return (
         StreamJob(messages.sparkSession, job_dir, options)
         .append("report", closed_window_verdicts(events, num_keys, rules, mode, extra))
-        .append("quarantine", rejected)
+        .append("quarantine", rejected_messages(messages))
     )
 
 
@@ -91,15 +89,12 @@ def start_dedup_audit(
 ) -> StreamJob:
     """Audit an at-least-once feed: rows equal in key and time count as one event.
 
-    An event is remembered under its window, so it is forgotten, and a copy of it is late, only once that closes.
+    Each key-window remembers its distinct times, of which there is at most one per millisecond, until it closes.
     """
     stats = (
         _watermarked(events, rules)
-        .select("user_id", "time_ms", stream_window(rules.window_ms))
-        .dropDuplicates()
-        .withColumn("window_start_ms", floor_to("time_ms", rules.window_ms))
-        .groupBy(*KEY_WINDOW, "window")
-        .agg(F.count("*").alias("event_count"))
+        .groupBy("user_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), stream_window(rules.window_ms))
+        .agg(F.size(F.collect_set("time_ms")).alias("event_count"))
     )
     return StreamJob(events.sparkSession, job_dir, options).append("report", window_verdicts(stats, num_keys, rules))
 

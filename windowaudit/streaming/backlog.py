@@ -1,0 +1,14 @@
+"""Running streaming jobs over stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from windowaudit.sources.tables import read_table, stream_table
+from windowaudit.streaming.job import RunOptions
+
+
+def open_backlog(
+    spark: SparkSession, data_dir: str, table: str, options: RunOptions, entries_per_row: int = 1
+) -> tuple[DataFrame, RunOptions]:
+    """A feed table as a stream, and ``options`` fitted to the most state that a table of its size can make."""
+    most_entries = read_table(spark, data_dir, table).count() * entries_per_row
+    return stream_table(spark, data_dir, table), options.for_backlog(spark, most_entries)

@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from windowaudit import storage
-from windowaudit.session import session_settings, shuffle_partitions
+from windowaudit.session import executor_memory_bytes, session_settings, shuffle_partitions
 from windowaudit.sources.files import read_stored, to_wire
 from windowaudit.sources.generator import Pace
 from windowaudit.sources.topics import Topic
 from windowaudit.streaming.meter import MeterLog
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# Checkpoint changes rather than whole files, and save the lookup per write that counting the entries takes.
+COUNT_ON_DISK_ENTRIES = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_ON_DISK_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_ON_DISK_ENTRIES: "false",
+}
 _POLL_SECONDS = 1
+# The memory to allow for one state entry, with its retained versions and as much again to spare.
+_ENTRY_BYTES = 800
 
 
 @dataclass(frozen=True)
@@ -24,16 +32,26 @@ class RunOptions:
 
     Attributes:
         trigger_ms: run until stopped, with a batch this often. Without it, work off the backlog and end.
-        on_disk_state: keep state in RocksDB, which holds more keys than memory does.
+        on_disk_state: keep state in RocksDB, which holds far more keys than memory but takes about twice as long.
+            If left open, state is on disk unless ``for_backlog`` finds that it fits in memory.
         parallelism: the number of state partitions. The first run of a job fixes it.
         checkpoint_dir: where progress and state are saved, if not inside the job's folder.
     """
 
     trigger_ms: int | None = None
-    on_disk_state: bool = True
+    on_disk_state: bool | None = None
     parallelism: int | None = None
     checkpoint_dir: str | None = None
 
+    def for_backlog(self, spark: SparkSession, most_entries: int) -> "RunOptions":
+        """These options for a stored input that can make at most so many state entries."""
+        if self.on_disk_state is not None or self.trigger_ms is not None:
+            return self
+        executors = executor_memory_bytes(spark)
+        partitions = self.parallelism or shuffle_partitions(spark)
+        room = min(executors) * min(len(executors), partitions)
+        return replace(self, on_disk_state=most_entries * _ENTRY_BYTES > room)
+
     def for_pace(self, pace: Pace) -> "RunOptions":
         """These options for a generated stream, which has no backlog to work off unless it has a last slice."""
         return replace(self, trigger_ms=self.trigger_ms or 0) if pace.slices is None else self
@@ -130,14 +148,17 @@ class StreamJob:
             query.stop()
 
     def _run_settings(self) -> dict[str, str]:
-        store = "RocksDBStateStoreProvider" if self._options.on_disk_state else "HDFSBackedStateStoreProvider"
+        store = "HDFSBackedStateStoreProvider" if self._options.on_disk_state is False else "RocksDBStateStoreProvider"
         settings = {
             "spark.sql.shuffle.partitions": str(self._options.parallelism or shuffle_partitions(self.spark)),
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.{store}",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.noDataMicroBatches.enabled": "true",
             "spark.sql.streaming.multipleWatermarkPolicy": "min",
+            # A cached batch is read two or three times and then dropped, which does not repay compressing it.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
         }
+        for name, value in _ON_DISK_DEFAULTS.items():
+            settings[name] = self.spark.conf.get(name, value)
         if storage.is_mounted(self.spark, self.checkpoint_path("")):
             # On a mounted disk a plain rename is atomic, while the default manager forks processes for every file.
             manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

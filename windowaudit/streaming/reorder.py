@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windowaudit.functions.stream_time import STREAM_TIME
 from windowaudit.functions.time import MINUTE_MS
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_of, with_even_blocks
-from windowaudit.operators.windows import with_bounded_disorder
 from windowaudit.sources.batch_tables import BatchLog, CarriedState
+from windowaudit.streaming.buffer import hold_back
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
 
 _EVENT = ["arrival_id", "user_id", "time_ms"]
@@ -24,16 +23,10 @@ def start_reorder(
     """Hold each event until the watermark has passed it, then write it once to ``ordered``.
 
     ``seq_no`` numbers a key's events from 1 by time and arrival id, and ``gap_ms`` is the time since the one before.
-    The buffer is keyed by event rather than by key, and released events are numbered in blocks, so a runaway key is
-    spread over all tasks. An event that comes after later ones have been released is dropped.
+    Neither the buffer nor the numbering gathers a key in one place, so a runaway key is spread over all
+    tasks. An event that comes after later ones have been released is dropped.
     """
-    # Spark releases a row when the watermark reaches it; one more millisecond of delay makes that "has passed it".
-    released = (
-        with_bounded_disorder(arrivals.where(is_complete()), delay_ms + 1)
-        .groupBy(*_EVENT, STREAM_TIME)
-        .count()
-        .select(*_EVENT)
-    )
+    released = hold_back([arrivals.where(is_complete()).select(*_EVENT)], "time_ms", delay_ms)
     job = StreamJob(arrivals.sparkSession, job_dir, options)
     ordered = BatchLog(job.spark, job.path("ordered"), StructType.fromDDL(_ORDERED_SCHEMA))
     cursors = CarriedState(job.spark, job.checkpoint_path("cursors"), StructType.fromDDL(_CURSOR_SCHEMA))

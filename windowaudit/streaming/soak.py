@@ -15,7 +15,7 @@ from windowaudit.operators.windows import bad_keys
 from windowaudit.session import session_settings
 from windowaudit.sources.generator import FeedShape, Pace, generate_event_stream
 from windowaudit.streaming.audit import start_event_audit
-from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES, DEFAULT_OPTIONS, RunOptions, StreamJob
 
 _FIGURES = pa.schema(
     {
@@ -47,7 +47,10 @@ def start_generated_audit(
         F.max("last_time_ms").alias("last_time_ms"),
     )
     events = generate_event_stream(keys, shape, pace, job_dir)
-    return start_event_audit(events, job_dir, keys.count(), shape.rules, options.for_pace(pace), "fail", extra)
+    num_keys = keys.count()
+    # The windows of two batches, and the two that the watermark trails by, are in the state at once.
+    options = options.for_pace(pace).for_backlog(keys.sparkSession, num_keys * (2 * pace.slices_per_batch + 2))
+    return start_event_audit(events, job_dir, num_keys, shape.rules, options, "fail", extra)
 
 
 def compare_state_stores(keys: DataFrame, shape: FeedShape, slices: int, job_dir: str) -> DataFrame:
@@ -57,9 +60,10 @@ def compare_state_stores(keys: DataFrame, shape: FeedShape, slices: int, job_dir
     writes its verdict.
     """
     spark, figures = keys.sparkSession, []
+    measuring = {"spark.sql.streaming.numRecentProgressUpdates": str(slices + 10), COUNT_ON_DISK_ENTRIES: "true"}
     for store, on_disk in (("in_memory", False), ("on_disk", True)):
         options = RunOptions(on_disk_state=on_disk)
-        with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(slices + 10)}):
+        with session_settings(spark, measuring):
             job = start_generated_audit(keys, shape, Pace(slices), f"{job_dir}/{store}", options)
         batches = job.wait().queries["report"].recentProgress
         saved = storage.size_bytes(spark, job.checkpoint_path("report"))
