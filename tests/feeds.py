@@ -64,7 +64,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     events = [(key, time, clock) for _, _, clock, key, time in arrivals if key is not None and time is not None]
     messages = _odd_messages(rng, events)
     offers = [(key, time) for key, time, _ in rng.sample(events, 15)]
-    offers += [(rng.choice([*keys, None, 99]), rng.choice([None, *range(-130_000, 900_000, 65_000)])) for _ in range(40)]
+    new_times = [None, *range(-130_000, 900_000, 65_000)]
+    offers += [(rng.choice([*keys, None, 99]), rng.choice(new_times)) for _ in range(40)]
     day_us = 86_400_000_000
     return {
         "event_arrivals": arrivals,

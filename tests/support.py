@@ -33,7 +33,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, text: str) -> None:
     assert result.columns == [column[0] for column in connection.sql("DESCRIBE stated").fetchall()]
     forms = {"double": 'round("{}", 8)', "timestamp": 'epoch_us("{}")'}
     columns = ", ".join(forms.get(kind, '"{}"').format(name) for name, kind in result.dtypes)
-    found, stated = (Counter(connection.sql(f"SELECT {columns} FROM {side}").fetchall()) for side in ("found", "stated"))
+    found = Counter(connection.sql(f"SELECT {columns} FROM found").fetchall())
+    stated = Counter(connection.sql(f"SELECT {columns} FROM stated").fetchall())
     assert (found - stated, stated - found) == ({}, {})
 
 
@@ -72,4 +73,5 @@ class Script:
         return self.add(*arrivals_of(list(content), first_id=self._rows))
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(SCHEMAS[self._name]).option("maxFilesPerTrigger", 1).parquet(str(self._folder))
+        reader = self._spark.readStream.schema(SCHEMAS[self._name]).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(self._folder))

@@ -37,7 +37,10 @@ def test_stats_and_checks_per_key(stats):
 
 
 def test_verdicts_per_window(stats):
-    assert rows(window_verdicts(stats, 4)) == [(0, 4, 14, 1, 2, 1, "ok", False), (120000, 1, 3, 0, 0, 0, "under", False)]
+    assert rows(window_verdicts(stats, 4)) == [
+        (0, 4, 14, 1, 2, 1, "ok", False),
+        (120000, 1, 3, 0, 0, 0, "under", False),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -64,14 +67,16 @@ def test_generated_events_pass_their_audit_at_any_parallelism(spark, shape):
     generated = generate_events(keys.coalesce(1), shape, slices=4)
     assert rows(generated) == rows(generate_events(keys.repartition(7), shape, slices=4))
     verdicts = window_verdicts(keyed_window_stats(generated, window_ms=shape.slice_ms), 10, shape.rules, "fail")
-    assert rows(verdicts, "window_start_ms", "passed") == [(shape.start_ms + n * shape.slice_ms, True) for n in range(4)]
+    starts = [shape.start_ms + number * shape.slice_ms for number in range(4)]
+    assert rows(verdicts, "window_start_ms", "passed") == [(start, True) for start in starts]
 
 
 def test_generated_times_are_spread_evenly_and_follow_the_seed(spark):
     keys = numbered_keys(spark, 10_000)
     tenths = generate_events(keys, FeedShape(), 1).groupBy(F.expr("time_ms div 6000")).count()
     assert [abs(count - 3000) < 250 for _, count in rows(tenths)] == [True] * 10
-    assert rows(generate_events(keys.limit(3), FeedShape(seed=1), 1)) != rows(generate_events(keys.limit(3), FeedShape(), 1))
+    one, other = (rows(generate_events(numbered_keys(spark, 3), FeedShape(seed=seed), 1)) for seed in (0, 1))
+    assert one != other
 
 
 def test_losing_or_repeating_one_event_makes_exactly_one_violation(spark):

@@ -35,7 +35,7 @@ def test_key_rollup(spark, feed):
 
 
 def test_key_summaries_stay_small_and_count_a_key_once(spark):
-    events = spark.range(600_000).select((F.col("id") % 200_000).alias("user_id"), (F.col("id") % 3 * 60_000).alias("time_ms"))
+    events = spark.range(600_000).selectExpr("id % 200000 AS user_id", "id % 3 * 60000 AS time_ms")
     summaries = sketches.summarize_keys(events)
     assert all(len(row.keys) < 20_000 for row in summaries.collect())
     assert [_near(row.approx_keys, 200_000) for row in sketches.roll_up_keys(summaries).collect()] == [True] * 5
@@ -101,7 +101,9 @@ def test_event_summary_is_small_and_misses_few(spark, tmp_path):
 
 
 def test_sampled_keys_are_audited_in_full(spark, feed):
-    exact = query(feed, f"WITH {sql.COUNTS} SELECT user_id, sum(n), count(*), count(*) FILTER (n <> 3) FROM counts GROUP BY 1")
+    exact = query(
+        feed, f"WITH {sql.COUNTS} SELECT user_id, sum(n), count(*), count(*) FILTER (n <> 3) FROM counts GROUP BY 1"
+    )
     found = rows(estimates.sampled_key_audit(spark, feed))
     assert set(found) <= set(exact) and abs(len(found) - 0.1 * len(exact)) <= 1.2 * math.sqrt(len(exact)) + 1
 

@@ -41,7 +41,8 @@ def test_held_out_labels_influence_no_prediction(spark, odd_feed, tmp_path):
     labels = [label for label in tables["triage_labels"] if label[1] % 5]
     labels += [(*label[:3], "outage", None) for label in tables["triage_labels"] if label[1] % 5 == 0][1:]
     relabelled = write_feed(tmp_path, **{**tables, "triage_labels": labels})
-    assert rows(learning.classify_violation_cause(spark, odd_feed)) == rows(learning.classify_violation_cause(spark, relabelled))
+    before, after = (rows(learning.classify_violation_cause(spark, feed)) for feed in (odd_feed, relabelled))
+    assert before == after
 
 
 @pytest.mark.parametrize("labelled_key, outcome", [(1, ("loss", 1.0)), (5, (None, None))])
@@ -71,7 +72,7 @@ def test_clusters_are_tight_and_settled(spark, medium_feed):
 
 @pytest.mark.parametrize("content, distinct", [([(1, 0), (2, 0)], 1), ([(1, 0), (2, 0), *[(3, 0)] * 4], 2)])
 def test_fewer_behaviours_than_clusters(spark, content, distinct):
-    clusters = [cluster for _, cluster in rows(cluster_keys(key_behaviour(events(spark, content))), "user_id", "cluster_no")]
+    clusters = [row[-1] for row in rows(cluster_keys(key_behaviour(events(spark, content))))]
     assert clusters[0] == clusters[1] and len(set(clusters)) == distinct
 
 
@@ -125,7 +126,12 @@ def test_nowcast_does_not_look_at_what_arrives_later(spark, odd_feed, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [learning.classify_violation_cause, learning.cluster_key_behaviour, learning.learn_key_wait, learning.nowcast_window_counts],
+    [
+        learning.classify_violation_cause,
+        learning.cluster_key_behaviour,
+        learning.learn_key_wait,
+        learning.nowcast_window_counts,
+    ],
 )
 def test_nothing_to_learn_from(spark, empty_feed, job):
     assert job(spark, empty_feed).collect() == []

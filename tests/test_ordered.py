@@ -29,13 +29,14 @@ from windowaudit.operators.percentiles import histogram, percentiles, small_grou
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
-@pytest.mark.parametrize("blocks, descending", [(1, False), (16, False), (16, True), (1024, False)])
+@pytest.mark.parametrize("blocks, descending", [(1, False), (16, False), (16, True), (2**16, False)])
 def test_folds_do_not_depend_on_the_blocks(spark, blocks, descending):
     rng = random.Random(blocks)
-    content = [(rng.choice([1, 1, 1, 2, -3]), rng.randrange(5), n, rng.choice([None, *range(-9, 9)])) for n in range(200)]
+    keys, clocks = [1, 1, 1, -3, 2**62, 2**62 + 1], [-1, 0, 1, 2**60, 2**60 + 1]
+    content = [(rng.choice(keys), rng.choice(clocks), n, rng.choice([None, *range(-9, 9)])) for n in range(200)]
     frame = spark.createDataFrame(content, "key bigint, clock bigint, id bigint, value bigint")
     folded = fold_earlier(
-        with_even_blocks(frame, ["key", "clock", "id"], blocks),
+        with_even_blocks(frame, ["key"], ["clock", "id"], blocks),
         by=["key"],
         order=["clock", "id"],
         block="block",
@@ -53,10 +54,18 @@ def test_folds_do_not_depend_on_the_blocks(spark, blocks, descending):
 
 def test_a_burst_with_one_source_and_one_clock_is_still_divided(spark):
     burst = spark.range(20_000).select(F.lit(1).alias("source"), F.greatest("id", F.lit(15_000)).alias("clock"), "id")
-    sizes = [size for _, size in rows(with_even_blocks(burst, ["source", "clock", "id"], 16).groupBy("block").count())]
+    blocked = with_even_blocks(burst, ["source"], ["clock", "id"], 16)
+    sizes = [size for _, size in rows(blocked.groupBy("block").count())]
     assert len(sizes) == 16 and max(sizes) < 20_000 / 6
 
 
+def test_blocks_follow_the_order_of_many_varied_columns(spark):
+    columns = {name: F.xxhash64(F.lit(name), "id") % 3000 for name in "abcd"}
+    blocked = with_even_blocks(spark.range(4000).withColumns(columns), ["a", "b"], ["c", "d", "id"], 2000)
+    numbers = [row[-1] for row in rows(blocked, *"abcd", "id", "block")]
+    assert numbers == sorted(numbers) and len(set(numbers)) == 2000
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(st.integers(0, 1), st.integers(-9000, 9000) | st.integers(-(2**62), 2**62)), min_size=1))
 def test_percentiles_are_exact(spark, content):
@@ -64,7 +73,8 @@ def test_percentiles_are_exact(spark, content):
     expected = []
     for group in sorted({group for group, _ in content}):
         values = sorted(value for owner, value in content if owner == group)
-        expected.append((group, len(values), *[values[math.ceil(p * len(values) / 100) - 1] for p in percents.values()]))
+        picks = [values[math.ceil(percent * len(values) / 100) - 1] for percent in percents.values()]
+        expected.append((group, len(values), *picks))
     weights = histogram(spark.createDataFrame(content, "group int, x bigint"), ["group"], "x")
     assert rows(percentiles(weights, ["group"], percents)) == expected
     assert rows(small_group_percentiles(weights, ["group"], percents)) == expected

@@ -47,7 +47,8 @@ def test_a_log_with_wrong_columns_is_refused(spark, tmp_path):
     path = tmp_path / "event_arrivals.parquet"
     log = pq.read_table(path)
     pq.write_table(log.drop(["user_id", "time_ms"]).append_column("time_ms", log["time_ms"].cast("string")), path)
-    with pytest.raises(SchemaError, match="user_id should be bigint but is missing; time_ms should be bigint but is string"):
+    faults = "user_id should be bigint but is missing; time_ms should be bigint but is string"
+    with pytest.raises(SchemaError, match=faults):
         counts.audit_stored_log(spark, feed)
 
 
@@ -82,7 +83,8 @@ def test_recovery_splits_the_rejected_messages(spark, tmp_path, job_dir):
 def test_backfill_continues_with_later_deliveries(spark, odd_feed, tmp_path, job_dir):
     tables = odd_tables(seed=1)
     first_delivery = [row for row in tables["backfill_events"] if row[0] == -3]
-    repair.merge_backfill(spark, write_feed(tmp_path / "feed", **{**tables, "backfill_events": first_delivery}), job_dir)
+    earlier_feed = write_feed(tmp_path / "feed", **{**tables, "backfill_events": first_delivery})
+    repair.merge_backfill(spark, earlier_feed, job_dir)
     assert_matches_sql(repair.merge_backfill(spark, odd_feed, job_dir), odd_feed, repair.MERGE_BACKFILL_SQL)
     quarantine = spark.read.parquet(f"{job_dir}/quarantine").select("batch_no", "user_id", "time_ms")
     assert_matches_sql(quarantine, odd_feed, INCOMPLETE_SQL.replace("event_arrivals", "backfill_events"))

@@ -150,7 +150,8 @@ def test_anomaly_scores_single_out_the_planted_faults(spark, tmp_path, job_dir,
     script = Script(spark, tmp_path)
     for first in (0, 10, 20):
         script.add(*[row for number in range(first, first + 10) for row in window(number)])
-    job = run_with_crash(lambda: start_anomaly_scores(script.stream(), job_dir, history=8, rules=AuditRules(delay_ms=0)))
+    rules = AuditRules(delay_ms=0)
+    job = run_with_crash(lambda: start_anomaly_scores(script.stream(), job_dir, history=8, rules=rules))
     scores = rows(job.read("scores"), "window_start_ms", "unusual", "top_measure")
     assert [unusual is None for _, unusual, _ in scores] == [True] * 5 + [False] * 24
     flagged = {start // 60_000: measure for start, unusual, measure in scores if unusual}

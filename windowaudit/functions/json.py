@@ -6,6 +6,7 @@ field type it cannot tell ``7`` from ``"7"``, nor a wrong type from an absent fi
 
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,15 +64,24 @@ def with_fields(rows: DataFrame, text_col: str, names: Sequence[str], build: Cal
     ``shape`` is ``object``, ``empty`` or ``not_object``, and the fields mean something only for an object. Of a
     repeated field the last wins. A plain text is just cut at its colons and commas; only the rest is parsed.
     """
+    sealed, described, built = _reading_steps(text_col, tuple(names), build)
+    # Filters are not pushed below a generator. Without the one-row inline, each of them would parse the text again.
+    return (
+        rows.withColumn("_sealed", sealed)
+        .withColumn("_described", described)
+        .select(*rows.columns, F.inline(F.array(built)))
+    )
+
+
+@lru_cache(maxsize=16)
+def _reading_steps(text_col: str, names: tuple[str, ...], build: Callable[..., Column]) -> tuple[Column, ...]:
     text, sealed, described = F.col(text_col), F.col("_sealed"), F.col("_described")
     cut = [_plain_field(text, name) for name in names]
     parsed = [Field(*[described["fields"][name][part] for part in Field._fields]) for name in names]
-    built = F.when(described.isNull(), build(F.lit("object"), *cut)).otherwise(build(described["shape"], *parsed))
-    # Filters are not pushed below a generator. Without the one-row inline, each of them would parse the text again.
     return (
-        rows.withColumn("_sealed", F.when(~is_plain(text, names), _parse_sealed(text, names)))
-        .withColumn("_described", F.when(text.isNull() | sealed.isNotNull(), _describe(text, sealed, names)))
-        .select(*rows.columns, F.inline(F.array(built)))
+        F.when(~is_plain(text, names), _parse_sealed(text, names)),
+        F.when(text.isNull() | sealed.isNotNull(), _describe(text, sealed, names)),
+        F.when(described.isNull(), build(F.lit("object"), *cut)).otherwise(build(described["shape"], *parsed)),
     )
 
 

@@ -23,6 +23,11 @@ def floor_to(value: ColumnOrName, step: int | Column) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
+def window_start(window_ms: int = MINUTE_MS) -> Column:
+    """The start of the tumbling window of ``time_ms``, as ``window_start_ms``."""
+    return floor_to("time_ms", window_ms).alias("window_start_ms")
+
+
 def quotient(value: ColumnOrName, divisor: int | Column) -> Column:
     """Integer division, truncated toward zero."""
     return F.call_function("div", as_column(value), F.lit(divisor))

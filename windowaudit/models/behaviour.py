@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import window_start
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.storage import materialize
 
@@ -16,7 +16,7 @@ def key_behaviour(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
     """Per key: the share of its windows with too few and too many rows, and of its rows that lag beyond the delay."""
     slow = F.col("clock_ms") - rules.delay_ms > F.col("time_ms")
     return (
-        events.groupBy("user_id", floor_to("time_ms", rules.window_ms))
+        events.groupBy("user_id", window_start(rules.window_ms))
         .agg(F.count("*").alias("rows"), F.count_if(slow).alias("slow_rows"))
         .groupBy("user_id")
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from windowaudit import storage
 from windowaudit.functions.columns import sum_if
 from windowaudit.functions.time import floor_to
+from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.operators.windows import KEY_WINDOW
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 
@@ -58,7 +59,7 @@ def violation_features(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
         cells.where(keyed)
         .withColumns(neighbours)
         .where((count > 0) & (count != rules.expected))
-        .join(windows, "window_start_ms")
+        .join(broadcast_if_small(storage.checkpoint(windows)), "window_start_ms")
         .select(*KEY_WINDOW, *FEATURES)
     )
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, arrival_lag, floor_to
+from windowaudit.functions.time import MINUTE_MS, arrival_lag, window_start
+from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.operators.percentiles import histogram, percentiles, small_group_percentiles
 from windowaudit.operators.windows import KEY_WINDOW
-from windowaudit.storage import materialize
+from windowaudit.storage import checkpoint, materialize
 
 
 def polish_lags(events: DataFrame, sweeps: int = 5, window_ms: int = MINUTE_MS) -> DataFrame:
@@ -19,15 +20,15 @@ def polish_lags(events: DataFrame, sweeps: int = 5, window_ms: int = MINUTE_MS)
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
-    lags = histogram(events.withColumn("window_start_ms", floor_to("time_ms", window_ms)), KEY_WINDOW, arrival_lag())
+    lags = histogram(events.withColumn("window_start_ms", window_start(window_ms)), KEY_WINDOW, arrival_lag())
     cells = materialize(small_group_percentiles(lags, KEY_WINDOW, {"lag_ms": 50}).drop("value_count"))
 
     adjusted = cells.withColumn("window_effect", F.lit(0))
     for _ in range(sweeps):
         swept = _with_key_effect(adjusted)
-        residuals = materialize(histogram(swept, ["window_start_ms"], F.col("lag_ms") - F.col("key_effect")))
-        windows = materialize(percentiles(residuals, ["window_start_ms"], {"window_effect": 50}))
-        adjusted = cells.join(windows.drop("value_count"), "window_start_ms")
+        residuals = histogram(swept, ["window_start_ms"], F.col("lag_ms") - F.col("key_effect"))
+        windows = checkpoint(percentiles(residuals, ["window_start_ms"], {"window_effect": 50}))
+        adjusted = cells.join(broadcast_if_small(windows.drop("value_count")), "window_start_ms")
 
     keys = swept.groupBy("user_id").agg(F.max("key_effect").alias("effect"), F.count("*").alias("cells"))
     return (

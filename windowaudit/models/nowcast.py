@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import window_start
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 
 
@@ -12,7 +12,7 @@ def early_and_final_counts(events: DataFrame, rules: AuditRules = DEFAULT_RULES)
 
     ``early_flood`` is the part of the early count that keys sent beyond the cap.
     """
-    window = floor_to("time_ms", rules.window_ms)
+    window = window_start(rules.window_ms)
     return (
         events.groupBy("source_id", window.alias("window_start_ms"), "user_id")
         .agg(F.count_if(F.col("clock_ms") - rules.window_ms < window).alias("early"), F.count("*").alias("final"))

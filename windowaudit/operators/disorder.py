@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import sum_if
-from windowaudit.functions.time import MINUTE_MS, floor_to
+from windowaudit.functions.time import MINUTE_MS, window_start
 from windowaudit.operators.lateness import ARRIVAL_ORDER, with_high_mark
 from windowaudit.operators.ordered import with_even_blocks
 from windowaudit.operators.percentiles import histogram, percentiles
@@ -42,12 +42,13 @@ def count_inversions(arrivals: DataFrame, window_ms: int = MINUTE_MS, blocks: in
     bands. The last two kinds are counted from tallies, and only for windows that span several blocks.
     """
     timed = arrivals.where(F.col("time_ms").isNotNull()).withColumns(
-        {"window_start_ms": floor_to("time_ms", window_ms), "value": F.pmod("time_ms", F.lit(window_ms))}
+        {"window_start_ms": window_start(window_ms), "value": F.pmod("time_ms", F.lit(window_ms))}
     )
-    rows = with_even_blocks(timed, [*_SOURCE_WINDOW, *ARRIVAL_ORDER], blocks).withColumn("weight", F.lit(1))
+    rows = with_even_blocks(timed, _SOURCE_WINDOW, ARRIVAL_ORDER, blocks).withColumn("weight", F.lit(1))
     in_blocks = materialize(_inversions_within(rows, ["block"], ARRIVAL_ORDER))
 
-    divided = materialize(in_blocks.groupBy(*_SOURCE_WINDOW).count().where(F.col("count") > 1))
+    # Each of these contains a cut between two blocks, and the number of blocks is bounded.
+    divided = F.broadcast(in_blocks.groupBy(*_SOURCE_WINDOW).count().where(F.col("count") > 1))
     band = F.shiftright("value", window_ms.bit_length() // 2)
     by_time = histogram(rows.join(divided, _SOURCE_WINDOW, "left_semi"), [*_SOURCE_WINDOW, "block"], "value")
     by_band = by_time.groupBy(*_SOURCE_WINDOW, "block", band.alias("value")).agg(F.sum("weight").alias("weight"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import window_start
 from windowaudit.operators.components import connected_components
+from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.storage import materialize
 
@@ -32,7 +33,7 @@ def group_incidents(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
     sources = hubs.groupBy("component").agg(F.count_distinct("source_id").alias("source_count"))
     keys = (
         parts.where(F.col("source_id") == F.col("home"))
-        .join(hubs, _HUB)
+        .join(broadcast_if_small(hubs), _HUB)
         .groupBy("component", "user_id")
         .agg(F.min(window).alias("first"), F.max(window).alias("last"), F.count("*").alias("violations"))
     )
@@ -55,7 +56,7 @@ def _violation_parts(events: DataFrame, rules: AuditRules) -> DataFrame:
     this_window = history.rangeBetween(Window.currentRow, Window.currentRow)
     previous_window = history.rangeBetween(-rules.window_ms, -rules.window_ms)
     return (
-        events.groupBy("user_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), "source_id")
+        events.groupBy("user_id", window_start(rules.window_ms), "source_id")
         .count()
         .withColumn("event_count", F.sum("count").over(this_window))
         .where(F.col("event_count") != rules.expected)
@@ -68,5 +69,5 @@ def _violation_parts(events: DataFrame, rules: AuditRules) -> DataFrame:
     )
 
 
-def _hub(window_start: Column, source_col: str) -> Column:
-    return F.concat(window_start.cast("string"), F.lit(":"), F.col(source_col).cast("string"))
+def _hub(window: Column, source_col: str) -> Column:
+    return F.concat(window.cast("string"), F.lit(":"), F.col(source_col).cast("string"))

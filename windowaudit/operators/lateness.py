@@ -4,23 +4,25 @@ Arrival order is ``clock_ms``, then ``arrival_id``. A row's *high mark* is the l
 arrivals of its source, and never below 0. Its watermark is the high mark minus the delay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, arrival_lag, floor_to
+from windowaudit.functions.time import MINUTE_MS, arrival_lag, floor_to, window_start
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.ordered import Fold, fold_earlier, max_of, with_even_blocks
+from windowaudit.operators.percentiles import histogram, percentiles
 from windowaudit.operators.windows import KEY_WINDOW
 from windowaudit.rules import DEFAULT_RULES, AuditRules
+from windowaudit.storage import materialize
 
 ARRIVAL_ORDER = ("clock_ms", "arrival_id")
 
 
 def fold_earlier_arrivals(arrivals: DataFrame, **folds: Fold) -> DataFrame:
     """Add running totals over the earlier arrivals of each row's source, however busy that source is."""
-    blocked = with_even_blocks(arrivals, ["source_id", *ARRIVAL_ORDER])
+    blocked = with_even_blocks(arrivals, ["source_id"], ARRIVAL_ORDER)
     return fold_earlier(blocked, by=["source_id"], order=ARRIVAL_ORDER, block="block", **folds).drop("block")
 
 
@@ -60,7 +62,7 @@ def late_drop_impact(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) ->
     return (
         label_lateness(arrivals, rules)
         .where(is_complete())
-        .withColumn("window_start_ms", floor_to("time_ms", rules.window_ms))
+        .withColumn("window_start_ms", window_start(rules.window_ms))
         .groupBy(*KEY_WINDOW)
         .agg(F.count("*").alias("full_count"), F.count_if(F.col("status") != "too_late").alias("live_count"))
         .where(F.col("live_count") < F.col("full_count"))
@@ -79,7 +81,7 @@ def sweep_delays(arrivals: DataFrame, delays_ms: Sequence[int], window_ms: int =
     # Rows that no candidate drops need no key, so they collapse to one group per window before the shuffle.
     key_windows = (
         with_high_mark(arrivals.where(F.col("time_ms").isNotNull()))
-        .groupBy(F.when(dropped[delays[0]], F.col("user_id")).alias("user_id"), floor_to("time_ms", window_ms))
+        .groupBy(F.when(dropped[delays[0]], F.col("user_id")).alias("user_id"), window_start(window_ms))
         .agg(
             F.count("*").alias("rows"),
             *[F.count_if(dropped[delay]).alias(f"dropped_{delay}") for delay in delays],
@@ -100,6 +102,25 @@ def sweep_delays(arrivals: DataFrame, delays_ms: Sequence[int], window_ms: int =
     return key_windows.agg(F.array(*map(cost, delays)).alias("costs")).select(F.inline("costs"))
 
 
+def required_delays(arrivals: DataFrame, percents: Mapping[str, int], window_ms: int = MINUTE_MS) -> DataFrame:
+    """Per source and entry of ``percents``: the shortest watermark delay that keeps that percentage of its rows."""
+    marked = with_high_mark(arrivals.where(F.col("time_ms").isNotNull()))
+    overshoot = F.col("high_mark_ms") - window_start(window_ms) - window_ms
+    needs = materialize(histogram(marked, ["source_id"], F.greatest(overshoot + 1, F.lit(0))))
+    return percentiles(needs, ["source_id"], percents).withColumnRenamed("value_count", "event_count")
+
+
+def resend_delays(events: DataFrame, percents: Mapping[str, int], window_ms: int = MINUTE_MS) -> DataFrame:
+    """Per window with repeated events: percentiles of the time from an event's first arrival to its last."""
+    repeated = (
+        events.groupBy("user_id", "time_ms")
+        .agg(F.when(F.count("*") > 1, F.max("clock_ms") - F.min("clock_ms")).alias("span_ms"))
+        .withColumn("window_start_ms", window_start(window_ms))
+    )
+    spans = materialize(histogram(repeated, ["window_start_ms"], "span_ms"))
+    return percentiles(spans, ["window_start_ms"], percents).withColumnRenamed("value_count", "repeated_events")
+
+
 def clock_ahead_keys(arrivals: DataFrame) -> DataFrame:
     """Keys whose events are dated after their arrival, and how often that pushed their source's watermark."""
     # An earlier row that is not ahead has a time no later than this row's clock, so it cannot hold this row back.

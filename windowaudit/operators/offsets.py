@@ -6,7 +6,8 @@ Rows with the same partition and offset are one message that was fetched more th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, floor_to
+from windowaudit.functions.time import MINUTE_MS, floor_to, window_start
+from windowaudit.operators.joins import narrow_to
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_in_ranges, value_block
 from windowaudit.operators.parse import parse_events, valid_messages
 from windowaudit.operators.windows import KEY_WINDOW
@@ -44,7 +45,7 @@ def skipped_ranges(messages: DataFrame) -> DataFrame:
         offsets_without(F.shiftrightunsigned("bits", 1)).alias("last"),
     )
     runs = materialize(words.select("partition_id", F.inline(F.when(F.col("bits") == -1, full).otherwise(broken))))
-    runs = fold_earlier(runs, by=["partition_id"], order=["first"], block=value_block("first", 8), before=max_of("last"))
+    runs = fold_earlier(runs, by=["partition_id"], order=["first"], block=value_block("first"), before=max_of("last"))
     return runs.where(F.col("first") - 1 > F.col("before")).select(
         "partition_id",
         (F.col("before") + 1).alias("first_missing"),
@@ -59,7 +60,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     sides = gaps.withColumn("msg_offset", F.explode(F.array(F.col("first_missing") - 1, F.col("last_missing") + 1)))
     appended_ms, is_before = F.unix_millis("appended_at"), F.col("msg_offset") < F.col("first_missing")
     return (
-        messages.join(sides, MESSAGE_ID)
+        narrow_to(messages.select(*MESSAGE_ID, "appended_at"), sides, MESSAGE_ID)
+        .distinct()
+        .join(sides, MESSAGE_ID)
         .groupBy(*gaps.columns)
         .agg(
             F.min(F.when(is_before, appended_ms)).alias("before_ms"),
@@ -99,7 +102,7 @@ def replay_ranges(messages: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
 
     ``scan_messages`` is the cost of that replay. One very late message can make it far larger than the window.
     """
-    window = floor_to("time_ms", rules.window_ms).alias("window_start_ms")
+    window = window_start(rules.window_ms)
     events = published_events(messages).select(*MESSAGE_ID, "user_id", window)
     failed = events.groupBy(*KEY_WINDOW).count().where(F.col("count") != rules.expected).select("window_start_ms")
     ranges = materialize(

@@ -5,23 +5,23 @@ is cut into *blocks* of neighbouring rows. Each block is scanned on its own, and
 is worked out from one summary row per block.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from windowaudit.functions.columns import ColumnOrName, as_column
-from windowaudit.session import shuffle_partitions
 
-_SMALLEST_BLOCK_ROWS = 2_000
+_SMALLEST_BLOCK_ROWS = 4_000
 _LARGEST_BLOCK_ROWS = 1_000_000
-_BLOCKS_PER_TASK = 32
+_BLOCKS_PER_CORE = 32
 # Together these two bound the sample from which the cuts between blocks are chosen.
 _MOST_BLOCKS = 2**16
 _SAMPLES_PER_BLOCK = 12
+_EXACT_DOUBLES = 2**53
 
 _VALUE_BLOCK_BITS = 14
 _RANGE_CHUNK = 4096
@@ -92,30 +92,26 @@ def value_block(value: ColumnOrName, spacing: int = 1) -> Column:
     return F.shiftright(as_column(value), min(63, _VALUE_BLOCK_BITS + spacing.bit_length() - 1))
 
 
-def with_even_blocks(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:
-    """Add ``block``, which cuts raw rows into ranges of about equal size along ``order``.
+def with_even_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Add ``block``, which cuts raw rows into ranges of about equal size along ``by`` and then ``order``.
 
-    The ``order`` columns are non-null integers that together identify a row, so even a burst of rows with one
-    source and one clock is divided. The cuts come from a bounded sample and are fixed in the plan: unlike the
-    partitions of ``repartitionByRange``, they are the same for every scan and every retried task.
+    The columns are non-null integers that together identify a row, so even a burst of rows with one source and one
+    clock is divided. The cuts come from a bounded sample and are fixed in the plan: unlike the partitions of
+    ``repartitionByRange``, they are the same for every scan and every retried task.
     """
-    places = rows.select(*order)
+    places = rows.select(*by, *order)
     row_count = places.count()
-    blocks = min(blocks or _block_count(row_count, shuffle_partitions(rows.sparkSession)), _MOST_BLOCKS)
-    levels = (blocks - 1).bit_length()
-    fraction = min(1.0, _SAMPLES_PER_BLOCK * 2**levels / max(row_count, 1))
-    sample = sorted(places.sample(fraction, seed=0).collect()) if levels else []
-
-    numbered = rows.withColumns({"block": F.lit(0), "_place": F.struct(*order)})
-    if sample:
-        chosen = [sample[number * len(sample) >> levels].asDict() for number in range(2**levels)]
-        cuts = F.from_json(F.lit(json.dumps(chosen)), ArrayType(places.schema))
-        for level in reversed(range(levels)):
-            upper_half = F.col("block") + 2**level
-            numbered = numbered.withColumn(
-                "block", F.when(F.col("_place") >= F.get(cuts, upper_half), upper_half).otherwise(F.col("block"))
-            )
-    return numbered.drop("_place")
+    blocks = min(blocks or _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism), _MOST_BLOCKS)
+    fraction = min(1.0, _SAMPLES_PER_BLOCK * blocks / max(row_count, 1))
+    sample = sorted(places.sample(fraction, seed=0).collect()) if blocks > 1 else []
+    if not sample:
+        return rows.withColumn("block", F.lit(0))
+
+    cuts = np.array([sample[number * len(sample) // blocks] for number in range(1, blocks)], dtype=float)
+    # Cuts are compared as doubles. Where a double stands for several values, later columns must not divide them.
+    for column in range(len(by), cuts.shape[1]):
+        cuts[np.abs(cuts[:, column]) >= _EXACT_DOUBLES, column + 1 :] = -np.inf
+    return _with_block(rows, places.columns, cuts)
 
 
 def sum_in_ranges(
@@ -151,6 +147,34 @@ def with_each_number(rows: DataFrame, name: str, first: ColumnOrName, last: Colu
     )
 
 
-def _block_count(row_count: int, tasks: int) -> int:
-    to_keep_tasks_busy = min(row_count // _SMALLEST_BLOCK_ROWS, tasks * _BLOCKS_PER_TASK)
-    return max(1, to_keep_tasks_busy, row_count // _LARGEST_BLOCK_ROWS)
+def _with_block(rows: DataFrame, columns: Sequence[str], cuts: np.ndarray) -> DataFrame:
+    """Number each row by how many distinct ``cuts`` it has reached.
+
+    ``Bucketizer`` searches one column only. So each column is replaced by its rank among the cuts' values, and the
+    ranks are read as the digits of one number, which compares with the cuts as the row does.
+    """
+    coded, cut_codes, code_count = rows.withColumn("_code", F.lit(0.0)), np.zeros(len(cuts)), 1
+    for name, values in zip(columns, cuts.T):
+        ranks = _rank_splits(values)
+        if code_count * len(ranks) > _EXACT_DOUBLES:
+            dense = _rank_splits(cut_codes)
+            coded = _bucketed(coded, "_code", dense).withColumn("_code", F.col("_bucket"))
+            cut_codes, code_count = np.searchsorted(dense, cut_codes), len(dense)
+        coded = _bucketed(coded, name, ranks).withColumn("_code", F.col("_code") * len(ranks) + F.col("_bucket"))
+        cut_codes, code_count = cut_codes * len(ranks) + np.searchsorted(ranks, values), code_count * len(ranks)
+    numbered = _bucketed(coded, "_code", np.unique([-np.inf, *cut_codes, np.inf]))
+    return numbered.select(*rows.columns, F.zeroifnull("_bucket").cast("int").alias("block"))
+
+
+def _rank_splits(values: np.ndarray) -> np.ndarray:
+    """Splits that give each value a bucket of its own, and one to each gap between them."""
+    return np.unique([-np.inf, *values, *np.nextafter(values, np.inf), np.inf])
+
+
+def _bucketed(rows: DataFrame, column: str, splits: np.ndarray) -> DataFrame:
+    return Bucketizer(splits=splits.tolist(), inputCol=column, outputCol="_bucket").transform(rows.drop("_bucket"))
+
+
+def _block_count(row_count: int, cores: int) -> int:
+    to_keep_cores_busy = min(row_count // _SMALLEST_BLOCK_ROWS, cores * _BLOCKS_PER_CORE)
+    return max(1, to_keep_cores_busy, row_count // _LARGEST_BLOCK_ROWS)

@@ -6,27 +6,31 @@ from pyspark.sql import functions as F
 from windowaudit.functions.json import Field, is_plain, with_fields
 from windowaudit.functions.time import FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS, MINUTE_MS, floor_to, time_bucket
 from windowaudit.functions.verdicts import Mode, fails, require
-from windowaudit.functions.wire import KEY_FIELD, TIME_FIELD, WIRE_FIELDS
+from windowaudit.functions.wire import WIRE_FIELDS
 
 
-def parse_events(rows: DataFrame, text_col: str = "payload", on_error: Mode = "report") -> DataFrame:
+def parse_events(
+    rows: DataFrame, text_col: str = "payload", on_error: Mode = "report", fields: tuple[str, str] = WIRE_FIELDS
+) -> DataFrame:
     """Add ``user_id``, ``time_ms`` and ``error`` by the strict rules: both fields are 64-bit integer literals.
 
     ``error`` is ``empty``, ``not_object``, ``missing_field``, ``wrong_type`` or null. A row with an error has
-    neither key nor time.
+    neither key nor time. ``fields`` names the JSON fields of the time and the key.
     """
-    parsed = with_fields(rows, text_col, WIRE_FIELDS, _strictly)
+    parsed = with_fields(rows, text_col, fields, _strictly)
     if fails(on_error):
         return parsed.where(require(F.col("error").isNull(), "bad message (%s): %s", "error", text_col))
     return parsed
 
 
-def coerce_events(rows: DataFrame, text_col: str = "line_text", on_error: Mode = "report") -> DataFrame:
+def coerce_events(
+    rows: DataFrame, text_col: str = "line_text", on_error: Mode = "report", fields: tuple[str, str] = WIRE_FIELDS
+) -> DataFrame:
     """Add ``user_id``, ``time_ms`` and ``status`` by the lenient rules, which also accept quoted integers.
 
     ``status`` is ``clean`` (two literals), ``coerced`` (at least one string) or ``invalid`` (no key, no time).
     """
-    parsed = with_fields(rows, text_col, WIRE_FIELDS, _leniently)
+    parsed = with_fields(rows, text_col, fields, _leniently)
     if fails(on_error):
         return parsed.where(require(F.col("status") != "invalid", "bad line: %s", text_col))
     return parsed
@@ -101,7 +105,8 @@ def _leniently(shape: Column, time: Field, key: Field) -> Column:
         return (field.kind == "integer") | field.quoted_integer().isNotNull()
 
     sound = (shape == "object") & usable(time) & usable(key)
-    status = F.when(~sound, "invalid").when((time.kind == "string") | (key.kind == "string"), "coerced").otherwise("clean")
+    quoted = (time.kind == "string") | (key.kind == "string")
+    status = F.when(~sound, "invalid").when(quoted, "coerced").otherwise("clean")
     user_id, time_ms = (F.coalesce(field.integer, field.quoted_integer()) for field in (key, time))
     return _event(sound, user_id, time_ms, status.alias("status"))
 

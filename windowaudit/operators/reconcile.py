@@ -5,11 +5,12 @@ event is summed up before it instead of multiplying in a join.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, floor_to
+from windowaudit.functions.time import MINUTE_MS, window_start
 from windowaudit.operators.percentiles import histogram, percentiles
 from windowaudit.operators.windows import KEY_WINDOW
 from windowaudit.storage import materialize
@@ -20,19 +21,15 @@ EVENT = ["user_id", "time_ms"]
 def count_side_by_side(by: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Per group of ``by``: one column per side with that side's number of rows, possibly 0."""
     tagged = [rows.select(*by, F.lit(number).alias("side")) for number, rows in enumerate(sides.values())]
-    stacked = tagged[0]
-    for rows in tagged[1:]:
-        stacked = stacked.union(rows)
-    return stacked.groupBy(*by).agg(
-        *[F.count_if(F.col("side") == number).alias(name) for number, name in enumerate(sides)]
-    )
+    counts = [F.count_if(F.col("side") == number).alias(name) for number, name in enumerate(sides)]
+    return reduce(DataFrame.union, tagged).groupBy(*by).agg(*counts)
 
 
 def reconcile_events(sent: DataFrame, published: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Per window: lost and surplus copies. Events are matched one by one, so a loss and a repeat never cancel out."""
     return (
         count_side_by_side(EVENT, sent=sent, published=published)
-        .groupBy(floor_to("time_ms", window_ms).alias("window_start_ms"))
+        .groupBy(window_start(window_ms))
         .agg(
             F.sum("sent").alias("sent"),
             F.sum("published").alias("published"),
@@ -44,7 +41,7 @@ def reconcile_events(sent: DataFrame, published: DataFrame, window_ms: int = MIN
 
 def differing_counts(topic: DataFrame, dump: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """The key-windows that a topic and its dump count differently."""
-    window = {"window_start_ms": floor_to("time_ms", window_ms)}
+    window = {"window_start_ms": window_start(window_ms)}
     in_topic, in_dump = F.col("topic_count"), F.col("dump_count")
     return (
         count_side_by_side(KEY_WINDOW, topic_count=topic.withColumns(window), dump_count=dump.withColumns(window))
@@ -53,6 +50,27 @@ def differing_counts(topic: DataFrame, dump: DataFrame, window_ms: int = MINUTE_
     )
 
 
+def delivery_funnel(
+    arrived: DataFrame, published: DataFrame, dumped: DataFrame, window_ms: int = MINUTE_MS
+) -> DataFrame:
+    """Per window: the distinct events that arrived, and how many of them got how far.
+
+    ``unexplained`` events are in the topic or the dump without having arrived anywhere.
+    """
+    at_source, in_topic, in_dump = (F.col(side) > 0 for side in ("source", "topic", "dump"))
+    return (
+        count_side_by_side(EVENT, source=arrived, topic=published, dump=dumped)
+        .groupBy(window_start(window_ms))
+        .agg(
+            F.count_if(at_source).alias("arrived"),
+            F.count_if(at_source & in_dump).alias("reached_dump"),
+            F.count_if(at_source & ~in_topic & ~in_dump).alias("lost_before_topic"),
+            F.count_if(at_source & in_topic & ~in_dump).alias("lost_after_topic"),
+            F.count_if(~at_source).alias("unexplained"),
+        )
+    )
+
+
 def publish_latency(arrived: DataFrame, published: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Per window: exact percentiles of the time from an event's first arrival to its first message."""
     appended = published.select(*EVENT, F.unix_millis("appended_at").alias("appended_ms"))
@@ -61,7 +79,7 @@ def publish_latency(arrived: DataFrame, published: DataFrame, window_ms: int = M
         .unionByName(appended, allowMissingColumns=True)
         .groupBy(*EVENT)
         .agg((F.min("appended_ms") - F.min("clock_ms")).alias("latency_ms"))
-        .withColumn("window_start_ms", floor_to("time_ms", window_ms))
+        .withColumn("window_start_ms", window_start(window_ms))
     )
     weights = materialize(histogram(latencies, ["window_start_ms"], "latency_ms"))
     spread = percentiles(weights, ["window_start_ms"], {"p50_ms": 50, "p99_ms": 99, "max_ms": 100})

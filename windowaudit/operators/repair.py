@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windowaudit.functions.time import HOUR_MS, floor_to
+from windowaudit.functions.time import HOUR_MS, floor_to, window_start
 from windowaudit.functions.verdicts import count_status
 from windowaudit.functions.wire import is_complete
+from windowaudit.operators.joins import narrow_to
 from windowaudit.operators.offsets import MESSAGE_ID
 from windowaudit.operators.parse import coerce_events, rejected_messages, valid_messages
 from windowaudit.operators.reconcile import EVENT
@@ -14,6 +15,7 @@ from windowaudit.operators.windows import KEY_WINDOW, keyed_window_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.batch_tables import WINDOWS_PER_SEGMENT, UpsertTable
 from windowaudit.sources.files import read_stored, replace_partitions
+from windowaudit.storage import materialize
 
 _COUNTS_SCHEMA = "user_id bigint, window_start_ms bigint, count_before bigint, count_after bigint, last_batch_no bigint"
 _ADDED_SCHEMA = "user_id bigint, time_ms bigint, batch_no bigint"
@@ -30,7 +32,7 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 
 def reread_rejected(messages: DataFrame) -> DataFrame:
-    """Each strictly rejected message once, with its ``error``, and with a key and time if the lenient rules find them."""
+    """Each strictly rejected message once, with its ``error`` and the key and time that the lenient rules find."""
     rejected = rejected_messages(messages).select(*MESSAGE_ID, "payload", "error")
     return coerce_events(rejected, "payload").drop("status").distinct()
 
@@ -38,11 +40,9 @@ def reread_rejected(messages: DataFrame) -> DataFrame:
 def recovery_effect(messages: DataFrame, recovered: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """For each key-window with recovered events: its valid messages, the recovered ones, and the status of both."""
     gains = keyed_window_stats(recovered, window_ms=rules.window_ms).withColumnRenamed("event_count", "recovered")
-    window = {"window_start_ms": floor_to("time_ms", rules.window_ms)}
+    window = {"window_start_ms": window_start(rules.window_ms)}
     before = (
-        valid_messages(messages)
-        .withColumns(window)
-        .join(recovered.withColumns(window), KEY_WINDOW, "left_semi")
+        narrow_to(valid_messages(messages).withColumns(window), recovered.withColumns(window), KEY_WINDOW)
         .groupBy(*KEY_WINDOW)
         .agg(F.count_distinct(*MESSAGE_ID).alias("count_before"))
     )
@@ -67,7 +67,7 @@ class BackfilledCounts:
         self.table = UpsertTable(spark, f"{folder}/counts", StructType.fromDDL(_COUNTS_SCHEMA), segment, _add_up)
 
     def merge(self, logged: DataFrame, deliveries: DataFrame) -> None:
-        """Store the counts of the ``logged`` events if that is still to do, then merge each new ``batch_no`` in order."""
+        """Store the counts of the ``logged`` events unless done before, then merge each new ``batch_no`` in order."""
         self.table.merge(self._one_each(logged.select(*EVENT).distinct(), batch_no=None), "logged")
         offered = sorted(row.batch_no for row in deliveries.select("batch_no").distinct().collect())
         pending = [batch_no for batch_no in offered if not self.table.has_applied(batch_no)]
@@ -93,15 +93,16 @@ class BackfilledCounts:
         """Work out what all pending batches add in one go, so that the large log is searched only once."""
         is_pending, added_dir = F.col("batch_no").isin(pending), f"{self._folder}/added"
         replace_partitions(deliveries.where(is_pending & ~is_complete()), f"{self._folder}/quarantine", ["batch_no"])
-        offered = deliveries.where(is_pending & is_complete()).groupBy(*EVENT).agg(F.min("batch_no").alias("batch_no"))
+        complete = deliveries.where(is_pending & is_complete())
+        offered = materialize(complete.groupBy(*EVENT).agg(F.min("batch_no").alias("batch_no")))
         merged = read_stored(self._spark, added_dir, StructType.fromDDL(_ADDED_SCHEMA)).where(~is_pending)
-        known = logged.select(*EVENT).union(merged.select(*EVENT)).join(offered, EVENT, "left_semi").distinct()
+        known = narrow_to(logged.select(*EVENT).union(merged.select(*EVENT)), offered, EVENT).distinct()
         return replace_partitions(offered.join(known, EVENT, "left_anti"), added_dir, ["batch_no"])
 
     def _one_each(self, events: DataFrame, batch_no: int | None) -> DataFrame:
         return events.select(
             "user_id",
-            floor_to("time_ms", self._rules.window_ms).alias("window_start_ms"),
+            window_start(self._rules.window_ms),
             F.lit(int(batch_no is None)).alias("count_before"),
             F.lit(1).alias("count_after"),
             F.lit(batch_no).cast("bigint").alias("last_batch_no"),

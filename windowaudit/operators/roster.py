@@ -4,13 +4,15 @@ The count checks see only keys that sent something. Absence is derived here from
 windows, so the grid of all keys by all windows is never built.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, floor_to
+from windowaudit.functions.columns import sum_if
+from windowaudit.functions.time import MINUTE_MS, window_start
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import check_window_keys
+from windowaudit.operators.joins import broadcast_if_small, narrow_to
 from windowaudit.operators.ordered import fold_earlier, sum_of, value_block, with_each_number
 from windowaudit.operators.windows import keys_per_window
 from windowaudit.storage import checkpoint, materialize
@@ -21,7 +23,7 @@ def audited_windows(arrivals: DataFrame, window_ms: int = MINUTE_MS) -> DataFram
 
     These are the non-empty windows that end after the log's first arrival. Older ones stem from wrong clocks.
     """
-    window = F.when(is_complete(), floor_to("time_ms", window_ms)).alias("window_start_ms")
+    window = F.when(is_complete(), window_start(window_ms)).alias("window_start_ms")
     windows = checkpoint(arrivals.groupBy(window).agg(F.min("clock_ms").alias("clock_ms")))
     log_start = windows.agg(F.min("clock_ms")).scalar()
     return number_windows(windows.where(F.col("window_start_ms") > log_start - window_ms), window_ms)
@@ -32,7 +34,7 @@ def number_windows(windows: DataFrame, window_ms: int) -> DataFrame:
     numbered = fold_earlier(
         windows, order=["window_start_ms"], block=value_block("window_start_ms", window_ms), earlier=sum_of(F.lit(1))
     )
-    return materialize(numbered.select("window_start_ms", (F.col("earlier") + 1).alias("window_no")))
+    return checkpoint(numbered.select("window_start_ms", (F.col("earlier") + 1).alias("window_no")))
 
 
 def attendance(stats: DataFrame, roster: DataFrame, windows: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def attendance(stats: DataFrame, roster: DataFrame, windows: DataFrame) -> DataF
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     past_the_end = windows.agg(F.count("*") + 1).scalar()
     return (
-        stats.join(windows, "window_start_ms", "left")
+        stats.join(broadcast_if_small(windows), "window_start_ms", "left")
         .unionByName(roster.withColumn("_listed", F.lit(True)), allowMissingColumns=True)
         .fillna({"window_no": 0})
         .withColumns(
@@ -69,7 +71,7 @@ def absences(attended: DataFrame, windows: DataFrame) -> DataFrame:
     return (
         missed.drop("window_no", "window_start_ms")
         .withColumnRenamed("_missed_no", "window_no")
-        .join(windows, "window_no")
+        .join(broadcast_if_small(windows), "window_no")
     )
 
 
@@ -97,7 +99,8 @@ def key_scorecard(stats: DataFrame, roster: DataFrame, windows: DataFrame, expec
     )
     scores = cards.groupBy("ok_windows").count()
     ranks = fold_earlier(scores, order=["ok_windows"], block=value_block("ok_windows"), worse=sum_of("count"))
-    return cards.join(materialize(ranks), "ok_windows").select(*cards.columns, (F.col("worse") + 1).alias("worst_rank"))
+    ranked = cards.join(broadcast_if_small(checkpoint(ranks)), "ok_windows")
+    return ranked.select(*cards.columns, (F.col("worse") + 1).alias("worst_rank"))
 
 
 def completeness(
@@ -105,7 +108,7 @@ def completeness(
 ) -> DataFrame:
     """The share of owed events that were delivered, by source, by site and in total. Surplus makes up for nothing."""
     delivered = (
-        stats.join(windows, "window_start_ms", "left_semi")
+        stats.join(broadcast_if_small(windows), "window_start_ms", "left_semi")
         .groupBy("user_id")
         .agg(F.sum(F.least("event_count", F.lit(expected))).alias("delivered"))
     )
@@ -149,13 +152,32 @@ def unknown_keys(events: DataFrame, roster: DataFrame, window_ms: int = MINUTE_M
     """
     strangers = materialize(events.select("user_id").distinct().join(roster, "user_id", "left_anti"))
     return (
-        events.join(strangers, "user_id", "left_semi")
+        narrow_to(events, strangers, ["user_id"])
         .groupBy("user_id")
         .agg(
             F.count("*").alias("event_count"),
-            F.count_distinct(floor_to("time_ms", window_ms)).alias("window_count"),
+            F.count_distinct(window_start(window_ms)).alias("window_count"),
             F.min("time_ms").alias("first_time_ms"),
             F.max("time_ms").alias("last_time_ms"),
             F.min_by("source_id", F.struct("clock_ms", "arrival_id")).alias("first_source_id"),
         )
+        .join(strangers, "user_id", "left_semi")
+    )
+
+
+def misassigned_keys(events: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster keys that send more through some other source than through their own, with the busiest such source."""
+    assigned = roster.select("user_id", F.col("source_id").alias("roster_source_id"))
+    return (
+        events.groupBy("user_id", "source_id")
+        .count()
+        .join(assigned, "user_id")
+        .groupBy(*assigned.columns)
+        .agg(
+            F.min_by("source_id", F.struct(-F.col("count"), "source_id")).alias("main_source_id"),
+            F.sum("count").alias("event_count"),
+            sum_if(F.col("source_id") == F.col("roster_source_id"), "count").alias("roster_source_events"),
+            F.max("count").alias("main_source_events"),
+        )
+        .where(F.col("main_source_events") > F.col("roster_source_events"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.time import HOUR_MS, MINUTE_MS, arrival_lag, floor_to
+from windowaudit.operators.joins import is_small
 from windowaudit.operators.reconcile import EVENT
 from windowaudit.operators.windows import keyed_window_stats
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -104,14 +105,16 @@ def summarize_events(events: DataFrame, capacity: int) -> DataFrame:
 def absent_from(events: DataFrame, summary: DataFrame) -> DataFrame:
     """The events that are certainly not in a ``summarize_events`` filter, with their number of ``copies``."""
     sized = summary.select("block_count").first()
-    probed = events.select(*EVENT, _filter_block(F.lit(sized.block_count if sized else 1)))
     present = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits().items()])
-    return (
-        probed.join(summary, "block", "left")
-        .where(~F.coalesce(present, F.lit(False)))
-        .groupBy(*EVENT)
-        .agg(F.count("*").alias("copies"))
-    )
+
+    def absent(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        probed = rows.select("*", _filter_block(F.lit(sized.block_count if sized else 1))).join(blocks, "block", "left")
+        return probed.where(~F.coalesce(present, F.lit(False))).select(*rows.columns)
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT).agg(F.count("*").alias("copies"))
+
+    return copies(absent(events, F.broadcast(summary))) if is_small(summary) else absent(copies(events), summary)
 
 
 def audit_key_sample(events: DataFrame, one_in: int = 10, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

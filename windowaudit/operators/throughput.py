@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.time import MINUTE_MS, floor_to, quotient
+from windowaudit.operators.joins import is_small
 from windowaudit.operators.lateness import fold_earlier_arrivals
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_in_ranges, sum_of, value_block
+from windowaudit.operators.percentiles import histogram
 from windowaudit.storage import checkpoint, materialize
 
 # The size that an event is taken to have where its real size is unknown.
@@ -58,17 +60,21 @@ def source_stalls(arrivals: DataFrame, longer_than_ms: int = MINUTE_MS, burst_ms
         stalled_ms=max_of("last_ms"),
     )
     stalled, resumed = F.col("stalled_ms"), F.col("resumed_ms")
-    stalls = materialize(resumptions.where(resumed - stalled > longer_than_ms).select("source_id", stalled, resumed))
-
-    # Exact clocks matter only in periods where a range to be counted begins or ends.
-    edge = F.explode(F.array(*[floor_to(at, longer_than_ms) for at in (stalled + 1, resumed, resumed + burst_ms)]))
-    edges = stalls.select(edge.alias("period_ms"), F.lit(True).alias("is_edge")).distinct()
-    tallies = materialize(
-        arrivals.select("source_id", "clock_ms", period)
-        .join(edges, "period_ms", "left")
-        .groupBy("source_id", F.when(F.col("is_edge"), F.col("clock_ms")).otherwise(F.col("period_ms")).alias("value"))
-        .agg(F.count("*").alias("weight"))
-    )
+    stalls = checkpoint(resumptions.where(resumed - stalled > longer_than_ms).select("source_id", stalled, resumed))
+    clocks = _coarse_clocks(arrivals, stalls, longer_than_ms, burst_ms)
+    tallies = materialize(histogram(clocks, ["source_id"], "clock_ms"))
     bursts = sum_in_ranges(stalls, tallies, resumed, resumed + burst_ms, "burst_rows", by=["source_id"])
     others = sum_in_ranges(stalls, tallies, stalled + 1, resumed, "others_rows")
     return bursts.join(others, stalls.columns)
+
+
+def _coarse_clocks(arrivals: DataFrame, stalls: DataFrame, period_ms: int, burst_ms: int) -> DataFrame:
+    """Exact clocks matter only in periods where a range to be counted begins or ends. Floor all the others."""
+    if not is_small(stalls):
+        return arrivals
+    ends = (F.col("stalled_ms") + 1, F.col("resumed_ms"), F.col("resumed_ms") + burst_ms)
+    edges = stalls.select(F.explode(F.array(*[floor_to(end, period_ms) for end in ends])).alias("edge")).distinct()
+    period = floor_to("clock_ms", period_ms)
+    return arrivals.join(F.broadcast(edges), period == F.col("edge"), "left").select(
+        "source_id", F.when(F.col("edge").isNull(), period).otherwise(F.col("clock_ms")).alias("clock_ms")
+    )

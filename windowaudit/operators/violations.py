@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import sum_if
-from windowaudit.functions.time import MINUTE_MS, floor_to, quotient
+from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, window_start
 from windowaudit.functions.verdicts import Mode
 from windowaudit.operators.checks import check_count_cap, check_key_counts
 from windowaudit.operators.ordered import fold_earlier, max_of, value_block
@@ -88,7 +88,7 @@ def masked_losses(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
     return (
         events.groupBy("user_id", "time_ms")
         .agg(F.count("*").alias("copies"))
-        .groupBy("user_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"))
+        .groupBy("user_id", window_start(rules.window_ms))
         .agg(
             F.sum("copies").alias("event_count"),
             F.count("*").alias("distinct_count"),
@@ -123,5 +123,5 @@ def _earliest(events: DataFrame, limit: int, order: list[str], window_ms: int) -
     Spark applies such a limit inside each task before the shuffle, so a flood does not end up in one task.
     """
     place = F.row_number().over(Window.partitionBy(*KEY_WINDOW).orderBy(*order))
-    windowed = events.withColumn("window_start_ms", floor_to("time_ms", window_ms))
+    windowed = events.withColumn("window_start_ms", window_start(window_ms))
     return windowed.withColumn("place", place).where(F.col("place") <= limit)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import MAX_LONG, MIN_LONG, sum_if
-from windowaudit.functions.time import MINUTE_MS, floor_to
+from windowaudit.functions.time import MINUTE_MS, floor_to, window_start
 from windowaudit.functions.wire import is_complete
+from windowaudit.operators.joins import broadcast_if_small, is_small
 from windowaudit.operators.lateness import is_too_late
 from windowaudit.operators.ordered import fold_earlier, max_of, min_of, sum_of, value_block
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.storage import checkpoint, materialize
+from windowaudit.storage import checkpoint
 
 POLL_MS = 8_000
 _NEVER = MAX_LONG
@@ -34,7 +35,7 @@ def watermark_timeline(arrivals: DataFrame, delay_ms: int = MINUTE_MS, poll_ms:
 
 def compare_policies(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, poll_ms: int = POLL_MS) -> DataFrame:
     """Per source: the rows dropped if the watermark follows the slowest source, their own, or the fastest."""
-    window = floor_to("time_ms", rules.window_ms).alias("window_start_ms")
+    window = window_start(rules.window_ms)
     tallies = checkpoint(_periods(arrivals, poll_ms, window))
     periods = tallies.groupBy("source_id", "period_ms").agg(F.max("newest_ms").alias("newest_ms"))
     marks = _source_marks(periods, rules.delay_ms, poll_ms)
@@ -61,21 +62,16 @@ def window_close_times(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
 
     All are null for a window that some source never releases.
     """
-    window = floor_to("time_ms", rules.window_ms).alias("window_start_ms")
-    closes = materialize(_closing_clocks(arrivals, window, rules))
-    stragglers = (
-        arrivals.select(window, "clock_ms")
-        .join(closes, "window_start_ms")
-        .groupBy("window_start_ms")
-        .agg(F.count_if(F.col("clock_ms") > F.col("closed_ms")).alias("rows"))
-    )
-    return closes.join(stragglers, "window_start_ms").select(
-        "window_start_ms",
-        "closed_ms",
-        "last_source_id",
-        (F.col("closed_ms") - F.col("window_start_ms") - rules.window_ms).alias("wait_ms"),
-        F.when(F.col("closed_ms").isNotNull(), F.col("rows")).alias("rows_after_close"),
-    )
+    window = window_start(rules.window_ms)
+    closes = checkpoint(_closing_clocks(arrivals, window, rules))
+    clocks = arrivals.select(window, "clock_ms")
+    if is_small(closes):
+        judged = clocks.withColumn("count", F.lit(1)).join(F.broadcast(closes), "window_start_ms")
+    else:
+        judged = clocks.groupBy(*clocks.columns).count().join(closes, "window_start_ms")
+    wait = (F.col("closed_ms") - F.col("window_start_ms") - rules.window_ms).alias("wait_ms")
+    after_close = (F.col("clock_ms") > F.col("closed_ms")).cast("bigint") * F.col("count")
+    return judged.groupBy(*closes.columns, wait).agg(F.sum(after_close).alias("rows_after_close"))
 
 
 def open_state_size(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, every_ms: int = MINUTE_MS) -> DataFrame:
@@ -88,15 +84,15 @@ def open_state_size(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, ever
     instants = checkpoint(timeline.select(F.col("poll_ms").alias("at_ms"), F.col("slowest_ms").alias("watermark_ms")))
     events = arrivals.where(is_complete()).select(
         "user_id",
-        floor_to("time_ms", rules.window_ms).alias("window_start_ms"),
+        window_start(rules.window_ms),
         (floor_to("clock_ms", every_ms) + every_ms).alias("opens"),
     )
     windows = checkpoint(events.groupBy("window_start_ms").agg(F.min("opens").alias("opens")))
-    windows = materialize(_with_closing_instant(windows, instants, rules.window_ms))
+    windows = checkpoint(_with_closing_instant(windows, instants, rules.window_ms))
     entries = (
         events.groupBy("user_id", "window_start_ms")
         .agg(F.min("opens").alias("opens"))
-        .join(windows.drop("opens"), "window_start_ms")
+        .join(broadcast_if_small(windows.drop("opens")), "window_start_ms")
         .where(F.col("opens") < F.col("closes"))
     )
 
@@ -128,7 +124,7 @@ def _periods(arrivals: DataFrame, period_ms: int, *detail: Column) -> DataFrame:
 
 
 def _source_marks(periods: DataFrame, delay_ms: int, period_ms: int) -> DataFrame:
-    """Each source's watermark before and after each of its periods. A last period, never reached, holds its final one."""
+    """Each source's watermark before and after each of its periods. One more, never reached, has its final mark."""
     last = periods.select("source_id", F.lit(_NEVER).alias("period_ms")).distinct()
     marks = fold_earlier(
         periods.unionByName(last, allowMissingColumns=True),

@@ -36,7 +36,8 @@ def keyed_window_stats(
     closing = [stream_window(window_ms)] if STREAM_TIME in events.columns else []
     return (
         events.where(F.col(time_col).isNotNull())
-        .groupBy(*keys, floor_to(time_col, window_ms).alias("window_start_ms"), *closing)
+        .withColumn("window_start_ms", floor_to(time_col, window_ms))
+        .groupBy(*keys, "window_start_ms", *closing)
         .agg(
             F.count("*").alias("event_count"),
             F.min(time_col).alias("first_time_ms"),

@@ -96,9 +96,9 @@ def audit_resume_after_stop(
     for run_no, part in enumerate((in_first_half, ~in_first_half), start=1):
         inbox.deliver(arrivals.where(part), f"half-{run_no}")
         windows = audit.closed_window_counts(inbox.stream(), rules, bad_keys(rules.expected))
-        report = windows.select("window_start_ms", F.lit(run_no).alias("run_no"), "key_count", "event_count", "bad_keys")
+        report = windows.withColumn("run_no", F.lit(run_no))
         job = StreamJob(spark, job_dir, RunOptions(on_disk_state=True)).append("report", report).wait()
-    return job.read("report")
+    return job.read("report").select("window_start_ms", "run_no", "key_count", "event_count", "bad_keys")
 
 
 def stream_dedup_audit(
@@ -156,7 +156,8 @@ judged AS (
                 WHEN count(*) <> {sql.ROSTER_SIZE} THEN 'wrong_keys' ELSE 'ok' END AS verdict,
            coalesce(min(user_id) FILTER (n > 4), min(user_id) FILTER (n <> 3)) AS bad_user_id
     FROM counts
-    WHERE {sql.closed_by('counted')} AND window_start_ms + 60000 > (SELECT min(clock_ms) FROM event_arrivals) GROUP BY 1)
+    WHERE {sql.closed_by('counted')} AND window_start_ms + 60000 > (SELECT min(clock_ms) FROM event_arrivals)
+    GROUP BY 1)
 SELECT * FROM judged WHERE window_start_ms <= ALL (SELECT window_start_ms FROM judged WHERE verdict <> 'ok')"""
 
 AUDIT_RESUME_AFTER_STOP_SQL = f"""
@@ -164,7 +165,8 @@ WITH {sql.COUNTED},
 halves AS (SELECT *, 2 * clock_ms <= (SELECT min(clock_ms) + max(clock_ms) FROM event_arrivals) AS early FROM counted),
 runs AS (SELECT *, if({sql.closed_by('halves WHERE early')}, 1, 2) AS run_no FROM halves),
 counts AS (SELECT window_start_ms, run_no, user_id, count(*) AS n FROM runs WHERE early OR run_no = 2 GROUP BY 1, 2, 3)
-SELECT window_start_ms, run_no, count(*) AS key_count, sum(n)::BIGINT AS event_count, count(*) FILTER (n <> 3) AS bad_keys
+SELECT window_start_ms, run_no, count(*) AS key_count, sum(n)::BIGINT AS event_count,
+       count(*) FILTER (n <> 3) AS bad_keys
 FROM counts WHERE {sql.closed_by('counted')} GROUP BY 1, 2"""
 
 STREAM_DEDUP_AUDIT_SQL = f"""

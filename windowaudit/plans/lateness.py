@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windowaudit.operators import disorder, lateness
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.sources.tables import read_arrivals
+from windowaudit.sources.tables import read_arrivals, read_events
 
 CANDIDATE_DELAYS_MS = (0, 8_000, 15_000, 30_000, 60_000, 120_000, 300_000, 600_000)
 
@@ -32,6 +32,18 @@ def delay_sweep(
     return lateness.sweep_delays(read_arrivals(spark, data_dir), delays_ms, rules.window_ms)
 
 
+def required_delay(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The shortest watermark delay with which each source keeps 95%, 99% and all of its events."""
+    percents = {"keep_95_ms": 95, "keep_99_ms": 99, "keep_all_ms": 100}
+    return lateness.required_delays(read_arrivals(spark, data_dir), percents, rules.window_ms)
+
+
+def resend_horizon(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Measure how long repeats of an event keep coming, which is how long a consumer must remember it."""
+    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return lateness.resend_delays(read_events(spark, data_dir), percents, rules.window_ms)
+
+
 def clock_ahead_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find senders whose clocks run ahead and push the watermark forward, making other keys' events late."""
     return lateness.clock_ahead_keys(read_arrivals(spark, data_dir))
@@ -75,6 +87,23 @@ SELECT delay_ms, count(*) FILTER (NOT dropped AND time_ms <= high_mark - delay_m
        dropped_rows / nullif(count(time_ms), 0) AS dropped_share
 FROM tried GROUP BY 1"""
 
+REQUIRED_DELAY_SQL = f"""
+WITH {sql.MARKED},
+needs AS (
+    SELECT source_id, greatest(high_mark - window_start_ms - 59999, 0) AS delay FROM marked WHERE time_ms IS NOT NULL)
+SELECT source_id, count(*) AS event_count, {sql.percentile('delay', 95)} AS keep_95_ms,
+       {sql.percentile('delay', 99)} AS keep_99_ms, max(delay) AS keep_all_ms
+FROM needs GROUP BY 1"""
+
+RESEND_HORIZON_SQL = f"""
+WITH {sql.COUNTED},
+spans AS (
+    SELECT window_start_ms, max(clock_ms) - min(clock_ms) AS span
+    FROM counted GROUP BY window_start_ms, user_id, time_ms HAVING count(*) > 1)
+SELECT window_start_ms, count(*) AS repeated_events, {sql.percentile('span', 50)} AS p50_ms,
+       {sql.percentile('span', 99)} AS p99_ms, max(span) AS max_ms
+FROM spans GROUP BY 1"""
+
 CLOCK_AHEAD_KEYS_SQL = f"""
 WITH {sql.MARKED}
 SELECT user_id, count(*) AS ahead_rows, max(time_ms - clock_ms) AS max_ahead_ms, min(clock_ms) AS first_clock_ms,
@@ -92,6 +121,7 @@ FROM gaps GROUP BY 1"""
 DISORDER_INVERSIONS_SQL = f"""
 WITH {sql.TIMED}
 SELECT source_id, window_start_ms, count(DISTINCT a.arrival_id) AS event_count,
-       count(*) FILTER ((a.clock_ms, a.arrival_id) < (b.clock_ms, b.arrival_id) AND a.time_ms > b.time_ms) AS inversions,
+       count(*) FILTER ((a.clock_ms, a.arrival_id) < (b.clock_ms, b.arrival_id) AND a.time_ms > b.time_ms)
+           AS inversions,
        inversions / nullif(event_count * (event_count - 1) / 2, 0) AS inversion_share
 FROM timed a JOIN timed b USING (source_id, window_start_ms) GROUP BY 1, 2"""

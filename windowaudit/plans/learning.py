@@ -83,7 +83,8 @@ WITH counts AS (
 slots AS (
     SELECT user_id, unnest((SELECT list(DISTINCT event_date) FROM counts)) AS event_date
     FROM (SELECT DISTINCT user_id FROM counts)),
-days AS (SELECT user_id, event_date, coalesce(n, 0) AS event_count FROM slots LEFT JOIN counts USING (user_id, event_date)),
+days AS (SELECT user_id, event_date, coalesce(n, 0) AS event_count
+         FROM slots LEFT JOIN counts USING (user_id, event_date)),
 usual AS (SELECT user_id, {sql.percentile('event_count', 50)} AS expected_count FROM days GROUP BY 1),
 spreads AS (
     SELECT user_id, expected_count, greatest({sql.percentile('abs(event_count - expected_count)', 50)}, 1) AS spread
@@ -105,7 +106,8 @@ windows_{number} AS (
 
 LAG_KEY_WINDOW_EFFECTS_SQL = f"""
 WITH {sql.COUNTED},
-cells AS (SELECT user_id, window_start_ms, {sql.percentile('clock_ms - time_ms', 50)} AS lag FROM counted GROUP BY 1, 2),
+cells AS (SELECT user_id, window_start_ms, {sql.percentile('clock_ms - time_ms', 50)} AS lag
+          FROM counted GROUP BY 1, 2),
 windows_0 AS (SELECT DISTINCT window_start_ms, 0 AS effect FROM cells), {','.join(map(_sweep, range(1, 6)))}
 SELECT 'key' AS kind, user_id AS subject_id, effect AS effect_ms, cell_count FROM keys_5
 UNION ALL SELECT 'window', * FROM windows_5"""

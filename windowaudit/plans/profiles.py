@@ -148,7 +148,8 @@ inputs AS (
     SELECT 'in_place' AS input_name, user_id, time_ms, window_start_ms FROM counted
     UNION ALL SELECT 'topic', user_id, time_ms, window_start_ms FROM valid),
 counts AS (
-    SELECT input_name, user_id, window_start_ms, count(*) AS n, max(max(time_ms)) OVER (PARTITION BY input_name) AS newest
+    SELECT input_name, user_id, window_start_ms, count(*) AS n,
+           max(max(time_ms)) OVER (PARTITION BY input_name) AS newest
     FROM inputs GROUP BY 1, 2, 3),
 accepted AS (
     SELECT *, if(in_place IS NULL, 'topic', 'in_place') AS input_name FROM audit_settings

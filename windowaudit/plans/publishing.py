@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import floor_to, quotient
+from windowaudit.functions.time import quotient, window_start
 from windowaudit.operators.parse import parse_events
 from windowaudit.operators.windows import bad_keys
 from windowaudit.plans import sql
@@ -70,7 +70,7 @@ def publish_audit_round_trip(
     events = read_events(spark, data_dir)
     watermark = events.agg(F.max("time_ms") - rules.delay_ms).scalar()
     return (
-        events.groupBy(floor_to("time_ms", rules.window_ms).alias("window_start_ms"))
+        events.groupBy(window_start(rules.window_ms))
         .agg(F.count("*").alias("sent_count"))
         .where(F.col("window_start_ms") <= watermark - rules.window_ms)
         .join(audit.read("report"), "window_start_ms", "full")
@@ -80,7 +80,8 @@ def publish_audit_round_trip(
 
 PUBLISH_EVENT_LOG_SQL = f"""
 WITH {sql.COUNTED}
-SELECT json_object('time', time_ms, 'userId', user_id)::VARCHAR AS line_text, count(*) AS copies FROM counted GROUP BY 1"""
+SELECT json_object('time', time_ms, 'userId', user_id)::VARCHAR AS line_text, count(*) AS copies
+FROM counted GROUP BY 1"""
 
 PUBLISH_AUDIT_ROUND_TRIP_SQL = f"""
 WITH {sql.COUNTS}

@@ -30,6 +30,11 @@ def unknown_keys(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT
     return roster.unknown_keys(read_events(spark, data_dir), read_roster(spark, data_dir), rules.window_ms)
 
 
+def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find roster keys whose assigned source is absent or out of date, so that losses are blamed on the wrong site."""
+    return roster.misassigned_keys(read_events(spark, data_dir), read_roster(spark, data_dir))
+
+
 def key_scorecard(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Count each roster key's correct, wrong and missing windows, and rank the least reliable keys first."""
     windows = roster.audited_windows(read_arrivals(spark, data_dir), rules.window_ms)
@@ -76,6 +81,13 @@ SELECT user_id, count(*) AS event_count, count(DISTINCT window_start_ms) AS wind
        first(source_id ORDER BY clock_ms, arrival_id) AS first_source_id
 FROM counted ANTI JOIN key_roster USING (user_id) GROUP BY 1"""
 
+ROSTER_DRIFT_SQL = f"""
+WITH {sql.COUNTED}, routes AS (SELECT user_id, source_id AS via, count(*) AS n FROM counted GROUP BY 1, 2)
+SELECT user_id, source_id AS roster_source_id, first(via ORDER BY n DESC, via) AS main_source_id,
+       sum(n)::BIGINT AS event_count, sum(if(via = source_id, n, 0))::BIGINT AS roster_source_events,
+       max(n) AS main_source_events
+FROM routes JOIN key_roster USING (user_id) GROUP BY 1, 2 HAVING main_source_events > roster_source_events"""
+
 KEY_SCORECARD_SQL = f"""
 WITH {_OWED},
 runs AS (SELECT *, count(*) FILTER (n > 0) OVER (PARTITION BY user_id ORDER BY window_start_ms) AS run FROM owed),

@@ -61,7 +61,8 @@ MESSAGES = f"""parsed AS (
     SELECT *, {literal('userId')} AS user_id, {literal('time')} AS time_ms,
            {floor('epoch_us(appended_at)', 1000)} // 1000 AS appended_ms
     FROM (SELECT *, {json_object('payload')} AS doc FROM topic_messages)),
-valid AS (SELECT *, {floor('time_ms')} AS window_start_ms FROM parsed WHERE user_id IS NOT NULL AND time_ms IS NOT NULL),
+valid AS (SELECT *, {floor('time_ms')} AS window_start_ms
+          FROM parsed WHERE user_id IS NOT NULL AND time_ms IS NOT NULL),
 published AS (SELECT DISTINCT * FROM valid)"""
 
 LINES = f"""coerced AS (

@@ -49,7 +49,8 @@ FROM marks WHERE elapsed_ms IS NOT NULL"""
 
 SOURCE_STALLS_SQL = """
 WITH stalls AS (
-    SELECT source_id, lag(clock_ms) OVER (PARTITION BY source_id ORDER BY clock_ms) AS stalled_ms, clock_ms AS resumed_ms
+    SELECT source_id, lag(clock_ms) OVER (PARTITION BY source_id ORDER BY clock_ms) AS stalled_ms,
+           clock_ms AS resumed_ms
     FROM event_arrivals QUALIFY resumed_ms - stalled_ms > 60000)
 SELECT s.source_id, stalled_ms, resumed_ms, count(*) FILTER (a.source_id = s.source_id) AS burst_rows,
        count(*) FILTER (a.source_id <> s.source_id AND clock_ms < resumed_ms) AS others_rows

@@ -31,11 +31,18 @@ def reconcile_source_topic(spark: SparkSession, data_dir: str, rules: AuditRules
 
 
 def reconcile_topic_dump(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """List the key-windows that the streaming audit of the topic and the recount of the dump would count differently."""
+    """List the key-windows that an audit of the topic and a recount of the dump would count differently."""
     dumped = valid_lines(read_table(spark, data_dir, "dump_lines"))
     return reconcile.differing_counts(valid_messages(read_messages(spark, data_dir)), dumped, rules.window_ms)
 
 
+def delivery_funnel(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Follow each event from its source through the topic to the dump, and tell per window which hop lost it."""
+    published = valid_messages(read_messages(spark, data_dir))
+    dumped = valid_lines(read_table(spark, data_dir, "dump_lines"))
+    return reconcile.delivery_funnel(read_events(spark, data_dir), published, dumped, rules.window_ms)
+
+
 def publish_latency(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Measure how long events take from their first arrival to their first appearance in the topic."""
     published = valid_messages(read_messages(spark, data_dir))
@@ -88,6 +95,20 @@ FROM (SELECT user_id, window_start_ms, count(*) AS t FROM valid GROUP BY 1, 2)
 FULL JOIN (SELECT user_id, window_start_ms, count(*) AS d FROM dumped GROUP BY 1, 2) USING (user_id, window_start_ms)
 WHERE t IS DISTINCT FROM d"""
 
+DELIVERY_FUNNEL_SQL = f"""
+WITH {sql.COUNTED}, {sql.MESSAGES}, {sql.LINES},
+sightings AS (
+    SELECT window_start_ms, user_id, time_ms, 1 AS hop FROM counted
+    UNION SELECT window_start_ms, user_id, time_ms, 2 FROM valid
+    UNION SELECT window_start_ms, user_id, time_ms, 3 FROM dumped),
+journeys AS (
+    SELECT window_start_ms, if(min(hop) = 1, max(hop), NULL) AS reached
+    FROM sightings GROUP BY window_start_ms, user_id, time_ms)
+SELECT window_start_ms, count(reached) AS arrived, count(*) FILTER (reached = 3) AS reached_dump,
+       count(*) FILTER (reached = 1) AS lost_before_topic, count(*) FILTER (reached = 2) AS lost_after_topic,
+       count(*) - count(reached) AS unexplained
+FROM journeys GROUP BY 1"""
+
 PUBLISH_LATENCY_SQL = f"""
 WITH {sql.COUNTED}, {sql.MESSAGES},
 latencies AS (

@@ -82,7 +82,8 @@ FROM waits GROUP BY 1"""
 VIOLATION_EPISODES_SQL = f"""
 WITH {sql.COUNTS},
 wrong AS (
-    SELECT *, {sql.status('n')} AS status, lag(window_start_ms) OVER same IS DISTINCT FROM window_start_ms - 60000 AS opens
+    SELECT *, {sql.status('n')} AS status,
+           lag(window_start_ms) OVER same IS DISTINCT FROM window_start_ms - 60000 AS opens
     FROM counts WHERE n <> 3 WINDOW same AS (PARTITION BY user_id, n < 3 ORDER BY window_start_ms)),
 runs AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY window_start_ms) AS run FROM wrong)
 SELECT user_id, min(window_start_ms) AS start_ms, max(window_start_ms) + 60000 AS end_ms, status,

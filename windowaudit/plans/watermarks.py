@@ -64,7 +64,8 @@ releases AS (
     FROM (SELECT DISTINCT window_start_ms FROM timed) w JOIN event_arrivals ON time_ms >= w.window_start_ms + 120000
     GROUP BY 1, 2),
 closes AS (
-    SELECT window_start_ms, max(released) AS closed_ms, first(source_id ORDER BY released DESC, source_id) AS last_source_id
+    SELECT window_start_ms, max(released) AS closed_ms,
+           first(source_id ORDER BY released DESC, source_id) AS last_source_id
     FROM releases GROUP BY 1 HAVING count(*) = (SELECT count(DISTINCT source_id) FROM event_arrivals))
 SELECT window_start_ms, closed_ms, last_source_id, closed_ms - window_start_ms - 60000 AS wait_ms,
        sum((clock_ms > closed_ms)::INT)::BIGINT AS rows_after_close

@@ -38,7 +38,8 @@ class FeedShape:
     @property
     def rules(self) -> AuditRules:
         """The audit that such a feed passes."""
-        return AuditRules(window_ms=self.slice_ms, delay_ms=self.slice_ms, expected=self.producers * self.events_per_key)
+        expected = self.producers * self.events_per_key
+        return AuditRules(window_ms=self.slice_ms, delay_ms=self.slice_ms, expected=expected)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,8 @@ def _batch_numbers(spark: SparkSession, pace: Pace, schedule_dir: str) -> DataFr
         numbers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     else:
         for batch_no in range(math.ceil(pace.slices / pace.slices_per_batch)):
-            storage.write_text(spark, f"{schedule_dir}/{batch_no:010}", f"{batch_no}\n", modified_ms=1000 * (batch_no + 1))
+            path = f"{schedule_dir}/{batch_no:010}"
+            storage.write_text(spark, path, f"{batch_no}\n", modified_ms=1000 * (batch_no + 1))
         numbers = spark.readStream.option("maxFilesPerTrigger", 1).text(schedule_dir)
     return numbers.select(F.col("value").cast("bigint").alias("batch_no"))
 

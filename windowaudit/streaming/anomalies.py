@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.stream_time import stream_window
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import window_start
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.windows import with_bounded_disorder
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -57,7 +57,7 @@ def _measure(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id", "time_ms"), _EVENT_SUMMARY_BITS))
     return (
         with_bounded_disorder(arrivals.where(is_complete()), rules.delay_ms)
-        .groupBy("source_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), stream_window(rules.window_ms))
+        .groupBy("source_id", window_start(rules.window_ms), stream_window(rules.window_ms))
         .agg(
             F.count("*").alias("event_count"),
             F.avg(F.col("clock_ms").cast("double") - F.col("time_ms")).alias("mean_lag_ms"),

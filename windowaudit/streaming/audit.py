@@ -7,9 +7,10 @@ dropped; ``streaming.routing`` keeps them instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windowaudit import storage
 from windowaudit.functions.columns import sum_if
 from windowaudit.functions.stream_time import stream_window
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import window_start
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import window_verdicts
@@ -23,6 +24,7 @@ from windowaudit.operators.windows import (
     with_bounded_disorder,
 )
 from windowaudit.rules import DEFAULT_RULES, AuditRules
+from windowaudit.sources.files import no_rows
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
 from windowaudit.streaming.meter import metered
 
@@ -93,7 +95,7 @@ def start_dedup_audit(
     """
     stats = (
         _watermarked(events, rules)
-        .groupBy("user_id", floor_to("time_ms", rules.window_ms).alias("window_start_ms"), stream_window(rules.window_ms))
+        .groupBy("user_id", window_start(rules.window_ms), stream_window(rules.window_ms))
         .agg(F.size(F.collect_set("time_ms")).alias("event_count"))
     )
     return StreamJob(events.sparkSession, job_dir, options).append("report", window_verdicts(stats, num_keys, rules))
@@ -123,7 +125,7 @@ def start_approx_key_check(
     """Estimate each window's keys from one summary of fixed size, where state per key would be too much."""
     report = (
         _watermarked(events, rules)
-        .groupBy(floor_to("time_ms", rules.window_ms).alias("window_start_ms"), stream_window(rules.window_ms))
+        .groupBy(window_start(rules.window_ms), stream_window(rules.window_ms))
         .agg(F.count("*").alias("event_count"), F.hll_sketch_estimate(key_summary()).alias("approx_keys"))
         .drop("window")
         .withColumn("expected_keys", F.lit(num_keys).cast("bigint"))
@@ -140,5 +142,14 @@ def start_window_stats(
     return StreamJob(events.sparkSession, job_dir, options).append("stats", stats.drop("window"))
 
 
+def open_window_stats(job: StreamJob) -> DataFrame:
+    """The stats that a ``start_window_stats`` job still holds for open windows, read from its last checkpoint."""
+    checkpoint_dir, schema = job.checkpoint_path("stats"), job.read("stats").schema
+    if not any(name.isdigit() for name in storage.list_names(job.spark, f"{checkpoint_dir}/commits")):
+        return no_rows(job.spark, schema)
+    state = job.spark.read.format("statestore").load(checkpoint_dir)
+    return state.select("key.user_id", "key.window_start_ms", "value.*").toDF(*schema.names)
+
+
 def _watermarked(events: DataFrame, rules: AuditRules) -> DataFrame:
     return with_bounded_disorder(events.where(is_complete()), rules.delay_ms)

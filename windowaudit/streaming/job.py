@@ -1,5 +1,6 @@
 """Starting, watching and stopping the streaming queries of one job."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -25,6 +26,9 @@ _POLL_SECONDS = 1
 # The memory to allow for one state entry, with its retained versions and as much again to spare.
 _ENTRY_BYTES = 800
 
+# A query copies the settings of its session when it starts, so a job applies its own for just that moment.
+_one_start_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -93,7 +97,8 @@ class StreamJob:
 
     def publish(self, events: DataFrame, topic: Topic) -> "StreamJob":
         """Start sending the complete ``events`` to a topic as keyless JSON messages."""
-        return self.start("publish", to_wire(events).writeStream.format(topic.sink_format).options(**topic.sink_options()))
+        writer = to_wire(events).writeStream.format(topic.sink_format).options(**topic.sink_options())
+        return self.start("publish", writer)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -101,7 +106,8 @@ class StreamJob:
         """Start passing each batch to ``handle``. The batch is cached, so it can be read more than once."""
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            # Spark turns adaptive execution off for a stateful stream, but what is done with a batch has no state.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
                 handle(batch, batch_id)
 
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
@@ -112,7 +118,7 @@ class StreamJob:
         trigger = {"availableNow": True} if every_ms is None else {"processingTime": f"{every_ms} milliseconds"}
         writer = writer.option("checkpointLocation", self.checkpoint_path(name)).trigger(**trigger)
         try:
-            with session_settings(self.spark, self._settings):
+            with _one_start_at_a_time, session_settings(self.spark, self._settings):
                 self.queries[name] = writer.start()
         except Exception:
             self.stop()

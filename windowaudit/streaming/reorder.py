@@ -51,7 +51,7 @@ def _numbered(events: DataFrame, cursors: DataFrame) -> DataFrame:
     earlier = cursors.select(
         F.lit(0).cast("bigint").alias("arrival_id"), "user_id", F.col("last_time_ms").alias("time_ms"), "last_seq_no"
     )
-    rows = with_even_blocks(events.unionByName(earlier, allowMissingColumns=True), ["user_id", *_TIME_ORDER])
+    rows = with_even_blocks(events.unionByName(earlier, allowMissingColumns=True), ["user_id"], _TIME_ORDER)
     folded = fold_earlier(
         rows,
         by=["user_id"],

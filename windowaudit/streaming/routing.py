@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from windowaudit.functions.columns import MIN_LONG
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.lateness import is_too_late, with_high_mark
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -22,10 +22,8 @@ def start_late_routing(
     task. Instead a batch is scanned in parallel, and only each source's high mark is carried on in the checkpoint.
     """
     job = StreamJob(arrivals.sparkSession, job_dir, options)
-    marks = CarriedState(
-        job.spark, job.checkpoint_path("high_marks"), StructType.fromDDL("source_id bigint, carried_ms bigint")
-    )
-    watermark = F.greatest("high_mark_ms", "carried_ms") - rules.delay_ms
+    marks = CarriedState(job.spark, job.checkpoint_path("high_marks"), arrivals.select("source_id", "time_ms").schema)
+    watermark = F.col("high_mark_ms") - rules.delay_ms
     route = (
         F.when(~is_complete(), "invalid")
         .when(is_too_late(watermark, rules.window_ms), "too_late")
@@ -34,12 +32,13 @@ def start_late_routing(
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        carried = marks.received_by(batch_id)
-        judged = with_high_mark(batch).join(carried, "source_id", "left")
+        # A carried high mark takes part as the very first arrival of its source.
+        first = {"clock_ms": F.lit(MIN_LONG), "arrival_id": F.lit(MIN_LONG), "is_carried": F.lit(True)}
+        rows = batch.unionByName(marks.received_by(batch_id).withColumns(first), allowMissingColumns=True)
+        judged = with_high_mark(rows).where(F.col("is_carried").isNull())
         routed = judged.select(*arrivals.columns, route, F.lit(batch_id).alias("batch_id"))
         replace_partitions(routed, job.path("routes"), ["route", "batch_id"])
-        times = batch.select("source_id", "time_ms").union(carried)
-        marks.hand_on(times.groupBy("source_id").agg(F.max("time_ms").alias("carried_ms")), batch_id)
+        marks.hand_on(rows.groupBy("source_id").agg(F.max("time_ms").alias("time_ms")), batch_id)
 
     schema = arrivals.withColumn("route", F.lit("")).schema
     job.offer("routes", lambda: read_stored(job.spark, job.path("routes"), schema))

@@ -8,7 +8,6 @@ from statistics import median_low
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from windowaudit import storage
 from windowaudit.operators.windows import bad_keys
@@ -65,9 +64,8 @@ def compare_state_stores(keys: DataFrame, shape: FeedShape, slices: int, job_dir
         options = RunOptions(on_disk_state=on_disk)
         with session_settings(spark, measuring):
             job = start_generated_audit(keys, shape, Pace(slices), f"{job_dir}/{store}", options)
-        batches = job.wait().queries["report"].recentProgress
-        saved = storage.size_bytes(spark, job.checkpoint_path("report"))
-        figures.append({"state_store": store, **_audit_figures(job), **_state_figures(batches), "checkpoint_bytes": saved})
+        job.wait()
+        figures.append({"state_store": store, **_audit_figures(job), **_state_figures(job)})
     return spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURES))
 
 
@@ -81,7 +79,9 @@ def _audit_figures(job: StreamJob) -> dict:
     return {**verdicts.first().asDict(), "event_count": totals.total_rows, "rows_per_s": totals.rows_per_s}
 
 
-def _state_figures(batches: list[StreamingQueryProgress]) -> dict:
+def _state_figures(job: StreamJob) -> dict:
+    batches = job.queries["report"].recentProgress
+
     def peak(measure) -> int:
         return max(sum(map(measure, batch.stateOperators)) for batch in batches)
 
@@ -95,4 +95,5 @@ def _state_figures(batches: list[StreamingQueryProgress]) -> dict:
         "max_verdict_ms": max(latencies, default=None),
         "peak_state_rows": peak(lambda state: state.numRowsTotal),
         "peak_memory_bytes": peak(lambda state: state.memoryUsedBytes),
+        "checkpoint_bytes": storage.size_bytes(job.spark, job.checkpoint_path("report")),
     }
