@@ -25,6 +25,7 @@ from windowaudit.operators.ordered import (
     with_even_blocks,
 )
 from windowaudit.operators.percentiles import histogram, percentiles, small_group_percentiles
+from windowaudit.session import session_settings
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -113,8 +114,9 @@ def test_inversions_across_blocks(spark, blocks, window_ms):
         if time is not None:
             groups[source, time - time % window_ms].append(time)
     expected = [(*group, len(times), sum(a > b for a, b in combinations(times, 2))) for group, times in groups.items()]
-    found = count_inversions(table(spark, "event_arrivals", arrivals), window_ms, blocks)
-    assert rows(found.drop("inversion_share")) == sorted(expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = count_inversions(table(spark, "event_arrivals", arrivals), window_ms, blocks)
+        assert rows(found.drop("inversion_share")) == sorted(expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])

@@ -42,6 +42,14 @@ def test_rows_without_key_or_time_are_quarantined(spark, odd_feed, job_dir, job)
     assert_matches_sql(spark.read.parquet(f"{job_dir}/quarantine"), odd_feed, INCOMPLETE_SQL)
 
 
+def test_somebody_elses_folder_is_not_replaced(spark, odd_feed, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="will not be replaced"):
+        counts.check_key_counts(spark, odd_feed, str(tmp_path))
+    assert (tmp_path / "report" / "notes.txt").read_text() == "keep"
+
+
 def test_a_log_with_wrong_columns_is_refused(spark, tmp_path):
     feed = write_feed(tmp_path)
     path = tmp_path / "event_arrivals.parquet"

@@ -1,8 +1,9 @@
 """How far, and how thoroughly, a source's events are out of order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from windowaudit.storage import materialize
 ship_with_tasks(__name__)
 
 _SOURCE_WINDOW = ["source_id", "window_start_ms"]
-_PARTIAL_SCHEMA = "source_id bigint, window_start_ms bigint, event_count bigint, inversions bigint"
+_PARTIAL_COLUMNS = [*_SOURCE_WINDOW, "units", "event_count", "inversions"]
+_PARTIAL_SCHEMA = ", ".join(f"{name} bigint" for name in _PARTIAL_COLUMNS)
 
 
 def disorder_profile(arrivals: DataFrame) -> DataFrame:
@@ -48,13 +50,13 @@ def count_inversions(arrivals: DataFrame, window_ms: int = MINUTE_MS, blocks: in
     in_blocks = materialize(_inversions_within(rows, ["block"], ARRIVAL_ORDER))
 
     # Each of these contains a cut between two blocks, and the number of blocks is bounded.
-    divided = F.broadcast(in_blocks.groupBy(*_SOURCE_WINDOW).count().where(F.col("count") > 1))
+    divided = F.broadcast(in_blocks.groupBy(*_SOURCE_WINDOW).agg(F.sum("units").alias("blocks")).where("blocks > 1"))
     band = F.shiftright("value", window_ms.bit_length() // 2)
     by_time = histogram(rows.join(divided, _SOURCE_WINDOW, "left_semi"), [*_SOURCE_WINDOW, "block"], "value")
     by_band = by_time.groupBy(*_SOURCE_WINDOW, "block", band.alias("value")).agg(F.sum("weight").alias("weight"))
     # Tallies of one block are put in ascending order, so that they make no inversions among themselves.
     in_bands = _inversions_within(by_time.withColumn("band", band), ["band"], ["block", "value"])
-    across_bands = _inversions_within(by_band, _SOURCE_WINDOW, ["block", "value"])
+    across_bands = _inversions_within(by_band, [], ["block", "value"])
 
     count = F.col("event_count").cast("double")
     return (
@@ -66,27 +68,34 @@ def count_inversions(arrivals: DataFrame, window_ms: int = MINUTE_MS, blocks: in
 
 
 def _inversions_within(rows: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per ``unit`` and source-window: the weighted inversions of ``value`` along ``order``."""
-
-    def count(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in (*_SOURCE_WINDOW, *order)])
-        source, window, value, weight = (
-            table[name].to_numpy().astype(np.int64) for name in (*_SOURCE_WINDOW, "value", "weight")
-        )
-        opens = _changes(source) | _changes(window)
+    """Partial counts of the weighted inversions of ``value`` along ``order``, per source-window and ``unit``."""
+    sequence = [*_SOURCE_WINDOW, *unit]
+    in_order = rows.repartition(*sequence).sortWithinPartitions(*sequence, *order)
+    return in_order.select(*sequence, "value", "weight").mapInArrow(_count_sorted, _PARTIAL_SCHEMA)
+
+
+def _count_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count batch by batch. Of a sequence that runs on into the next batch, only a tally of its values is kept."""
+    nothing = pd.Series(index=np.array([], np.int64), dtype=np.int64)
+    last_id, tally = None, nothing
+    for batch in batches:
+        *ids, value, weight = (column.to_numpy().astype(np.int64) for column in batch.columns)
+        opens = np.logical_or.reduce([_changes(column) for column in ids])
         starts = np.flatnonzero(opens)
-        inversions = weight * _larger_before(np.cumsum(opens), value, weight)
-        return pa.table(
-            {
-                "source_id": source[starts],
-                "window_start_ms": window[starts],
-                "event_count": np.add.reduceat(weight, starts),
-                "inversions": np.add.reduceat(inversions, starts),
-            }
-        )
-
-    needed = dict.fromkeys([*unit, *_SOURCE_WINDOW, *order, "value", "weight"])
-    return rows.select(*needed).groupBy(*unit).applyInArrow(count, _PARTIAL_SCHEMA)
+        opens[0] = [column[0] for column in ids] != last_id
+        sequence = np.cumsum(opens)
+
+        larger, continued = _larger_before(sequence, value, weight), sequence == 0
+        tallied_above = tally.sum() - np.append(0, tally.cumsum())
+        larger[continued] += tallied_above[tally.index.searchsorted(value[continued], "right")]
+        if np.dot(weight.astype(float), larger) >= 2.0**63:
+            raise OverflowError("a window has more inversions than 64 bits hold; use shorter windows")
+
+        last = pd.Series(weight[starts[-1] :], value[starts[-1] :])
+        tally = pd.concat([tally if continued[-1] else nothing, last]).groupby(level=0).sum()
+        last_id = [column[-1] for column in ids]
+        sums = [np.add.reduceat(column, starts, dtype=np.int64) for column in (opens, weight, weight * larger)]
+        yield pa.record_batch([ids[0][starts], ids[1][starts], *sums], names=_PARTIAL_COLUMNS)
 
 
 def _larger_before(sequence: np.ndarray, value: np.ndarray, weight: np.ndarray) -> np.ndarray:

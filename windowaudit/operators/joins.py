@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The tables broadcast here have a few numeric columns, so this is some tens of megabytes.
+# The tables broadcast here have a few short columns, so this is some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 

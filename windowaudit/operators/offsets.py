@@ -6,7 +6,7 @@ Rows with the same partition and offset are one message that was fetched more th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, floor_to, window_start
+from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, window_start
 from windowaudit.operators.joins import narrow_to
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_in_ranges, value_block
 from windowaudit.operators.parse import parse_events, valid_messages
@@ -45,7 +45,8 @@ def skipped_ranges(messages: DataFrame) -> DataFrame:
         offsets_without(F.shiftrightunsigned("bits", 1)).alias("last"),
     )
     runs = materialize(words.select("partition_id", F.inline(F.when(F.col("bits") == -1, full).otherwise(broken))))
-    runs = fold_earlier(runs, by=["partition_id"], order=["first"], block=value_block("first"), before=max_of("last"))
+    block = value_block(quotient("first", _WORD_BITS))
+    runs = fold_earlier(runs, by=["partition_id"], order=["first"], block=block, before=max_of("last"))
     return runs.where(F.col("first") - 1 > F.col("before")).select(
         "partition_id",
         (F.col("before") + 1).alias("first_missing"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowaudit.functions.verdicts import Mode
+from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.operators.parse import coerce_events, invalid_lines
 from windowaudit.operators.windows import bucket_counts, with_window_count
 from windowaudit.plans import sql
@@ -48,7 +49,8 @@ def dump_file_gate(spark: SparkSession, data_dir: str, job_dir: str | None = Non
         F.max("time_ms").alias("last_time_ms"),
     )
     files = write_table(files, f"{job_dir}/files")
-    admitted = coerce_events(lines.join(files.where("accepted"), "file_name", "left_semi"))
+    accepted = broadcast_if_small(files.where("accepted").select("file_name"))
+    admitted = coerce_events(lines.join(accepted, "file_name", "left_semi"))
     write_table(admitted.select("file_name", "line_no", "user_id", "time_ms"), f"{job_dir}/events")
     write_report(files.where(~F.col("accepted")).select("file_name", "first_bad_line"), f"{job_dir}/rejected")
     return files

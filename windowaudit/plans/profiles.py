@@ -1,7 +1,9 @@
 """Jobs that are driven by a settings file, and running them for every profile of the ``audit_settings`` table."""
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -14,9 +16,10 @@ from windowaudit.plans import sql
 from windowaudit.settings import Settings, SettingsError, load_settings, save_settings
 from windowaudit.sources import generator
 from windowaudit.sources.files import no_rows
-from windowaudit.sources.tables import read_roster, read_table, stream_table
+from windowaudit.sources.tables import read_roster, read_table
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming.audit import start_event_audit, start_topic_audit
+from windowaudit.streaming.backlog import open_backlog
 from windowaudit.streaming.job import StreamJob
 from windowaudit.streaming.publish import start_generator
 
@@ -53,14 +56,18 @@ def run_audit(
     options = settings.run_options(job_dir, trigger_ms)
     keys = _keys(spark, settings, data_dir)
 
-    if settings.in_place is None:
-        messages = stream_table(spark, data_dir, "topic_messages") if data_dir else settings.open_topic().stream(spark)
-        return start_topic_audit(messages, job_dir, keys.count(), rules, options, mode).wait()
+    in_place = settings.in_place is not None
     if data_dir:
-        arrivals = stream_table(spark, data_dir, "event_arrivals")
-        return start_event_audit(arrivals, job_dir, keys.count(), rules, options, mode).wait()
-    events = generator.generate_event_stream(keys, settings.feed_shape(), pace, job_dir)
-    return start_event_audit(events, job_dir, keys.count(), rules, options.for_pace(pace), mode).wait()
+        # Even without a state_dir, state goes to disk if the stored input is too large for memory.
+        options = replace(options, on_disk_state=options.on_disk_state or None)
+        rows, options = open_backlog(spark, data_dir, "event_arrivals" if in_place else "topic_messages", options)
+    elif in_place:
+        rows = generator.generate_event_stream(keys, settings.feed_shape(), pace, job_dir)
+        options = options.for_pace(pace)
+    else:
+        rows = settings.open_topic().stream(spark)
+    start = start_event_audit if in_place else start_topic_audit
+    return start(rows, job_dir, keys.count(), rules, options, mode).wait()
 
 
 def run_publisher(
@@ -84,7 +91,7 @@ def audit_from_settings(spark: SparkSession, data_dir: str, job_dir: str | None
     job_dir = job_dir or new_job_dir(spark, "audit_from_settings")
 
     def audit(profile: str, settings: Settings) -> DataFrame:
-        folder = f"{job_dir}/profile-{profile.encode().hex()}"
+        folder = f"{job_dir}/profile-{uuid.uuid5(uuid.NAMESPACE_OID, profile).hex}"
         save_settings(spark, f"{folder}/audit.properties", settings)
         report = run_audit(spark, f"{folder}/audit.properties", data_dir, folder).read("report")
         return report.agg(

@@ -1,8 +1,9 @@
 """Folders of JSON lines, CSV reports and Parquet tables."""
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,19 +28,19 @@ def to_wire(events: DataFrame) -> DataFrame:
 
 def write_json_lines(events: DataFrame, folder: str) -> None:
     """Export the complete events as UTF-8 JSON lines, in place of an earlier export."""
-    to_wire(events).write.mode("overwrite").text(folder, lineSep=_LINE_BREAK)
+    _replacing(to_wire(events), folder).text(folder, lineSep=_LINE_BREAK)
 
 
 def write_report(rows: DataFrame, folder: str) -> DataFrame:
     """Write CSV with a header, in place of an earlier report, and return it as read back."""
-    rows.write.mode("overwrite").options(**_CSV).csv(folder)
+    _replacing(rows, folder).options(**_CSV).csv(folder)
     # An empty field is null either way; another null marker keeps a quoted empty text from becoming null too.
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV, mode="FAILFAST", nullValue="\0").csv(folder)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, in place of an earlier table, and return it as read back."""
-    rows.write.mode("overwrite").parquet(folder)
+    _replacing(rows, folder).parquet(folder)
     return read_stored(rows.sparkSession, folder, rows.schema)
 
 
@@ -62,3 +63,17 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an output of this library, but refuses any other existing folder.
+
+    Outputs are known by a marker beside them. It is written first, so even a half-written output can be replaced.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    marker = posixpath.join(parent, f"_{name}.output")
+    if not storage.exists(rows.sparkSession, marker):
+        if storage.exists(rows.sparkSession, folder):
+            raise ValueError(f"{folder} exists and is not an earlier output, so it will not be replaced")
+        storage.write_text(rows.sparkSession, marker, "")
+    return rows.write.mode("overwrite")

@@ -41,9 +41,17 @@ def closed_window_verdicts(
     on_violation: Mode = "report",
     extra: tuple[Column, ...] = (),
 ) -> DataFrame:
-    """The stream of ``window_verdicts`` for a stream of events, ready for any sink in append mode."""
+    """The stream of ``window_verdicts`` for a stream of events, ready for any sink in append mode.
+
+    Each batch's progress report says under ``verdicts`` how many windows it closed and how many of them failed.
+    """
     stats = keyed_window_stats(_watermarked(events, rules), window_ms=rules.window_ms)
-    return window_verdicts(stats, num_keys, rules, on_violation, extra)
+    return window_verdicts(stats, num_keys, rules, on_violation, extra).observe(
+        "verdicts",
+        F.count("*").alias("closed_windows"),
+        F.count_if(~F.col("passed")).alias("failed_windows"),
+        F.max("window_start_ms").alias("newest_window_ms"),
+    )
 
 
 def start_event_audit(

@@ -8,6 +8,7 @@ few partial counts. And keys with neighbouring ids share one state entry, so tha
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,12 @@ from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
 ship_with_tasks(__name__)
 
 _COLUMNS = ["user_id", "bucket", "event_count"]
-_COUNTS_SCHEMA = "user_id bigint, bucket bigint, event_count bigint"
+_KEY, _BUCKET, _COUNT = range(len(_COLUMNS))
+_PARTIAL_SCHEMA = "user_id bigint, bucket bigint, event_count bigint, newest_ms bigint"
+# Finished buckets leave Python as one row of arrays per entry, which is far cheaper than one row each.
+_FINISHED_SCHEMA = ", ".join(f"{name} array<bigint>" for name in _COLUMNS)
 _IDS_PER_ENTRY = 4096
+_BATCHES_PER_COUNT = 100
 # This operator's watermark ticks once per bucket. Bucket 0 is put in the middle of the timestamps that both Spark's
 # watermarks and pandas can hold, and buckets farther out than those reach share the first or last tick.
 _ZERO_TICK = 4 * 10**12
@@ -47,19 +52,20 @@ def finished_buckets(
     # watermark is held back far enough to let such rows through, and the state function decides what is late.
     slack = rules.delay_ms // rules.window_ms + 3
     partial_counts = (
-        timed.mapInArrow(_count_in_task, f"{_COUNTS_SCHEMA}, newest_ms bigint")
+        timed.mapInArrow(_count_in_task, _PARTIAL_SCHEMA)
         .select(*_COLUMNS, F.timestamp_millis(_ZERO_TICK + F.least(watermark_bucket, F.lit(_ZERO_TICK))).alias("tick"))
         .withWatermark("tick", duration(slack))
         .withColumn("entry", quotient("user_id", _IDS_PER_ENTRY))
     )
     finished = partial_counts.groupBy("entry").applyInPandasWithState(
         lambda entry, parts, state: _update_entry(parts, state, _ZERO_TICK - slack),
-        _COUNTS_SCHEMA,
+        _FINISHED_SCHEMA,
         "counts binary",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    starts = finished.withColumn("window_start_ms", F.col("bucket") * rules.window_ms)
+    buckets = finished.select(F.inline(F.arrays_zip(*_COLUMNS)))
+    starts = buckets.withColumn("window_start_ms", F.col("bucket") * rules.window_ms)
     return check_key_counts(starts, rules.expected, on_violation).drop("window_start_ms")
 
 
@@ -75,8 +81,8 @@ def start_bucket_counts(
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(["user_id", "bucket"], use_threads=False)
+    while chunk := list(islice(batches, _BATCHES_PER_COUNT)):
+        groups = pa.Table.from_batches(chunk).group_by(["user_id", "bucket"], use_threads=False)
         counts = groups.aggregate([("time_ms", "count"), ("time_ms", "max")])
         counts = counts.select(["user_id", "bucket", "time_ms_count", "time_ms_max"])
         yield from counts.rename_columns([*_COLUMNS, "newest_ms"]).to_batches()
@@ -86,17 +92,26 @@ def _update_entry(parts: Iterator[pd.DataFrame], state: GroupState, zero_tick: i
     """Add partial counts to an entry and release its finished buckets. A watermark of ``zero_tick`` means bucket 0."""
     watermark = state.getCurrentWatermarkMs()
     first_open = watermark - zero_tick if watermark else np.iinfo(np.int64).min
-    stored = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(_COLUMNS))
-    counts = pd.DataFrame(stored, columns=_COLUMNS)
+    counts = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(_COLUMNS))
     for part in () if state.hasTimedOut else parts:
-        in_time = part.loc[part["bucket"] >= first_open, _COLUMNS]
-        counts = pd.concat([counts, in_time]).groupby(["user_id", "bucket"], as_index=False, sort=False).sum()
+        arrived = np.column_stack([part[name] for name in _COLUMNS])
+        counts = _add_up(np.concatenate([counts, arrived[arrived[:, _BUCKET] >= first_open]]))
 
-    is_open = counts["bucket"] >= first_open
+    is_open = counts[:, _BUCKET] >= first_open
     if is_open.any():
-        state.update((counts[is_open].to_numpy("<i8").tobytes(),))
-        oldest = int(counts["bucket"][is_open].min())
-        state.setTimeoutTimestamp(max(1, zero_tick + min(oldest, _ZERO_TICK)))
+        state.update((counts[is_open].astype("<i8").tobytes(),))
+        state.setTimeoutTimestamp(max(1, zero_tick + min(int(counts[is_open, _BUCKET].min()), _ZERO_TICK)))
     else:
         state.remove()
-    yield counts[~is_open]
+    if not is_open.all():
+        yield pd.DataFrame({name: [values.copy()] for name, values in zip(_COLUMNS, counts[~is_open].T)})
+
+
+def _add_up(counts: np.ndarray) -> np.ndarray:
+    """One row per key and bucket."""
+    counts = counts[np.lexsort((counts[:, _BUCKET], counts[:, _KEY]))]
+    is_first = np.ones(len(counts), bool)
+    is_first[1:] = (counts[1:, :_COUNT] != counts[:-1, :_COUNT]).any(axis=1)
+    summed = counts[is_first]
+    summed[:, _COUNT] = np.add.reduceat(counts[:, _COUNT], np.flatnonzero(is_first))
+    return summed

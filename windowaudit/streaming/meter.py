@@ -38,7 +38,7 @@ class MeterLog:
         self._run_rows = self._run_bytes = 0
 
     def record(self, query: StreamingQuery) -> None:
-        """Take down the batches that ``query`` has finished since the last call."""
+        """Take down the batches that ``query`` has finished since the last call, and log their other observations."""
         latest, seen = query.lastProgress, self._last_report.get(query.id, "")
         if latest is None or latest.timestamp <= seen:
             return
@@ -46,6 +46,9 @@ class MeterLog:
             if progress.timestamp > seen:
                 self._last_report[query.id] = progress.timestamp
                 self._write_reading(progress)
+                for name, figures in progress.observedMetrics.items():
+                    if name != _OBSERVATION and any(figures):
+                        log.info("%s in batch %d: %s", name, progress.batchId, figures.asDict())
 
     def readings(self) -> DataFrame:
         """All readings so far. ``run_rows`` and ``run_bytes`` count from the start of each reading's run."""
