@@ -1,4 +1,4 @@
-"""Settings files, and the command line from end to end."""
+"""Settings files, and the command line from end to end. The addresses are made up."""
 
 from pathlib import Path
 

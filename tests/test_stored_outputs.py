@@ -1,6 +1,7 @@
-"""What batch jobs write, and what a rerun does to it."""
+"""What batch jobs write, and what a rerun does to it. The messages and the broker address are made up."""
 
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from windowaudit.operators.parse import valid_messages
 from windowaudit.plans import counts, dumps, publishing, repair
 from windowaudit.sources import batch_tables
 from windowaudit.sources.files import write_report
+from windowaudit.sources.replay import replay_in_batches
 from windowaudit.sources.tables import SchemaError, stream_table
 from windowaudit.sources.topics import BrokerTopic, from_broker_records
 from windowaudit.streaming.job import StreamJob
@@ -120,6 +122,15 @@ def test_a_table_of_many_files_streams_too(spark, small_feed, tmp_path, job_dir)
     assert rows(job.read("copy")) == rows(roster)
 
 
+def test_a_table_of_enough_files_is_replayed_in_batches_without_a_copy(spark, tmp_path, job_dir):
+    numbers = spark.range(0, 60, numPartitions=6)
+    numbers.write.parquet(str(tmp_path / "table"))
+    stream = replay_in_batches(spark, str(tmp_path / "table"), numbers.schema, 3, str(tmp_path / "spare"))
+    job = StreamJob(spark, job_dir).append("copy", stream).wait()
+    assert [batch.numInputRows for batch in job.queries["copy"].recentProgress] == [20, 20, 20]
+    assert rows(job.read("copy")) == rows(numbers) and not (tmp_path / "spare").exists()
+
+
 def test_reports_keep_awkward_text(spark, job_dir):
     content = [(1, ' a, "b" \\'), (2, ""), (3, None), (2**63 - 1, "ø")]
     assert rows(write_report(spark.createDataFrame(content, "id bigint, text string"), job_dir)) == content
@@ -130,6 +141,12 @@ def test_intermediate_tables_lie_on_shared_storage(spark):
     assert storage.shared_dir(spark).removeprefix("file:") in path
 
 
+def test_a_cluster_without_shared_storage_is_refused():
+    unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_dir(unconfigured)
+
+
 def test_broker_records_become_messages(spark):
     appended = datetime(2025, 1, 1, tzinfo=timezone.utc)
     records = spark.createDataFrame(

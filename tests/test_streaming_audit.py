@@ -1,4 +1,4 @@
-"""The streaming audit over scripted batches: watermarks, late rows, failures and restarts."""
+"""The streaming audit over scripted batches: watermarks, late rows, failures and restarts. All input is made up."""
 
 import time
 
@@ -146,6 +146,20 @@ def test_soak_compares_both_state_stores(spark, job_dir):
     assert all(row.peak_state_rows == 1500 and min(row[5:]) > 0 for row in figures)
 
 
+def test_state_stays_in_memory_only_for_a_backlog_that_fits(spark):
+    spark.range(1).count()
+    assert RunOptions().for_backlog(spark, 1000).on_disk_state is False
+    assert RunOptions().for_backlog(spark, 10**12).on_disk_state is True
+    for chosen in (RunOptions(trigger_ms=1000), RunOptions(on_disk_state=True)):
+        assert chosen.for_backlog(spark, 1000) == chosen
+
+
+def test_soak_leaves_out_a_store_that_cannot_hold_the_keys(spark, job_dir, monkeypatch):
+    monkeypatch.setattr("windowaudit.streaming.job.executor_memory_bytes", lambda spark: [1])
+    figures = compare_state_stores(numbered_keys(spark, 5), FeedShape(), 1, job_dir)
+    assert rows(figures, "state_store", "event_count") == [("in_memory", None), ("on_disk", 15)]
+
+
 @pytest.mark.parametrize("feed", ["odd_feed", "empty_feed"])
 def test_meter_counts_every_row_and_changes_none(spark, request, job_dir, feed):
     data_dir = request.getfixturevalue(feed)

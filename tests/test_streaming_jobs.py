@@ -12,11 +12,13 @@ from windowaudit.operators.parse import valid_messages
 from windowaudit.plans import sql, streams
 from windowaudit.streaming.alerts import start_cap_alerts, start_silence_alerts
 from windowaudit.streaming.anomalies import start_anomaly_scores
+from windowaudit.streaming.buffer import hold_back
 from windowaudit.streaming.ingest import start_ingest
 from windowaudit.streaming.job import StreamJob
 from windowaudit.streaming.matching import declare_end, start_delivery_match
 from windowaudit.streaming.reorder import start_reorder
 from windowaudit.streaming.routing import start_late_routing
+from windowaudit.streaming.slowest_source import start_slowest_source_audit
 from windowaudit.streaming.upserts import start_recount, start_upsert_counts
 
 
@@ -65,6 +67,26 @@ def test_routing_carries_each_watermark_across_batches(arrivals, odd_feed, job_d
     assert_matches_sql(job.read("routes").select("arrival_id", "route"), odd_feed, stated)
 
 
+def test_a_stalled_source_holds_its_window_open(spark, tmp_path, job_dir, run_with_crash):
+    script = Script(spark, tmp_path).add((1, 1, 0, 7, 0), (2, 1, 0, 7, 1), (3, 1, 0, 7, 600_000))
+    script.add((4, 2, 0, 7, 2), (5, 2, 0, 7, 120_000)).add((6, 2, 0, 7, 3), (7, 2, 0, None, 240_000))
+    sources = spark.range(1, 3).toDF("source_id")
+    job = run_with_crash(lambda: start_slowest_source_audit(script.stream(), job_dir, 1, sources=sources))
+    assert rows(job.read("report"), "window_start_ms", "event_count", "passed") == [(0, 3, True), (120_000, 1, False)]
+
+
+def test_buffer_releases_whole_steps_once_and_drops_what_comes_after(spark, tmp_path, job_dir):
+    script = Script(spark, tmp_path)
+
+    def released_after(*times: int) -> list[int]:
+        held = hold_back([script.add_events(*[(1, time) for time in times]).stream()], "time_ms", 5, step_ms=10)
+        return [time for time, in rows(StreamJob(spark, job_dir).append("out", held).wait().read("out"), "time_ms")]
+
+    assert released_after(-1, 0, 0, 9, 14) == [-1]
+    assert released_after(-2, 1) == [-1]
+    assert released_after(10, 15) == [-1, 0, 0, 1, 9]
+
+
 def test_reordering_numbers_on_across_batches(arrivals, odd_feed, job_dir, run_with_crash):
     job = run_with_crash(lambda: start_reorder(arrivals.stream(), job_dir, delay_ms=180_000))
     assert_matches_sql(job.read("ordered"), odd_feed, streams.STREAM_REORDER_EVENTS_SQL.replace("- 60000", "- 180000"))

@@ -46,7 +46,7 @@ class Field(NamedTuple):
 def is_plain(text: Column, names: Sequence[str]) -> Column:
     """Whether a text is a compact JSON object, without nesting or escapes, that has the named fields as integers.
 
-    Nearly all of a healthy feed is plain, and recognising that costs a fraction of parsing it.
+    Nearly all of a healthy feed is plain, and recognising that costs a fraction of parsing it exactly.
     """
     if not names or not all(re.fullmatch(r"[\w-]+", name) for name in names):
         raise ValueError(f"field names must consist of letters, digits, '_' and '-', got {list(names)}")

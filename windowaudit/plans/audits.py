@@ -12,13 +12,14 @@ from windowaudit.plans.publishing import STANDARD_FEED, TEN_SLICES
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.generator import FeedShape, Pace
 from windowaudit.sources.replay import Inbox
-from windowaudit.sources.tables import read_arrivals, read_roster
+from windowaudit.sources.tables import read_arrivals, read_roster, stream_table
 from windowaudit.sources.topics import Topic
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming import audit
 from windowaudit.streaming.backlog import open_backlog
 from windowaudit.streaming.gate import GateClosed, run_gate
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.slowest_source import start_slowest_source_audit
 from windowaudit.streaming.soak import start_generated_audit
 
 
@@ -101,6 +102,20 @@ def audit_resume_after_stop(
     return job.read("report").select("window_start_ms", "run_no", "key_count", "event_count", "bad_keys")
 
 
+def audit_slowest_source(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules: AuditRules = DEFAULT_RULES,
+    options: RunOptions = DEFAULT_OPTIONS,
+    mode: Mode = "report",
+) -> DataFrame:
+    """Audit the arrivals under a watermark that waits for the slowest source, so that a stall raises no alarm."""
+    job_dir = job_dir or new_job_dir(spark, "audit_slowest_source")
+    arrivals, num_keys = stream_table(spark, data_dir, "event_arrivals"), read_roster(spark, data_dir).count()
+    return start_slowest_source_audit(arrivals, job_dir, num_keys, rules, options, mode).wait().read("report")
+
+
 def stream_dedup_audit(
     spark: SparkSession,
     data_dir: str,
@@ -169,6 +184,12 @@ SELECT window_start_ms, run_no, count(*) AS key_count, sum(n)::BIGINT AS event_c
        count(*) FILTER (n <> 3) AS bad_keys
 FROM counts WHERE {sql.closed_by('counted')} GROUP BY 1, 2"""
 
+AUDIT_SLOWEST_SOURCE_SQL = f"""
+WITH {sql.COUNTS}, {sql.VERDICTS}
+SELECT * FROM verdicts
+WHERE window_start_ms + 60000 <= ALL (SELECT greatest(max(time_ms), 0) - 60000 FROM event_arrivals GROUP BY source_id)
+"""
+
 STREAM_DEDUP_AUDIT_SQL = f"""
 WITH {sql.MESSAGES}, {sql.counts_of('(SELECT DISTINCT user_id, time_ms, window_start_ms FROM valid)')}, {sql.VERDICTS}
 SELECT window_start_ms, event_count, key_count, keys_under, keys_over, passed FROM verdicts

@@ -47,13 +47,16 @@ class RunOptions:
     parallelism: int | None = None
     checkpoint_dir: str | None = None
 
+    def partitions(self, spark: SparkSession) -> int:
+        with _one_start_at_a_time:
+            return self.parallelism or shuffle_partitions(spark)
+
     def for_backlog(self, spark: SparkSession, most_entries: int) -> "RunOptions":
         """These options for a stored input that can make at most so many state entries."""
         if self.on_disk_state is not None or self.trigger_ms is not None:
             return self
         executors = executor_memory_bytes(spark)
-        partitions = self.parallelism or shuffle_partitions(spark)
-        room = min(executors) * min(len(executors), partitions)
+        room = min(executors) * min(len(executors), self.partitions(spark))
         return replace(self, on_disk_state=most_entries * _ENTRY_BYTES > room)
 
     def for_pace(self, pace: Pace) -> "RunOptions":
@@ -156,20 +159,20 @@ class StreamJob:
     def _run_settings(self) -> dict[str, str]:
         store = "HDFSBackedStateStoreProvider" if self._options.on_disk_state is False else "RocksDBStateStoreProvider"
         settings = {
-            "spark.sql.shuffle.partitions": str(self._options.parallelism or shuffle_partitions(self.spark)),
+            "spark.sql.shuffle.partitions": str(self._options.partitions(self.spark)),
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.{store}",
             "spark.sql.streaming.noDataMicroBatches.enabled": "true",
             "spark.sql.streaming.multipleWatermarkPolicy": "min",
             # A cached batch is read two or three times and then dropped, which does not repay compressing it.
             "spark.sql.inMemoryColumnarStorage.compressed": "false",
         }
-        for name, value in _ON_DISK_DEFAULTS.items():
-            settings[name] = self.spark.conf.get(name, value)
+        defaults = dict(_ON_DISK_DEFAULTS)
         if storage.is_mounted(self.spark, self.checkpoint_path("")):
             # On a mounted disk a plain rename is atomic, while the default manager forks processes for every file.
             manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-        return settings
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        with _one_start_at_a_time:
+            return settings | {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
 
 @contextmanager
