@@ -84,6 +84,29 @@ def fold_earlier(
     )
 
 
+def fold_as_of(
+    probes: DataFrame,
+    facts: DataFrame,
+    *,
+    on: str,
+    by: Sequence[str] = (),
+    spacing: int = 1,
+    onward: bool = False,
+    **folds: Fold,
+) -> DataFrame:
+    """Add one column per fold to ``probes``, aggregating the ``facts`` whose column ``on`` is below the probe's.
+
+    With ``onward``, the folds cover the facts at or above it instead. Both tables are sorted into one line, so no
+    probe is paired with a fact. They must have few rows per value of ``on``; see ``value_block`` for ``spacing``.
+    """
+    line = probes.withColumn("_is_fact", F.lit(False)).unionByName(
+        facts.withColumn("_is_fact", F.lit(True)), allowMissingColumns=True
+    )
+    block = value_block(on, spacing)
+    folded = fold_earlier(line, by=by, order=[on, "_is_fact"], block=block, descending=onward, **folds)
+    return folded.where(~F.col("_is_fact")).select(*probes.columns, *folds)
+
+
 def value_block(value: ColumnOrName, spacing: int = 1) -> Column:
     """Blocks for rows that are already aggregated to one per ``value``, with values ``spacing`` or more apart.
 
@@ -124,15 +147,8 @@ def sum_in_ranges(
     """
     ends = [F.struct(at.alias("value"), F.lit(sign).alias("_sign")) for at, sign in ((start, -1), (stop, 1))]
     probes = ranges.select(*by, F.struct(*ranges.columns).alias("_range"), F.inline(F.array(*ends)))
-    line = weights.select(*by, "value", "weight").unionByName(probes, allowMissingColumns=True)
-    # Probes have no weight and nulls sort first, so a probe sees only the values strictly below it.
-    summed = fold_earlier(line, by=by, order=["value", "weight"], block=value_block("value"), _below=sum_of("weight"))
-    return (
-        summed.where(F.col("_sign").isNotNull())
-        .groupBy("_range")
-        .agg(F.sum(F.col("_sign") * F.col("_below")).alias(name))
-        .select("_range.*", name)
-    )
+    summed = fold_as_of(probes, weights, on="value", by=by, _below=sum_of("weight"))
+    return summed.groupBy("_range").agg(F.sum(F.col("_sign") * F.col("_below")).alias(name)).select("_range.*", name)
 
 
 def with_each_number(rows: DataFrame, name: str, first: ColumnOrName, last: ColumnOrName) -> DataFrame:

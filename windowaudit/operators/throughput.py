@@ -1,8 +1,8 @@
-"""Rates and stalls of each source, from its arrival log. Every row counts, however damaged."""
+"""Rates, stalls and failovers of each source, from its arrival log. Rows count even without an event time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.time import MINUTE_MS, floor_to, quotient
@@ -68,6 +68,39 @@ def source_stalls(arrivals: DataFrame, longer_than_ms: int = MINUTE_MS, burst_ms
     return bursts.join(others, stalls.columns)
 
 
+def source_failovers(arrivals: DataFrame, period_ms: int = MINUTE_MS) -> DataFrame:
+    """The runs of wall-clock periods in which keys came in through a ``stand_in`` rather than their main source.
+
+    A key's main source is the one that took most of its rows. ``peak_keys`` is the most keys diverted in one period.
+    """
+    route, key = Window.partitionBy("user_id", "source_id"), Window.partitionBy("user_id")
+    pair = ["main_source_id", "stand_in_source_id"]
+    periods = (
+        arrivals.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "source_id", floor_to("clock_ms", period_ms).alias("period_ms"))
+        .count()
+        .repartition("user_id")
+        .withColumn("precedence", F.struct(-F.sum("count").over(route), "source_id"))
+        .withColumn("main_source_id", F.min("precedence").over(key)["source_id"])
+        .where(F.col("source_id") != F.col("main_source_id"))
+        .withColumnRenamed("source_id", "stand_in_source_id")
+        .groupBy(*pair, "period_ms")
+        .agg(F.count("*").alias("keys"), F.sum("count").alias("rows"))
+    )
+    run = quotient("period_ms", period_ms) - F.row_number().over(Window.partitionBy(*pair).orderBy("period_ms"))
+    return (
+        periods.withColumn("run", run)
+        .groupBy(*pair, "run")
+        .agg(
+            F.min("period_ms").alias("start_ms"),
+            (F.max("period_ms") + period_ms).alias("end_ms"),
+            F.sum("rows").alias("row_count"),
+            F.max("keys").alias("peak_keys"),
+        )
+        .drop("run")
+    )
+
+
 def _coarse_clocks(arrivals: DataFrame, stalls: DataFrame, period_ms: int, burst_ms: int) -> DataFrame:
     """Exact clocks matter only in periods where a range to be counted begins or ends. Floor all the others."""
     if not is_small(stalls):

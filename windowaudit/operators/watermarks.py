@@ -5,20 +5,19 @@ watermark never falls, which turns "the slowest source at each instant" into a r
 No grid of sources by instants is needed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import MAX_LONG, MIN_LONG, sum_if
 from windowaudit.functions.time import MINUTE_MS, floor_to, window_start
-from windowaudit.functions.wire import is_complete
-from windowaudit.operators.joins import broadcast_if_small, is_small
+from windowaudit.operators.joins import is_small
 from windowaudit.operators.lateness import is_too_late
-from windowaudit.operators.ordered import fold_earlier, max_of, min_of, sum_of, value_block
+from windowaudit.operators.ordered import fold_as_of, fold_earlier, max_of, min_of, value_block
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.storage import checkpoint
 
 POLL_MS = 8_000
-_NEVER = MAX_LONG
+NEVER = MAX_LONG
 
 
 def watermark_timeline(arrivals: DataFrame, delay_ms: int = MINUTE_MS, poll_ms: int = POLL_MS) -> DataFrame:
@@ -62,9 +61,8 @@ def window_close_times(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
 
     All are null for a window that some source never releases.
     """
-    window = window_start(rules.window_ms)
-    closes = checkpoint(_closing_clocks(arrivals, window, rules))
-    clocks = arrivals.select(window, "clock_ms")
+    closes = checkpoint(_closing_clocks(arrivals, rules))
+    clocks = arrivals.select(window_start(rules.window_ms), "clock_ms")
     if is_small(closes):
         judged = clocks.withColumn("count", F.lit(1)).join(F.broadcast(closes), "window_start_ms")
     else:
@@ -74,49 +72,6 @@ def window_close_times(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
     return judged.groupBy(*closes.columns, wait).agg(F.sum(after_close).alias("rows_after_close"))
 
 
-def open_state_size(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES, every_ms: int = MINUTE_MS) -> DataFrame:
-    """At the end of each wall-clock period: the key-windows, keys and windows held open by the slowest source.
-
-    Each of them is open for a stretch of time. The ends of the stretches are tallied and then summed along the
-    clock, so a key-window is handled once however long it stays open.
-    """
-    timeline = watermark_timeline(arrivals, rules.delay_ms, every_ms)
-    instants = checkpoint(timeline.select(F.col("poll_ms").alias("at_ms"), F.col("slowest_ms").alias("watermark_ms")))
-    events = arrivals.where(is_complete()).select(
-        "user_id",
-        window_start(rules.window_ms),
-        (floor_to("clock_ms", every_ms) + every_ms).alias("opens"),
-    )
-    windows = checkpoint(events.groupBy("window_start_ms").agg(F.min("opens").alias("opens")))
-    windows = checkpoint(_with_closing_instant(windows, instants, rules.window_ms))
-    entries = (
-        events.groupBy("user_id", "window_start_ms")
-        .agg(F.min("opens").alias("opens"))
-        .join(broadcast_if_small(windows.drop("opens")), "window_start_ms")
-        .where(F.col("opens") < F.col("closes"))
-    )
-
-    # A key is open while any of its windows is, so each entry adds only the time that earlier ones leave uncovered.
-    earlier = Window.partitionBy("user_id").orderBy("opens").rowsBetween(Window.unboundedPreceding, -1)
-    key_opens = F.least(F.greatest("opens", F.max("closes").over(earlier)), "closes")
-    stretches = entries.withColumn("key_opens", key_opens).groupBy("opens", "key_opens", "closes").count()
-    changes = _changes(stretches, F.col("count"), open_entries="opens", open_keys="key_opens").union(
-        _changes(windows.where(F.col("opens") < F.col("closes")), F.lit(1), open_windows="opens")
-    )
-
-    gauges = ("open_entries", "open_keys", "open_windows")
-    net = changes.groupBy("at_ms").agg(*[sum_if(F.col("gauge") == name, "change").alias(name) for name in gauges])
-    summed = fold_earlier(
-        checkpoint(instants.join(net, "at_ms", "left")),
-        order=["at_ms"],
-        block=value_block("at_ms", every_ms),
-        **{f"{name}_before": sum_of(name) for name in gauges},
-    )
-    return summed.select(
-        "at_ms", "watermark_ms", *[(F.col(f"{name}_before") + F.zeroifnull(name)).alias(name) for name in gauges]
-    )
-
-
 def _periods(arrivals: DataFrame, period_ms: int, *detail: Column) -> DataFrame:
     return arrivals.groupBy("source_id", floor_to("clock_ms", period_ms).alias("period_ms"), *detail).agg(
         F.max("time_ms").alias("newest_ms"), F.count("time_ms").alias("timed_rows")
@@ -125,7 +80,7 @@ def _periods(arrivals: DataFrame, period_ms: int, *detail: Column) -> DataFrame:
 
 def _source_marks(periods: DataFrame, delay_ms: int, period_ms: int) -> DataFrame:
     """Each source's watermark before and after each of its periods. One more, never reached, has its final mark."""
-    last = periods.select("source_id", F.lit(_NEVER).alias("period_ms")).distinct()
+    last = periods.select("source_id", F.lit(NEVER).alias("period_ms")).distinct()
     marks = fold_earlier(
         periods.unionByName(last, allowMissingColumns=True),
         by=["source_id"],
@@ -145,15 +100,17 @@ def _source_marks(periods: DataFrame, delay_ms: int, period_ms: int) -> DataFram
 
 def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
     """The slowest and fastest watermark at the instant ``at`` of every period, counting only rows that came before."""
-    instants = marks.where(F.col("period_ms") != _NEVER).select(at.alias("at_ms"), F.lit(False).alias("is_period"))
-    periods = marks.groupBy(F.col("period_ms").alias("at_ms"), F.lit(True).alias("is_period")).agg(
-        F.min(F.struct("before_ms", "source_id")).alias("lowest"), F.max("after_ms").alias("highest")
+    periods = checkpoint(
+        marks.groupBy("period_ms").agg(
+            F.min(F.struct("before_ms", "source_id")).alias("lowest"), F.max("after_ms").alias("highest")
+        )
     )
-    line = checkpoint(periods.unionByName(instants.distinct(), allowMissingColumns=True))
-    along = {"order": ["at_ms", "is_period"], "block": value_block("at_ms", period_ms)}
-    line = fold_earlier(line, **along, fastest_ms=max_of("highest"))
-    line = fold_earlier(line, **along, descending=True, slowest=min_of("lowest"))
-    return line.where(~F.col("is_period")).select(
+    instants = periods.where(F.col("period_ms") != NEVER).select(at.alias("at_ms"))
+    facts = periods.withColumnRenamed("period_ms", "at_ms")
+    instants = fold_as_of(instants, facts, on="at_ms", spacing=period_ms, fastest_ms=max_of("highest"))
+    instants = fold_as_of(instants, facts, on="at_ms", spacing=period_ms, onward=True, slowest=min_of("lowest"))
+    # Before the first row there is no highest mark, and all sources are level.
+    return instants.select(
         "at_ms",
         F.col("slowest.before_ms").alias("slowest_ms"),
         F.coalesce("fastest_ms", "slowest.before_ms").alias("fastest_ms"),
@@ -161,60 +118,40 @@ def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
     )
 
 
-def _closing_clocks(arrivals: DataFrame, window: Column, rules: AuditRules) -> DataFrame:
-    # A row releases every window that starts below its reach. One without a time releases none.
+def _closing_clocks(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
+    """Per window: ``closed_ms`` and ``last_source_id``, from the longest of the waits that apply to it."""
+    # A row releases every window that ends at or before its reach. One without a time releases none.
     reach = F.coalesce(floor_to(F.col("time_ms") - rules.delay_ms, rules.window_ms), F.lit(MIN_LONG)).alias("reach")
-    tallies = checkpoint(arrivals.groupBy("source_id", reach, window).agg(F.min("clock_ms").alias("clock_ms")))
+    tallies = checkpoint(
+        arrivals.groupBy("source_id", reach, window_start(rules.window_ms)).agg(F.min("clock_ms").alias("clock_ms"))
+    )
+    end = (F.col("window_start_ms") + rules.window_ms).alias("reach")
+    windows = tallies.select("window_start_ms", end).dropna().distinct()
+    waits = checkpoint(_waits_beyond_reach(tallies, rules.window_ms))
+    longest = F.when(F.col("longest.until") != NEVER, F.col("longest"))
+    return fold_as_of(windows, waits, on="reach", spacing=rules.window_ms, longest=max_of("wait")).select(
+        "window_start_ms",
+        longest["until"].alias("closed_ms"),
+        F.bitwise_not(longest["inverted_source_id"]).alias("last_source_id"),
+    )
+
+
+def _waits_beyond_reach(tallies: DataFrame, window_ms: int) -> DataFrame:
+    """Windows that end beyond a source's ``reach`` must ``wait`` until that source first reaches further.
+
+    Of two equally long waits, that of the smaller source id is the greater value.
+    """
     origins = tallies.select("source_id", F.lit(MIN_LONG).alias("reach"))
     reaches = (
         tallies.unionByName(origins, allowMissingColumns=True)
         .groupBy("source_id", "reach")
         .agg(F.min("clock_ms").alias("clock_ms"))
     )
-    block = value_block("reach", rules.window_ms)
+    block = value_block("reach", window_ms)
     waits = fold_earlier(
-        reaches, by=["source_id"], order=["reach"], block=block, descending=True, next_release=min_of("clock_ms")
+        reaches, by=["source_id"], order=["reach"], block=block, descending=True, until=min_of("clock_ms")
     )
-    # Windows that start at a source's reach or later wait at least until that source first reaches further.
     wait = F.struct(
-        F.coalesce("next_release", F.lit(_NEVER)).alias("until"), F.bitwise_not("source_id").alias("precedence")
-    )
-    waits = waits.groupBy("reach", F.lit(False).alias("is_window")).agg(F.max(wait).alias("wait"))
-    windows = tallies.select(F.col("window_start_ms").alias("reach"), F.lit(True).alias("is_window")).dropna()
-    line = checkpoint(waits.unionByName(windows.distinct(), allowMissingColumns=True))
-    longest = F.when(F.col("longest.until") != _NEVER, F.col("longest"))
-    return (
-        fold_earlier(line, order=["reach", "is_window"], block=block, longest=max_of("wait"))
-        .where("is_window")
-        .select(
-            F.col("reach").alias("window_start_ms"),
-            longest["until"].alias("closed_ms"),
-            F.bitwise_not(longest["precedence"]).alias("last_source_id"),
-        )
-    )
-
-
-def _with_closing_instant(windows: DataFrame, instants: DataFrame, window_ms: int) -> DataFrame:
-    """Add ``closes``: the first instant whose watermark has reached the window's end."""
-    closers = instants.groupBy((F.col("watermark_ms") - window_ms).alias("window_start_ms")).agg(
-        F.min("at_ms").alias("at_ms")
+        F.coalesce("until", F.lit(NEVER)).alias("until"), F.bitwise_not("source_id").alias("inverted_source_id")
     )
-    line = windows.unionByName(closers, allowMissingColumns=True).withColumn("is_closer", F.col("at_ms").isNotNull())
-    line = fold_earlier(
-        line,
-        order=["window_start_ms", "is_closer"],
-        block=value_block("window_start_ms", window_ms),
-        descending=True,
-        closes=min_of("at_ms"),
-    )
-    return line.where(~F.col("is_closer")).select(*windows.columns, F.coalesce("closes", F.lit(_NEVER)).alias("closes"))
-
-
-def _changes(stretches: DataFrame, size: Column, **opening_cols: str) -> DataFrame:
-    """Turn stretches into steps of each named gauge: up by ``size`` where they open, down where they close."""
-    steps = [
-        F.struct(F.lit(gauge).alias("gauge"), F.col(at).alias("at_ms"), (size * sign).cast("bigint").alias("change"))
-        for gauge, opens in opening_cols.items()
-        for at, sign in ((opens, 1), ("closes", -1))
-    ]
-    return stretches.select(F.inline(F.array(*steps)))
+    return waits.groupBy("reach").agg(F.max(wait).alias("wait"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowaudit.operators import throughput
+from windowaudit.plans import sql
 from windowaudit.sources.tables import read_arrivals, stream_table
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
@@ -34,6 +35,11 @@ def source_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput.source_stalls(read_arrivals(spark, data_dir))
 
 
+def source_failovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a source's keys came in through another source, and which one stood in."""
+    return throughput.source_failovers(read_arrivals(spark, data_dir))
+
+
 THROUGHPUT_REPORT_SQL = f"""
 WITH numbered AS (
     SELECT source_id, clock_ms, row_number() OVER (PARTITION BY source_id ORDER BY clock_ms, arrival_id) AS total_rows
@@ -55,3 +61,18 @@ WITH stalls AS (
 SELECT s.source_id, stalled_ms, resumed_ms, count(*) FILTER (a.source_id = s.source_id) AS burst_rows,
        count(*) FILTER (a.source_id <> s.source_id AND clock_ms < resumed_ms) AS others_rows
 FROM stalls s JOIN event_arrivals a ON clock_ms > stalled_ms AND clock_ms < resumed_ms + 60000 GROUP BY 1, 2, 3"""
+
+SOURCE_FAILOVERS_SQL = f"""
+WITH mains AS (
+    SELECT user_id, source_id AS main_source_id FROM event_arrivals GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, source_id) = 1),
+minutes AS (
+    SELECT main_source_id, source_id AS stand_in_source_id, {sql.floor('clock_ms')} AS minute_ms, count(*) AS n,
+           count(DISTINCT user_id) AS keys
+    FROM event_arrivals JOIN mains USING (user_id) WHERE source_id <> main_source_id GROUP BY 1, 2, 3),
+runs AS (
+    SELECT *, minute_ms - 60000 * row_number() OVER pair AS run
+    FROM minutes WINDOW pair AS (PARTITION BY main_source_id, stand_in_source_id ORDER BY minute_ms))
+SELECT main_source_id, stand_in_source_id, min(minute_ms) AS start_ms, max(minute_ms) + 60000 AS end_ms,
+       sum(n)::BIGINT AS row_count, max(keys) AS peak_keys
+FROM runs GROUP BY 1, 2, run"""

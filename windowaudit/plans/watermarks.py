@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windowaudit.operators import watermarks
+from windowaudit.operators import state_size, watermarks
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.tables import read_arrivals
@@ -25,7 +25,7 @@ def window_close_times(spark: SparkSession, data_dir: str, rules: AuditRules = D
 
 def open_state_size(spark: SparkSession, data_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Size the audit's keyed state: how many key-windows are open at the end of each wall-clock minute."""
-    return watermarks.open_state_size(read_arrivals(spark, data_dir), rules)
+    return state_size.open_state_size(read_arrivals(spark, data_dir), rules)
 
 
 def _source_watermarks(instant: str) -> str:
