@@ -6,7 +6,7 @@ Everything is done on 64-bit integers, so results are exact and independent of t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windowaudit.functions.columns import ColumnOrName, as_column
+from windowaudit.functions.columns import MIN_LONG, ColumnOrName, as_column
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -18,9 +18,13 @@ LAST_TIMESTAMP_MS = 253_402_300_799_999
 
 
 def floor_to(value: ColumnOrName, step: int | Column) -> Column:
-    """The largest multiple of ``step`` that is not above ``value``: the start of its window."""
+    """The largest multiple of ``step`` that is not above ``value``: the start of its window.
+
+    The very smallest 64-bit values have no such multiple, and join the first window that there is.
+    """
     value = as_column(value)
-    return value - F.pmod(value, F.lit(step))
+    lowest = MIN_LONG + (-MIN_LONG) % step if isinstance(step, int) else F.lit(MIN_LONG) - F.lit(MIN_LONG) % step
+    return F.when(value < lowest, lowest).otherwise(value - F.pmod(value, F.lit(step)))
 
 
 def window_start(window_ms: int = MINUTE_MS) -> Column:

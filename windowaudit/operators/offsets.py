@@ -106,6 +106,7 @@ def replay_ranges(messages: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
     window = window_start(rules.window_ms)
     events = published_events(messages).select(*MESSAGE_ID, "user_id", window)
     failed = events.groupBy(*KEY_WINDOW).count().where(F.col("count") != rules.expected).select("window_start_ms")
+    # A semi join would be pushed below the aggregate, and the two sides could then not share one parse of the topic.
     ranges = materialize(
         events.groupBy("window_start_ms", "partition_id")
         .agg(
@@ -113,7 +114,7 @@ def replay_ranges(messages: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
             F.max("msg_offset").alias("last_offset"),
             F.count("*").alias("window_messages"),
         )
-        .join(failed.distinct(), "window_start_ms", "left_semi")
+        .join(failed.distinct(), "window_start_ms")
     )
     gaps = skipped_ranges(messages).select("partition_id", "first_missing", "missing_count")
     gaps = materialize(gaps.toDF("partition_id", "value", "weight"))
