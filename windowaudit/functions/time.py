@@ -6,7 +6,7 @@ Everything is done on 64-bit integers, so results are exact and independent of t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windowaudit.functions.columns import MIN_LONG, ColumnOrName, as_column
+from windowaudit.functions.columns import MAX_LONG, MIN_LONG, ColumnOrName, as_column
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -46,6 +46,16 @@ def utc_date(time_ms: ColumnOrName) -> Column:
     return F.date_from_unix_date(quotient(floor_to(time_ms, DAY_MS), DAY_MS).cast("int"))
 
 
+def minus(left: ColumnOrName, right: ColumnOrName | int) -> Column:
+    """A difference that stops at the ends of the 64-bit range, so that one absurd event time cannot fail a job."""
+    left, right = as_column(left), F.lit(right) if isinstance(right, int) else as_column(right)
+    return F.coalesce(F.try_subtract(left, right), F.when(left > right, MAX_LONG).when(left < right, MIN_LONG))
+
+
+def window_end(start_ms: ColumnOrName, window_ms: int) -> Column:
+    return minus(start_ms, -window_ms)
+
+
 def arrival_lag() -> Column:
     """How long after its event time a row arrived. It is negative when the sender's clock runs ahead."""
-    return F.col("clock_ms") - F.col("time_ms")
+    return minus("clock_ms", "time_ms")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windowaudit import storage
 from windowaudit.functions.columns import sum_if
-from windowaudit.functions.time import floor_to
+from windowaudit.functions.time import floor_to, quotient
 from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.operators.windows import KEY_WINDOW
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -38,7 +38,7 @@ _LABELS_PER_TASK = 100_000
 def violation_features(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One row of ``FEATURES`` per violation: its own shape, the key's neighbouring windows, and the whole window."""
     cells = storage.materialize(_cells(arrivals, rules.window_ms))
-    count, keyed, size = F.col("event_count"), F.col("user_id").isNotNull(), rules.window_ms
+    count, keyed = F.col("event_count"), F.col("user_id").isNotNull()
     windows = cells.groupBy("window_start_ms").agg(
         (F.count_if(keyed & (count < rules.expected)) / F.count("*")).alias("under_share"),
         (F.count_if(keyed & (count > rules.expected)) / F.count("*")).alias("over_share"),
@@ -46,7 +46,7 @@ def violation_features(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
     )
 
     def windows_away(first: int, last: int):
-        return Window.partitionBy("user_id").orderBy("window_start_ms").rangeBetween(first * size, last * size)
+        return Window.partitionBy("user_id").orderBy("window_no").rangeBetween(first, last)
 
     neighbours = {
         "previous_count": F.zeroifnull(F.sum(count).over(windows_away(-1, -1))),
@@ -57,6 +57,7 @@ def violation_features(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
     }
     return (
         cells.where(keyed)
+        .withColumn("window_no", quotient("window_start_ms", rules.window_ms))
         .withColumns(neighbours)
         .where((count > 0) & (count != rules.expected))
         .join(broadcast_if_small(storage.checkpoint(windows)), "window_start_ms")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, arrival_lag, window_start
+from windowaudit.functions.time import MINUTE_MS, arrival_lag, minus, window_start
 from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.operators.percentiles import histogram, percentiles, small_group_percentiles
 from windowaudit.operators.windows import KEY_WINDOW
@@ -26,7 +26,7 @@ def polish_lags(events: DataFrame, sweeps: int = 5, window_ms: int = MINUTE_MS)
     adjusted = cells.withColumn("window_effect", F.lit(0))
     for _ in range(sweeps):
         swept = _with_key_effect(adjusted)
-        residuals = histogram(swept, ["window_start_ms"], F.col("lag_ms") - F.col("key_effect"))
+        residuals = histogram(swept, ["window_start_ms"], minus("lag_ms", "key_effect"))
         windows = checkpoint(percentiles(residuals, ["window_start_ms"], {"window_effect": 50}))
         adjusted = cells.join(broadcast_if_small(windows.drop("value_count")), "window_start_ms")
 
@@ -43,7 +43,7 @@ def _with_key_effect(cells: DataFrame) -> DataFrame:
     whole_key = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_upper_half = 2 * F.row_number().over(ascending) >= F.count("*").over(whole_key)
     return (
-        cells.withColumn("residual", F.col("lag_ms") - F.col("window_effect"))
+        cells.withColumn("residual", minus("lag_ms", "window_effect"))
         .withColumn("upper", F.when(in_upper_half, F.col("residual")))
         .withColumn("key_effect", F.min("upper").over(whole_key))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import sum_if
-from windowaudit.functions.time import MINUTE_MS, window_start
+from windowaudit.functions.time import MINUTE_MS, minus, window_start
 from windowaudit.operators.lateness import ARRIVAL_ORDER, with_high_mark
 from windowaudit.operators.ordered import with_even_blocks
 from windowaudit.operators.percentiles import histogram, percentiles
@@ -27,7 +27,7 @@ def disorder_profile(arrivals: DataFrame) -> DataFrame:
     """Per source: exact percentiles of how far its rows fall behind the newest time it had seen."""
     marked = with_high_mark(arrivals.where(F.col("time_ms").isNotNull()))
     behind = materialize(
-        histogram(marked, ["source_id"], F.greatest(F.col("high_mark_ms") - F.col("time_ms"), F.lit(0)))
+        histogram(marked, ["source_id"], F.greatest(minus("high_mark_ms", "time_ms"), F.lit(0)))
     )
     counts = behind.groupBy("source_id").agg(
         F.sum("weight").alias("event_count"), sum_if(F.col("value") > 0, "weight").alias("out_of_order")

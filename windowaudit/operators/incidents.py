@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import window_start
+from windowaudit.functions.time import minus, quotient, window_end, window_start
 from windowaudit.operators.components import connected_components
 from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -21,7 +21,7 @@ def group_incidents(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
     """
     parts = materialize(_violation_parts(events, rules))
     window = F.col("window_start_ms")
-    other_hubs = F.array(_hub(window, "source_id"), _hub(window - rules.window_ms, "previous_home"))
+    other_hubs = F.array(_hub(window, "source_id"), _hub(minus(window, rules.window_ms), "previous_home"))
     links = parts.select(*_HUB, "home", "previous_home").distinct()
     edges = links.select(_hub(window, "home").alias("a"), F.explode(other_hubs).alias("b")).dropna()
     hubs = materialize(
@@ -40,7 +40,7 @@ def group_incidents(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Dat
     incidents = keys.groupBy("component").agg(
         F.min("first").alias("start_ms"),
         F.min_by("user_id", F.struct("first", "user_id")).alias("first_user_id"),
-        (F.max("last") + rules.window_ms).alias("end_ms"),
+        window_end(F.max("last"), rules.window_ms).alias("end_ms"),
         F.sum("violations").alias("violation_count"),
         F.count("*").alias("key_count"),
     )
@@ -52,12 +52,13 @@ def _violation_parts(events: DataFrame, rules: AuditRules) -> DataFrame:
 
     ``home`` is the violation's smallest source, and ``previous_home`` that of the key's violation one window earlier.
     """
-    history = Window.partitionBy("user_id").orderBy("window_start_ms")
+    history = Window.partitionBy("user_id").orderBy("window_no")
     this_window = history.rangeBetween(Window.currentRow, Window.currentRow)
-    previous_window = history.rangeBetween(-rules.window_ms, -rules.window_ms)
+    previous_window = history.rangeBetween(-1, -1)
     return (
         events.groupBy("user_id", window_start(rules.window_ms), "source_id")
         .count()
+        .withColumn("window_no", quotient("window_start_ms", rules.window_ms))
         .withColumn("event_count", F.sum("count").over(this_window))
         .where(F.col("event_count") != rules.expected)
         .select(

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import MINUTE_MS, arrival_lag, floor_to, window_start
+from windowaudit.functions.time import MINUTE_MS, floor_to, minus, window_start
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.ordered import Fold, fold_earlier, max_of, with_even_blocks
 from windowaudit.operators.percentiles import histogram, percentiles
@@ -105,8 +105,8 @@ def sweep_delays(arrivals: DataFrame, delays_ms: Sequence[int], window_ms: int =
 def required_delays(arrivals: DataFrame, percents: Mapping[str, int], window_ms: int = MINUTE_MS) -> DataFrame:
     """Per source and entry of ``percents``: the shortest watermark delay that keeps that percentage of its rows."""
     marked = with_high_mark(arrivals.where(F.col("time_ms").isNotNull()))
-    overshoot = F.col("high_mark_ms") - window_start(window_ms) - window_ms
-    needs = materialize(histogram(marked, ["source_id"], F.greatest(overshoot + 1, F.lit(0))))
+    keeps_window_open = minus(F.col("high_mark_ms") - (window_ms - 1), window_start(window_ms))
+    needs = materialize(histogram(marked, ["source_id"], F.greatest(keeps_window_open, F.lit(0))))
     return percentiles(needs, ["source_id"], percents).withColumnRenamed("value_count", "event_count")
 
 
@@ -130,7 +130,7 @@ def clock_ahead_keys(arrivals: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("ahead_rows"),
-            F.max(-arrival_lag()).alias("max_ahead_ms"),
+            F.max(minus("time_ms", "clock_ms")).alias("max_ahead_ms"),
             F.min("clock_ms").alias("first_clock_ms"),
             F.max("clock_ms").alias("last_clock_ms"),
             F.count_if(F.col("time_ms") > F.col("high_mark_ms")).alias("pushes"),

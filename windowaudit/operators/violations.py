@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import sum_if
-from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, window_start
+from windowaudit.functions.time import MINUTE_MS, floor_to, minus, quotient, window_end, window_start
 from windowaudit.functions.verdicts import Mode
 from windowaudit.operators.checks import check_count_cap, check_key_counts
 from windowaudit.operators.ordered import fold_earlier, max_of, value_block
@@ -30,7 +30,7 @@ def episodes(stats: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
         .groupBy("user_id", "status", "run")
         .agg(
             F.min("window_start_ms").alias("start_ms"),
-            (F.max("window_start_ms") + rules.window_ms).alias("end_ms"),
+            window_end(F.max("window_start_ms"), rules.window_ms).alias("end_ms"),
             F.count("*").alias("window_count"),
             F.sum("difference").alias("difference"),
         )
@@ -70,7 +70,7 @@ def time_to_complete(events: DataFrame, rules: AuditRules = DEFAULT_RULES) -> Da
     keys = (
         _earliest(events, rules.expected, ["clock_ms"], rules.window_ms)
         .groupBy(*KEY_WINDOW)
-        .agg((completed_at - F.col("window_start_ms") - rules.window_ms).alias("wait_ms"))
+        .agg(minus(completed_at - rules.window_ms, "window_start_ms").alias("wait_ms"))
     )
     waits = materialize(histogram(keys, ["window_start_ms"], "wait_ms"))
     counts = waits.groupBy("window_start_ms").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import MAX_LONG, MIN_LONG, sum_if
-from windowaudit.functions.time import MINUTE_MS, floor_to, window_start
+from windowaudit.functions.time import MINUTE_MS, floor_to, minus, window_end, window_start
 from windowaudit.operators.joins import is_small
 from windowaudit.operators.lateness import is_too_late
 from windowaudit.operators.ordered import fold_as_of, fold_earlier, max_of, min_of, value_block
@@ -67,7 +67,7 @@ def window_close_times(arrivals: DataFrame, rules: AuditRules = DEFAULT_RULES) -
         judged = clocks.withColumn("count", F.lit(1)).join(F.broadcast(closes), "window_start_ms")
     else:
         judged = clocks.groupBy(*clocks.columns).count().join(closes, "window_start_ms")
-    wait = (F.col("closed_ms") - F.col("window_start_ms") - rules.window_ms).alias("wait_ms")
+    wait = minus(F.col("closed_ms") - rules.window_ms, "window_start_ms").alias("wait_ms")
     after_close = (F.col("clock_ms") > F.col("closed_ms")).cast("bigint") * F.col("count")
     return judged.groupBy(*closes.columns, wait).agg(F.sum(after_close).alias("rows_after_close"))
 
@@ -121,11 +121,11 @@ def _job_marks(marks: DataFrame, period_ms: int, at: Column) -> DataFrame:
 def _closing_clocks(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
     """Per window: ``closed_ms`` and ``last_source_id``, from the longest of the waits that apply to it."""
     # A row releases every window that ends at or before its reach. One without a time releases none.
-    reach = F.coalesce(floor_to(F.col("time_ms") - rules.delay_ms, rules.window_ms), F.lit(MIN_LONG)).alias("reach")
+    reach = F.coalesce(floor_to(minus("time_ms", rules.delay_ms), rules.window_ms), F.lit(MIN_LONG)).alias("reach")
     tallies = checkpoint(
         arrivals.groupBy("source_id", reach, window_start(rules.window_ms)).agg(F.min("clock_ms").alias("clock_ms"))
     )
-    end = (F.col("window_start_ms") + rules.window_ms).alias("reach")
+    end = window_end("window_start_ms", rules.window_ms).alias("reach")
     windows = tallies.select("window_start_ms", end).dropna().distinct()
     waits = checkpoint(_waits_beyond_reach(tallies, rules.window_ms))
     longest = F.when(F.col("longest.until") != NEVER, F.col("longest"))

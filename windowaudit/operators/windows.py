@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windowaudit.functions.columns import MIN_LONG
 from windowaudit.functions.stream_time import STREAM_TIME, duration, stream_time, stream_window
-from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, time_bucket
+from windowaudit.functions.time import MINUTE_MS, floor_to, minus, quotient, time_bucket
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 
 KEY = ("user_id",)
@@ -55,8 +56,10 @@ def sliding_window_counts(
     the watermark is held back by as much.
     """
     reach_ms = (span - 1) * rules.window_ms
-    time = F.col("time_ms")
-    copies = events.select(*keys, F.explode(F.sequence(time, time + reach_ms, F.lit(rules.window_ms))).alias("time_ms"))
+    earliest_ms = MIN_LONG + span * rules.window_ms
+    time = F.when(F.col("time_ms") < earliest_ms, earliest_ms).otherwise(F.col("time_ms"))
+    moved = F.array(*[minus(time, -later * rules.window_ms) for later in range(span)])
+    copies = events.select(*keys, F.explode(moved).alias("time_ms"))
     stats = keyed_window_stats(with_bounded_disorder(copies, rules.delay_ms + reach_ms), keys, rules.window_ms)
     return stats.select(*keys, (F.col("window_start_ms") - reach_ms).alias("window_start_ms"), "window", "event_count")
 
