@@ -12,8 +12,6 @@ from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny Spark jobs, which never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         COUNT_ON_DISK_ENTRIES: "true",

@@ -15,7 +15,8 @@ def feed(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "job, row_count",
     [
-        (audits.stream_sliding_audit, 11),
+        # Five sliding windows hold the earliest time, and seven the three ordinary ones.
+        (audits.stream_sliding_audit, 12),
         (estimates.approx_lag_quantiles, 1),
         (lateness.disorder_profile, 1),
         (lateness.required_delay, 1),

@@ -2,23 +2,36 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from windowaudit import plans
 
+FEEDS = ("small_feed", "odd_feed", "empty_feed")
+
 
 def _stated_jobs():
     for found in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"{plans.__name__}.{found.name}")
         for name, job in vars(module).items():
             if getattr(job, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                yield pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
+                yield pytest.param((job, getattr(module, f"{name.upper()}_SQL")), id=name)
+
+
+@pytest.fixture(scope="module", params=list(_stated_jobs()))
+def comparisons(spark, request):
+    """One job compared on all feeds at once, because a job on so few rows leaves most cores idle."""
+    job, text = request.param
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), data_dir, text)
+
+    with ThreadPoolExecutor() as pool:
+        return {feed: pool.submit(compare, request.getfixturevalue(feed)) for feed in FEEDS}
 
 
-@pytest.mark.parametrize("feed", ["small_feed", "odd_feed", "empty_feed"])
-@pytest.mark.parametrize("job, text", list(_stated_jobs()))
-def test_job_returns_what_its_sql_states(spark, request, feed, job, text):
-    data_dir = request.getfixturevalue(feed)
-    assert_matches_sql(job(spark, data_dir), data_dir, text)
+@pytest.mark.parametrize("feed", FEEDS)
+def test_job_returns_what_its_sql_states(comparisons, feed):
+    comparisons[feed].result()
