@@ -119,10 +119,9 @@ def test_inversions_across_blocks(spark, blocks, window_ms):
         assert rows(found.drop("inversion_share")) == sorted(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
-def test_components_of_a_chain_a_star_and_a_lone_node(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_a_lone_node(spark):
     edges = [(n, n + 1) for n in range(99)] + [(n, 100) for n in range(101, 200)] + [(200, 200), (5, 4)]
-    labels = rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task))
+    labels = rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
     assert [node for node, _ in labels] == list(range(201))
     assert all(node // 100 == component // 100 for node, component in labels)
     assert sorted(Counter(component for _, component in labels).values()) == [1, 100, 100]

@@ -1,70 +1,42 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.session import ship_with_tasks
 from windowaudit.storage import materialize
 
-ship_with_tasks(__name__)
-
-_EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the ``edges`` (columns ``a`` and ``b``) a ``component``, named after one of its nodes.
 
-    While the graph is large it is contracted in parallel: each node adopts the name with the smallest hash among
-    itself and its neighbours, and nodes of one name merge. That shrinks even a long chain geometrically (Lacki,
-    Mirrokni and Wlodarczyk, 2018). Once at most ``edges_per_task`` edges remain, one task finishes them.
+    The graph is contracted until no edge is left: each node adopts the name with the smallest hash within two hops,
+    and nodes of one name merge. A star or a clique takes one step, and even a long chain shrinks geometrically
+    (Lacki, Mirrokni and Wlodarczyk, 2018). A hub's neighbours are reduced inside each task before they are shuffled,
+    and every step ends in a stored table, so a lost executor repeats one step at most.
 
     A node without neighbours is given as an edge to itself.
     """
-    edges = materialize(edges.select("a", "b").distinct())
-    labels = _both_ways(edges).select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    edges = edges.where(F.col("a") != F.col("b"))
-    for step in count():
-        if edges.count() <= edges_per_task:
-            return _renamed(labels, "component", _finish(edges))
-        names = materialize(_adopt_neighbours(edges, seed=step))
-        labels = materialize(_renamed(labels, "component", names))
+    edges = materialize(edges.select("a", "b"))
+    steps = []
+    while not steps or not edges.isEmpty():
+        names = materialize(_smallest_within_two_hops(edges, seed=len(steps)))
         merged = _renamed(_renamed(edges, "a", names), "b", names).where(F.col("a") != F.col("b"))
         edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        steps.append(names)
+    final = steps.pop()
+    for names in reversed(steps):
+        final = _renamed(names, "new", final)
+    return final.toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").union(edges.select("b", "a"))
-
-
-def _adopt_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    choices = _both_ways(edges).select(F.col("a").alias("old"), F.explode(F.array("a", "b")).alias("new"))
-    return choices.groupBy("old").agg(F.min_by("new", F.struct(F.xxhash64(F.lit(seed), "new"), "new")).alias("new"))
+def _smallest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    both_ways = edges.union(edges.select("b", "a"))
+    near = both_ways.select(F.col("a").alias("old"), F.explode(F.array("a", "b")).alias("new"))
+    smallest = F.min_by("new", F.struct(F.xxhash64(F.lit(seed), "new"), "new")).alias("new")
+    within_one = materialize(near.groupBy("old").agg(smallest))
+    return _renamed(near, "new", within_one).groupBy("old").agg(smallest)
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    schema = edges.toDF("old", "new").schema
-    return edges.groupBy(F.lit(True)).applyInArrow(_union_find, schema)
-
-
-def _union_find(edges: pa.Table) -> pa.Table:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    node_type = edges["a"].type
-    return pa.table({"old": pa.array(parent.keys(), node_type), "new": pa.array(map(root, parent), node_type)})
+    joined = rows.join(names.toDF(column, "_name"), column, "left")
+    return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -54,6 +54,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, with the scheme and authority that Spark would assume for it."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
