@@ -3,20 +3,84 @@
 A job that writes takes ``job_dir``; without it, it uses a new folder under ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-
-from windowaudit.llm import chat, decontamination, mixing, quality, warc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windowaudit.llm import (
+    chat,
+    decontamination,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    token_store,
+    toxicity,
+    warc,
+)
 from windowaudit.llm.rows import with_ids
+from windowaudit.llm.tokenizer import TokenizerFile
 from windowaudit.sources.tables import table_path
 from windowaudit.storage import new_job_dir
 
 SOURCE_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a document's label is kept for evaluation: a fixed quarter of all ids."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def store_and_check(docs: DataFrame, job_dir: str | None = None) -> DataFrame:
+    """Write a token store and read it back: ``doc_id, start, n_tokens`` and the ``ids_crc32`` of what is stored."""
+    spark = docs.sparkSession
+    path = job_dir or new_job_dir(spark, "tokens")
+    token_store.write_token_store(docs, path, TokenizerFile.read())
+    stored = token_store.read_documents(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Encode the documents into a store of compressed planes, and report each as it is read back."""
+    return store_and_check(read_corpus_table(spark, data_dir, "documents"), job_dir)
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from the documents each line that shares 80% of its words with an earlier line."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Count each document's tokens. ``job_dir`` is the cache: pass it again, and only new texts are encoded."""
+    docs, cache_dir = read_corpus_table(spark, data_dir, "documents"), job_dir or new_job_dir(spark, "token-counts")
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    counts = token_counts.count_tokens(docs, TokenizerFile.read(), cache_dir)
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "was_cached")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document. ``predicted`` applies the default threshold, and ``rejected`` that of its language."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= toxicity.DEFAULT_TOXICITY.default_threshold).cast("int")
+    return toxicity.judge_toxicity(docs, read_training_labels(spark, data_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class among those linked by an 80% overlap of five-word shingles."""
+    return near_duplicates.similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a benchmark item, verbatim or with other numbers, names and units."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

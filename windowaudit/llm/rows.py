@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowaudit.operators.joins import broadcast_if_small
+from windowaudit.session import shuffle_partitions
 from windowaudit.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,6 +59,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str
     return rows.join(F.broadcast(hot), on).unionByName(others.join(groups, on, how))
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """Join stored ``rows`` to a table whose rows are too wide to broadcast, though any number of rows may want one.
+
+    The key is salted with a lane, and a row of the table is copied to just those lanes in which it is wanted.
+    """
+    salted = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
+    copies = salted.select(*on, "lane").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "lane"]).drop("lane")
+
+
 def repeated_groups(rows: DataFrame, by: Sequence[str], *summaries: Column) -> DataFrame:
     """The groups of two or more rows, with their number of ``members`` and the given aggregates."""
     return rows.groupBy(*by).agg(F.count("*").alias("members"), *summaries).where("members > 1")
