@@ -48,6 +48,15 @@ HAND_PICKED = [
     '﻿{"time":5,"userId":1}',
     '[{"time":5,"userId":1}]',
     '{"trace":"' + "ぬ" * 100_000 + '","time":5,"userId":1}',
+    '{"trace":"' + '\\"' * 100_000 + '","time":5,"userId":1}',
+    '{"time":5,"userId":1,"trace":"' + '\\"' * 100_000,
+    '{"time":{"a":1,"a":2},"time":5,"userId":1}',
+    '{"time":{"a":1,"a":2},"userId":1}',
+    '{"time":5,"userId":1,"deep":' + "[" * 1100 + "]" * 1100 + "}",
+    *('{"' + "n" * 60_000 + end + '" :[1],"time":5,"userId":1}' for end in ("", "\\n\\u00e9", "\\q", "\t")),
+    '{"time":5,"userId":"' + "0" * 4200 + '7"}',
+    '{"stime":5,"suserId":1}',
+    '{"time":5,"userId":1},{"#seal":"set"}',
 ]
 
 

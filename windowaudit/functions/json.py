@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _BLANK = r"^[ \t\r\n]*\z"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
@@ -20,11 +20,21 @@ _SHORT_INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 _SCALAR = rf"(?:{_UNESCAPED_STRING}|{_SHORT_INTEGER}(?:\.[0-9]++)?|true|false|null)"
 
+# Before a text is parsed, a mark is put at the start of each of its strings and names. Read as text, a value then still
+# tells ``"7"`` from ``7``, and no name can pass for the seal. A very long name, which the parser would refuse, is cut
+# down to the mark if it is well-formed.
+_MARK = "s"
 _SEAL = "#seal"
+_ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_SOUND_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'(?={_ANY_CONTENT}"[ \t\r\n]*+:){_SOUND_CHARACTER}{{4096,}}+(?=")'
+_STRING = rf'(?s)"(?:{_LONG_NAME})?+({_ANY_CONTENT}"?)'
+
 _UNLIMITED = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "malformed",
@@ -92,41 +102,31 @@ def _plain_field(text: Column, name: str) -> Field:
 
 
 def _parse_sealed(text: Column, names: Sequence[str]) -> Column:
-    """Parse the text as the item of an array, between two seals that hold the text's own hash.
-
-    The seals come back in first and third place only if the text was exactly one JSON value.
-    """
-    item = StructType([StructField(name, VariantType()) for name in names]).add(_SEAL, StringType())
+    """Parse the text as the first item of an array. The seal comes back second only if it was exactly one value."""
+    item = StructType([StructField(_MARK + name, StringType()) for name in names]).add(_SEAL, StringType())
     schema = StructType([StructField("items", ArrayType(item)), StructField("malformed", StringType())])
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _digest(text), F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    return F.from_json(sealed, schema, _STANDARD_JSON)
-
-
-def _digest(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_SEAL}":"set"}}]}}')), schema, _STANDARD_JSON)
 
 
 def _describe(text: Column, sealed: Column, names: Sequence[str]) -> Column:
-    opening, document, closing = (F.get(sealed["items"], place) for place in range(3))
-    one_object = sealed["malformed"].isNull() & document.isNotNull()
-    for seal in (opening, closing):
-        one_object &= seal[_SEAL] == _digest(text)
+    document, seal = (F.get(sealed["items"], place) for place in range(2))
+    one_object = sealed["malformed"].isNull() & document.isNotNull() & seal[_SEAL].isNotNull()
     shape = F.when(one_object, "object").when(text.isNull() | text.rlike(_BLANK), "empty").otherwise("not_object")
-    fields = F.struct(*[_parsed_field(document[name]).alias(name) for name in names])
+    fields = F.struct(*[_parsed_field(document[_MARK + name]).alias(name) for name in names])
     return F.struct(shape.alias("shape"), fields.alias("fields"))
 
 
 def _parsed_field(value: Column) -> Column:
-    json_type = F.schema_of_variant(value)
     no_integer, no_string = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    number = value.try_cast("bigint")
 
     def field(kind: str, integer: Column = no_integer, string: Column = no_string) -> Column:
         return F.struct(F.lit(kind).alias("kind"), integer.alias("integer"), string.alias("string"))
 
     return (
-        F.when(json_type == "BIGINT", field("integer", integer=value.try_cast("bigint")))
-        .when(json_type == "STRING", field("string", string=value.cast("string")))
-        .when(json_type != "VOID", field("other"))
-        .otherwise(field("none"))
+        F.when(value.isNull(), field("none"))
+        .when(value.startswith(_MARK), field("string", string=F.substr(value, F.lit(len(_MARK) + 1))))
+        .when(value.rlike(_SIGNED_DIGITS) & number.isNotNull(), field("integer", integer=number))
+        .otherwise(field("other"))
     )
