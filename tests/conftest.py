@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import feeds
 from windowaudit import build_session
-from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES
+from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES, StreamJob
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,25 @@ def empty_feed(tmp_path_factory) -> str:
 @pytest.fixture
 def job_dir(tmp_path) -> str:
     return str(tmp_path / "job")
+
+
+@pytest.fixture
+def run_with_crash(monkeypatch):
+    """Run a job that dies after writing batch 1 but before committing it, then run it again to its end."""
+    for_each_batch = StreamJob.for_each_batch
+
+    def crashing(job, name, stream, handle, **more):
+        def handle_then_die(batch, batch_id):
+            handle(batch, batch_id)
+            if batch_id == 1:
+                raise OSError("staged crash")
+
+        return for_each_batch(job, name, stream, handle_then_die, **more)
+
+    def run(start):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
+            patch.setattr(StreamJob, "for_each_batch", crashing)
+            start().wait()
+        return start().wait()
+
+    return run

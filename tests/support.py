@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.feeds import arrivals_of, arrow_table
 from windowaudit.sources.tables import SCHEMAS
+from windowaudit.streaming.job import StreamJob
 
 
 def connect(data_dir: str):
@@ -53,6 +55,12 @@ def events(spark: SparkSession, content: list[tuple]) -> DataFrame:
     return table(spark, "event_arrivals", arrivals_of(content))
 
 
+def held_values(job: StreamJob, name: str) -> list[int]:
+    """All that the shards of a query hold in its last checkpoint, row after row."""
+    state = job.spark.read.format("statestore").load(job.checkpoint_path(name))
+    return np.frombuffer(b"".join(row[0] for row in state.select("value.groupState.rows").collect()), "<i8").tolist()
+
+
 class Script:
     """A stream of a feed table that gets one batch per call of ``add``."""
 

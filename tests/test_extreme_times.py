@@ -1,9 +1,17 @@
-"""An event dated at either end of the 64-bit range is valid, and must not fail a job."""
+"""An event dated at either end of the 64-bit range is valid, and must neither fail a job nor be lost."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.feeds import arrivals_of, write_feed
-from windowaudit.plans import audits, estimates, lateness, learning, violations, watermarks
+from tests.feeds import arrivals_of, payload, write_feed
+from tests.support import rows
+from windowaudit import AuditRules
+from windowaudit.plans import audits, estimates, lateness, learning, publishing, streams, violations, watermarks
+
+# A whole minute, and then the times of a sender that counts nanoseconds, all of them window starts too.
+NOW = 1_741_560_600_000
+FIRST, SECOND = NOW * 10**6, (NOW + 3000) * 10**6
+CLOSED = [NOW, FIRST, SECOND]
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +39,64 @@ def feed(tmp_path_factory) -> str:
 )
 def test_job_runs_to_its_end(spark, feed, job, row_count):
     assert len(job(spark, feed).collect()) == row_count
+
+
+@pytest.fixture(scope="module")
+def nanoseconds(tmp_path_factory) -> str:
+    """The last event puts the watermark 1 ms short of closing the window after ``SECOND``'s, where key 2 floods."""
+    events = [*((1, time) for time in CLOSED), *[(2, SECOND + 119_999)] * 5, (2, SECOND + 179_999)]
+    messages = [(0, offset, 0, payload(*event)) for offset, event in enumerate(events)]
+    folder = tmp_path_factory.mktemp("nanoseconds")
+    return write_feed(folder, event_arrivals=arrivals_of(events), topic_messages=messages, key_roster=[(1, 1)])
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (streams.stream_keyed_window_stats, [(1, time, 1, time, time) for time in CLOSED]),
+        (
+            streams.inspect_open_windows,
+            [(2, SECOND + 60_000, 5, *[SECOND + 119_999] * 2), (2, SECOND + 120_000, 1, *[SECOND + 179_999] * 2)],
+        ),
+        (streams.stateful_window_counts, [(1, time // 60_000, 1, "under") for time in CLOSED]),
+        (streams.stream_silent_keys, [(1, NOW, NOW + 120_000), (1, FIRST, FIRST + 120_000)]),
+        (streams.stream_cap_alerts, [(2, SECOND + 60_000, 5, 5)]),
+        (
+            streams.stream_reorder_events,
+            [(0, 1, NOW, 1, None), (1, 1, FIRST, 2, FIRST - NOW), (2, 1, SECOND, 3, SECOND - FIRST)],
+        ),
+        (audits.stream_dedup_audit, [(time, 1, 1, 1, 0, False) for time in CLOSED]),
+        (audits.stream_approx_key_check, [(time, 1, 1, 1, 1.0) for time in CLOSED]),
+        (audits.audit_topic_stream, [(time, 1, 1, 1, 0, 0, "ok", False) for time in CLOSED]),
+        (audits.audit_slowest_source, [(time, 1, 1, 1, 0, 0, "ok", False) for time in CLOSED]),
+        (
+            audits.stream_sliding_audit,
+            [(time - back, 1, 1, 1, 0, 14) for time in CLOSED for back in range(240_000, -1, -60_000)][:11],
+        ),
+        (publishing.publish_audit_round_trip, [(time, 1, 1, 1, 1, 1, False) for time in CLOSED]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_streams_follow_a_sender_that_counts_nanoseconds(spark, nanoseconds, job, expected):
+    assert rows(job(spark, nanoseconds)) == expected
+
+
+def test_millisecond_deadlines_hold_at_both_ends_of_the_range(spark, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    due, waiting = highest - 180_001, highest - 180_000
+    feed = write_feed(tmp_path, event_arrivals=arrivals_of([(1, lowest), (1, due), (2, waiting), (3, highest)]))
+    assert rows(streams.stream_silent_keys(spark, feed)) == [(1, lowest, lowest + 120_000), (1, due, due + 120_000)]
+    reordered = streams.stream_reorder_events(spark, feed, rules=AuditRules(delay_ms=180_000))
+    assert rows(reordered) == [(0, 1, lowest, 1, None), (1, 1, due, 2, highest)]
+
+
+def test_every_arrival_is_decided_whatever_its_clock(spark, tmp_path):
+    clocks = [-(2**63), NOW, NOW * 1000, NOW * 1000 + 1, 2**63 - 1]
+    arrivals = [(number, 1, clock, 7, 5) for number, clock in enumerate(clocks)]
+    feed = write_feed(tmp_path, event_arrivals=arrivals, topic_messages=[(0, 0, NOW * 10**6, payload(7, 5))])
+    assert rows(streams.stream_delivery_match(spark, feed), "arrival_id") == [(0,), (1,), (3,), (4,)]
+
+
+def test_a_time_that_tiny_windows_cannot_reach_stops_the_job_by_name(spark, nanoseconds):
+    with pytest.raises(StreamingQueryException, match=f"event time {FIRST} is too far from 1970 for windows of 10 ms"):
+        streams.stream_keyed_window_stats(spark, nanoseconds, rules=AuditRules(window_ms=10))

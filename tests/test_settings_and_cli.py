@@ -8,7 +8,8 @@ from tests.support import rows
 from windowaudit import AuditRules
 from windowaudit.cli import main
 from windowaudit.plans.profiles import generate_events, run_audit
-from windowaudit.settings import Settings, SettingsError, parse_settings
+from windowaudit.settings import Settings, SettingsError, load_settings, parse_settings, save_settings
+from windowaudit.sources.generator import Pace
 from windowaudit.sources.topics import BrokerTopic
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -24,6 +25,31 @@ def test_both_separators_comments_and_other_spellings_are_read():
     assert settings.open_topic() == BrokerTopic("broker.invalid:9092", "events", {"startingOffsets": "earliest"})
 
 
+def test_client_settings_reach_the_connector(spark, tmp_path):
+    settings = parse_settings(
+        "topic: events\nservers: broker.invalid:9092\nsecurity.protocol: SSL\nkafka.max.poll.records = 9\n"
+        "auto.offset.reset: largest\nenable.auto.commit: true\n"
+    )
+    client = {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.security.protocol": "SSL",
+        "kafka.max.poll.records": "9",
+    }
+    assert settings.open_topic().source_options() == {**client, "subscribe": "events", "startingOffsets": "latest"}
+    assert client.items() <= settings.open_topic().sink_options().items()
+    save_settings(spark, str(tmp_path / "saved"), settings)
+    assert load_settings(spark, str(tmp_path / "saved")) == settings
+    with pytest.raises(SettingsError, match="starting_offsets must be .* but is 'none'"):
+        Settings(topic="events", servers="broker.invalid:9092", starting_offsets="none").open_topic()
+
+
+def test_a_generator_count_of_its_own_is_honoured(spark, tmp_path):
+    settings = tmp_path / "settings"
+    settings.write_text("in_place\ngenPar: 2\nproducers: 1\nevents_per_key: 3\nslice_ms: 60000\nnum_keys: 5\n")
+    report = run_audit(spark, str(settings), pace=Pace(slices=3, slices_per_batch=3)).read("report")
+    assert rows(report, "event_count", "keys_over", "passed") == [(30, 5, False)]
+
+
 @pytest.mark.parametrize("example", sorted(EXAMPLES.iterdir()), ids=lambda path: path.name)
 def test_the_examples_are_valid(example):
     settings = parse_settings(example.read_text())
@@ -35,6 +61,7 @@ def test_the_examples_are_valid(example):
     [
         ("producers: 0\nslice_ms: 5", "producers must be at least 1 but is 0; events_per_key is absent"),
         ("producers: many", "producers must be a whole number but is 'many'"),
+        ("in_place\ngenPar: 2\nproducers: 1\nevents_per_key: 3\nslice_ms: 5", r"generators \(genPar\) is 2"),
     ],
 )
 def test_bad_settings_are_named_before_anything_is_read(spark, tmp_path, text, message):

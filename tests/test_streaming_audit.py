@@ -2,11 +2,12 @@
 
 import time
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.feeds import payload
-from tests.support import Script, query, rows
+from tests.support import Script, held_values, query, rows
 from windowaudit import AuditRules
 from windowaudit.operators.parse import valid_messages
 from windowaudit.plans.audits import audit_generated_stream
@@ -20,6 +21,7 @@ from windowaudit.streaming.bucket_state import start_bucket_counts
 from windowaudit.streaming.gate import GateClosed, run_gate
 from windowaudit.streaming.job import RunOptions
 from windowaudit.streaming.publish import start_generator
+from windowaudit.streaming.shards import shard_of
 from windowaudit.streaming.soak import compare_state_stores
 
 
@@ -74,6 +76,22 @@ def test_topic_audit_can_fail_instead(spark, tmp_path, job_dir, second, message)
     assert spark.streams.active == []
 
 
+def test_fail_mode_stops_in_the_batch_that_brings_a_fifth_event(spark, tmp_path, job_dir):
+    script = Script(spark, tmp_path, "topic_messages").add(*[(0, offset, 0, payload(7, offset)) for offset in range(4)])
+    start_topic_audit(script.stream(), job_dir, num_keys=1, mode="fail").wait()
+    with pytest.raises(StreamingQueryException, match="over_cap in window 0: key 7 has 5 events"):
+        start_topic_audit(script.add((0, 4, 0, payload(7, 4))).stream(), job_dir, num_keys=1, mode="fail").wait()
+
+
+def test_rows_lost_to_a_lagging_partition_show_in_the_meter(spark, tmp_path, job_dir):
+    script = Script(spark, tmp_path, "topic_messages")
+    script.add((0, 0, 0, payload(7, 1)), (0, 1, 0, payload(7, 2)), (0, 2, 0, payload(7, 120_000)))
+    start_topic_audit(script.stream(), job_dir, num_keys=1).wait()
+    job = start_topic_audit(script.add((1, 0, 0, payload(7, 3))).stream(), job_dir, num_keys=1).wait()
+    assert rows(job.read("report"), "event_count", "keys_under") == [(2, 1)]
+    assert rows(job.meter.readings(), "rows", "late_groups") == [(1, 1), (3, 0)]
+
+
 def test_gate_stays_closed(spark, tmp_path, job_dir):
     script = Script(spark, tmp_path).add_events(*[(key, 0) for key in (1, 2)] * 3, *[(1, 60_000)] * 3, (1, 120_000))
     assert rows(run_gate(script.stream(), job_dir, num_keys=2)) == [(0, 2, "ok", None, None)]
@@ -101,9 +119,15 @@ def test_buckets_are_released_by_timer_and_late_rows_dropped(spark, tmp_path, jo
     assert rows(job.read("buckets")) == [(1, -1, 1, "under")]
 
     script.add_events((9000, 120_000)).add_events((1, 59_999), (9000, 60_000)).add_events((9000, 180_000))
-    job = start_bucket_counts(script.stream(), job_dir).wait()
+    job = start_bucket_counts(script.stream(), job_dir, options=RunOptions(shards=5)).wait()
     assert rows(job.read("buckets")) == [(1, -1, 1, "under"), (1, 0, 3, "ok"), (9000, 1, 2, "under")]
-    assert _state_rows(job, "buckets") == [1]
+    assert held_values(job, "buckets") == [9000, 2, 1, 9000, 3, 1]
+
+
+@pytest.mark.parametrize("stride", [1, 64, 4096, 2**32, 2**50, 1_000_003])
+def test_shards_are_even_however_the_ids_are_spread(stride):
+    sizes = np.bincount(shard_of(5_000_000_000 + np.arange(4096) * stride, 16), minlength=16)
+    assert 0.75 * 256 < sizes.min() <= sizes.max() < 1.25 * 256
 
 
 def test_bucket_watermark_starts_from_time_zero(spark, tmp_path, job_dir):
@@ -146,18 +170,10 @@ def test_soak_compares_both_state_stores(spark, job_dir):
     assert all(row.peak_state_rows == 1500 and min(row[5:]) > 0 for row in figures)
 
 
-def test_state_stays_in_memory_only_for_a_backlog_that_fits(spark):
-    spark.range(1).count()
-    assert RunOptions().for_backlog(spark, 1000).on_disk_state is False
-    assert RunOptions().for_backlog(spark, 10**12).on_disk_state is True
-    for chosen in (RunOptions(trigger_ms=1000), RunOptions(on_disk_state=True)):
-        assert chosen.for_backlog(spark, 1000) == chosen
-
-
-def test_soak_leaves_out_a_store_that_cannot_hold_the_keys(spark, job_dir, monkeypatch):
-    monkeypatch.setattr("windowaudit.streaming.job.executor_memory_bytes", lambda spark: [1])
-    figures = compare_state_stores(numbered_keys(spark, 5), FeedShape(), 1, job_dir)
-    assert rows(figures, "state_store", "event_count") == [("in_memory", None), ("on_disk", 15)]
+@pytest.mark.parametrize("options, store", [(RunOptions(), "rocksdb"), (RunOptions(on_disk_state=False), "loadedMap")])
+def test_only_the_option_picks_the_state_store(spark, tmp_path, job_dir, options, store):
+    job = start_window_stats(Script(spark, tmp_path).add_events((1, 0)).stream(), job_dir, options=options).wait()
+    assert any(name.startswith(store) for name in job.queries["stats"].lastProgress.stateOperators[0].customMetrics)
 
 
 @pytest.mark.parametrize("feed", ["odd_feed", "empty_feed"])

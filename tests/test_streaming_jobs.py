@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.feeds import odd_tables, payload
-from tests.support import Script, assert_matches_sql, rows
+from tests.feeds import odd_tables, payload, write_feed
+from tests.support import Script, assert_matches_sql, held_values, rows
 from windowaudit import AuditRules
 from windowaudit.operators.parse import valid_messages
 from windowaudit.plans import sql, streams
+from windowaudit.sources import batch_tables
+from windowaudit.sources.topics import FolderTopic
 from windowaudit.streaming.alerts import start_cap_alerts, start_silence_alerts
 from windowaudit.streaming.anomalies import start_anomaly_scores
 from windowaudit.streaming.buffer import hold_back
@@ -18,32 +20,11 @@ from windowaudit.streaming.job import StreamJob
 from windowaudit.streaming.matching import declare_end, start_delivery_match
 from windowaudit.streaming.reorder import start_reorder
 from windowaudit.streaming.routing import start_late_routing
+from windowaudit.streaming.shards import Input
 from windowaudit.streaming.slowest_source import start_slowest_source_audit
 from windowaudit.streaming.upserts import start_recount, start_upsert_counts
 
 
-@pytest.fixture
-def run_with_crash(monkeypatch):
-    """Run a job that dies after writing batch 1 but before committing it, then run it again to its end."""
-    for_each_batch = StreamJob.for_each_batch
-
-    def crashing(job, name, stream, handle, **more):
-        def handle_then_die(batch, batch_id):
-            handle(batch, batch_id)
-            if batch_id == 1:
-                raise OSError("staged crash")
-
-        return for_each_batch(job, name, stream, handle_then_die, **more)
-
-    def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
-            patch.setattr(StreamJob, "for_each_batch", crashing)
-            start().wait()
-        return start().wait()
-
-    return run
-
-
 def _in_thirds(spark, folder: Path, name: str, order=None) -> Script:
     content = odd_tables(seed=1)[name]
     content = sorted(content, key=order) if order else content
@@ -67,19 +48,24 @@ def test_routing_carries_each_watermark_across_batches(arrivals, odd_feed, job_d
     assert_matches_sql(job.read("routes").select("arrival_id", "route"), odd_feed, stated)
 
 
-def test_a_stalled_source_holds_its_window_open(spark, tmp_path, job_dir, run_with_crash):
-    script = Script(spark, tmp_path).add((1, 1, 0, 7, 0), (2, 1, 0, 7, 1), (3, 1, 0, 7, 600_000))
-    script.add((4, 2, 0, 7, 2), (5, 2, 0, 7, 120_000)).add((6, 2, 0, 7, 3), (7, 2, 0, None, 240_000))
-    sources = spark.range(1, 3).toDF("source_id")
-    job = run_with_crash(lambda: start_slowest_source_audit(script.stream(), job_dir, 1, sources=sources))
-    assert rows(job.read("report"), "window_start_ms", "event_count", "passed") == [(0, 3, True), (120_000, 1, False)]
+def test_a_stalled_source_holds_its_window_open(spark, tmp_path, job_dir):
+    def verdicts(script: Script) -> list[tuple]:
+        job = start_slowest_source_audit(script.stream(), [1, 2], job_dir, num_keys=1).wait()
+        return rows(job.read("report"), "window_start_ms", "event_count", "passed")
+
+    script = Script(spark, tmp_path).add((1, 1, 0, 7, 0), (2, 9, 0, 7, 1), (3, 1, 0, 7, 600_000))
+    script.add((4, 1, 0, 7, 600_001)).add((5, 2, 0, 7, 2), (6, 2, 0, 7, 120_000))
+    assert verdicts(script) == [(0, 3, True)]
+    script.add((7, 2, 0, 7, 3), (8, 2, 0, 7, 240_000), (9, 1, 0, 7, 600_002))
+    assert verdicts(script) == [(0, 3, True), (120_000, 1, False)]
 
 
 def test_buffer_releases_whole_steps_once_and_drops_what_comes_after(spark, tmp_path, job_dir):
     script = Script(spark, tmp_path)
 
     def released_after(*times: int) -> list[int]:
-        held = hold_back([script.add_events(*[(1, time) for time in times]).stream()], "time_ms", 5, step_ms=10)
+        stream = script.add_events(*[(1, time) for time in times]).stream()
+        held = hold_back([Input(stream)], stream.columns, "time_ms", delay_ms=5, shards=3, step_ms=10)
         return [time for time, in rows(StreamJob(spark, job_dir).append("out", held).wait().read("out"), "time_ms")]
 
     assert released_after(-1, 0, 0, 9, 14) == [-1]
@@ -92,6 +78,25 @@ def test_reordering_numbers_on_across_batches(arrivals, odd_feed, job_dir, run_w
     assert_matches_sql(job.read("ordered"), odd_feed, streams.STREAM_REORDER_EVENTS_SQL.replace("- 60000", "- 180000"))
 
 
+def test_reordering_writes_only_the_cursors_that_moved(spark, tmp_path, job_dir, monkeypatch):
+    monkeypatch.setattr(batch_tables, "_CHANGES_PER_SNAPSHOT", 2)
+    script = Script(spark, tmp_path).add_events((1, 0), (2, 0), (1, 10)).add_events((1, 10)).add_events((1, 20))
+    script.add_events((2, 30)).add_events((2, 40))
+    job = start_reorder(script.stream(), job_dir, delay_ms=0).wait()
+    numbered = [(1, 1, None), (1, 2, 10), (1, 3, 0), (1, 4, 10), (2, 1, None), (2, 2, 30)]
+    assert rows(job.read("ordered"), "user_id", "seq_no", "gap_ms") == numbered
+    changes, snapshots = (spark.read.parquet(job.checkpoint_path(f"cursors/{name}")) for name in ("changes", "snapshots"))
+    assert rows(changes, "batch_id", "user_id") == [(0, 1), (0, 2), (2, 1), (4, 2)]
+    assert rows(snapshots, "batch_id", "user_id") == [(3, 1), (3, 2)]
+
+
+def test_ingest_refuses_messages_that_it_cannot_tell_apart(spark, tmp_path, job_dir):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "lines").write_text(f"{payload(1, 5)}\n" * 3)
+    with pytest.raises(StreamingQueryException, match="needs partition_id, msg_offset and appended_at"):
+        start_ingest(FolderTopic(str(tmp_path / "topic")).stream(spark), job_dir).wait()
+
+
 def test_upserts_count_no_batch_twice(spark, tmp_path, odd_feed, job_dir, run_with_crash):
     messages = _in_thirds(spark, tmp_path, "topic_messages")
     job = run_with_crash(lambda: start_upsert_counts(valid_messages(messages.stream()), job_dir))
@@ -129,7 +134,7 @@ def test_matching_waits_for_the_slower_stream(spark, tmp_path, odd_feed, job_dir
     job = run()
     assert 0 < decided_early < job.read("unconfirmed").count()
     assert_matches_sql(job.read("unconfirmed"), odd_feed, streams.STREAM_DELIVERY_MATCH_SQL)
-    assert job.queries["unconfirmed"].lastProgress.stateOperators[0].numRowsTotal <= 1
+    assert held_values(job, "unconfirmed") == []
 
 
 def test_cap_alert_comes_early_and_once(spark, tmp_path, job_dir, run_with_crash):
@@ -178,3 +183,13 @@ def test_anomaly_scores_single_out_the_planted_faults(spark, tmp_path, job_dir,
     assert [unusual is None for _, unusual, _ in scores] == [True] * 5 + [False] * 24
     flagged = {start // 60_000: measure for start, unusual, measure in scores if unusual}
     assert flagged == {12: "event_count", 17: "mean_lag_ms", 22: "repeat_rate"}
+
+
+def test_outages_are_scored_although_their_windows_are_empty(spark, tmp_path):
+    sent = {1: [*range(8), 10, 11, 100, 104], 2: [*range(7), 10]}
+    events = [(source, key, 60_000 * number) for source in sent for number in sent[source] for key in range(40)]
+    arrivals = [(place, source, time, key, time) for place, (source, key, time) in enumerate(events)]
+    scores = streams.stream_anomaly_scores(spark, write_feed(tmp_path, event_arrivals=arrivals)).where("unusual")
+    found = rows(scores, "source_id", "window_start_ms", "window_count", "event_count")
+    gaps = [(1, 8, 1), (1, 9, 1), (1, 12, 88), (1, 101, 1), (1, 102, 1), (2, 7, 1), (2, 8, 1), (2, 9, 1), (2, 11, 92)]
+    assert found == [(source, 60_000 * number, length, 0) for source, number, length in gaps]

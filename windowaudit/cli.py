@@ -1,4 +1,4 @@
-"""The command line: ``python -m windowaudit audit | publish | recount | run | list``."""
+"""The command line: ``python -m windowaudit audit | live | publish | recount | run | list``."""
 
 import argparse
 import importlib
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windowaudit import plans
 from windowaudit.plans.dumps import recount_folder
-from windowaudit.plans.profiles import run_audit, run_publisher
+from windowaudit.plans.profiles import run_audit, run_live_audit, run_publisher
 from windowaudit.rules import AuditRules
 from windowaudit.session import build_session
 from windowaudit.sources.generator import Pace
@@ -64,6 +64,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.read("report").orderBy("window_start_ms")
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job_dir, mode = _job_dir(spark, args), args.mode or "report"
+    return run_live_audit(spark, args.settings, args.data_dir, job_dir, mode, args.trigger_ms).orderBy("window_start_ms")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = run_publisher(spark, args.settings, args.data_dir, _job_dir(spark, args), args.trigger_ms, Pace(args.slices))
     return job.meter.totals()
@@ -112,13 +117,16 @@ def _parser() -> argparse.ArgumentParser:
     configured = argparse.ArgumentParser(add_help=False, parents=[common, streaming])
     configured.add_argument("settings", help="settings file")
     configured.add_argument("--data-dir", help="folder of feed tables to take the keys and the input from")
-    configured.add_argument("--slices", type=int, help="stop generating after this many time slices")
+    generating = argparse.ArgumentParser(add_help=False, parents=[configured])
+    generating.add_argument("--slices", type=int, help="stop generating after this many time slices")
 
     parser = argparse.ArgumentParser(prog="windowaudit", description="Completeness audits of keyed event feeds.")
     commands = parser.add_subparsers(dest="command", required=True)
-    audit = commands.add_parser("audit", parents=[configured, checking], help="run the streaming audit")
+    audit = commands.add_parser("audit", parents=[generating, checking], help="run the streaming audit")
     audit.set_defaults(handle=_audit)
-    publish = commands.add_parser("publish", parents=[configured], help="fill a topic with generated events")
+    live = commands.add_parser("live", parents=[configured, checking], help="audit a topic and keep its late rows")
+    live.set_defaults(handle=_live)
+    publish = commands.add_parser("publish", parents=[generating], help="fill a topic with generated events")
     publish.set_defaults(handle=_publish)
     recount = commands.add_parser("recount", parents=[common, checking], help="recount a folder of JSON lines")
     recount.add_argument("dump_dir")

@@ -1,36 +1,48 @@
 """Event time as Structured Streaming sees it.
 
-Spark starts every watermark at 1970-01-01 and drops whatever lies at or before it, so the events of a sender whose
-clock restarted at 0 would vanish without trace. Streams therefore run on *stream time*: event time plus exactly
-100,000 years. Calendar dates stay readable, and a watermark of 2025-03-09 shows in progress reports as
-``+102025-03-09``. Results are always given in plain event time.
+Spark's watermark is a timestamp that starts at 1970. An event time is any 64-bit number of milliseconds: a restarted
+clock puts it at or before 1970, and a sender that counts nanoseconds far beyond the last timestamp. Streams therefore
+run on *ticks*, two to a window, and every minute of the 64-bit range has its own.
+
+The first tick of a window ends, and the second begins, at the moment whose watermark is a window boundary. So Spark
+closes each window exactly when the true watermark reaches its end. Results are always given in plain event time.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import ColumnOrName, as_column
-from windowaudit.functions.time import DAY_MS
+from windowaudit.functions.time import floor_to, quotient
+
+TICK_PREFIX = "tick_of_"
 
-STREAM_TIME = "stream_time"
+# A tick is a millisecond of a timestamp. Window 0 lies in the middle between 1970 and the last timestamp.
+_TICKS_PER_WINDOW = 2
+_ZERO_TICK = 4 * 10**15
+_FARTHEST_WINDOW = 19 * 10**14
 
-# The Gregorian calendar repeats every 400 years, which are 146,097 days.
-_SHIFT_MS = 250 * 146_097 * DAY_MS
 
-# Times are held within this distance of 1970, about 95,000 years, so that a timestamp can always hold them.
-_FARTHEST_MS = 3 * 10**15
+def tick_column(window_ms: int) -> str:
+    """Ticks serve one window length only, so their column is named after it."""
+    return f"{TICK_PREFIX}{window_ms}"
 
 
-def stream_time(time_ms: ColumnOrName) -> Column:
+def tick(time_ms: ColumnOrName, window_ms: int, delay_ms: int, windows_later: Column | int = 0) -> Column:
+    """The tick of a time. With windows under five seconds, the farthest times have none and stop the job by name."""
     time_ms = as_column(time_ms)
-    held = F.when(time_ms > _FARTHEST_MS, _FARTHEST_MS).when(time_ms < -_FARTHEST_MS, -_FARTHEST_MS).otherwise(time_ms)
-    return F.timestamp_millis(held + _SHIFT_MS)
+    number = quotient(floor_to(time_ms, window_ms), window_ms)
+    if _FARTHEST_WINDOW * window_ms < 2**63:
+        message = F.format_string(f"event time %d is too far from 1970 for windows of {window_ms} ms", time_ms)
+        number = F.when(number.between(-_FARTHEST_WINDOW, _FARTHEST_WINDOW), number).otherwise(F.raise_error(message))
+    in_second_tick = (F.pmod(time_ms, window_ms) >= delay_ms % window_ms).cast("int")
+    return F.timestamp_millis((number + windows_later) * _TICKS_PER_WINDOW + in_second_tick + _ZERO_TICK)
 
 
-def duration(length_ms: int) -> str:
-    return f"{length_ms} milliseconds"
+def tick_delay(window_ms: int, delay_ms: int) -> str:
+    """The watermark delay in ticks."""
+    return f"{delay_ms // window_ms * _TICKS_PER_WINDOW + 1} milliseconds"
 
 
 def stream_window(window_ms: int) -> Column:
-    """Spark's tumbling ``window`` over stream time, aligned to event time 0."""
-    return F.window(STREAM_TIME, duration(window_ms), startTime=duration(_SHIFT_MS % window_ms))
+    """Spark's tumbling ``window`` over the ticks."""
+    return F.window(tick_column(window_ms), f"{_TICKS_PER_WINDOW} milliseconds")

@@ -8,23 +8,30 @@ anything is shuffled.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowaudit.functions.columns import MIN_LONG
-from windowaudit.functions.stream_time import STREAM_TIME, duration, stream_time, stream_window
-from windowaudit.functions.time import MINUTE_MS, floor_to, minus, quotient, time_bucket
+from windowaudit.functions.stream_time import TICK_PREFIX, stream_window, tick, tick_column, tick_delay
+from windowaudit.functions.time import MINUTE_MS, floor_to, quotient, time_bucket
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 
 KEY = ("user_id",)
 KEY_WINDOW = ["user_id", "window_start_ms"]
 
 
-def with_bounded_disorder(events: DataFrame, delay_ms: int = MINUTE_MS, time_col: str = "time_ms") -> DataFrame:
-    """Give a stream the watermark ``largest time seen - delay_ms``. Rows without a time are left out."""
-    timed = events.where(F.col(time_col).isNotNull()).withColumn(STREAM_TIME, stream_time(time_col))
-    return timed.withWatermark(STREAM_TIME, duration(delay_ms))
+def with_bounded_disorder(
+    events: DataFrame, rules: AuditRules = DEFAULT_RULES, time_col: str = "time_ms", windows_later: Column | int = 0
+) -> DataFrame:
+    """Give a stream the watermark ``largest time seen - delay_ms``, for the windows of ``rules``.
+
+    Rows without a time are left out. A row is taken to lie ``windows_later`` than its time says.
+    """
+    name, ticks = tick_column(rules.window_ms), tick(time_col, rules.window_ms, rules.delay_ms, windows_later)
+    timed = events.where(F.col(time_col).isNotNull()).withColumn(name, ticks)
+    return timed.withWatermark(name, tick_delay(rules.window_ms, rules.delay_ms))
 
 
 def keyed_window_stats(
@@ -34,7 +41,7 @@ def keyed_window_stats(
 
     Repeated events count, a null key is a key of its own, and rows without a time are left out.
     """
-    closing = [stream_window(window_ms)] if STREAM_TIME in events.columns else []
+    closing = [stream_window(window_ms)] if any(name.startswith(TICK_PREFIX) for name in events.columns) else []
     return (
         events.where(F.col(time_col).isNotNull())
         .withColumn("window_start_ms", floor_to(time_col, window_ms))
@@ -58,10 +65,13 @@ def sliding_window_counts(
     reach_ms = (span - 1) * rules.window_ms
     earliest_ms = MIN_LONG + span * rules.window_ms
     time = F.when(F.col("time_ms") < earliest_ms, earliest_ms).otherwise(F.col("time_ms"))
-    moved = F.array(*[minus(time, -later * rules.window_ms) for later in range(span)])
-    copies = events.select(*keys, F.explode(moved).alias("time_ms"))
-    stats = keyed_window_stats(with_bounded_disorder(copies, rules.delay_ms + reach_ms), keys, rules.window_ms)
-    return stats.select(*keys, (F.col("window_start_ms") - reach_ms).alias("window_start_ms"), "window", "event_count")
+    copies = events.select(*keys, time.alias("time_ms"), F.explode(F.lit(list(range(span)))).alias("later"))
+    start = floor_to("time_ms", rules.window_ms) - reach_ms + F.col("later").cast("bigint") * rules.window_ms
+    return (
+        with_bounded_disorder(copies, replace(rules, delay_ms=rules.delay_ms + reach_ms), windows_later=F.col("later"))
+        .groupBy(*keys, start.alias("window_start_ms"), stream_window(rules.window_ms))
+        .agg(F.count("*").alias("event_count"))
+    )
 
 
 def keys_per_window(stats: DataFrame, *extra: Column) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The streaming audit. A stored table is read as one backlog, so none of its rows is dropped as late."""
+"""The streaming audit. Unless a job says otherwise, a stored table is one backlog and none of its rows is late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windowaudit.functions.time import floor_to
 from windowaudit.functions.verdicts import Mode
 from windowaudit.models.split import clock_midpoint
 from windowaudit.operators.parse import valid_messages
@@ -11,14 +12,14 @@ from windowaudit.plans import sql
 from windowaudit.plans.publishing import STANDARD_FEED, TEN_SLICES
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.generator import FeedShape, Pace
-from windowaudit.sources.replay import Inbox
-from windowaudit.sources.tables import read_arrivals, read_roster, stream_table
+from windowaudit.sources.replay import Inbox, replay_in_order
+from windowaudit.sources.tables import read_arrivals, read_events, read_messages, read_roster, stream_table
 from windowaudit.sources.topics import Topic
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming import audit
-from windowaudit.streaming.backlog import open_backlog
 from windowaudit.streaming.gate import GateClosed, run_gate
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.live import POLL_MS, start_live_audit
 from windowaudit.streaming.slowest_source import start_slowest_source_audit
 from windowaudit.streaming.soak import start_generated_audit
 
@@ -36,13 +37,36 @@ def audit_topic_stream(
 
     Writes ``report``, ``quarantine`` and ``meter``. Pass ``topic`` to read a broker instead of the stored messages.
     """
+    messages = topic.stream(spark) if topic else stream_table(spark, data_dir, "topic_messages")
+    job_dir = job_dir or new_job_dir(spark, "audit_topic_stream")
+    num_keys = read_roster(spark, data_dir).count()
+    return audit.start_topic_audit(messages, job_dir, num_keys, rules, options, mode).wait().read("report")
+
+
+def audit_live_topic(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules: AuditRules = DEFAULT_RULES,
+    options: RunOptions = DEFAULT_OPTIONS,
+    mode: Mode = "report",
+    topic: Topic | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Audit the topic as it was appended: close windows poll by poll, catch floods early, and keep every late row.
+
+    Writes ``report``, ``late``, ``quarantine`` and ``counts``. The stored messages are replayed in about ``batches``
+    batches of whole polls; pass ``topic`` to follow a broker instead.
+    """
+    job_dir = job_dir or new_job_dir(spark, "audit_live_topic")
     if topic:
         messages = topic.stream(spark)
     else:
-        messages, options = open_backlog(spark, data_dir, "topic_messages", options)
-    job_dir = job_dir or new_job_dir(spark, "audit_topic_stream")
+        poll = floor_to(F.unix_millis("appended_at"), POLL_MS)
+        messages = replay_in_order(read_messages(spark, data_dir), poll, batches, f"{job_dir}/schedule")
     num_keys = read_roster(spark, data_dir).count()
-    return audit.start_topic_audit(messages, job_dir, num_keys, rules, options, mode).wait().read("report")
+    job = start_live_audit(messages, job_dir, num_keys, rules, options, mode, whole_polls=topic is None)
+    return job.wait().read("windows")
 
 
 def audit_generated_stream(
@@ -73,7 +97,7 @@ def audit_fail_fast(
     Windows that ended before the log's first arrival stem from wrong clocks and are not judged.
     """
     job_dir = job_dir or new_job_dir(spark, "audit_fail_fast")
-    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options)
+    arrivals = stream_table(spark, data_dir, "event_arrivals")
     num_keys = read_roster(spark, data_dir).count()
     log_start = read_arrivals(spark, data_dir).agg(F.min("clock_ms")).first()[0]
     try:
@@ -98,7 +122,7 @@ def audit_resume_after_stop(
         inbox.deliver(arrivals.where(part), f"half-{run_no}")
         windows = audit.closed_window_counts(inbox.stream(), rules, bad_keys(rules.expected))
         report = windows.withColumn("run_no", F.lit(run_no))
-        job = StreamJob(spark, job_dir, RunOptions(on_disk_state=True)).append("report", report).wait()
+        job = StreamJob(spark, job_dir).append("report", report).wait()
     return job.read("report").select("window_start_ms", "run_no", "key_count", "event_count", "bad_keys")
 
 
@@ -113,7 +137,8 @@ def audit_slowest_source(
     """Audit the arrivals under a watermark that waits for the slowest source, so that a stall raises no alarm."""
     job_dir = job_dir or new_job_dir(spark, "audit_slowest_source")
     arrivals, num_keys = stream_table(spark, data_dir, "event_arrivals"), read_roster(spark, data_dir).count()
-    return start_slowest_source_audit(arrivals, job_dir, num_keys, rules, options, mode).wait().read("report")
+    sources = [row.source_id for row in read_events(spark, data_dir).select("source_id").distinct().collect()]
+    return start_slowest_source_audit(arrivals, sources, job_dir, num_keys, rules, options, mode).wait().read("report")
 
 
 def stream_dedup_audit(
@@ -125,7 +150,7 @@ def stream_dedup_audit(
 ) -> DataFrame:
     """Audit the topic after removing repeated events, so that retries and redeliveries raise no alarm."""
     job_dir = job_dir or new_job_dir(spark, "stream_dedup_audit")
-    messages, options = open_backlog(spark, data_dir, "topic_messages", options)
+    messages = stream_table(spark, data_dir, "topic_messages")
     num_keys = read_roster(spark, data_dir).count()
     job = audit.start_dedup_audit(valid_messages(messages), job_dir, num_keys, rules, options).wait()
     return job.read("report").select("window_start_ms", "event_count", "key_count", "keys_under", "keys_over", "passed")
@@ -141,7 +166,7 @@ def stream_sliding_audit(
 ) -> DataFrame:
     """Track each key's delivery over the last five windows, to show sustained shortfalls and floods."""
     job_dir = job_dir or new_job_dir(spark, "stream_sliding_audit")
-    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options, entries_per_row=span)
+    arrivals = stream_table(spark, data_dir, "event_arrivals")
     return audit.start_sliding_audit(arrivals, job_dir, span, rules, options).wait().read("report")
 
 
@@ -154,7 +179,7 @@ def stream_approx_key_check(
 ) -> DataFrame:
     """Watch each window's number of keys when there are too many keys to keep state for each."""
     job_dir = job_dir or new_job_dir(spark, "stream_approx_key_check")
-    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", options)
+    arrivals = stream_table(spark, data_dir, "event_arrivals")
     num_keys = read_roster(spark, data_dir).count()
     return audit.start_approx_key_check(arrivals, job_dir, num_keys, rules, options).wait().read("report")
 
@@ -163,6 +188,22 @@ AUDIT_TOPIC_STREAM_SQL = f"""
 WITH {sql.MESSAGES}, {sql.counts_of('valid')}, {sql.VERDICTS}
 SELECT * FROM verdicts WHERE {sql.closed_by('valid')}"""
 
+AUDIT_LIVE_TOPIC_SQL = f"""
+WITH {sql.MESSAGES},
+polled AS (SELECT *, {sql.floor('appended_ms', 8000)} AS poll_ms FROM valid),
+judged AS (
+    SELECT *, window_start_ms + 120000 <= greatest(0, max(time_ms) OVER earlier_polls) AS dropped
+    FROM polled WINDOW earlier_polls AS (ORDER BY poll_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+counts AS (
+    SELECT window_start_ms, count(*) FILTER (dropped) AS lost, count(*) FILTER (NOT dropped) AS n,
+           (list(poll_ms ORDER BY poll_ms) FILTER (NOT dropped))[5] AS fifth
+    FROM judged GROUP BY window_start_ms, user_id)
+SELECT window_start_ms, sum(lost)::BIGINT AS dropped_rows, sum(n)::BIGINT AS event_count,
+       count(*) FILTER (n > 0) AS key_count, count(*) FILTER (n NOT IN (0, 3)) AS bad_keys, min(fifth) AS cap_poll_ms,
+       CASE WHEN window_start_ms + 120000 > (SELECT greatest(0, max(time_ms)) FROM valid) THEN 'open'
+            WHEN bad_keys = 0 AND key_count = {sql.ROSTER_SIZE} THEN 'passed' ELSE 'failed' END AS verdict
+FROM counts GROUP BY 1"""
+
 AUDIT_FAIL_FAST_SQL = f"""
 WITH {sql.COUNTS},
 judged AS (
@@ -187,8 +228,7 @@ FROM counts WHERE {sql.closed_by('counted')} GROUP BY 1, 2"""
 AUDIT_SLOWEST_SOURCE_SQL = f"""
 WITH {sql.COUNTS}, {sql.VERDICTS}
 SELECT * FROM verdicts
-WHERE window_start_ms + 60000 <= ALL (SELECT greatest(max(time_ms), 0) - 60000 FROM event_arrivals GROUP BY source_id)
-"""
+WHERE window_start_ms + 60000 <= ALL (SELECT max(time_ms) - 60000 FROM counted GROUP BY source_id)"""
 
 STREAM_DEDUP_AUDIT_SQL = f"""
 WITH {sql.MESSAGES}, {sql.counts_of('(SELECT DISTINCT user_id, time_ms, window_start_ms FROM valid)')}, {sql.VERDICTS}

@@ -1,17 +1,21 @@
-"""The offline recount of JSON-lines dump files, and the gate in front of it."""
+"""The offline recount of JSON-lines dump files, and the checks on those files that come before it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windowaudit.functions.time import time_bucket
 from windowaudit.functions.verdicts import Mode
+from windowaudit.operators import dump_files
 from windowaudit.operators.joins import broadcast_if_small
-from windowaudit.operators.parse import coerce_events, invalid_lines
-from windowaudit.operators.windows import bucket_counts, with_window_count
+from windowaudit.operators.ordered import with_each_number
+from windowaudit.operators.parse import coerce_events
+from windowaudit.operators.windows import with_window_count
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.files import read_json_lines, write_report, write_table
-from windowaudit.sources.tables import read_table
+from windowaudit.sources.tables import read_messages, read_table
 from windowaudit.storage import new_job_dir
+from windowaudit.streaming.job import cached
 
 
 def recount_folder(
@@ -27,9 +31,15 @@ def recount_folder(
     """
     job_dir = job_dir or new_job_dir(spark, "recount_folder")
     lines = read_json_lines(spark, dump_dir)
-    write_table(invalid_lines(lines), f"{job_dir}/quarantine")
-    counts = bucket_counts(coerce_events(lines, on_error=mode), size_ms=rules.window_ms)
-    return write_report(with_window_count(counts), f"{job_dir}/report")
+    # Invalid lines ride along as groups of their own, so that one scan and one parse serve both outputs.
+    invalid = F.col("user_id").isNull()
+    if_invalid = [F.when(invalid, F.col(name)).alias(name) for name in lines.columns]
+    bucket = time_bucket("time_ms", rules.window_ms).alias("bucket")
+    groups = coerce_events(lines, on_error=mode).groupBy("user_id", bucket, *if_invalid)
+    with cached(groups.agg(F.count("*").alias("event_count"))) as counts:
+        rejected = with_each_number(counts.where(invalid), "copy", F.lit(1), "event_count")
+        write_table(rejected.select(*lines.columns), f"{job_dir}/quarantine")
+        return write_report(with_window_count(counts.where(~invalid).drop(*lines.columns)), f"{job_dir}/report")
 
 
 def dump_file_gate(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -56,6 +66,66 @@ def dump_file_gate(spark: SparkSession, data_dir: str, job_dir: str | None = Non
     return files
 
 
+def dump_file_overlaps(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Find dump files that repeat the end of the file before them, so that a recount can count those lines once.
+
+    Writes the ``overlaps``, and the lines to leave out to ``skip``. A rerun replaces both.
+    """
+    job_dir = job_dir or new_job_dir(spark, "dump_file_overlaps")
+    lines = read_table(spark, data_dir, "dump_lines")
+    overlaps = write_table(dump_files.file_overlaps(lines), f"{job_dir}/overlaps")
+    write_table(dump_files.lines_to_skip(lines, overlaps), f"{job_dir}/skip")
+    return overlaps
+
+
+def dump_offset_manifest(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Trace each dump file to the partition and offsets that it holds, and list the ranges to dump again.
+
+    Writes the ``manifest``; a rerun replaces it.
+    """
+    job_dir = job_dir or new_job_dir(spark, "dump_offset_manifest")
+    manifest = dump_files.offset_manifest(read_table(spark, data_dir, "dump_lines"), read_messages(spark, data_dir))
+    return write_table(manifest, f"{job_dir}/manifest")
+
+
+DUMP_FILE_OVERLAPS_SQL = """
+WITH files AS (
+    SELECT file_name, list(line_text ORDER BY line_no) AS texts, list(line_no ORDER BY line_no) AS numbers
+    FROM dump_lines GROUP BY 1),
+pairs AS (
+    SELECT *, lag(file_name) OVER by_name AS previous_file, lag(texts) OVER by_name AS before
+    FROM files WINDOW by_name AS (ORDER BY file_name)),
+tried AS (SELECT *, unnest(generate_series(1, least(len(texts), len(before)))) AS k FROM pairs WHERE before IS NOT NULL)
+SELECT file_name, previous_file, k AS overlap_lines, texts[k] <> before[-1] AS completes_line,
+       k - completes_line::INT AS skip_lines, numbers[skip_lines] AS skip_through_line
+FROM tried
+WHERE CASE WHEN texts[k] = before[-1] OR (before[-1] <> '' AND starts_with(texts[k], before[-1]))
+           THEN texts[1 : k - 1] = before[len(before) - k + 1 : len(before) - 1] END
+QUALIFY k = max(k) OVER (PARTITION BY file_name)"""
+
+DUMP_OFFSET_MANIFEST_SQL = f"""
+WITH {sql.LINES},
+messages AS (
+    SELECT DISTINCT partition_id, msg_offset, {sql.literal_or_quoted('userId')} AS user_id,
+           {sql.literal_or_quoted('time')} AS time_ms
+    FROM (SELECT *, {sql.json_object('payload')} AS doc FROM topic_messages)),
+lone AS (SELECT * FROM messages QUALIFY count(*) OVER (PARTITION BY user_id, time_ms) = 1),
+ranges AS (
+    SELECT file_name, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+           count(*) AS traced_lines
+    FROM dumped JOIN lone USING (user_id, time_ms) GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY count(*) DESC, partition_id) = 1),
+inside AS (FROM ranges JOIN messages USING (partition_id) WHERE msg_offset BETWEEN first_offset AND last_offset),
+runs AS (
+    SELECT *, count(covered) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS run
+    FROM messages
+    LEFT JOIN (SELECT DISTINCT partition_id, msg_offset, true AS covered FROM inside) USING (partition_id, msg_offset))
+SELECT file_name, partition_id, first_offset, last_offset, traced_lines, count(*) AS message_count
+FROM inside GROUP BY 1, 2, 3, 4, 5
+UNION ALL SELECT DISTINCT file_name, NULL, NULL, NULL, 0, NULL FROM dump_lines ANTI JOIN ranges USING (file_name)
+UNION ALL SELECT NULL, partition_id, min(msg_offset), max(msg_offset), 0, count(*)
+FROM runs WHERE covered IS NULL GROUP BY partition_id, run"""
+
 DUMP_FILE_GATE_SQL = f"""
 WITH {sql.LINES}
 SELECT file_name, count(*) AS line_count, count(*) FILTER (NOT sound) AS bad_lines,

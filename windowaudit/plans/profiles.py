@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -13,17 +12,17 @@ from pyspark.sql.types import StructType
 
 from windowaudit.functions.verdicts import Mode
 from windowaudit.plans import sql
+from windowaudit.plans.audits import audit_live_topic
 from windowaudit.settings import Settings, SettingsError, load_settings, save_settings
 from windowaudit.sources import generator
 from windowaudit.sources.files import no_rows
-from windowaudit.sources.tables import read_roster, read_table
+from windowaudit.sources.tables import read_roster, read_table, stream_table
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming.audit import start_event_audit, start_topic_audit
-from windowaudit.streaming.backlog import open_backlog
 from windowaudit.streaming.job import StreamJob
+from windowaudit.streaming.live import start_live_audit
 from windowaudit.streaming.publish import start_generator
 
-_MOST_PROFILES = 1000
 _AUDITS_AT_ONCE = 4
 _OUTCOME_SCHEMA = (
     "profile string, outcome string, input_name string, closed_windows bigint, bad_key_windows bigint, "
@@ -52,17 +51,17 @@ def run_audit(
     """
     settings = load_settings(spark, settings_file)
     rules = settings.audit_rules()
+    if data_dir:
+        settings.refuse_own_generators()
     job_dir = job_dir or new_job_dir(spark, "audit")
     options = settings.run_options(job_dir, trigger_ms)
     keys = _keys(spark, settings, data_dir)
 
     in_place = settings.in_place is not None
     if data_dir:
-        # Even without a state_dir, state goes to disk if the stored input is too large for memory.
-        options = replace(options, on_disk_state=options.on_disk_state or None)
-        rows, options = open_backlog(spark, data_dir, "event_arrivals" if in_place else "topic_messages", options)
+        rows = stream_table(spark, data_dir, "event_arrivals" if in_place else "topic_messages")
     elif in_place:
-        rows = generator.generate_event_stream(keys, settings.feed_shape(), pace, job_dir)
+        rows = generator.generate_event_stream(keys, settings.in_place_shape(), pace, job_dir)
         options = options.for_pace(pace)
     else:
         rows = settings.open_topic().stream(spark)
@@ -70,6 +69,31 @@ def run_audit(
     return start(rows, job_dir, keys.count(), rules, options, mode).wait()
 
 
+def run_live_audit(
+    spark: SparkSession,
+    settings_file: str,
+    data_dir: str | None = None,
+    job_dir: str | None = None,
+    mode: Mode = "report",
+    trigger_ms: int | None = None,
+) -> DataFrame:
+    """Run ``audit_live_topic`` by a settings file: on its broker if it names one, else on the topic in ``data_dir``.
+
+    Raises:
+        SettingsError: if a needed setting is absent or invalid, or the file asks for generated events.
+    """
+    settings = load_settings(spark, settings_file)
+    rules = settings.audit_rules()
+    if settings.in_place is not None:
+        raise SettingsError("in_place and its generators (genPar) are refused: the live audit reads only a topic")
+    job_dir = job_dir or new_job_dir(spark, "live")
+    options = settings.run_options(job_dir, trigger_ms)
+    if data_dir and not settings.servers:
+        return audit_live_topic(spark, data_dir, job_dir, rules, options, mode)
+    messages, num_keys = settings.open_topic().stream(spark), _keys(spark, settings, data_dir).count()
+    return start_live_audit(messages, job_dir, num_keys, rules, options, mode).wait().read("windows")
+
+
 def run_publisher(
     spark: SparkSession,
     settings_file: str,
@@ -131,9 +155,7 @@ def _for_each_profile(
     if_rejected: DataFrame | None = None,
 ) -> DataFrame:
     """Stack the results of ``run`` for all profiles, each marked with its ``profile``."""
-    profiles = read_table(spark, data_dir, "audit_settings").take(_MOST_PROFILES + 1)
-    if len(profiles) > _MOST_PROFILES:
-        raise ValueError(f"audit_settings has more than {_MOST_PROFILES} profiles, and each would be a job of its own")
+    profiles = read_table(spark, data_dir, "audit_settings").collect()
     nothing = no_rows(spark, StructType.fromDDL(schema))
 
     def run_profile(values: dict) -> DataFrame:

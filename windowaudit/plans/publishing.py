@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windowaudit.functions.time import quotient, window_start
+from windowaudit.functions.time import minus, quotient, window_start
 from windowaudit.operators.parse import parse_events
 from windowaudit.operators.windows import bad_keys
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.files import read_json_lines, write_json_lines
 from windowaudit.sources.generator import FeedShape, Pace
-from windowaudit.sources.tables import read_arrivals, read_events, read_roster
+from windowaudit.sources.tables import read_arrivals, read_events, read_roster, stream_table
 from windowaudit.sources.topics import FolderTopic, Topic
 from windowaudit.storage import new_job_dir
 from windowaudit.streaming.audit import start_topic_audit
-from windowaudit.streaming.backlog import open_backlog
-from windowaudit.streaming.job import DEFAULT_OPTIONS
 from windowaudit.streaming.publish import start_generator, start_publisher
 
 STANDARD_FEED = FeedShape()
@@ -61,18 +59,18 @@ def publish_audit_round_trip(
     """
     job_dir = job_dir or new_job_dir(spark, "publish_audit_round_trip")
     topic = topic or FolderTopic(f"{job_dir}/topic")
-    arrivals, options = open_backlog(spark, data_dir, "event_arrivals", DEFAULT_OPTIONS)
+    arrivals = stream_table(spark, data_dir, "event_arrivals")
     start_publisher(arrivals, topic, f"{job_dir}/publisher").wait()
     extra = (bad_keys(rules.expected), F.max("user_id").alias("max_user_id"))
     num_keys = read_roster(spark, data_dir).count()
-    audit = start_topic_audit(topic.stream(spark), f"{job_dir}/audit", num_keys, rules, options, extra=extra).wait()
+    audit = start_topic_audit(topic.stream(spark), f"{job_dir}/audit", num_keys, rules, extra=extra).wait()
 
     events = read_events(spark, data_dir)
-    watermark = events.agg(F.max("time_ms") - rules.delay_ms).scalar()
+    watermark = events.agg(minus(F.max("time_ms"), rules.delay_ms)).scalar()
     return (
         events.groupBy(window_start(rules.window_ms))
         .agg(F.count("*").alias("sent_count"))
-        .where(F.col("window_start_ms") <= watermark - rules.window_ms)
+        .where(F.col("window_start_ms") <= minus(watermark, rules.window_ms))
         .join(audit.read("report"), "window_start_ms", "full")
         .select("window_start_ms", "sent_count", "event_count", "key_count", "bad_keys", "max_user_id", "passed")
     )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windowaudit.functions.wire import is_complete
-from windowaudit.operators import repair
+from windowaudit.operators import repair, republish
+from windowaudit.operators.parse import valid_messages
 from windowaudit.plans import sql
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.sources.files import replace_partitions, write_table
-from windowaudit.sources.tables import read_arrivals, read_events, read_messages, read_table
+from windowaudit.sources.files import replace_partitions, to_wire, write_table
+from windowaudit.sources.tables import read_arrivals, read_events, read_messages, read_roster, read_table
+from windowaudit.sources.topics import FolderTopic, Topic
 from windowaudit.storage import materialize, new_job_dir
 
 
@@ -46,6 +48,47 @@ def merge_backfill(
     return counts.changes()
 
 
+def republish_lost_events(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules: AuditRules = DEFAULT_RULES,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Publish once each event that the sources or the backfill hold and the topic lacks, and show what still lacks.
+
+    The messages are appended to ``topic``, by default the folder of that name. It is read first, so a rerun, also
+    after a stop halfway, sends only what is still missing. Rows without a key or time go to ``quarantine``.
+    """
+    job_dir = job_dir or new_job_dir(spark, "republish_lost_events")
+    topic = topic or FolderTopic(f"{job_dir}/topic")
+    arrivals, backfill = read_arrivals(spark, data_dir), read_table(spark, data_dir, "backfill_events")
+    offered = arrivals.unionByName(backfill, allowMissingColumns=True)
+    write_table(offered.where(~is_complete()), f"{job_dir}/quarantine")
+
+    held = valid_messages(read_messages(spark, data_dir))
+    known = materialize(republish.count_sightings(held=held, arrived=arrivals, backfilled=backfill))
+    lost = known.where("held = 0").join(valid_messages(topic.read(spark)), ["user_id", "time_ms"], "left_anti")
+    topic.append(to_wire(lost))
+    sightings = republish.count_sightings(known, republished=valid_messages(topic.read(spark)))
+    return republish.repair_effect(sightings, read_roster(spark, data_dir), rules)
+
+
+REPUBLISH_LOST_EVENTS_SQL = f"""
+WITH {sql.COUNTED}, {sql.MESSAGES},
+sightings AS (
+    SELECT user_id, time_ms, 1 AS place FROM valid UNION ALL SELECT user_id, time_ms, 2 FROM counted
+    UNION ALL SELECT user_id, time_ms, 3 FROM backfill_events WHERE user_id IS NOT NULL AND time_ms IS NOT NULL),
+placed AS (SELECT user_id, time_ms, min(place) AS place FROM sightings GROUP BY 1, 2),
+counts AS (
+    SELECT user_id, {sql.floor('time_ms')} AS window_start_ms, count(*) FILTER (place = 1) AS held, count(*) AS n,
+           count(*) FILTER (place = 3) AS backfilled, user_id IN (SELECT user_id FROM key_roster) AS owes
+    FROM placed GROUP BY 1, 2)
+SELECT window_start_ms, sum(held)::BIGINT AS events_before, sum(n - held)::BIGINT AS republished,
+       sum(backfilled)::BIGINT AS backfill_only, {sql.ROSTER_SIZE} - count(*) FILTER (owes AND held >= 3) AS short_before,
+       {sql.ROSTER_SIZE} - count(*) FILTER (owes AND n >= 3) AS short_after
+FROM counts GROUP BY 1"""
+
 COMPACT_EVENT_LOG_SQL = f"""
 WITH {sql.COUNTED}
 SELECT user_id, time_ms, arrival_id, source_id, clock_ms, count(*) OVER event AS copies,

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,12 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
-def executor_memory_bytes(spark: SparkSession) -> list[int]:
-    """The memory that each running executor can keep data in."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return [executor.totalOnHeapStorageMemory() for executor in executors] or [0]
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,8 +1,10 @@
 """Settings files: ``name: value`` or ``name = value`` lines, with ``#`` comments."""
 
 import configparser
+import logging
 import posixpath
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, fields, replace
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -13,10 +15,13 @@ from windowaudit.sources.generator import FeedShape
 from windowaudit.sources.topics import BrokerTopic, FolderTopic, Topic
 from windowaudit.streaming.job import RunOptions
 
+log = logging.getLogger(__name__)
+
 # Other spellings found in existing settings files, and the settings that they stand for.
 _ALIASES = {
     "eventsKerPey": "producers",
     "eventsPerKeyPerGenerator": "events_per_key",
+    "genPar": "generators",
     "numKeys": "num_keys",
     "timeSliceSize": "slice_ms",
     "generateInPlace": "in_place",
@@ -24,7 +29,19 @@ _ALIASES = {
     "bootstrap.servers": "servers",
     "auto.offset.reset": "starting_offsets",
 }
-_WHOLE_NUMBERS = ("producers", "events_per_key", "slice_ms", "num_keys", "parallelism")
+_WHOLE_NUMBERS = ("producers", "generators", "events_per_key", "slice_ms", "num_keys", "parallelism")
+# Where to start in a topic: the names of old and new Kafka clients, and Spark's for them.
+_STARTS = {"smallest": "earliest", "earliest": "earliest", "largest": "latest", "latest": "latest"}
+# Client settings that Spark's connector makes itself: it reads bytes, in a group of its own, and commits no offsets.
+_SET_BY_SPARK = {
+    "enable.auto.commit",
+    "group.id",
+    "interceptor.classes",
+    "key.deserializer",
+    "key.serializer",
+    "value.deserializer",
+    "value.serializer",
+}
 
 
 class SettingsError(ValueError):
@@ -46,6 +63,9 @@ class Settings:
         starting_offsets: where a new job starts in a broker topic; ``earliest`` by default.
         state_dir: if present, state is kept on disk and saved here: a path inside the job's folder, or a URI.
         parallelism: the number of state partitions; Spark's own choice if absent or below 1.
+        generators: how many producers send when events are generated in place, if not ``producers``. The audit
+            still expects the events of ``producers``.
+        client: every other setting with a dot in its name, such as ``security.protocol``, for the Kafka client.
     """
 
     producers: int | None = None
@@ -58,6 +78,8 @@ class Settings:
     starting_offsets: str | None = None
     state_dir: str | None = None
     parallelism: int | None = None
+    generators: int | None = None
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def require(self, *names: str) -> None:
         """Raise a ``SettingsError`` that lists those of the named counts that are absent or below 1."""
@@ -79,12 +101,29 @@ class Settings:
         self.require("producers", "slice_ms", *([] if self.events_per_key is None else ["events_per_key"]))
         return FeedShape(self.producers, self.events_per_key or 1, self.slice_ms, seed=seed)
 
+    def in_place_shape(self) -> FeedShape:
+        if self.generators is None:
+            return self.feed_shape()
+        self.require("generators")
+        return replace(self.feed_shape(), producers=self.generators)
+
+    def refuse_own_generators(self) -> None:
+        """For a job that reads recorded events, and so cannot honour a number of generators."""
+        if self.in_place is not None and self.generators not in (None, self.producers):
+            raise SettingsError(f"generators (genPar) is {self.generators}, but this job generates nothing")
+
     def open_topic(self) -> Topic:
         if not self.topic:
             raise SettingsError("topic is absent")
         if not self.servers:
             return FolderTopic(self.topic)
-        return BrokerTopic(self.servers, self.topic, {"startingOffsets": self.starting_offsets or "earliest"})
+        start = self.starting_offsets or "earliest"
+        if start.lower() not in _STARTS and not start.startswith("{"):
+            raise SettingsError(f"starting_offsets must be {', '.join(_STARTS)} or offsets in JSON but is {start!r}")
+        for name in sorted(self.client.keys() & _SET_BY_SPARK):
+            log.warning("%s is not passed on, because Spark's connector sets it", name)
+        client = {f"kafka.{name}": value for name, value in self.client.items() if name not in _SET_BY_SPARK}
+        return BrokerTopic(self.servers, self.topic, {**client, "startingOffsets": _STARTS.get(start.lower(), start)})
 
     def run_options(self, job_dir: str, trigger_ms: int | None = None) -> RunOptions:
         parallelism = self.parallelism if (self.parallelism or 0) >= 1 else None
@@ -100,12 +139,14 @@ class Settings:
 
 
 def parse_settings(text: str) -> Settings:
-    """Read settings from text. Names that mean nothing here are ignored."""
+    """Read settings from text. Unknown names go to the Kafka client if they have a dot, and are ignored if not."""
     parser = configparser.ConfigParser(allow_no_value=True, interpolation=None, strict=False, comment_prefixes="#!")
     parser.optionxform = lambda name: _ALIASES.get(name, name)
     parser.read_file(["[settings]", *map(str.strip, text.splitlines())])
-    known = {field.name for field in fields(Settings)}
-    values = {name: value or "" for name, value in parser["settings"].items() if name in known}
+    known = {setting.name for setting in fields(Settings)} - {"client"}
+    given = {name: value or "" for name, value in parser["settings"].items()}
+    values = {name: value for name, value in given.items() if name in known}
+    values["client"] = {name.removeprefix("kafka."): value for name, value in given.items() if "." in name}
     for name in values.keys() & _WHOLE_NUMBERS:
         try:
             values[name] = int(values[name])
@@ -119,5 +160,7 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
 
 
 def save_settings(spark: SparkSession, path: str, settings: Settings) -> None:
-    present = {name: " ".join(str(value).splitlines()) for name, value in asdict(settings).items() if value is not None}
+    values = asdict(settings)
+    values |= values.pop("client")
+    present = {name: " ".join(str(value).splitlines()) for name, value in values.items() if value is not None}
     storage.write_text(spark, path, "".join(f"{name}: {value}\n" for name, value in present.items()))

@@ -15,9 +15,11 @@ from windowaudit import storage
 from windowaudit.functions.time import MINUTE_MS
 from windowaudit.operators.ordered import with_each_number
 from windowaudit.rules import AuditRules
+from windowaudit.session import shuffle_partitions
+from windowaudit.sources.replay import numbered_batches
 
-# A generated stream spreads its keys over this many lanes. The number is part of the stream's checkpoint.
-_LANES = 2**14
+# A batch of a generated stream is this many rows, whatever the number of keys.
+_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -70,29 +72,25 @@ def generate_events(keys: DataFrame, shape: FeedShape, slices: int) -> DataFrame
 def generate_event_stream(keys: DataFrame, shape: FeedShape, pace: Pace, job_dir: str) -> DataFrame:
     """The rows of ``generate_events`` as a parallel stream, slice after slice.
 
-    Each batch brings one tick per lane, and every key sends when its lane ticks. The batch number alone decides
-    what is sent, so a restarted stream carries on exactly where it stopped. A stream with a last slice is a backlog
-    like any other, and can be extended later by whole batches.
+    The keys are spread over the tasks once. Each batch then broadcasts one tick per lane, and every key sends when
+    its lane ticks. The batch number alone decides what is sent, so a restarted stream carries on exactly where it
+    stopped. A stream with a last slice is a backlog like any other, and can be extended later by whole batches.
     """
     ticks = _batch_numbers(keys.sparkSession, pace, f"{job_dir}/schedule").withColumn("lane", _each_below(_LANES))
-    lanes = keys.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(_LANES)).alias("lane"))
+    spread = storage.checkpoint(keys.select("user_id").repartition(shuffle_partitions(keys.sparkSession), "user_id"))
+    lanes = spread.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(_LANES)).alias("lane"))
     first = F.col("batch_no") * pace.slices_per_batch
     last = first + (pace.slices_per_batch - 1)
     if pace.slices is not None:
         last = F.least(last, F.lit(pace.slices - 1))
-    return _events(with_each_number(lanes.join(ticks.hint("shuffle_hash"), "lane"), "slice_no", first, last), shape)
+    return _events(with_each_number(lanes.join(F.broadcast(ticks), "lane"), "slice_no", first, last), shape)
 
 
 def _batch_numbers(spark: SparkSession, pace: Pace, schedule_dir: str) -> DataFrame:
-    """A stream of one row per batch. To give it an end, the rows are laid out as one small file each."""
-    if pace.slices is None:
-        numbers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    else:
-        for batch_no in range(math.ceil(pace.slices / pace.slices_per_batch)):
-            path = f"{schedule_dir}/{batch_no:010}"
-            storage.write_text(spark, path, f"{batch_no}\n", modified_ms=1000 * (batch_no + 1))
-        numbers = spark.readStream.option("maxFilesPerTrigger", 1).text(schedule_dir)
-    return numbers.select(F.col("value").cast("bigint").alias("batch_no"))
+    if pace.slices is not None:
+        return numbered_batches(spark, math.ceil(pace.slices / pace.slices_per_batch), schedule_dir)
+    numbers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return numbers.select(F.col("value").alias("batch_no"))
 
 
 def _events(key_slices: DataFrame, shape: FeedShape) -> DataFrame:

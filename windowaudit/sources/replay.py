@@ -1,8 +1,10 @@
 """Feeding stored rows, unchanged, to a stream in portions."""
 
+import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windowaudit import storage
@@ -45,3 +47,27 @@ def replay_in_batches(spark: SparkSession, path: str, schema: StructType, batche
     inbox = Inbox(spark, spare_dir, schema)
     inbox.deliver(table, "table", rows_per_file=min(math.ceil(table.count() / batches), _ROWS_PER_FILE))
     return inbox.stream(batches)
+
+
+def numbered_batches(spark: SparkSession, batches: int, folder: str) -> DataFrame:
+    """A stream that brings one row, its ``batch_no``, in each of so many batches. Each is a small file in ``folder``."""
+    for batch_no in range(batches):
+        storage.write_text(spark, f"{folder}/{batch_no:010}", f"{batch_no}\n", modified_ms=1000 * (batch_no + 1))
+    numbers = spark.readStream.option("maxFilesPerTrigger", 1).text(folder)
+    return numbers.select(F.col("value").cast("bigint").alias("batch_no"))
+
+
+def replay_in_order(table: DataFrame, order: Column, batches: int, folder: str) -> DataFrame:
+    """Stream a table by ascending ``order``, in about equal batches that never part rows of one value.
+
+    The table is not copied: each batch broadcasts its number, which picks its rows out of a scan. The first run saves
+    the cuts between batches in ``folder``, so a resumed stream carries on with the same ones.
+    """
+    spark, path = table.sparkSession, f"{folder}/_cuts"
+    if not (storage.exists(spark, path) and storage.read_text(spark, path)):
+        quantiles = F.percentile_approx(order, [(number + 1) / batches for number in range(batches)], 100)
+        storage.write_text(spark, path, json.dumps(sorted(set(table.agg(quantiles).first()[0] or ()))[:-1]))
+    cuts = json.loads(storage.read_text(spark, path))
+    batch_no = sum(((order > cut).cast("bigint") for cut in cuts), F.lit(0)).alias("batch_no")
+    numbers = F.broadcast(numbered_batches(spark, len(cuts) + 1, folder))
+    return table.select("*", batch_no).join(numbers, "batch_no").select(*table.columns)

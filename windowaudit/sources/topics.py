@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from windowaudit.sources.files import read_json_lines
+from windowaudit import storage
+from windowaudit.sources.files import no_rows, read_json_lines
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,15 @@ class BrokerTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def append(self, messages: DataFrame) -> None:
+        """Send a table of texts in ``value``."""
+        messages.write.format("kafka").options(**self.sink_options()).save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that the topic holds now."""
+        options = {**self.source_options(), "startingOffsets": "earliest"}
+        return from_broker_records(spark.read.format("kafka").options(**options).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_broker_records(spark.readStream.format("kafka").options(**self.source_options()).load())
 
@@ -48,7 +59,15 @@ class FolderTopic:
     def sink_options(self) -> dict[str, str]:
         return {"path": self.path}
 
+    def append(self, messages: DataFrame) -> None:
+        """Add a table of texts in ``value``. Readers of a folder that a stream wrote would not see them."""
+        if storage.exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} is written by a stream, so a batch job cannot append to it")
+        messages.write.mode("append").text(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
+        if not storage.exists(spark, self.path):
+            return _lines_as_messages(no_rows(spark, StructType.fromDDL("line_text string")))
         return _lines_as_messages(read_json_lines(spark, self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -1,20 +1,27 @@
 """Alerts that do not wait for a verdict: a key that floods, and a key that falls silent."""
 
+from collections.abc import Generator, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.functions.stream_time import STREAM_TIME, duration
 from windowaudit.functions.time import MINUTE_MS
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import check_count_cap
 from windowaudit.operators.windows import KEY_WINDOW, keyed_window_stats, with_bounded_disorder
 from windowaudit.rules import DEFAULT_RULES, AuditRules
+from windowaudit.session import ship_with_tasks
 from windowaudit.sources.batch_tables import BatchLog
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.shards import Input, Progress, as_rows, fold_in_shards, merged
+
+ship_with_tasks(__name__)
 
-# Without this, all events of a runaway key would be shuffled to one task before they are merged into sessions.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SESSION = ["user_id", "first_time_ms", "last_time_ms"]
+_KEY, _FIRST, _LAST = range(len(_SESSION))
 
 
 def start_cap_alerts(
@@ -29,9 +36,7 @@ def start_cap_alerts(
     ``alerts`` gets one row per key and window, with ``count_at_alert``. ``floods`` has each alerted key-window's
     latest ``event_count``. In ``fail`` mode the first breach ends the job instead.
     """
-    stats = keyed_window_stats(
-        with_bounded_disorder(events.where(is_complete()), rules.delay_ms), window_ms=rules.window_ms
-    )
+    stats = keyed_window_stats(with_bounded_disorder(events.where(is_complete()), rules), window_ms=rules.window_ms)
     breaches = check_count_cap(stats, rules.cap, mode).where("over_cap").select(*KEY_WINDOW, "event_count")
     job = StreamJob(events.sparkSession, job_dir, options)
     updates = BatchLog(job.spark, job.path("floods"), breaches.schema)
@@ -57,16 +62,40 @@ def start_silence_alerts(
 ) -> StreamJob:
     """Append to ``alerts`` whenever a key has sent nothing for more than ``silence_ms`` of event time.
 
-    A silence is the end of a session, so the watermark raises the alert and the key need not send again.
+    A silence is the end of a session, so the watermark raises the alert and the key need not send again. Deadlines
+    are exact to the millisecond at any 64-bit time, which is more than ``session_window`` can hold.
+    """
+
+    def sessions_of(rows: pa.Table) -> np.ndarray:
+        return join(as_rows(rows.select(["user_id", "time_ms", "time_ms"])))
+
+    def join(sessions: np.ndarray) -> np.ndarray:
+        return _join_sessions(sessions, silence_ms)
+
+    def step(held: np.ndarray, arrived: Iterator[np.ndarray], progress: Progress) -> Generator:
+        wait_ms = delay_ms + silence_ms
+        sessions = merged(held, (part[part[:, _LAST] >= progress.before - wait_ms] for part in arrived), join)
+        ended = sessions[:, _LAST] < progress.now - wait_ms
+        yield sessions[ended]
+        return sessions[~ended]
+
+    job = StreamJob(events.sparkSession, job_dir, options)
+    sent = Input(events.where(is_complete()).select("user_id", "time_ms"), sessions_of)
+    alerts = fold_in_shards([sent], _SESSION, "time_ms", step, job.shards())
+    return job.append("alerts", alerts.drop("first_time_ms").withColumn("alert_ms", F.col("last_time_ms") + silence_ms))
+
+
+def _join_sessions(sessions: np.ndarray, silence_ms: int) -> np.ndarray:
+    """Merge a key's sessions that overlap or are at most ``silence_ms`` apart.
+
+    With starts and ends sorted separately, a gap lies wherever the next start comes after the current end.
     """
-    # An alert is due when the watermark has passed its deadline, which is a millisecond after reaching it.
-    alerts = (
-        with_bounded_disorder(events.where(is_complete()), delay_ms + 1)
-        .groupBy("user_id", F.session_window(STREAM_TIME, duration(silence_ms)))
-        .agg(F.max("time_ms").alias("last_time_ms"))
-        .select("user_id", "last_time_ms", (F.col("last_time_ms") + silence_ms).alias("alert_ms"))
-    )
-    return StreamJob(events.sparkSession, job_dir, options, _MERGE_SESSIONS_EARLY).append("alerts", alerts)
+    keys, firsts = sessions[np.lexsort((sessions[:, _FIRST], sessions[:, _KEY]))][:, [_KEY, _FIRST]].T
+    lasts = sessions[np.lexsort((sessions[:, _LAST], sessions[:, _KEY])), _LAST]
+    silent = (firsts[1:] > lasts[:-1]) & ((firsts[1:] - lasts[:-1]).view(np.uint64) > silence_ms)
+    breaks = np.ones(len(keys) + 1, bool)
+    breaks[1:-1] = silent | (keys[1:] != keys[:-1])
+    return np.column_stack([keys[breaks[:-1]], firsts[breaks[:-1]], lasts[breaks[1:]]])
 
 
 def _as_alerts(breaches: DataFrame) -> DataFrame:

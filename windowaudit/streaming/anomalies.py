@@ -1,10 +1,10 @@
 """Scoring each source's closing windows against what the stream has shown to be normal for that source."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windowaudit.functions.stream_time import stream_window
-from windowaudit.functions.time import window_start
+from windowaudit.functions.time import floor_to, minus, quotient
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.windows import with_bounded_disorder
 from windowaudit.rules import DEFAULT_RULES, AuditRules
@@ -19,6 +19,7 @@ _DEVIATION_SCALE = 1.4826
 _WARM_UP_WINDOWS = 5
 # 2^17 registers put the standard error of a repeat rate at 0.3%, well below its least spread.
 _EVENT_SUMMARY_BITS = 17
+_LONGEST_LISTED_GAP = 60
 
 
 def start_anomaly_scores(
@@ -35,29 +36,43 @@ def start_anomaly_scores(
     follows slow drift and is not thrown by the faults it finds. Each measure gets a ``_z`` column: its distance from
     normal in robust standard deviations. ``score`` is the largest of them in size, ``top_measure`` names it, and
     ``unusual`` compares it with ``threshold``. All are null until the source has five earlier windows.
+
+    Once a source has sent, its empty windows are scored too, with a count of 0; they teach the model nothing. A run of
+    more than 60 is one row, and ``window_count`` tells how many windows a row stands for.
     """
     measured = _measure(arrivals, rules)
     job = StreamJob(arrivals.sparkSession, job_dir, options)
     recent = CarriedState(job.spark, job.checkpoint_path("recent_windows"), measured.schema)
-    scores = BatchLog(job.spark, job.path("scores"), _score(recent.received_by(0), history, threshold).schema)
+    scores = BatchLog(job.spark, job.path("scores"), _score(_with_pasts(recent.received_by(0), history), threshold).schema)
     age = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("window_start_ms")))
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         known = recent.received_by(batch_id)
-        if batch.count():
-            known = known.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            scores.write(_score(known, history, threshold).where("is_new"), batch_id)
+        if (closed_ms := _last_window(batch)) is not None:
+            scored_ms, known = _last_window(known), known.unionByName(batch)
+            sent = known.where(F.col("source_id").isNotNull())
+            rows = _with_pasts(sent, history).unionByName(_gaps(sent, history, scored_ms, closed_ms, rules.window_ms))
+            new = rows if scored_ms is None else rows.where(F.col("window_start_ms") > scored_ms)
+            scores.write(_score(new, threshold), batch_id)
         recent.hand_on(known.withColumn("age", age).where(F.col("age") <= history), batch_id)
 
     return job.offer("scores", scores.read).for_each_batch("scores", measured, learn)
 
 
 def _measure(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
-    """Distinct events are estimated, so the state of a source-window has a fixed size however busy the source is."""
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id", "time_ms"), _EVENT_SUMMARY_BITS))
+    """Distinct events are estimated, so the state of a source-window has a fixed size however busy the source is.
+
+    Each event also leaves a row without a source in the last window that it closes, which shows that window to be
+    closed even if it is empty.
+    """
+    closes_ms = minus("time_ms", rules.delay_ms + rules.window_ms)
+    event = F.col("source_id"), F.col("time_ms"), F.xxhash64("user_id", "time_ms")
+    rows = F.stack(F.lit(2), *event, F.lit(None), closes_ms, F.lit(None)).alias("source_id", "time_ms", "event")
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("event", _EVENT_SUMMARY_BITS))
+    start = floor_to("time_ms", rules.window_ms).alias("window_start_ms")
     return (
-        with_bounded_disorder(arrivals.where(is_complete()), rules.delay_ms)
-        .groupBy("source_id", window_start(rules.window_ms), stream_window(rules.window_ms))
+        with_bounded_disorder(arrivals.where(is_complete()).select("clock_ms", rows), rules)
+        .groupBy("source_id", start, stream_window(rules.window_ms))
         .agg(
             F.count("*").alias("event_count"),
             F.avg(F.col("clock_ms").cast("double") - F.col("time_ms")).alias("mean_lag_ms"),
@@ -67,11 +82,41 @@ def _measure(arrivals: DataFrame, rules: AuditRules) -> DataFrame:
     )
 
 
-def _score(windows: DataFrame, history: int, threshold: float) -> DataFrame:
-    earlier = Window.partitionBy("source_id").orderBy("window_start_ms").rowsBetween(-history, -1)
-    pasts = windows.withColumns({f"{name}_past": F.collect_list(name).over(earlier) for name in _LEAST_SPREAD})
-    normals = pasts.withColumns({f"{name}_normal": _median(F.col(f"{name}_past")) for name in _LEAST_SPREAD})
-    distances = normals.select(*windows.columns, *[_distance(name).alias(f"{name}_z") for name in _LEAST_SPREAD])
+def _last_window(windows: DataFrame) -> int | None:
+    return windows.agg(F.max("window_start_ms")).first()[0]
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("source_id").orderBy("window_start_ms")
+
+
+def _with_pasts(windows: DataFrame, history: int, last: int = -1) -> DataFrame:
+    """Add the source's ``history`` values of each measure, up to the window before this one or, with 0, this one."""
+    earlier = _in_order().rowsBetween(last + 1 - history, last)
+    pasts = {f"{name}_past": F.collect_list(name).over(earlier) for name in _LEAST_SPREAD}
+    return windows.withColumns({"window_count": F.lit(1).cast("bigint"), **pasts})
+
+
+def _gaps(sent: DataFrame, history: int, scored_ms: int | None, closed_ms: int, window_ms: int) -> DataFrame:
+    """The empty windows that follow each of the ``sent`` ones, after the window ``scored_ms`` and up to ``closed_ms``."""
+    first = quotient(F.greatest("window_start_ms", F.lit(scored_ms)), window_ms) + 1
+    last = F.coalesce(quotient(F.lead("window_start_ms").over(_in_order()), window_ms) - 1, F.lit(closed_ms // window_ms))
+    gaps = _with_pasts(sent, history, last=0).withColumns({"first": first, "length": last - first + 1})
+    listed = F.col("length") <= _LONGEST_LISTED_GAP
+    steps = F.sequence(F.lit(0), F.when(listed, F.col("length") - 1).otherwise(0))
+    empty = {
+        "window_start_ms": (F.col("first") + F.col("step")) * window_ms,
+        "window_count": F.when(listed, 1).otherwise(F.col("length")),
+        **dict.fromkeys(_LEAST_SPREAD, F.lit(None)),
+        "event_count": F.lit(0),
+    }
+    return gaps.where("length > 0").withColumn("step", F.explode(steps)).withColumns(empty).drop("first", "length", "step")
+
+
+def _score(windows: DataFrame, threshold: float) -> DataFrame:
+    measured = windows.drop(*[f"{name}_past" for name in _LEAST_SPREAD]).columns
+    normals = windows.withColumns({f"{name}_normal": _median(F.col(f"{name}_past")) for name in _LEAST_SPREAD})
+    distances = normals.select(*measured, *[_distance(name).alias(f"{name}_z") for name in _LEAST_SPREAD])
     score = F.greatest(*[F.abs(f"{name}_z") for name in _LEAST_SPREAD])
     top_measure = F.coalesce(*[F.when(F.abs(f"{name}_z") == score, name) for name in _LEAST_SPREAD])
     return distances.withColumns({"score": score, "top_measure": top_measure, "unusual": score >= threshold})

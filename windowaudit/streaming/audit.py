@@ -1,7 +1,8 @@
 """The streaming audit and its variants. Each writes one row per closed window, exactly once, to ``report``.
 
 A window closes when the watermark reaches its end, and its state is released then. Rows that come later are
-dropped; ``streaming.routing`` keeps them instead.
+dropped, and each batch's meter reading counts the key-windows that lost rows that way. ``streaming.live`` and
+``streaming.routing`` keep every such row, and ``streaming.slowest_source`` waits for a lagging input.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,9 @@ from windowaudit import storage
 from windowaudit.functions.columns import sum_if
 from windowaudit.functions.stream_time import stream_window
 from windowaudit.functions.time import window_start
-from windowaudit.functions.verdicts import Mode
+from windowaudit.functions.verdicts import Mode, fails
 from windowaudit.functions.wire import is_complete
-from windowaudit.operators.checks import window_verdicts
+from windowaudit.operators.checks import check_count_cap, window_verdicts
 from windowaudit.operators.parse import parse_events, rejected_messages
 from windowaudit.operators.sketches import key_summary
 from windowaudit.operators.windows import (
@@ -63,9 +64,10 @@ def start_event_audit(
     mode: Mode = "report",
     extra: tuple[Column, ...] = (),
 ) -> StreamJob:
-    """Meter and audit typed events. In ``fail`` mode, a violation ends the job."""
+    """Meter and audit typed events. In ``fail`` mode a violation ends the job, a flood before its window closes."""
     verdicts = closed_window_verdicts(metered(events), num_keys, rules, mode, extra)
-    return StreamJob(events.sparkSession, job_dir, options).append("report", verdicts)
+    job = StreamJob(events.sparkSession, job_dir, options).append("report", verdicts)
+    return _guard_cap(job, events, rules) if fails(mode) else job
 
 
 def start_topic_audit(
@@ -80,14 +82,15 @@ def start_topic_audit(
     """Meter, parse and audit the messages of a topic.
 
     Invalid messages go to ``quarantine`` with their partition, offset and reason. In ``fail`` mode, an invalid
-    message or a violation ends the job.
+    message or a violation ends the job; a key that exceeds the cap does so in that very batch.
     """
     events = parse_events(metered(messages, F.octet_length("payload")), on_error=mode)
-    return (
+    job = (
         StreamJob(messages.sparkSession, job_dir, options)
         .append("report", closed_window_verdicts(events, num_keys, rules, mode, extra))
         .append("quarantine", rejected_messages(messages))
     )
+    return _guard_cap(job, parse_events(messages), rules) if fails(mode) else job
 
 
 def start_dedup_audit(
@@ -146,7 +149,7 @@ def start_window_stats(
     events: DataFrame, job_dir: str, rules: AuditRules = DEFAULT_RULES, options: RunOptions = DEFAULT_OPTIONS
 ) -> StreamJob:
     """Append ``keyed_window_stats`` to ``stats`` as each window closes. A null key is a key of its own."""
-    stats = keyed_window_stats(with_bounded_disorder(events, rules.delay_ms), window_ms=rules.window_ms)
+    stats = keyed_window_stats(with_bounded_disorder(events, rules), window_ms=rules.window_ms)
     return StreamJob(events.sparkSession, job_dir, options).append("stats", stats.drop("window"))
 
 
@@ -159,5 +162,11 @@ def open_window_stats(job: StreamJob) -> DataFrame:
     return state.select("key.user_id", "key.window_start_ms", "value.*").toDF(*schema.names)
 
 
+def _guard_cap(job: StreamJob, events: DataFrame, rules: AuditRules) -> StreamJob:
+    """Verdicts are appended when a window closes, so watching the counts of open windows takes a query of its own."""
+    stats = keyed_window_stats(_watermarked(events, rules), window_ms=rules.window_ms)
+    return job.start("cap", check_count_cap(stats, rules.cap, "fail").writeStream.outputMode("update").format("noop"))
+
+
 def _watermarked(events: DataFrame, rules: AuditRules) -> DataFrame:
-    return with_bounded_disorder(events.where(is_complete()), rules.delay_ms)
+    return with_bounded_disorder(events.where(is_complete()), rules)

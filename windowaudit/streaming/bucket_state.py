@@ -1,71 +1,50 @@
 """Window counts kept by hand in keyed state, as a cross-check that shares nothing with Spark's own windows.
 
 Each key's state is its count per open bucket. A bucket is finished once it lies below the watermark's bucket. It is
-then emitted and removed, on a timer if the key sends nothing more.
-
-Two things keep Python cheap. Events are counted inside each task before the shuffle, so a runaway key arrives as a
-few partial counts. And keys with neighbouring ids share one state entry, so that one call serves many of them.
+then emitted and removed, even if the key sends nothing more, and rows that come for it later are dropped.
 """
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Generator, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from windowaudit.functions.stream_time import duration
-from windowaudit.functions.time import quotient, time_bucket
+from windowaudit.functions.time import time_bucket
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import check_key_counts
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.session import ship_with_tasks
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.shards import NOT_BEGUN, Input, Progress, as_rows, fold_in_shards, merged
 
 ship_with_tasks(__name__)
 
 _COLUMNS = ["user_id", "bucket", "event_count"]
-_KEY, _BUCKET, _COUNT = range(len(_COLUMNS))
-_PARTIAL_SCHEMA = "user_id bigint, bucket bigint, event_count bigint, newest_ms bigint"
-# Finished buckets leave Python as one row of arrays per entry, which is far cheaper than one row each.
-_FINISHED_SCHEMA = ", ".join(f"{name} array<bigint>" for name in _COLUMNS)
-_IDS_PER_ENTRY = 4096
-_BATCHES_PER_COUNT = 100
-# This operator's watermark ticks once per bucket. Bucket 0 is put in the middle of the timestamps that both Spark's
-# watermarks and pandas can hold, and buckets farther out than those reach share the first or last tick.
-_ZERO_TICK = 4 * 10**12
+_BUCKET = _COLUMNS.index("bucket")
 
 
 def finished_buckets(
-    events: DataFrame, rules: AuditRules = DEFAULT_RULES, on_violation: Mode = "report"
+    events: DataFrame, shards: int, rules: AuditRules = DEFAULT_RULES, on_violation: Mode = "report"
 ) -> DataFrame:
     """The stream of ``user_id``, ``bucket``, ``event_count`` and ``status``, one row per finished bucket."""
-    timed = events.where(is_complete()).select(
-        "user_id", time_bucket("time_ms", rules.window_ms).alias("bucket"), "time_ms"
-    )
-    watermark_bucket = time_bucket(F.greatest("newest_ms", F.lit(0)) - rules.delay_ms, rules.window_ms)
-    # Spark drops a row as soon as its own tick is behind the watermark, even if its bucket is open. So Spark's
-    # watermark is held back far enough to let such rows through, and the state function decides what is late.
-    slack = rules.delay_ms // rules.window_ms + 3
-    partial_counts = (
-        timed.mapInArrow(_count_in_task, _PARTIAL_SCHEMA)
-        .select(*_COLUMNS, F.timestamp_millis(_ZERO_TICK + F.least(watermark_bucket, F.lit(_ZERO_TICK))).alias("tick"))
-        .withWatermark("tick", duration(slack))
-        .withColumn("entry", quotient("user_id", _IDS_PER_ENTRY))
-    )
-    finished = partial_counts.groupBy("entry").applyInPandasWithState(
-        lambda entry, parts, state: _update_entry(parts, state, _ZERO_TICK - slack),
-        _FINISHED_SCHEMA,
-        "counts binary",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    buckets = finished.select(F.inline(F.arrays_zip(*_COLUMNS)))
-    starts = buckets.withColumn("window_start_ms", F.col("bucket") * rules.window_ms)
+    window_ms, delay_ms = rules.window_ms, rules.delay_ms
+
+    def is_open(counts: np.ndarray, newest_ms: int) -> np.ndarray:
+        watermark = newest_ms if newest_ms == NOT_BEGUN else max(newest_ms, 0) - delay_ms
+        return counts[:, _BUCKET] >= abs(watermark) // window_ms * (1 if watermark > 0 else -1)
+
+    def step(held: np.ndarray, arrived: Iterator[np.ndarray], progress: Progress) -> Generator:
+        counts = merged(held, (part[is_open(part, progress.before)] for part in arrived), _add_up)
+        still_open = is_open(counts, progress.now)
+        yield counts[~still_open]
+        return counts[still_open]
+
+    timed = events.where(is_complete()).select("user_id", time_bucket("time_ms", window_ms).alias("bucket"), "time_ms")
+    buckets = fold_in_shards([Input(timed, _count)], _COLUMNS, "time_ms", step, shards)
+    starts = buckets.withColumn("window_start_ms", F.col("bucket") * window_ms)
     return check_key_counts(starts, rules.expected, on_violation).drop("window_start_ms")
 
 
@@ -77,41 +56,15 @@ def start_bucket_counts(
     mode: Mode = "report",
 ) -> StreamJob:
     """Append the ``finished_buckets`` to ``buckets``."""
-    return StreamJob(events.sparkSession, job_dir, options).append("buckets", finished_buckets(events, rules, mode))
-
-
-def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_PER_COUNT)):
-        groups = pa.Table.from_batches(chunk).group_by(["user_id", "bucket"], use_threads=False)
-        counts = groups.aggregate([("time_ms", "count"), ("time_ms", "max")])
-        counts = counts.select(["user_id", "bucket", "time_ms_count", "time_ms_max"])
-        yield from counts.rename_columns([*_COLUMNS, "newest_ms"]).to_batches()
-
+    job = StreamJob(events.sparkSession, job_dir, options)
+    return job.append("buckets", finished_buckets(events, job.shards(), rules, mode))
 
-def _update_entry(parts: Iterator[pd.DataFrame], state: GroupState, zero_tick: int) -> Iterator[pd.DataFrame]:
-    """Add partial counts to an entry and release its finished buckets. A watermark of ``zero_tick`` means bucket 0."""
-    watermark = state.getCurrentWatermarkMs()
-    first_open = watermark - zero_tick if watermark else np.iinfo(np.int64).min
-    counts = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8").reshape(-1, len(_COLUMNS))
-    for part in () if state.hasTimedOut else parts:
-        arrived = np.column_stack([part[name] for name in _COLUMNS])
-        counts = _add_up(np.concatenate([counts, arrived[arrived[:, _BUCKET] >= first_open]]))
 
-    is_open = counts[:, _BUCKET] >= first_open
-    if is_open.any():
-        state.update((counts[is_open].astype("<i8").tobytes(),))
-        state.setTimeoutTimestamp(max(1, zero_tick + min(int(counts[is_open, _BUCKET].min()), _ZERO_TICK)))
-    else:
-        state.remove()
-    if not is_open.all():
-        yield pd.DataFrame({name: [values.copy()] for name, values in zip(_COLUMNS, counts[~is_open].T)})
+def _count(events: pa.Table) -> np.ndarray:
+    return as_rows(events.group_by(_COLUMNS[:2], use_threads=False).aggregate([([], "count_all")]))
 
 
 def _add_up(counts: np.ndarray) -> np.ndarray:
     """One row per key and bucket."""
-    counts = counts[np.lexsort((counts[:, _BUCKET], counts[:, _KEY]))]
-    is_first = np.ones(len(counts), bool)
-    is_first[1:] = (counts[1:, :_COUNT] != counts[:-1, :_COUNT]).any(axis=1)
-    summed = counts[is_first]
-    summed[:, _COUNT] = np.add.reduceat(counts[:, _COUNT], np.flatnonzero(is_first))
-    return summed
+    table = pa.table(list(counts.T), _COLUMNS)
+    return as_rows(table.group_by(_COLUMNS[:2], use_threads=False).aggregate([("event_count", "sum")]))

@@ -36,9 +36,7 @@ def run_gate(
         GateClosed: at the first window that is not ``ok``. Later calls with the same ``job_dir`` raise it again
             without starting the stream.
     """
-    stats = keyed_window_stats(
-        with_bounded_disorder(events.where(is_complete()), rules.delay_ms), window_ms=rules.window_ms
-    )
+    stats = keyed_window_stats(with_bounded_disorder(events.where(is_complete()), rules), window_ms=rules.window_ms)
     if since_ms is not None:
         stats = stats.where(F.col("window_start_ms") > since_ms - rules.window_ms)
     verdicts = _verdicts(stats, num_keys, rules)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windowaudit.functions.time import HOUR_MS, floor_to
+from windowaudit.functions.verdicts import require
 from windowaudit.operators.offsets import MESSAGE_ID
 from windowaudit.operators.parse import parse_events
 from windowaudit.sources.batch_tables import BatchLog
@@ -21,7 +22,8 @@ def start_ingest(messages: DataFrame, job_dir: str, options: RunOptions = DEFAUL
 
     A message is identified by its partition and offset, and may be delivered again at any later time. Remembering
     all offsets in streaming state would never end, so the stored rows serve as the memory. A copy has the append
-    time of its original, which narrows the lookup to the files that overlap the batch.
+    time of its original, which narrows the lookup to the files that overlap the batch. A message without these three, such
+    as a line of a folder, cannot be told from a repeated event and stops the job.
     """
     job = StreamJob(messages.sparkSession, job_dir, options)
     events_schema = StructType.fromDDL(_EVENTS_SCHEMA)
@@ -44,7 +46,9 @@ def start_ingest(messages: DataFrame, job_dir: str, options: RunOptions = DEFAUL
             replace_partitions(events, job.path("events"), list(place))
             quarantine.write(fresh.where(rejected), batch_id)
 
-    parsed = parse_events(messages).select(
+    identified = F.col("partition_id").isNotNull() & F.col("msg_offset").isNotNull() & F.col("appended_at").isNotNull()
+    refusal = "a message needs partition_id, msg_offset and appended_at to be stored once: %s"
+    parsed = parse_events(messages.where(require(identified, refusal, "payload"))).select(
         *MESSAGE_ID,
         F.unix_millis("appended_at").alias("appended_ms"),
         "user_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from windowaudit import storage
-from windowaudit.session import executor_memory_bytes, session_settings, shuffle_partitions
+from windowaudit.session import session_settings, shuffle_partitions
 from windowaudit.sources.files import read_stored, to_wire
 from windowaudit.sources.generator import Pace
 from windowaudit.sources.topics import Topic
@@ -23,8 +23,7 @@ _ON_DISK_DEFAULTS = {
     COUNT_ON_DISK_ENTRIES: "false",
 }
 _POLL_SECONDS = 1
-# The memory to allow for one state entry, with its retained versions and as much again to spare.
-_ENTRY_BYTES = 800
+_SHARDS_PER_PARTITION = 8
 
 # A query copies the settings of its session when it starts, so a job applies its own for just that moment.
 _one_start_at_a_time = threading.Lock()
@@ -37,28 +36,23 @@ class RunOptions:
     Attributes:
         trigger_ms: run until stopped, with a batch this often. Without it, work off the backlog and end.
         on_disk_state: keep state in RocksDB, which holds far more keys than memory but takes about twice as long.
-            If left open, state is on disk unless ``for_backlog`` finds that it fits in memory.
+            The first run of a job fixes it.
         parallelism: the number of state partitions. The first run of a job fixes it.
         checkpoint_dir: where progress and state are saved, if not inside the job's folder.
+        shards: into how many groups the jobs of ``streaming.shards`` divide their state; by default eight per
+            partition. The first run of a job fixes it.
     """
 
     trigger_ms: int | None = None
-    on_disk_state: bool | None = None
+    on_disk_state: bool = True
     parallelism: int | None = None
     checkpoint_dir: str | None = None
+    shards: int | None = None
 
     def partitions(self, spark: SparkSession) -> int:
         with _one_start_at_a_time:
             return self.parallelism or shuffle_partitions(spark)
 
-    def for_backlog(self, spark: SparkSession, most_entries: int) -> "RunOptions":
-        """These options for a stored input that can make at most so many state entries."""
-        if self.on_disk_state is not None or self.trigger_ms is not None:
-            return self
-        executors = executor_memory_bytes(spark)
-        room = min(executors) * min(len(executors), self.partitions(spark))
-        return replace(self, on_disk_state=most_entries * _ENTRY_BYTES > room)
-
     def for_pace(self, pace: Pace) -> "RunOptions":
         """These options for a generated stream, which has no backlog to work off unless it has a last slice."""
         return replace(self, trigger_ms=self.trigger_ms or 0) if pace.slices is None else self
@@ -93,6 +87,14 @@ class StreamJob:
     def checkpoint_path(self, name: str) -> str:
         return f"{self._options.checkpoint_dir or self.path('checkpoint')}/{name}"
 
+    def shards(self) -> int:
+        """The number of state shards, as the job's first run saved it."""
+        path = self.checkpoint_path("shards")
+        if not (storage.exists(self.spark, path) and storage.read_text(self.spark, path)):
+            chosen = self._options.shards or _SHARDS_PER_PARTITION * self._options.partitions(self.spark)
+            storage.write_text(self.spark, path, str(chosen))
+        return int(storage.read_text(self.spark, path))
+
     def append(self, name: str, rows: DataFrame) -> "StreamJob":
         """Start appending ``rows``, each exactly once, to the Parquet output ``name``."""
         self.offer(name, lambda: read_stored(self.spark, self.path(name), rows.schema))
@@ -157,7 +159,7 @@ class StreamJob:
             query.stop()
 
     def _run_settings(self) -> dict[str, str]:
-        store = "HDFSBackedStateStoreProvider" if self._options.on_disk_state is False else "RocksDBStateStoreProvider"
+        store = "RocksDBStateStoreProvider" if self._options.on_disk_state else "HDFSBackedStateStoreProvider"
         settings = {
             "spark.sql.shuffle.partitions": str(self._options.partitions(self.spark)),
             "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.{store}",

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 _OBSERVATION = "meter"
 _READING_SCHEMA = (
     "batch_id bigint, started_at string, elapsed_ms bigint, rows bigint, bytes bigint, "
-    "rows_per_s double, mib_per_s double, run_rows bigint, run_bytes bigint"
+    "rows_per_s double, mib_per_s double, run_rows bigint, run_bytes bigint, late_groups bigint"
 )
 
 
@@ -51,7 +51,11 @@ class MeterLog:
                         log.info("%s in batch %d: %s", name, progress.batchId, figures.asDict())
 
     def readings(self) -> DataFrame:
-        """All readings so far. ``run_rows`` and ``run_bytes`` count from the start of each reading's run."""
+        """All readings so far. ``run_rows`` and ``run_bytes`` count from the start of each reading's run.
+
+        ``late_groups`` is what the batch dropped as too late. Rows are summed per task, key and window before Spark
+        drops them, so it counts such sums: it is 0 exactly if no row was dropped.
+        """
         if not storage.exists(self._spark, self._folder):
             return no_rows(self._spark, StructType.fromDDL(_READING_SCHEMA))
         return self._spark.read.schema(_READING_SCHEMA).json(self._folder)
@@ -74,6 +78,9 @@ class MeterLog:
         self._run_rows += seen["rows"]
         self._run_bytes += seen["bytes"]
         elapsed_ms = progress.batchDuration
+        late_groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late_groups:
+            log.warning("batch %d dropped rows of %d key-windows that had closed", progress.batchId, late_groups)
         reading = json.dumps(
             {
                 "batch_id": progress.batchId,
@@ -85,6 +92,7 @@ class MeterLog:
                 "mib_per_s": seen["bytes"] * 1000 / elapsed_ms / MIB if elapsed_ms else None,
                 "run_rows": self._run_rows,
                 "run_bytes": self._run_bytes,
+                "late_groups": late_groups,
             }
         )
         log.info("meter reading %s", reading)

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windowaudit.functions.time import MINUTE_MS
+from windowaudit.functions.time import MINUTE_MS, minus
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.ordered import fold_earlier, max_of, sum_of, with_even_blocks
-from windowaudit.sources.batch_tables import BatchLog, CarriedState
+from windowaudit.sources.batch_tables import BatchLog, ChangeLog
 from windowaudit.streaming.buffer import hold_back
 from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.shards import Input
 
 _EVENT = ["arrival_id", "user_id", "time_ms"]
 _TIME_ORDER = ["time_ms", "arrival_id"]
 _ORDERED_SCHEMA = "arrival_id bigint, user_id bigint, time_ms bigint, seq_no bigint, gap_ms bigint"
-_CURSOR_SCHEMA = "user_id bigint, last_seq_no bigint, last_time_ms bigint"
+_CURSOR = ["user_id", "last_seq_no", "last_time_ms"]
+_CURSOR_SCHEMA = ", ".join(f"{name} bigint" for name in _CURSOR)
 
 
 def start_reorder(
@@ -22,30 +24,27 @@ def start_reorder(
 ) -> StreamJob:
     """Hold each event until the watermark has passed it, then write it once to ``ordered``.
 
-    ``seq_no`` numbers a key's events from 1 by time and arrival id, and ``gap_ms`` is the time since the one before.
-    Neither the buffer nor the numbering gathers a key in one place, so a runaway key is spread over all
-    tasks. An event that comes after later ones have been released is dropped.
+    ``seq_no`` numbers a key's events from 1 by time and arrival id, and ``gap_ms`` is the time since the one before,
+    or the largest 64-bit number if it is longer than that. Neither the buffer nor the numbering gathers a key in one
+    place, so a runaway key is spread over all tasks. An event that is already behind the watermark is dropped.
     """
-    released = hold_back([arrivals.where(is_complete()).select(*_EVENT)], "time_ms", delay_ms)
     job = StreamJob(arrivals.sparkSession, job_dir, options)
+    released = hold_back([Input(arrivals.where(is_complete()).select(*_EVENT))], _EVENT, "time_ms", delay_ms, job.shards())
     ordered = BatchLog(job.spark, job.path("ordered"), StructType.fromDDL(_ORDERED_SCHEMA))
-    cursors = CarriedState(job.spark, job.checkpoint_path("cursors"), StructType.fromDDL(_CURSOR_SCHEMA))
+    cursors = ChangeLog(job.spark, job.checkpoint_path("cursors"), StructType.fromDDL(_CURSOR_SCHEMA), _furthest)
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        positions = cursors.received_by(batch_id)
         if batch.count():
-            written = ordered.write(_numbered(batch, positions), batch_id)
-            positions = (
-                written.select("user_id", "seq_no", "time_ms")
-                .union(positions)
-                .groupBy("user_id")
-                .agg(F.max("seq_no").alias("last_seq_no"), F.max("time_ms").alias("last_time_ms"))
-            )
-        cursors.hand_on(positions, batch_id)
+            written = ordered.write(_numbered(batch, cursors.read(before=batch_id)), batch_id)
+            cursors.write(written.select("user_id", "seq_no", "time_ms").toDF(*_CURSOR), batch_id)
 
     return job.offer("ordered", ordered.read).for_each_batch("ordered", released, release)
 
 
+def _furthest(cursors: DataFrame) -> DataFrame:
+    return cursors.groupBy("user_id").agg(*[F.max(name).alias(name) for name in _CURSOR[1:]])
+
+
 def _numbered(events: DataFrame, cursors: DataFrame) -> DataFrame:
     """Number ``events`` on from each key's cursor, which takes part as one row that weighs all earlier events."""
     earlier = cursors.select(
@@ -61,5 +60,5 @@ def _numbered(events: DataFrame, cursors: DataFrame) -> DataFrame:
         previous_ms=max_of("time_ms"),
     )
     return folded.where(F.col("last_seq_no").isNull()).select(
-        *_EVENT, (F.col("events_before") + 1).alias("seq_no"), (F.col("time_ms") - F.col("previous_ms")).alias("gap_ms")
+        *_EVENT, (F.col("events_before") + 1).alias("seq_no"), minus("time_ms", "previous_ms").alias("gap_ms")
     )

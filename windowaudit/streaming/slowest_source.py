@@ -1,65 +1,47 @@
 """The streaming audit for sources that do not keep pace with each other.
 
-Spark's watermark follows the fastest source, so a source that stalls for longer than the delay loses its events and
-fails windows that were in fact complete. Here a window waits for the *slowest* source instead.
+One watermark over all rows follows the fastest source, so a source that stalls for longer than the delay loses its
+events and fails windows that were in fact complete. Here each source has a watermark of its own, and Spark closes a
+window by the smallest of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from windowaudit.functions.stream_time import tick, tick_column
 from windowaudit.functions.verdicts import Mode
 from windowaudit.functions.wire import is_complete
 from windowaudit.operators.checks import window_verdicts
-from windowaudit.operators.lateness import is_too_late
-from windowaudit.operators.windows import KEY_WINDOW, keyed_window_stats
+from windowaudit.operators.windows import keyed_window_stats, with_bounded_disorder
 from windowaudit.rules import DEFAULT_RULES, AuditRules
-from windowaudit.sources.batch_tables import BatchLog, CarriedState
-from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob, cached
-
-_MARKS_SCHEMA = "source_id bigint, time_ms bigint"
-_OPEN_SCHEMA = "user_id bigint, window_start_ms bigint, event_count bigint"
+from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
 
 
 def start_slowest_source_audit(
     events: DataFrame,
+    sources: Collection[int],
     job_dir: str,
     num_keys: int,
     rules: AuditRules = DEFAULT_RULES,
     options: RunOptions = DEFAULT_OPTIONS,
     mode: Mode = "report",
-    sources: DataFrame | None = None,
 ) -> StreamJob:
-    """Write a window's verdict to ``report``, once, when the watermark of every ``source_id`` has reached its end.
-
-    For a topic, give the partition as the source. The job waits for the sources that it has seen, and for the listed
-    ``sources`` even before they send. A source that falls silent for good therefore stops all verdicts. Each source's
-    high mark and the counts of open windows are carried from batch to batch in the checkpoint.
-    """
-    job = StreamJob(events.sparkSession, job_dir, options)
-    marks = CarriedState(job.spark, job.checkpoint_path("high_marks"), StructType.fromDDL(_MARKS_SCHEMA))
-    still_open = CarriedState(job.spark, job.checkpoint_path("open_windows"), StructType.fromDDL(_OPEN_SCHEMA))
-    report = BatchLog(job.spark, job.path("report"), window_verdicts(still_open.received_by(0), num_keys).schema)
+    """Write a window's verdict to ``report``, once, when the watermarks of all ``sources`` have reached its end.
 
-    def closed_before(batch_id: int) -> Column:
-        slowest_ms = marks.received_by(batch_id).agg(F.min("time_ms")).first()[0]
-        if slowest_ms is None:
-            return F.lit(False)
-        return is_too_late(F.lit(slowest_ms - rules.delay_ms).cast("bigint"), rules.window_ms, "window_start_ms")
+    For a topic, give the partition as ``source_id``. Spark saves only the smallest watermark, so after every start
+    verdicts wait until each listed source has sent. Events of other sources are counted, but not waited for.
 
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        times = batch.select("source_id", "time_ms").union(marks.received_by(batch_id))
-        if sources is not None:
-            times = times.unionByName(sources.select("source_id"), allowMissingColumns=True)
-        marks.hand_on(times.groupBy("source_id").agg(F.greatest(F.max("time_ms"), F.lit(0)).alias("time_ms")), batch_id)
-
-        arrived = keyed_window_stats(batch.where(is_complete()), window_ms=rules.window_ms)
-        in_time = arrived.where(~closed_before(batch_id))
-        counts = in_time.unionByName(still_open.received_by(batch_id), allowMissingColumns=True)
-        closed = closed_before(batch_id + 1)
-        with cached(counts.groupBy(*KEY_WINDOW).agg(F.sum("event_count").alias("event_count"))) as stats:
-            report.write(window_verdicts(stats.where(closed), num_keys, rules, mode), batch_id)
-            still_open.hand_on(stats.where(~closed), batch_id)
-
-    needed = events.select("source_id", "user_id", "time_ms")
-    return job.offer("report", report.read).for_each_batch("report", needed, audit)
+    Each source is a branch of the plan with a filtered scan of its own, so this suits tens of sources. Give thousands
+    the id of their host or site.
+    """
+    events, source = events.where(is_complete()).select("source_id", "user_id", "time_ms"), F.col("source_id")
+    awaited = [with_bounded_disorder(events.where(source == source_id), rules) for source_id in sorted(set(sources))]
+    others = events.where(source.isNull() | ~source.isin(list(sources))).withColumn(
+        tick_column(rules.window_ms), tick("time_ms", rules.window_ms, rules.delay_ms)
+    )
+    timed = reduce(DataFrame.union, [*awaited, others]) if awaited else with_bounded_disorder(events, rules)
+    verdicts = window_verdicts(keyed_window_stats(timed, window_ms=rules.window_ms), num_keys, rules, mode)
+    return StreamJob(events.sparkSession, job_dir, options).append("report", verdicts)

@@ -13,8 +13,9 @@ from windowaudit import storage
 from windowaudit.operators.windows import bad_keys
 from windowaudit.session import session_settings
 from windowaudit.sources.generator import FeedShape, Pace, generate_event_stream
-from windowaudit.streaming.audit import start_event_audit
+from windowaudit.streaming.audit import closed_window_verdicts
 from windowaudit.streaming.job import COUNT_ON_DISK_ENTRIES, DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.meter import metered
 
 _FIGURES = pa.schema(
     {
@@ -46,24 +47,19 @@ def start_generated_audit(
         F.max("last_time_ms").alias("last_time_ms"),
     )
     events = generate_event_stream(keys, shape, pace, job_dir)
-    num_keys = keys.count()
-    options = options.for_pace(pace).for_backlog(keys.sparkSession, _most_entries(num_keys, pace))
-    return start_event_audit(events, job_dir, num_keys, shape.rules, options, "fail", extra)
+    verdicts = closed_window_verdicts(metered(events), keys.count(), shape.rules, "fail", extra)
+    return StreamJob(keys.sparkSession, job_dir, options.for_pace(pace)).append("report", verdicts)
 
 
 def compare_state_stores(keys: DataFrame, shape: FeedShape, slices: int, job_dir: str) -> DataFrame:
     """Run the same soak with in-memory and with on-disk state, and return one row of figures for each.
 
     A verdict's latency runs from the start of the batch whose events close a window to the end of the batch that
-    writes its verdict. If the keys cannot fit in memory, that run is left out and its figures are null.
+    writes its verdict.
     """
     spark, figures = keys.sparkSession, []
     measuring = {"spark.sql.streaming.numRecentProgressUpdates": str(slices + 10), COUNT_ON_DISK_ENTRIES: "true"}
-    needs_disk = DEFAULT_OPTIONS.for_backlog(spark, _most_entries(keys.count(), Pace(slices))).on_disk_state
     for store, on_disk in (("in_memory", False), ("on_disk", True)):
-        if needs_disk and not on_disk:
-            figures.append({"state_store": store})
-            continue
         options = RunOptions(on_disk_state=on_disk)
         with session_settings(spark, measuring):
             job = start_generated_audit(keys, shape, Pace(slices), f"{job_dir}/{store}", options)
@@ -72,11 +68,6 @@ def compare_state_stores(keys: DataFrame, shape: FeedShape, slices: int, job_dir
     return spark.createDataFrame(pa.Table.from_pylist(figures, _FIGURES))
 
 
-def _most_entries(num_keys: int, pace: Pace) -> int:
-    """The windows of two batches, and the two that the watermark trails by, are in the state at once."""
-    return num_keys * (2 * pace.slices_per_batch + 2)
-
-
 def _audit_figures(job: StreamJob) -> dict:
     verdicts = job.read("report").agg(
         F.zeroifnull(F.max("key_count")).alias("key_count"),
