@@ -5,8 +5,8 @@ bytes. ``payloads`` has each distinct payload once, under its SHA-256 digest, an
 records are rebuilt the headers travel to the payloads, and payload bytes are not shuffled again. Digests are verified
 on the way in, against a second checksum, and on the way out, against the stored bytes.
 
-Odd input: null html is an empty payload. A null url is ``about:blank``, and white space or control characters in a
-url are percent-encoded, so they cannot break a header. Every row gets a record, repeated rows too. A null
+Odd input: null html is an empty payload. A null or empty url is ``about:blank``, and white space or control
+characters in a url are percent-encoded. Every row gets a record, repeated rows too. A null
 ``page_id`` sorts last, and rows that tie for the smallest id are all responses. An empty table gives an empty
 archive, and other columns are never read.
 """
@@ -43,7 +43,7 @@ def write_archive(
     payload = text_or_empty("html").cast("binary")
     addressed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        _header_safe(F.coalesce("url", F.lit("about:blank"))).alias("url"),
+        _header_safe(F.when(F.col("url") != "", F.col("url")).otherwise("about:blank")).alias("url"),
         F.sha2(payload, 256).alias("digest"),
         F.length(payload).cast("long").alias("payload_bytes"),
         F.xxhash64(payload).alias("checksum"),
