@@ -21,7 +21,7 @@ def test_overlaps_equal_brute_force_on_very_repetitive_files(spark, tmp_path, jo
     rng = random.Random(5)
     contents = [rng.choices(["", "é", "é", "éb"], k=rng.randint(1, 8)) for _ in range(200)]
     contents += [["x"] * 700, ["x"] * 300 + ["xy"], ["x"] * 299 + ["xyz", "x"]]
-    files = {f"{number:03}": {5_000 * at + 1: text for at, text in enumerate(texts)} for number, texts in enumerate(contents)}
+    files = {f"{n:03}": {5_000 * at + 1: text for at, text in enumerate(texts)} for n, texts in enumerate(contents)}
     expected, skipped = [], []
     for previous, name in zip(files, list(files)[1:]):
         before, texts = [*files[previous].values()], [*files[name].values()]

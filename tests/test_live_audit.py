@@ -22,7 +22,11 @@ APPENDED = [
     (16_000, payload(7, 179_999)),
 ]
 MESSAGES = [(offset % 2, offset, 1000 * appended, text) for offset, (appended, text) in enumerate(APPENDED)]
-WINDOWS = [(-120_000, 1, 0, 0, 0, None, "failed"), (0, 1, 3, 1, 0, None, "passed"), (120_000, 0, 5, 1, 1, 16_000, "open")]
+WINDOWS = [
+    (-120_000, 1, 0, 0, 0, None, "failed"),
+    (0, 1, 3, 1, 0, None, "passed"),
+    (120_000, 0, 5, 1, 1, 16_000, "open"),
+]
 
 
 def test_batches_may_end_inside_a_poll_and_be_run_again(spark, tmp_path, job_dir, run_with_crash):

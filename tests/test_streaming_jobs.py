@@ -85,7 +85,8 @@ def test_reordering_writes_only_the_cursors_that_moved(spark, tmp_path, job_dir,
     job = start_reorder(script.stream(), job_dir, delay_ms=0).wait()
     numbered = [(1, 1, None), (1, 2, 10), (1, 3, 0), (1, 4, 10), (2, 1, None), (2, 2, 30)]
     assert rows(job.read("ordered"), "user_id", "seq_no", "gap_ms") == numbered
-    changes, snapshots = (spark.read.parquet(job.checkpoint_path(f"cursors/{name}")) for name in ("changes", "snapshots"))
+    cursors = job.checkpoint_path("cursors")
+    changes, snapshots = (spark.read.parquet(f"{cursors}/{name}") for name in ("changes", "snapshots"))
     assert rows(changes, "batch_id", "user_id") == [(0, 1), (0, 2), (2, 1), (4, 2)]
     assert rows(snapshots, "batch_id", "user_id") == [(3, 1), (3, 2)]
 

@@ -79,7 +79,8 @@ def test_throughput_between_marks(spark, tmp_path):
 def three_copies(tmp_path_factory) -> str:
     """Event (1, 0) is sent twice and published once, (1, 5) the reverse; (2, -1) is published only with quotes."""
     quoted = '{"time":"-1","userId":2}'
-    texts = [(0, payload(1, 0)), (0, payload(1, 0)), (1, payload(1, 5)), (2, payload(1, 5)), (3, quoted), (4, payload(3, 60_000))]
+    texts = [(0, payload(1, 0)), (0, payload(1, 0)), (1, payload(1, 5)), (2, payload(1, 5))]
+    texts += [(3, quoted), (4, payload(3, 60_000))]
     return write_feed(
         tmp_path_factory.mktemp("three_copies"),
         event_arrivals=arrivals_of([(1, 0), (1, 5), (1, 59_999), (2, -1), (None, 0), (1, 0)]),

@@ -66,7 +66,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_dir, mode = _job_dir(spark, args), args.mode or "report"
-    return run_live_audit(spark, args.settings, args.data_dir, job_dir, mode, args.trigger_ms).orderBy("window_start_ms")
+    windows = run_live_audit(spark, args.settings, args.data_dir, job_dir, mode, args.trigger_ms)
+    return windows.orderBy("window_start_ms")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

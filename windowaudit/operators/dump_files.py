@@ -94,6 +94,7 @@ def offset_manifest(lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # Every range holds a message, so uncovered messages form one run exactly if the same range precedes them.
     uncovered = F.col("reach").isNull() | (F.col("reach") < F.col("msg_offset"))
+    messages_so_far = F.col("messages_before") + is_message.cast("int")
     listed = (
         swept.where(~is_message | uncovered)
         .groupBy("file_name", "partition_id", F.when(is_message, F.col("reach")).alias("run"))
@@ -101,7 +102,7 @@ def offset_manifest(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
             F.max("traced_lines").alias("traced_lines"),
-            (F.max(F.col("messages_before") + is_message.cast("int")) - F.min("messages_before")).alias("message_count"),
+            (F.max(messages_so_far) - F.min("messages_before")).alias("message_count"),
         )
     )
     untraced = lines.select("file_name").distinct().join(ranges, "file_name", "left_anti")
@@ -109,7 +110,8 @@ def offset_manifest(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _file_ranges(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    places = messages.groupBy(*_EVENT).agg(F.count("*").alias("copies"), *[F.min(name).alias(name) for name in MESSAGE_ID])
+    place = [F.min(name).alias(name) for name in MESSAGE_ID]
+    places = messages.groupBy(*_EVENT).agg(F.count("*").alias("copies"), *place)
     traced = (
         valid_lines(lines)
         .groupBy("file_name", *_EVENT)
@@ -130,7 +132,8 @@ def _with_previous_file(lines: DataFrame) -> DataFrame:
     """Per file: its ``line_count``, its ``previous_file``, and the length and digest of that file's last line."""
     ends = lines.groupBy("file_name").agg(F.count("*").alias("line_count"), F.max("line_no").alias("line_no"))
     last_lines = lines.join(broadcast_if_small(materialize(ends)), ["file_name", "line_no"])
-    previous = {"previous_file": F.col("file_name"), "cut_length": F.length("line_text"), "cut_digest": F.md5("line_text")}
+    text = F.col("line_text")
+    previous = {"previous_file": F.col("file_name"), "cut_length": F.length(text), "cut_digest": F.md5(text)}
     # This window sees one short row per file.
     before = [F.lag(name).over(Window.orderBy("file_name")).alias(name) for name in previous]
     return last_lines.withColumns(previous).select("file_name", "line_count", *before)

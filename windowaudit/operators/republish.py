@@ -18,10 +18,10 @@ def count_sightings(known: DataFrame | None = None, **places: DataFrame) -> Data
     The tables are stacked and aggregated instead of joined, so the repeats of an event never multiply.
     """
     marked = [rows.where(is_complete()).select(*_EVENT, F.lit(1).alias(name)) for name, rows in places.items()]
-    stacked = reduce(
-        lambda done, more: done.unionByName(more, allowMissingColumns=True), marked if known is None else [known, *marked]
-    )
-    return stacked.groupBy(*_EVENT).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop(*_EVENT).columns])
+    tables = marked if known is None else [known, *marked]
+    stacked = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), tables)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop(*_EVENT).columns]
+    return stacked.groupBy(*_EVENT).agg(*totals)
 
 
 def repair_effect(sightings: DataFrame, roster: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

@@ -85,7 +85,8 @@ counts AS (
            count(*) FILTER (place = 3) AS backfilled, user_id IN (SELECT user_id FROM key_roster) AS owes
     FROM placed GROUP BY 1, 2)
 SELECT window_start_ms, sum(held)::BIGINT AS events_before, sum(n - held)::BIGINT AS republished,
-       sum(backfilled)::BIGINT AS backfill_only, {sql.ROSTER_SIZE} - count(*) FILTER (owes AND held >= 3) AS short_before,
+       sum(backfilled)::BIGINT AS backfill_only,
+       {sql.ROSTER_SIZE} - count(*) FILTER (owes AND held >= 3) AS short_before,
        {sql.ROSTER_SIZE} - count(*) FILTER (owes AND n >= 3) AS short_after
 FROM counts GROUP BY 1"""
 

@@ -50,7 +50,7 @@ def replay_in_batches(spark: SparkSession, path: str, schema: StructType, batche
 
 
 def numbered_batches(spark: SparkSession, batches: int, folder: str) -> DataFrame:
-    """A stream that brings one row, its ``batch_no``, in each of so many batches. Each is a small file in ``folder``."""
+    """A stream of so many batches, each with one row, its ``batch_no``. Each is a small file in ``folder``."""
     for batch_no in range(batches):
         storage.write_text(spark, f"{folder}/{batch_no:010}", f"{batch_no}\n", modified_ms=1000 * (batch_no + 1))
     numbers = spark.readStream.option("maxFilesPerTrigger", 1).text(folder)

@@ -43,7 +43,8 @@ def start_anomaly_scores(
     measured = _measure(arrivals, rules)
     job = StreamJob(arrivals.sparkSession, job_dir, options)
     recent = CarriedState(job.spark, job.checkpoint_path("recent_windows"), measured.schema)
-    scores = BatchLog(job.spark, job.path("scores"), _score(_with_pasts(recent.received_by(0), history), threshold).schema)
+    schema = _score(_with_pasts(recent.received_by(0), history), threshold).schema
+    scores = BatchLog(job.spark, job.path("scores"), schema)
     age = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("window_start_ms")))
 
     def learn(batch: DataFrame, batch_id: int) -> None:
@@ -98,9 +99,10 @@ def _with_pasts(windows: DataFrame, history: int, last: int = -1) -> DataFrame:
 
 
 def _gaps(sent: DataFrame, history: int, scored_ms: int | None, closed_ms: int, window_ms: int) -> DataFrame:
-    """The empty windows that follow each of the ``sent`` ones, after the window ``scored_ms`` and up to ``closed_ms``."""
+    """The empty windows that follow each of the ``sent`` ones, after ``scored_ms`` and up to ``closed_ms``."""
     first = quotient(F.greatest("window_start_ms", F.lit(scored_ms)), window_ms) + 1
-    last = F.coalesce(quotient(F.lead("window_start_ms").over(_in_order()), window_ms) - 1, F.lit(closed_ms // window_ms))
+    following = quotient(F.lead("window_start_ms").over(_in_order()), window_ms)
+    last = F.coalesce(following - 1, F.lit(closed_ms // window_ms))
     gaps = _with_pasts(sent, history, last=0).withColumns({"first": first, "length": last - first + 1})
     listed = F.col("length") <= _LONGEST_LISTED_GAP
     steps = F.sequence(F.lit(0), F.when(listed, F.col("length") - 1).otherwise(0))
@@ -110,7 +112,8 @@ def _gaps(sent: DataFrame, history: int, scored_ms: int | None, closed_ms: int,
         **dict.fromkeys(_LEAST_SPREAD, F.lit(None)),
         "event_count": F.lit(0),
     }
-    return gaps.where("length > 0").withColumn("step", F.explode(steps)).withColumns(empty).drop("first", "length", "step")
+    listing = gaps.where("length > 0").withColumn("step", F.explode(steps))
+    return listing.withColumns(empty).drop("first", "length", "step")
 
 
 def _score(windows: DataFrame, threshold: float) -> DataFrame:

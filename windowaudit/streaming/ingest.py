@@ -22,8 +22,8 @@ def start_ingest(messages: DataFrame, job_dir: str, options: RunOptions = DEFAUL
 
     A message is identified by its partition and offset, and may be delivered again at any later time. Remembering
     all offsets in streaming state would never end, so the stored rows serve as the memory. A copy has the append
-    time of its original, which narrows the lookup to the files that overlap the batch. A message without these three, such
-    as a line of a folder, cannot be told from a repeated event and stops the job.
+    time of its original, which narrows the lookup to the files that overlap the batch. A message without these three,
+    such as a line of a folder, cannot be told from a repeated event and stops the job.
     """
     job = StreamJob(messages.sparkSession, job_dir, options)
     events_schema = StructType.fromDDL(_EVENTS_SCHEMA)

@@ -16,9 +16,11 @@ from windowaudit.sources.topics import Topic
 from windowaudit.streaming.meter import MeterLog
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# Checkpoint changes rather than whole files, and save the lookup per write that counting the entries takes.
 COUNT_ON_DISK_ENTRIES = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+# Reserve no disk ahead of need, checkpoint changes rather than whole files, and save the lookup per write that
+# counting the entries takes.
 _ON_DISK_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     COUNT_ON_DISK_ENTRIES: "false",
 }

@@ -95,14 +95,17 @@ def start_live_audit(
 
 class _LiveAudit:
     def __init__(self, job: StreamJob, num_keys: int, rules: AuditRules, mode: Mode, whole_polls: bool):
-        self.outputs = {name: BatchLog(job.spark, job.path(name), StructType.fromDDL(ddl)) for name, ddl in _OUTPUTS.items()}
+        self.outputs = {
+            name: BatchLog(job.spark, job.path(name), StructType.fromDDL(schema)) for name, schema in _OUTPUTS.items()
+        }
         self._job, self._num_keys, self._rules, self._mode, self._whole_polls = job, num_keys, rules, mode, whole_polls
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self._position_after(batch_id - 1)
         self.outputs["quarantine"].write(batch.where("error IS NOT NULL"), batch_id)
         polls = storage.checkpoint(self._polls(batch, before))
-        events = batch.where("error IS NULL").join(broadcast_if_small(polls.select("poll_ms", "watermark_ms")), "poll_ms")
+        watermarks = broadcast_if_small(polls.select("poll_ms", "watermark_ms"))
+        events = batch.where("error IS NULL").join(watermarks, "poll_ms")
         is_late = self._is_closed(F.col("watermark_ms"))
         self.outputs["late"].write(events.where(is_late), batch_id)
         counts = events.where(~is_late).groupBy(*KEY_WINDOW, "poll_ms").agg(F.count("*").alias("event_count"))
@@ -140,12 +143,14 @@ class _LiveAudit:
 
     def _polls(self, batch: DataFrame, before: _Position) -> DataFrame:
         polls = batch.groupBy("poll_ms").agg(F.max("time_ms").alias("newest_ms"))
-        folded = fold_earlier(polls, order=["poll_ms"], block=value_block("poll_ms", POLL_MS), earlier=max_of("newest_ms"))
+        block = value_block("poll_ms", POLL_MS)
+        folded = fold_earlier(polls, order=["poll_ms"], block=block, earlier=max_of("newest_ms"))
         carried = F.when(F.col("poll_ms") > F.lit(before.last_poll_ms), before.newest_ms).otherwise(before.settled_ms)
         return folded.withColumn("watermark_ms", F.greatest("earlier", carried) - self._rules.delay_ms)
 
     def _advance(self, before: _Position, polls: DataFrame, batch_id: int) -> _Position:
-        last_poll_ms, batch_newest_ms, watermark_ms = polls.agg(*map(F.max, ["poll_ms", "newest_ms", "watermark_ms"])).first()
+        latest = polls.agg(F.max("poll_ms"), F.max("newest_ms"), F.max("watermark_ms"))
+        last_poll_ms, batch_newest_ms, watermark_ms = latest.first()
         if last_poll_ms is None:
             return before
         newest_ms = max(before.newest_ms, batch_newest_ms or 0)

@@ -29,7 +29,8 @@ def start_reorder(
     place, so a runaway key is spread over all tasks. An event that is already behind the watermark is dropped.
     """
     job = StreamJob(arrivals.sparkSession, job_dir, options)
-    released = hold_back([Input(arrivals.where(is_complete()).select(*_EVENT))], _EVENT, "time_ms", delay_ms, job.shards())
+    events = Input(arrivals.where(is_complete()).select(*_EVENT))
+    released = hold_back([events], _EVENT, "time_ms", delay_ms, job.shards())
     ordered = BatchLog(job.spark, job.path("ordered"), StructType.fromDDL(_ORDERED_SCHEMA))
     cursors = ChangeLog(job.spark, job.checkpoint_path("cursors"), StructType.fromDDL(_CURSOR_SCHEMA), _furthest)
 
