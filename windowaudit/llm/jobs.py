@@ -18,7 +18,6 @@ from windowaudit.llm import (
     toxicity,
     warc,
 )
-from windowaudit.llm.rows import with_ids
 from windowaudit.llm.tokenizer import TokenizerFile
 from windowaudit.sources.tables import table_path
 from windowaudit.storage import new_job_dir
@@ -95,7 +94,7 @@ def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled as good."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return quality.judge_quality(docs, trusted=with_ids(docs, labels.where("quality = 1")))
+    return quality.judge_quality(docs, trusted=labels.where("quality = 1"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

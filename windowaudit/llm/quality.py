@@ -2,8 +2,8 @@
 
 Token unigrams and bigrams are hashed into a fixed number of buckets, and counted over all trusted and all raw
 documents. That gives two multinomials. A document's score is its log-likelihood ratio between them, divided by its
-number of features (the importance weight of Xie et al., 2023, normalised for length). Two scans and one small
-aggregate do all the work; no text or token is shuffled.
+number of features (the importance weight of Xie et al., 2023, normalised for length). Each text is tokenised once to be
+counted and once to be scored, and tokens are summed up inside their task, so none is shuffled.
 
 Odd input: a null text is empty; it scores 0 and fails the base rules. Every row gets its own result, whatever its
 ``doc_id``, and repeated rows count repeatedly in the raw corpus. A score equal to the threshold passes. Without
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.llm.rows import WORD, matches_of, text_or_empty
+from windowaudit.llm.rows import WORD, matches_of, text_or_empty, with_ids, without_ids
 from windowaudit.storage import materialize
 
 # A run of ASCII punctuation is a token of its own, so that markup and decoration become frequent features.
@@ -51,7 +51,7 @@ DEFAULT_QUALITY_RULES = QualityRules()
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = DEFAULT_QUALITY_RULES) -> DataFrame:
-    """Judge every row of ``docs`` (``doc_id, text``) against the ``text`` of ``trusted``.
+    """Judge every row of ``docs`` (``doc_id, text``) against those whose ``doc_id`` is in ``trusted``.
 
     Returns ``doc_id``, the counts below, ``base_failed``, ``kept`` and ``score``.
 
@@ -69,7 +69,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = DEF
         F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
         matches_of(WORD, text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        matches_of(_TOKEN, text).alias("tokens"),
+        "text",
     )
     counts = {
         "n_words": F.size("words"),
@@ -79,24 +79,24 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules = DEF
         "n_repeat_words": F.col("n_repeat_words"),
     }
     measured = _with_repeat_words(split).select(
-        "doc_id",
-        *[count.cast("long").alias(name) for name, count in counts.items()],
-        _mean_weight(F.col("tokens"), weights, rules.buckets).alias("score"),
+        "doc_id", *[count.cast("long").alias(name) for name, count in counts.items()], "text"
     )
     words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     kept = ~failed & (F.col("score") >= rules.min_score)
-    return measured.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "score")
+    scored = _with_score(measured, weights, rules.buckets)
+    return scored.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "score")
 
 
-def log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules = DEFAULT_QUALITY_RULES) -> DataFrame:
-    """``bucket, weight`` for every bucket: the log of its probability in trusted text over that in raw text."""
+def log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = DEFAULT_QUALITY_RULES) -> DataFrame:
+    """``bucket, weight`` for every bucket: the log of its probability in the trusted documents over that in all."""
     counts = materialize(
-        raw.sparkSession.range(rules.buckets)
+        docs.sparkSession.range(rules.buckets)
         .select(F.col("id").cast("int").alias("bucket"))
-        .join(_bucket_counts(raw, "raw", rules.buckets), "bucket", "left")
-        .join(_bucket_counts(trusted, "trusted", rules.buckets), "bucket", "left")
+        .join(_bucket_counts(without_ids(docs, trusted), "others", rules.buckets), "bucket", "left")
+        .join(_bucket_counts(with_ids(docs, trusted), "trusted", rules.buckets), "bucket", "left")
         .fillna(0)
+        .withColumn("raw", F.col("trusted") + F.col("others"))
     )
     raw_total, trusted_total = counts.agg(F.sum("raw"), F.sum("trusted")).first()
     assumed = rules.prior * rules.buckets
@@ -105,26 +105,35 @@ def log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules = DEFAULT
     return counts.select("bucket", F.log(in_trusted / in_raw).alias("weight"))
 
 
-def _features(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a token's unigram and bigram. The last token's bigram pairs it with nothing."""
-    return F.pmod(F.hash(token), buckets), F.pmod(F.hash(token, following, F.lit(2)), buckets)
+def _features(texts: DataFrame, buckets: int) -> DataFrame:
+    """Replace ``text`` by a row per token, with the buckets of its ``unigram`` and ``bigram``; nulls if it has none.
 
+    The last token's bigram pairs it with nothing.
+    """
+    others, token = texts.drop("text").columns, F.col("token")
+    hashes = {"unigram": F.hash(token), "bigram": F.hash(token, F.get("tokens", F.col("at") + 1), F.lit(2))}
+    features = [F.when(token.isNotNull(), F.pmod(code, buckets)).alias(name) for name, code in hashes.items()]
+    return (
+        texts.withColumn("tokens", matches_of(_TOKEN, text_or_empty()))
+        .select(*others, "tokens", F.posexplode_outer("tokens").alias("at", "token"))
+        .select(*others, *features)
+    )
 
-def _bucket_counts(texts: DataFrame, name: str, buckets: int) -> DataFrame:
-    # The outer form of the generator keeps Spark from tokenising a second time, for an inferred filter.
-    tokens = texts.select(matches_of(_TOKEN, text_or_empty()).alias("tokens"))
-    placed = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token")).where("token IS NOT NULL")
-    features = _features(F.col("token"), F.get("tokens", F.col("at") + 1), buckets)
-    return placed.select(F.explode(F.array(*features)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
+def _bucket_counts(docs: DataFrame, name: str, buckets: int) -> DataFrame:
+    features = _features(docs.select("text"), buckets).unpivot([], ["unigram", "bigram"], "order", "bucket")
+    return features.groupBy("bucket").agg(F.count("*").alias(name))
 
-def _mean_weight(tokens: Column, weights: Column, buckets: int) -> Column:
-    def both_weights(token: Column, at: Column) -> Column:
-        unigram, bigram = _features(token, F.get(tokens, at + 1), buckets)
-        return F.get(weights, unigram) + F.get(weights, bigram)
 
-    total = F.aggregate(F.transform(tokens, both_weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return total / F.greatest(2 * F.size(tokens), F.lit(1))
+def _with_score(rows: DataFrame, weights: Column, buckets: int) -> DataFrame:
+    """Replace ``text`` by the mean weight of its features. Unlike a fold over an array, this runs as generated code.
+
+    A row's tokens never leave their task, so its number only has to be unique and not the same after a retry.
+    """
+    weight = (F.get(weights, "unigram") + F.get(weights, "bigram")) / 2
+    carried = [F.first(name).alias(name) for name in rows.drop("text").columns]
+    features = _features(rows.withColumn("row_no", F.monotonically_increasing_id()), buckets)
+    return features.groupBy("row_no").agg(*carried, F.zeroifnull(F.avg(weight)).alias("score"))
 
 
 def _with_repeat_words(split: DataFrame) -> DataFrame:
@@ -142,11 +151,15 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
         at = key.bitwiseAND(_LOW_HALF).cast("int")
         return F.struct(F.concat_ws(" ", *window_at(at)).alias("window"), at.alias("at"))
 
-    last = F.size(words) - _REPEAT_WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-    keys = F.transform(starts, lambda at: F.shiftleft(F.hash(*window_at(at)).cast("long"), 32) + at)
-    suspects = _equal_to_a_neighbour(F.col("keys"), lambda key: F.shiftright(key, 32))
-    repeats = _equal_to_a_neighbour(F.col("suspects"), lambda suspect: suspect["window"])
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), 32) == 0
+
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *window_at(at)[1:]), 32).bitwiseOR(at)
+
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))), key)
+    suspects = F.array_distinct(_twins(F.col("keys"), same_hash))
+    repeats = _twins(F.col("suspects"), lambda one, other: one["window"] == other["window"])
     covered = F.transform(repeats, lambda repeat: F.sequence(repeat["at"], repeat["at"] + (_REPEAT_WINDOW - 1)))
     return (
         split.withColumn("keys", F.sort_array(keys))
@@ -155,8 +168,10 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
     )
 
 
-def _equal_to_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    def has_twin(element: Column, at: Column) -> Column:
-        return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both elements of every pair of neighbours that are alike."""
+
+    def if_alike(one: Column, other: Column) -> Column:
+        return F.when(alike(one, other), F.array(one, other))
 
-    return F.filter(ordered, has_twin)
+    return F.flatten(F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_alike)))
