@@ -15,13 +15,13 @@ def turns_of(spark, turns):
 
 def test_only_maximal_conversations_stay_even_across_parts(spark):
     rng = random.Random(10)
-    logs = {number: [(rng.choice("uua"), rng.choice("xxxy")) for _ in range(rng.randint(1, 7))] for number in range(300)}
+    logs = {n: [(rng.choice("uua"), rng.choice("xxxy")) for _ in range(rng.randint(1, 7))] for n in range(300)}
     turns = [(number, at * (1 + number % 3), *turn) for number, log in logs.items() for at, turn in enumerate(log)]
     rng.shuffle(turns)
     expected = {}
     for number, log in logs.items():
         equal = [other for other in logs if logs[other] == log]
-        if number == equal[0] and not any(len(other) > len(log) and other[: len(log)] == log for other in logs.values()):
+        if number == equal[0] and not any(other[:-1][: len(log)] == log for other in logs.values()):
             expected[number, len(log), len(equal)] = "".join(f"{role}:{text};" for role, text in log)
 
     found = {}
@@ -32,9 +32,9 @@ def test_only_maximal_conversations_stay_even_across_parts(spark):
 
 def test_odd_turns(spark):
     long = "word " * 200_000
-    turns = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None), (1, -1, "system", ""), (None, 0, "u", "x")]
+    turns = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None), (1, -1, "system", "")]
     turns += [(2, 5, "unknown", ""), (3, 0, "ab", "c"), (4, 0, "a", "bc"), (5, 0, "user", long)]
-    turns += [(6, 0, "u", "p"), (6, 0, "u", "q"), (7, 1, "u", "q"), (7, 1, "u", "p")]
+    turns += [(None, 0, "u", "x"), (6, 0, "u", "p"), (6, 0, "u", "q"), (7, 1, "u", "q"), (7, 1, "u", "p")]
     *found, tied = rows(collapse_and_render(turns_of(spark, turns), PLAIN))
     assert found == [
         (1, 0, 3, 1, "unknown:;system:;user:hi;"),

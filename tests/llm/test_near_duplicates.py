@@ -66,13 +66,15 @@ def test_classes_equal_brute_force(spark, similarity, layout):
 
 
 def test_job_equals_brute_force(spark, small_feed):
-    assert rows(group_near_duplicates(spark, small_feed)) == brute_force(stored(small_feed, "documents", "doc_id", "text"))
+    docs = stored(small_feed, "documents", "doc_id", "text")
+    assert rows(group_near_duplicates(spark, small_feed)) == brute_force(docs)
 
 
 def test_threshold_long_texts_and_odd_ids(spark):
     words, long = [f"w{number}" for number in range(14)], prose(random.Random(2), 120_000, vocabulary=10**9)
     docs = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:])), (None, " ".join(words))]
-    docs += [(4, "b"), (4, "b"), (4, "a"), (4, None), (5, "B"), (2**63 - 1, " ".join(long)), (-(2**63), " ".join(long[9000:]))]
+    docs += [(4, "b"), (4, "b"), (4, "a"), (4, None), (5, "B")]
+    docs += [(2**63 - 1, " ".join(long)), (-(2**63), " ".join(long[9000:]))]
     found = rows(similarity_classes(documents(spark, docs)), "doc_id", "component_id")
     assert found == [(-(2**63), -(2**63)), (1, 1), (2, 1), (3, 3), (4, 4), (5, 4), (2**63 - 1, -(2**63))]
 

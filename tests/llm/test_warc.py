@@ -55,7 +55,8 @@ def test_records_are_rebuilt_exactly_from_payloads_stored_once(spark, job_dir):
     assert {row.url for row in parsed} == {URL, "about:blank", f"{URL}a%20b%0D%0AWARC-Type:%20revisit"}
 
     export_warc(records, f"{job_dir}/warc")
-    exported = [x for file in Path(job_dir, "warc").glob("part-*") for x in split_records(gzip.decompress(file.read_bytes()))]
+    files = Path(job_dir, "warc").glob("part-*")
+    exported = list(split_records(b"".join(gzip.decompress(file.read_bytes()) for file in files)))
     assert Counter(record for *_, record in exported) == Counter(row.record for row in records.collect())
     payloads = {fields["WARC-Record-ID"]: payload for fields, payload, _ in exported}
     for fields, payload, _ in exported:
