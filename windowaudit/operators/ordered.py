@@ -126,11 +126,11 @@ def with_even_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], b
     row_count = places.count()
     blocks = min(blocks or _block_count(row_count, rows.sparkSession.sparkContext.defaultParallelism), _MOST_BLOCKS)
     fraction = min(1.0, _SAMPLES_PER_BLOCK * blocks / max(row_count, 1))
-    sample = sorted(places.sample(fraction, seed=0).collect()) if blocks > 1 else []
-    if not sample:
+    if blocks == 1 or not (sample := places.sample(fraction, seed=0).toArrow()).num_rows:
         return rows.withColumn("block", F.lit(0))
 
-    cuts = np.array([sample[number * len(sample) // blocks] for number in range(1, blocks)], dtype=float)
+    in_order = sample.sort_by([(name, "ascending") for name in places.columns])
+    cuts = np.column_stack(in_order.take(np.arange(1, blocks) * len(sample) // blocks).columns).astype(float)
     # Cuts are compared as doubles. Where a double stands for several values, later columns must not divide them.
     for column in range(len(by), cuts.shape[1]):
         cuts[np.abs(cuts[:, column]) >= _EXACT_DOUBLES, column + 1 :] = -np.inf

@@ -52,12 +52,6 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return coerce_events(lines).where(F.col("status") != "invalid").drop("status")
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The dump lines that fail even the lenient rules."""
-    doubtful = lines.where(~is_plain(F.col("line_text"), WIRE_FIELDS))
-    return coerce_events(doubtful).where(F.col("status") == "invalid").select(*lines.columns)
-
-
 def key_by_field(rows: DataFrame, text_col: str, field: str) -> DataFrame:
     """Add ``key``, a top-level JSON field of undeclared type, as a struct that can be grouped by.
 
