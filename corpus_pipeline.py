@@ -31,7 +31,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Encode every row, repeats included, by ascending id into a token store, and tell where each one lies."""
+    """Encode every row, repeats included, by ascending id into a token store, and tell where each one lies.
+
+    A trainer that wants the order of the mix takes it from the stage before, and fetches each document by its place.
+    """
     return jobs.store_and_check(docs, store_dir)
 
 
