@@ -21,10 +21,11 @@ from windowaudit.llm.batches import bounds_of, hash_words, split_words
 
 _WIDTHS = (1, 2, 3)
 _REACH = max(_WIDTHS) - 1
-_STEM_BYTES = 4
+_STEM_BYTES = 6
 _PADDING = 0
 _POSITIONS_AT_ONCE = 2**13
-_PRIOR_DOCUMENTS = 10
+# In the log-count ratios: the most that one text adds to a count, the count put down to chance, and the prior's weight.
+_COUNTED_PER_TEXT, _CHANCE_COUNT, _PRIOR_COUNT = 3, 2, 20
 
 _WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 # Punctuation and spaces beyond ASCII: the Latin-1, general and CJK blocks.
@@ -69,7 +70,7 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: Sequence[pa.Array], labels: np.ndarray, settings: CnnSettings) -> "TextCnn":
-        """Minimise the log loss on ``texts``, given in slices, with Adam for the layers and plain steps for the table."""
+        """Minimise the log loss on ``texts``, given in slices: Adam for the layers, plain steps for the table."""
         examples = []
         for some in texts:
             rows, bounds = table_rows(some, 2**settings.table_bits)
@@ -156,11 +157,12 @@ def table_rows(texts: pa.Array, table_size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _log_count_ratios(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """How much each row raises the odds of label 1. A row's first text of that label is taken as chance."""
+    """How much each row raises the odds of label 1."""
     counts = np.zeros((2, size), np.float32)
     for rows, label in zip(examples, labels):
-        counts[label, rows] += 1
+        distinct, times = np.unique(rows, return_counts=True)
+        counts[label, distinct] += np.minimum(times, _COUNTED_PER_TEXT)
     totals = counts.sum(axis=1, keepdims=True, dtype=np.float64) + 1
-    counts[1] = np.maximum(counts[1] - 1, 0)
-    evidence = np.log1p(counts / (_PRIOR_DOCUMENTS * totals / totals.sum()))
+    counts[1] = np.maximum(counts[1] - _CHANCE_COUNT, 0)
+    evidence = np.log1p(counts / (_PRIOR_COUNT * totals / totals.sum()))
     return np.maximum(evidence[1] - evidence[0], 0)
