@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, stored
 from tests.support import rows
 from windowaudit.llm.jobs import score_toxicity
 from windowaudit.llm.text_cnn import CnnSettings, TextCnn, table_rows
-from windowaudit.llm.toxicity import ToxicitySettings, calibrate, fit_classifier, judge_toxicity
+from windowaudit.llm.toxicity import ToxicitySettings, calibrate, judge_toxicity, training_sample
 
 # Insults made up for the test.
 INSULTS = ["blorgface", "snarfwit", "Ützkopf"]
@@ -55,16 +55,17 @@ def test_no_labels_and_no_documents(spark):
 
 
 @pytest.mark.parametrize("bounds, most", [({"sample_rows": 7}, 7), ({"sample_bytes": 50}, 5)])
-def test_the_sample_keeps_its_bounds(spark, monkeypatch, bounds, most):
-    monkeypatch.setattr(TextCnn, "fit", lambda texts, labels, settings: len(labels))
+def test_the_sample_keeps_its_bounds(spark, bounds, most):
     docs = documents(spark, [(number, f"text {number:05}") for number in range(30)])
-    assert fit_classifier(docs, labels_of(spark, [(n, n % 2) for n in range(99)]), ToxicitySettings(**bounds)) == most
+    labels = labels_of(spark, [(number, number % 2) for number in range(99)])
+    assert training_sample(docs, labels, ToxicitySettings(**bounds)).count() == most
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"high": (0.605, 0.9), "low": (0.02, 0.105), "easy": (0.0, 1.0), None: (0.455, 0.7)}
     labelled = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 20
-    labelled = frame(spark, [*labelled, ("rare", 0.9, 0), ("rare", 0.95, 1)], lang="string", score="double", toxic="int32")
+    labelled += [("rare", 0.9, 0), ("rare", 0.95, 1)]
+    labelled = frame(spark, labelled, lang="string", score="double", toxic="int32")
     assert rows(calibrate(labelled)) == [(None, 0.46), ("easy", 0.3), ("high", 0.61), ("low", 0.1)]
 
 

@@ -9,9 +9,11 @@ threshold rejects. Every row gets its own score, whatever its ``doc_id``. Withou
 table gives an empty result, and other columns are never read.
 """
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ class ToxicitySettings:
 
     Attributes:
         sample_rows: the most labelled documents that the network is fitted on.
-        sample_bytes: the most text that they may hold together. Both bound what reaches Spark's driver process.
+        sample_bytes: the most text that they may hold together. One task holds the sample while it fits the network.
         default_threshold: the threshold of a language with too few labels, and the one that ties lean toward.
         min_examples: labelled documents of each kind that a language needs for a threshold of its own.
         network: the network's shape and training.
@@ -54,7 +56,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """
     toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     labels = materialize(labels.groupBy("doc_id").agg(toxic).dropna())
-    scores = materialize(score_texts(docs, fit_classifier(docs, labels, settings)))
+    model = fit_classifier(training_sample(docs, labels, settings), settings.network)
+    scores = materialize(score_texts(docs, model))
     thresholds = broadcast_if_small(materialize(calibrate(scores.join(labels, "doc_id"), settings)))
     threshold = F.coalesce("threshold", F.lit(settings.default_threshold))
     return scores.join(thresholds, scores["lang"].eqNullSafe(thresholds["lang"]), "left").select(
@@ -67,8 +70,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings =
     return without_ids(docs, judge_toxicity(docs, labels, settings).where("rejected"))
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = DEFAULT_TOXICITY) -> TextCnn:
-    """Fit on the labelled documents whose ids hash lowest, each distinct text once, so that reruns agree."""
+def training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = DEFAULT_TOXICITY) -> DataFrame:
+    """The labelled documents whose ids hash lowest, each distinct text once, so that reruns agree."""
     labelled = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = labelled.orderBy(F.xxhash64("doc_id")).limit(settings.sample_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -76,17 +79,30 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     sizes = sample.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(settings.sample_rows)
     so_far = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
     fitting = so_far.where(F.col("so_far") <= settings.sample_bytes).select("draw")
-    examples = sample.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
-    slices = [batch["text"] for batch in in_slices(examples.to_batches())]
-    return TextCnn.fit(slices, examples["toxic"].to_numpy(), settings.network)
+    return sample.join(F.broadcast(fitting), "draw")
 
 
-def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
+def fit_classifier(sample: DataFrame, settings: CnnSettings) -> bytes:
+    """Fit the network on a ``training_sample``, and return its arrays in NumPy's ``.npz`` format."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices, saved = list(in_slices(batches)), io.BytesIO()
+        labels = np.array([label for batch in slices for label in batch["toxic"].to_pylist()], int)
+        np.savez_compressed(saved, **vars(TextCnn.fit([batch["text"] for batch in slices], labels, settings)))
+        yield pa.record_batch({"model": [saved.getvalue()]})
+
+    # The empty text is always an example of label 0, so the task runs even if nothing is labelled.
+    blank = sample.sparkSession.sql("SELECT 0L AS draw, '' AS text, 0 AS toxic")
+    in_order = sample.unionByName(blank).repartition(1).sortWithinPartitions("draw")
+    return bytes(in_order.mapInArrow(fit, "model binary").collect()[0].model)
+
+
+def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, lang, score``, with no shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = TextCnn(**shared.value)
+        network = TextCnn(**np.load(io.BytesIO(shared.value)))
         for batch in in_slices(batches):
             yield batch.drop_columns("text").append_column("score", pa.array(network.score(batch["text"])))
 
