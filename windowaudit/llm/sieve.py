@@ -78,7 +78,8 @@ class Sieve:
                     held = held.compress(~surplus)
             yield select(held)
 
-        packs = texts.mapInArrow(send, "route long, pack binary")
+        # Which postings are scattered depends on the slices, so a retried task must see its texts in the same order.
+        packs = texts.sortWithinPartitions("doc_id").mapInArrow(send, "route long, pack binary")
         for stride in strides[1:]:
             packs = packs.groupBy("route").applyInArrow(_relay(dtype, stride), packs.schema)
         return packs.groupBy("route").applyInArrow(sift, schema)
