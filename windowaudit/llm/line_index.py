@@ -87,10 +87,10 @@ def plausible_postings(texts: DataFrame, rarity: Rarity, percent: int, sieve: Si
 
     ``texts`` has ``doc_id, text`` and the ``line_numbers`` to leave out. Returns ``word`` and the struct ``posting``.
     """
-    sieve = sieve or sieve_for(texts.sparkSession, rarity.words * (105 - percent) // 100)
+    sieve = sieve or sieve_for(texts.sparkSession, rarity.words * (105 - percent) // 100, _POSTING)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in in_slices(batches, 2**22):
+        for batch in in_slices(batches):
             yield _prefix_postings(batch, rarity.levels, percent)
 
     def select(postings: np.ndarray) -> pa.RecordBatch:

@@ -46,7 +46,7 @@ def similarity_classes(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     members = materialize(_copy_classes(texts, similarity))
     distinct = without_ids(texts, members.where("doc_id != first"))
-    sieve = sieve or sieve_for(docs.sparkSession, members.agg(F.sum("n_shingles")).first()[0] or 0)
+    sieve = sieve or sieve_for(docs.sparkSession, members.agg(F.sum("n_shingles")).first()[0] or 0, SIGNATURE)
 
     buckets = materialize(_buckets(distinct, similarity, sieve))
     sets = materialize(_shingle_sets(with_ids(texts, buckets.select("doc_id").distinct()), similarity))

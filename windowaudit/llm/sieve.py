@@ -27,7 +27,7 @@ from windowaudit.session import shuffle_partitions
 # Every posting starts with these fields. The sieve fills in the last two.
 POSTING_FIELDS = [("key", "<u8"), ("doc_id", "<i8"), ("bucket", "<u4"), ("crowded", "?")]
 
-_BUCKET_POSTINGS = 2**19
+_BUCKET_BYTES = 10 * 2**20
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,9 @@ class Sieve:
         return postings
 
 
-def sieve_for(spark: SparkSession, postings: int) -> Sieve:
+def sieve_for(spark: SparkSession, postings: int, dtype: np.dtype) -> Sieve:
     """A sieve whose buckets fit a task, given about how many postings there will be."""
-    return Sieve(max(shuffle_partitions(spark), -(-postings // _BUCKET_POSTINGS)))
+    return Sieve(max(shuffle_partitions(spark), -(-postings * dtype.itemsize // _BUCKET_BYTES)))
 
 
 def _mark_crowds(ordered: np.ndarray, least: int) -> np.ndarray:
@@ -122,7 +122,7 @@ def _relay(dtype: np.dtype, stride: int) -> Callable:
 
 
 def _packed(postings: np.ndarray, stride: int, sender: int) -> pa.RecordBatch:
-    """One pack per ``stride`` buckets. Senders take turns among as many routes, so a route carries one bucket's worth."""
+    """One pack per ``stride`` buckets. Senders take turns among as many routes, so each carries one bucket's worth."""
     targets = postings["bucket"] // stride
     order = np.argsort(targets.astype(np.uint16), kind="stable")
     targets, postings = targets[order], postings.take(order)
@@ -135,14 +135,14 @@ def _packed(postings: np.ndarray, stride: int, sender: int) -> pa.RecordBatch:
 
 def _unpacked(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """The postings in the packs, at most about two buckets' worth at a time."""
-    decompressor, parts, count = zstandard.ZstdDecompressor(), [], 0
+    decompressor, parts, size = zstandard.ZstdDecompressor(), [], 0
     for batch in batches:
         for pack in batch["pack"].to_pylist():
             planes = np.frombuffer(decompressor.decompress(pack), np.uint8).reshape(dtype.itemsize, -1)
             parts.append(from_planes(planes, dtype, planes.shape[1]).view(np.uint8))
-            count += planes.shape[1]
-            if count >= 2 * _BUCKET_POSTINGS:
+            size += planes.size
+            if size >= 2 * _BUCKET_BYTES:
                 yield np.concatenate(parts).view(dtype)
-                parts, count = [], 0
+                parts, size = [], 0
     if parts:
         yield np.concatenate(parts).view(dtype)
