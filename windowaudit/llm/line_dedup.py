@@ -5,7 +5,7 @@ given Jaccard similarity with that of *any* earlier line, removed or not. The jo
 candidates, and they are verified on the words themselves.
 
 One earlier match is enough, so the work is done in three sweeps and a large group never forms all its pairs: literal
-copies are grouped; then each line tries the first line that looks like it; and only the lines still standing are
+copies are grouped; then each line tries the first lines that look like it; and only the lines still standing are
 joined with all their earlier candidates.
 
 Odd input: a null text stays null, and lines without words always stay. Words are runs of characters other than ASCII
@@ -17,7 +17,15 @@ columns are never read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowaudit.llm.line_index import count_words, passes_filters, plausible_postings, words_to_share
+from windowaudit.llm.line_index import (
+    count_words,
+    passes_filters,
+    passes_wide_filter,
+    plausible_postings,
+    sketch_distance,
+    with_wide_sketch,
+    words_to_share,
+)
 from windowaudit.llm.rows import WORD, join_groups, look_up, matches_of, one_row_per_id, repeated_groups
 from windowaudit.llm.sieve import Sieve
 from windowaudit.operators.joins import BROADCAST_ROWS
@@ -40,10 +48,10 @@ def remove_repeated_lines(
     copies = materialize(_literal_copies(texts))
     rarity = count_words(texts, rarity_slots)
     postings = materialize(plausible_postings(_with_line_numbers(texts, copies, "left"), rarity, percent, sieve))
-    sets = materialize(_word_sets(texts, postings.select(_line_of("posting").alias("line"))))
+    sets = materialize(with_wide_sketch(_word_sets(texts, postings.select(_line_of("posting").alias("line")))))
 
     early = materialize(_verified(_first_lookalikes(postings, percent), sets, percent))
-    late = _verified(_all_candidates(postings, early, percent), sets, percent)
+    late = _verified(_all_candidates(postings, sets, early, percent), sets, percent)
 
     removed = F.coalesce("line_numbers", F.array().cast("array<int>"))
     split = _with_line_numbers(texts, copies.union(early).union(late), "left").withColumn("lines", _lines())
@@ -85,31 +93,41 @@ def _with_line_numbers(texts: DataFrame, lines: DataFrame, how: str) -> DataFram
 
 
 def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line, words``: the distinct words of the given lines, joined by spaces."""
+    """``line, text``: the distinct words of the given lines, joined by spaces."""
     split = _with_line_numbers(texts, lines, "inner").withColumn("lines", _lines())
     words = F.array_distinct(matches_of(WORD, F.col("lines")[F.col("line_no")]))
     return split.withColumn("line_no", F.explode("line_numbers")).select(
-        F.struct("doc_id", "line_no").alias("line"), F.array_join(words, " ").alias("words")
+        F.struct("doc_id", "line_no").alias("line"), F.array_join(words, " ").alias("text")
     )
 
 
 def _first_lookalikes(postings: DataFrame, percent: int) -> DataFrame:
-    """At most one candidate per line: the first line of its size with one of its words at the same position."""
-    alike = postings.select(F.xxhash64("word", "posting.size", "posting.position").alias("shape"), "posting")
+    """At most two candidates per line: of those that first posted one of its words, the closest and the earliest.
+
+    A word's first line overall and its first line of the same size both take part.
+    """
+    shapes = F.array(F.xxhash64("word"), F.xxhash64("word", "posting.size"))
+    alike = postings.select(F.explode(shapes).alias("shape"), "posting")
     pairs = join_groups(alike, repeated_groups(alike, ["shape"], F.min("posting").alias("first")), ["shape"])
+    first = _line_of("first")
+    closest = F.min(F.struct(sketch_distance(F.col("posting"), F.col("first")), first.alias("line")))["line"]
     return (
         pairs.where(_is_candidate("posting", "first", percent))
         .groupBy(_line_of("posting").alias("line"))
-        .agg(F.min(_line_of("first")).alias("earlier"))
+        .agg(F.array_distinct(F.array(closest, F.min(first))).alias("tried"))
+        .select("line", F.explode("tried").alias("earlier"))
     )
 
 
-def _all_candidates(postings: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+def _all_candidates(postings: DataFrame, sets: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+    widened = F.col("posting").withField("wide", F.col("wide")).alias("posting")
+    postings = postings.join(sets, _line_of("posting") == F.col("line")).select("word", widened)
     standing = postings.join(settled, _line_of("posting") == F.col("line"), "left_anti")
-    needed = words_to_share(F.col("posting"), F.col("other"))
+    one, other = F.col("posting"), F.col("other")
+    needed = words_to_share(one, other)
     return (
         standing.join(postings.toDF("word", "other"), "word")
-        .where(_is_candidate("posting", "other", percent))
+        .where(_is_candidate("posting", "other", percent) & passes_wide_filter(one, other, percent))
         .groupBy(_line_of("posting").alias("line"), _line_of("other").alias("earlier"), needed.alias("needed"))
         .count()
         .where("count >= needed")
@@ -123,7 +141,8 @@ def _is_candidate(later: str, earlier: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``line`` of each pair that really matches its ``earlier`` line."""
+    sets = sets.select("line", "text")
     both = look_up(materialize(pairs), sets.toDF("earlier", "theirs"), ["earlier"], spread_by="line").join(sets, "line")
-    ours, theirs = F.split("words", " "), F.split("theirs", " ")
+    ours, theirs = F.split("text", " "), F.split("theirs", " ")
     common, total = F.size(F.array_intersect(ours, theirs)).cast("long"), F.size(ours).cast("long") + F.size(theirs)
     return both.where((100 + percent) * common >= percent * total).select("line")

@@ -9,7 +9,7 @@ word are then a candidate only if they pass three more filters, none of which ca
 - bitmap: the lines' 128-bit parity sketches differ in no more bits than the lines may differ in words.
 
 The sketch tells little about long lines. These post a slightly longer prefix, and must share that many more words of
-it (Wang, Li and Feng, 2012).
+it (Wang, Li and Feng, 2012). The few lines that survive all this get a second, much wider sketch.
 """
 
 from collections.abc import Iterable, Iterator
@@ -43,6 +43,7 @@ _COLUMNS = ("doc_id", "line_no", "size", "position", *_SKETCH)
 _SCHEMA = "word long, doc_id long, line_no int, size int, position int, sketch_low long, sketch_high long"
 
 _WORDS_PER_EXTRA = 64
+_WIDE_LANES = 8
 _SEGMENTS = 64
 _COUNT = np.dtype("<i8")
 
@@ -105,9 +106,32 @@ def passes_filters(one: Column, other: Column, percent: int) -> Column:
     """The length, positional and bitmap filters on two postings of one word."""
     total = one["size"].cast("long") + other["size"]
     rooms = [posting["size"] - F.greatest(posting["position"] - _extra(posting), F.lit(0)) for posting in (one, other)]
-    differing = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _SKETCH)
     reachable = (100 + percent) * F.least(*rooms) >= percent * total
-    return reachable & ((100 + percent) * differing <= (100 - percent) * total)
+    return reachable & ((100 + percent) * sketch_distance(one, other) <= (100 - percent) * total)
+
+
+def sketch_distance(one: Column, other: Column) -> Column:
+    """A lower bound on the number of words that only one of two lines has."""
+    return sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _SKETCH)
+
+
+def with_wide_sketch(lines: DataFrame) -> DataFrame:
+    """Add ``wide``, a 512-bit parity sketch of the words in ``text``, which must be distinct."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            words = split_words(batch["text"])
+            lanes = np.column_stack(_parities(hash_words(words), words.bounds, _WIDE_LANES))
+            bounds = np.arange(len(lanes) + 1, dtype=np.int32) * _WIDE_LANES
+            yield batch.append_column("wide", pa.ListArray.from_arrays(bounds, lanes.reshape(-1)))
+
+    return lines.mapInArrow(sketch, f"{lines.schema.toDDL()}, wide array<long>")
+
+
+def passes_wide_filter(one: Column, other: Column, percent: int) -> Column:
+    """The bitmap filter on two postings that have been given their lines' ``wide`` sketches."""
+    differing = sum(F.bit_count(one["wide"][lane].bitwiseXOR(other["wide"][lane])) for lane in range(_WIDE_LANES))
+    return (100 + percent) * differing <= (100 - percent) * (one["size"].cast("long") + other["size"])
 
 
 def words_to_share(one: Column, other: Column) -> Column:
@@ -144,13 +168,21 @@ def _prefix_postings(batch: pa.RecordBatch, levels: np.ndarray, percent: int) ->
     postings["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), line_counts)[line]
     postings["line_no"] = ranks_within(line_counts)[line]
     postings["size"], postings["position"] = sizes[line], position
-    for half, name in enumerate(_SKETCH):
-        parity = np.zeros(len(tokens) + 1, np.uint64)
-        np.bitwise_xor.accumulate((tokens >> 6 & 1 ^ half) << (tokens & 63), out=parity[1:])
-        postings[name] = (parity[bounds[:-1]] ^ parity[bounds[1:]]).view(np.int64)[line]
+    for name, parity in zip(_SKETCH, _parities(tokens, bounds, len(_SKETCH))):
+        postings[name] = parity[line]
     return postings
 
 
+def _parities(tokens: np.ndarray, bounds: np.ndarray, lanes: int) -> list[np.ndarray]:
+    """Per set, a sketch in ``lanes`` 64-bit numbers, of which each token flips one bit. ``lanes`` is a power of two."""
+    lane_of, bit = (tokens >> 6 & lanes - 1).astype(np.uint8), 1 << (tokens & 63)
+    running, sketches = np.zeros(len(tokens) + 1, np.uint64), []
+    for lane in range(lanes):
+        np.bitwise_xor.accumulate(bit * (lane_of == lane), out=running[1:])
+        sketches.append((running[bounds[:-1]] ^ running[bounds[1:]]).view(np.int64))
+    return sketches
+
+
 def _with_partner(postings: np.ndarray, percent: int) -> np.ndarray:
     """The places of the uncrowded postings that pass ``passes_filters`` with another.
 
