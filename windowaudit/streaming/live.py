@@ -12,7 +12,7 @@ Nothing is ever rewritten, and all that a batch hands on is the watermark and wh
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from windowaudit.operators.parse import parse_events
 from windowaudit.operators.windows import KEY_WINDOW, bad_keys
 from windowaudit.rules import DEFAULT_RULES, AuditRules
 from windowaudit.sources.batch_tables import BatchLog
-from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob
+from windowaudit.streaming.job import DEFAULT_OPTIONS, RunOptions, StreamJob, cached
 from windowaudit.streaming.meter import metered
 
 POLL_MS = 8_000
@@ -103,15 +103,15 @@ class _LiveAudit:
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self._position_after(batch_id - 1)
         self.outputs["quarantine"].write(batch.where("error IS NOT NULL"), batch_id)
-        polls = storage.checkpoint(self._polls(batch, before))
-        watermarks = broadcast_if_small(polls.select("poll_ms", "watermark_ms"))
-        events = batch.where("error IS NULL").join(watermarks, "poll_ms")
-        is_late = self._is_closed(F.col("watermark_ms"))
-        self.outputs["late"].write(events.where(is_late), batch_id)
-        counts = events.where(~is_late).groupBy(*KEY_WINDOW, "poll_ms").agg(F.count("*").alias("event_count"))
-        counts = self.outputs["counts"].write(counts, batch_id)
-
-        after = self._advance(before, polls, batch_id)
+        with cached(self._polls(batch, before)) as polls:
+            after = self._advance(before, polls, batch_id)
+            watermarks = broadcast_if_small(polls.select("poll_ms", "watermark_ms"))
+            events = batch.where("error IS NULL").join(watermarks, "poll_ms")
+            is_late = F.col("window_start_ms") <= F.col("watermark_ms") - self._rules.window_ms
+            self.outputs["late"].write(events.where(is_late), batch_id)
+            counts = events.where(~is_late).groupBy(*KEY_WINDOW, "poll_ms").agg(F.count("*").alias("event_count"))
+            counts = self.outputs["counts"].write(counts, batch_id)
+
         were_open = self._open_counts(before).union(counts)
         if fails(self._mode):
             touched = were_open.join(counts, KEY_WINDOW, "left_semi")
@@ -161,9 +161,6 @@ class _LiveAudit:
         last_poll_ms = last_poll_ms if before.last_poll_ms is None else max(last_poll_ms, before.last_poll_ms)
         return _Position(settled_ms, newest_ms, last_poll_ms, still_open)
 
-    def _is_closed(self, watermark: Column) -> Column:
-        return F.col("window_start_ms") <= watermark - self._rules.window_ms
-
     def _first_open_ms(self, position: _Position) -> int:
         return (position.settled_ms - self._rules.delay_ms) // self._rules.window_ms * self._rules.window_ms
 
