@@ -6,9 +6,9 @@ records are rebuilt the headers travel to the payloads, and payload bytes are no
 on the way in, against a second checksum, and on the way out, against the stored bytes.
 
 Odd input: null html is an empty payload. A null or empty url is ``about:blank``, and white space or control
-characters in a url are percent-encoded. Every row gets a record, repeated rows too. A null
-``page_id`` sorts last, and rows that tie for the smallest id are all responses. An empty table gives an empty
-archive, and other columns are never read.
+characters in a url are percent-encoded. Every row gets a record, repeated rows too. A null ``page_id`` sorts last,
+and rows that tie for the smallest id are all responses. An empty table gives an empty archive, and other columns
+are never read.
 """
 
 import uuid
