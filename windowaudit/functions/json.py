@@ -27,8 +27,9 @@ _MARK = "s"
 _SEAL = "#seal"
 _ANY_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _SOUND_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_LONG_NAME = rf'(?={_ANY_CONTENT}"[ \t\r\n]*+:){_SOUND_CHARACTER}{{4096,}}+(?=")'
-_STRING = rf'(?s)"(?:{_LONG_NAME})?+({_ANY_CONTENT}"?)'
+_VALUE = rf'({_ANY_CONTENT}"?+)(?![ \t\r\n]*+:)'
+_LONG_NAME = rf'{_SOUND_CHARACTER}{{4096,}}+(")'
+_STRING = rf'(?s)"(?:{_VALUE}|{_LONG_NAME}|({_ANY_CONTENT}"))'
 
 _UNLIMITED = str(2**31 - 1)
 _STANDARD_JSON = {
@@ -105,7 +106,7 @@ def _parse_sealed(text: Column, names: Sequence[str]) -> Column:
     """Parse the text as the first item of an array. The seal comes back second only if it was exactly one value."""
     item = StructType([StructField(_MARK + name, StringType()) for name in names]).add(_SEAL, StringType())
     schema = StructType([StructField("items", ArrayType(item)), StructField("malformed", StringType())])
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1$2$3')
     return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_SEAL}":"set"}}]}}')), schema, _STANDARD_JSON)
 
 
