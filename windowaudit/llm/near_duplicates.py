@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets are one class, and only its first member goes on.
 2. Signatures are sieved, and documents that hold one in common form a *bucket*.
-3. Each candidate is compared with one *pivot*, the most typical member of its largest bucket. That settles a group of
-   near copies, however large, with one comparison per member.
+3. Each candidate points to the most typical member of its largest bucket, follows such pointers to a *pivot*, and is
+   compared with it. That settles a group of near copies, however large, with one comparison per member.
 4. Whatever shares a bucket without having linked to one pivot is compared in bounded blocks, each of which returns a
    spanning forest. So no link is lost and no pair is listed.
 
@@ -31,6 +31,7 @@ DEFAULT_SIMILARITY = Similarity()
 # A document weighs at least this many shingles in a block, which bounds the block's number of documents.
 _LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 2048
+_POINTER_DOUBLINGS = 2
 
 
 def similarity_classes(
@@ -146,6 +147,9 @@ def _compare_with_pivots(buckets: DataFrame, sets: DataFrame, similarity: Simila
     """``doc_id, size, pivot, linked`` for every candidate."""
     homes = buckets.groupBy("doc_id").agg(F.max(F.struct("members", "pivot"))["pivot"]["doc_id"].alias("pivot"))
     homes = materialize(homes)
+    for _ in range(_POINTER_DOUBLINGS):
+        onward = look_up(homes, homes.toDF("pivot", "onward"), ["pivot"], spread_by="doc_id")
+        homes = materialize(onward.select("doc_id", F.col("onward").alias("pivot")))
     pairs = look_up(homes, sets.toDF("pivot", "theirs"), ["pivot"], spread_by="doc_id").join(sets, "doc_id")
     size, other_size, common = (
         F.size(shingles).cast("long") for shingles in ("shingles", "theirs", F.array_intersect("shingles", "theirs"))
@@ -181,7 +185,8 @@ def _compare_blocks(
     )
     needed = tasks.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     loaded = needed.join(blocks, "block").select("left", "right", "doc_id").join(sets, "doc_id")
-    return loaded.groupBy("left", "right").applyInArrow(lambda both: _spanning_forest(both, similarity), "a long, b long")
+    by_task = loaded.groupBy("left", "right")
+    return by_task.applyInArrow(lambda both: _spanning_forest(both, similarity), "a long, b long").distinct()
 
 
 def _spanning_forest(sets: pa.Table, similarity: Similarity) -> pa.Table:
@@ -190,12 +195,12 @@ def _spanning_forest(sets: pa.Table, similarity: Similarity) -> pa.Table:
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
     similar = similarity.holds(_overlaps(shingles.flatten().to_numpy(), sizes), sizes[:, None], sizes)
     roots = np.full(len(sizes), -1)
-    for root in range(len(sizes)):
+    for root in np.argsort(doc_ids):
         frontier = [root] if roots[root] < 0 else []
         while len(frontier):
             roots[frontier] = root
             frontier = np.flatnonzero(similar[frontier].any(axis=0) & (roots < 0))
-    return pa.table({"a": doc_ids, "b": doc_ids[roots]})
+    return pa.table({"a": doc_ids, "b": doc_ids[roots]}).filter(doc_ids != doc_ids[roots])
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
