@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from windowaudit import storage
 from windowaudit.llm.batches import in_slices
 from windowaudit.llm.rows import join_groups, text_or_empty, with_ids
-from windowaudit.llm.tokenizer import ID, Encoder, TokenizerFile
+from windowaudit.llm.tokenizer import ID, TokenizerFile, shared_encoder
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -42,12 +42,11 @@ def count_tokens(
     keyed = storage.materialize(contents.select("doc_id", n_bytes, digest))
     distinct = keyed.groupBy("digest").agg(F.count("*").alias("members"), F.min("doc_id").alias("doc_id"))
     looked_up = storage.materialize(distinct.join(_stored_counts(spark, folder), "digest", "left"))
+    encoder = shared_encoder(spark, tokenizer)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in in_slices(batches):
-            encoder = encoder or Encoder(tokenizer)
-            n_tokens = pc.divide(pc.binary_length(encoder.encode(batch["text"])), ID.itemsize)
+            n_tokens = pc.divide(pc.binary_length(encoder().encode(batch["text"])), ID.itemsize)
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": n_tokens})
 
     misses = looked_up.where("n_tokens IS NULL")

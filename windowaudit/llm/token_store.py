@@ -20,7 +20,7 @@ of their texts, and null ids come first. An empty table gives an empty store, an
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
@@ -37,7 +37,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from windowaudit import storage
 from windowaudit.llm.batches import bounds_of, buffers_of, in_slices, spans_of
 from windowaudit.llm.planes import from_planes, to_planes
-from windowaudit.llm.tokenizer import ID, Encoder, TokenizerFile
+from windowaudit.llm.tokenizer import ID, Encoder, TokenizerFile, shared_encoder
 from windowaudit.session import shuffle_partitions
 
 _INDEX = pa.schema(
@@ -82,14 +82,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: TokenizerFile, layo
     spark = docs.sparkSession
     if storage.exists(spark, f"{path}/index"):
         raise FileExistsError(f"{path} already holds a token store")
-    folder = _shard_folder(spark, path)
+    folder, encoder = _shard_folder(spark, path), shared_encoder(spark, tokenizer)
     in_order = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(layout.shards or shuffle_partitions(spark), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
     chunks = storage.materialize(
-        in_order.mapInArrow(lambda batches: _write_shard(batches, folder, tokenizer, layout), from_arrow_schema(_INDEX))
+        in_order.mapInArrow(lambda batches: _write_shard(batches, folder, encoder, layout), from_arrow_schema(_INDEX))
     )
     # This window sees one row per shard.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -145,7 +145,7 @@ def _shard_folder(spark: SparkSession, path: str) -> str:
 
 
 def _write_shard(
-    batches: Iterable[pa.RecordBatch], folder: str, tokenizer: TokenizerFile, layout: Layout
+    batches: Iterable[pa.RecordBatch], folder: str, encoder: Callable[[], Encoder], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     slices = in_slices(batches)
     if (first := next(slices, None)) is None:
@@ -156,7 +156,7 @@ def _write_shard(
     file_system.create_dir(root)
     compressor, start = zstandard.ZstdCompressor(level=layout.level), 0
     with file_system.open_output_stream(f"{root}/{name}") as file:
-        for ids, doc_ids, lengths in _blocks(chain([first], slices), Encoder(tokenizer), layout):
+        for ids, doc_ids, lengths in _blocks(chain([first], slices), encoder(), layout):
             frames = [compressor.compress(plane) for plane in to_planes(ids, layout.bit_planes)]
             row = [shard, name, start, len(ids), zlib.crc32(ids), file.tell(), [*map(len, frames)], doc_ids, lengths]
             file.write(b"".join(frames))

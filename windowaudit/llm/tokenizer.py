@@ -3,12 +3,15 @@
 import hashlib
 import json
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from pyspark.sql import SparkSession
 
 from windowaudit.llm.batches import bounds_of, buffers_of, spans_of
 
@@ -22,21 +25,27 @@ _BYTES_PER_ENTRY = 200
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a tokenizer's JSON file. It travels with the tasks, so executors need no copy of the file.
+    """The content of a tokenizer's JSON file. It is broadcast, so executors need no copy of the file.
 
     Attributes:
         definition: the file's text.
-        by_words: whether the tokenizer provably encodes a text as the concatenation of its words' encodings.
+        token_sizes: the bytes of text that each id stands for, packed as ids are, if the tokenizer provably encodes a
+            text as the concatenation of its words' encodings. Otherwise empty.
     """
 
     definition: str
-    by_words: bool
+    token_sizes: bytes
 
     @classmethod
     def read(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "TokenizerFile":
         """Read a local file. ``folder`` defaults to the environment variable ``TOKENIZER_DIR``."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        return cls(definition, _encodes_by_words(json.loads(definition)))
+        parsed = json.loads(definition)
+        return cls(definition, _token_sizes(parsed) if _encodes_by_words(parsed) else b"")
+
+    @property
+    def by_words(self) -> bool:
+        return bool(self.token_sizes)
 
     @property
     def version(self) -> str:
@@ -55,7 +64,7 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = file.by_words
+        self._by_words, self._token_sizes = file.by_words, np.frombuffer(file.token_sizes, ID)
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
@@ -72,22 +81,51 @@ class Encoder:
         return spans_of(ids, piece_bounds[np.searchsorted(cuts, bounds)])
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = [piece for piece in pieces if piece not in self._memo]
+        # The words that took longest to turn up are the rarest, so a full memo forgets the latest first.
+        while self._memo_bytes > _MEMO_BYTES:
+            self._memo_bytes -= 2 * len(self._memo.popitem()[1]) + _BYTES_PER_ENTRY
+        encoded = list(map(self._memo.get, pieces))
+        unknown = [at for at, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(unknown), _PIECES_PER_CALL):
             some = unknown[first : first + _PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID).tobytes()
-            ends = (ID.itemsize * bounds_of(np.bincount(encoding.word_ids, minlength=len(some)))).tolist()
-            self._memo.update(zip(some, [ids[start:end] for start, end in zip(ends, ends[1:])]))
-            self._memo_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(some)
-        return [self._memo[piece] for piece in pieces]
+            self._learn([pieces[at] for at in some])
+            for at in some:
+                encoded[at] = self._memo[pieces[at]]
+        return encoded
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Pieces that would be cut apart again are encoded as one text, which is cheaper than many small ones."""
+        chained, apart = [], []
+        for piece in pieces:
+            (chained if piece[0] in " \n" and not piece[-1].isspace() else apart).append(piece)
+        encodings = self._tokenizer.encode_batch_fast(["".join(chained), *apart], add_special_tokens=False)
+        ids, pieces = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID), chained + apart
+        piece_ends = bounds_of([len(piece.encode()) for piece in pieces])
+        packed = ids.tobytes()
+        ends = (ID.itemsize * bounds_of(self._token_sizes[ids]).searchsorted(piece_ends)).tolist()
+        self._memo.update(zip(pieces, [packed[start:end] for start, end in zip(ends, ends[1:])]))
+        self._memo_bytes += 2 * len(packed) + _BYTES_PER_ENTRY * len(pieces)
+
+
+def shared_encoder(spark: SparkSession, file: TokenizerFile) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder.
+
+    The encoder is kept with the worker's copy of the broadcast file. So its memo serves all tasks of a stage that the
+    worker runs, and is freed when the worker moves on. A new worker just starts with an empty memo.
+    """
+    shared = spark.sparkContext.broadcast({"file": astuple(file)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(TokenizerFile(*shared.value["file"]))
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _encodes_by_words(definition: dict) -> bool:
-    """True of a byte-level pre-tokenizer with its built-in pattern, unless something may act across a cut."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """True of plain byte-level BPE with its built-in pattern, unless something may act across a cut."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     spans_a_cut = any(
         token["lstrip"]
         or token["rstrip"]
@@ -98,11 +136,20 @@ def _encodes_by_words(definition: dict) -> bool:
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
-        and not spans_a_cut
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_a_cut)
     )
 
 
+def _token_sizes(definition: dict) -> bytes:
+    """A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens") or ()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], ID).tobytes()
+
+
 def _blank_endings() -> np.ndarray:
     """For each pair of bytes, whether a white space character can end in it."""
     blank = np.zeros((256, 256), bool)
