@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from windowaudit.operators.joins import broadcast_if_small
+from windowaudit.operators.joins import is_small
 from windowaudit.session import shuffle_partitions
 from windowaudit.storage import materialize
 
@@ -23,6 +24,11 @@ def matches_of(pattern: str, text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def bit_of(number: Column) -> Column:
+    """A 64-bit word with just the bit that the lowest six bits of ``number`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``. Null equals null."""
     return _filter_by_id(docs, unwanted, "left_anti")
@@ -75,5 +81,22 @@ def repeated_groups(rows: DataFrame, by: Sequence[str], *summaries: Column) -> D
 
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_small(materialize(listed.select("doc_id")))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+    """The texts are shuffled only if the ids are too many to broadcast both as a list and as a bitmap."""
+    ids = materialize(listed.select("doc_id"))
+    same_id = docs["doc_id"].eqNullSafe(ids["doc_id"])
+    if is_small(ids):
+        return docs.join(F.broadcast(ids), same_id, how)
+    if all(isinstance(side.schema["doc_id"].dataType, IntegralType) for side in (docs, ids)):
+        word, bit = _place_in_bitmap(ids["doc_id"])
+        bitmap = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+        if is_small(bitmap):
+            word, bit = _place_in_bitmap(docs["doc_id"])
+            is_set = word.eqNullSafe(bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+            return docs.join(F.broadcast(bitmap), is_set, how)
+    return docs.join(ids, same_id, how)
+
+
+def _place_in_bitmap(doc_id: Column) -> tuple[Column, Column]:
+    """The word that an id shares with its 63 neighbours, and its bit there. A null id has a word of its own."""
+    number = doc_id.cast("long")
+    return F.shiftright(number, 6), bit_of(F.zeroifnull(number))
