@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, stored, with_clashes
 from tests.support import rows
-from windowaudit.llm.decontamination import find_leaks, flag_contaminated
+from windowaudit.llm.decontamination import LeakRules, find_leaks, flag_contaminated
 from windowaudit.llm.jobs import flag_benchmark_leaks
 from windowaudit.operators import joins
 
@@ -56,6 +56,19 @@ def test_a_leak_tells_where_it_is_and_what_changed(spark):
     assert rows(found) == [(7, 1, 2, 24, 23, 4, passage)]
 
 
+@pytest.mark.parametrize("filter_words", [1, 64], ids=["saturated", "selective"])
+def test_the_filter_of_a_large_benchmark_changes_no_leak(spark, monkeypatch, filter_words):
+    rng = random.Random(3)
+    items = [(number, " ".join(prose(rng, 25))) for number in range(20)]
+    leaked = {number: 0 if number % 3 == 0 else number % 20 for number in range(60) if number % 3 < 2}
+    texts = {number: " ".join(prose(rng, 40)) for number in range(60)}
+    texts |= {number: f"{texts[number]} {items[item][1]}" for number, item in leaked.items()}
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    rules = LeakRules(filter_words=filter_words)
+    found = find_leaks(documents(spark, list(texts.items())), benchmark_of(spark, items), rules)
+    assert rows(found) == [(number, item, 40, 64, 25, 0, items[item][1]) for number, item in leaked.items()]
+
+
 def test_empty_tables(spark):
     assert rows(flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     assert rows(flag_contaminated(documents(spark, [(1, ITEM)]), benchmark_of(spark, []))) == [(1, False, 0, 0, 0)]

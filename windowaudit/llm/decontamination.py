@@ -11,17 +11,19 @@ share an ``item_id`` are matched separately. An empty benchmark flags nothing, a
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.llm.rows import matches_of, text_or_empty, without_ids
-from windowaudit.operators.joins import broadcast_if_small
+from windowaudit.llm.rows import bit_of, look_up, matches_of, text_or_empty, without_ids
+from windowaudit.operators.joins import is_small
 from windowaudit.storage import materialize
 
 # A word, a number with its separators, or a currency or percent sign.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%](?:(?<=[0-9].)|(?=[0-9]))"
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
+_BITS_PER_WINDOW = 4
 
 # Units of length, mass, volume, time, money and share. The spelled-out ones also count with a plural s.
 _UNIT_SIGNS = "mm cm m km ft feet inches mph mg g kg lb lbs oz ml sec min hr hrs usd eur $ € £ ¥ % percent"
@@ -42,12 +44,15 @@ class LeakRules:
         window_words: tokens of a window that must not be slots, so that lists of names or figures match nothing.
         min_tokens: tokens that an alignment must cover, unless it covers all that the item has.
         units: lower-case tokens that are units.
+        filter_words: 64-bit words in the Bloom filter that is broadcast in place of a large benchmark. It never
+            changes a result; with one word per five benchmark windows, about 1% of clean windows are shuffled.
     """
 
     window: int = 6
     window_words: int = 2
     min_tokens: int = 13
     units: tuple[str, ...] = UNITS
+    filter_words: int = 2**20
 
 
 DEFAULT_LEAK_RULES = LeakRules()
@@ -57,12 +62,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     """One row per place where an item of ``benchmark`` (``item_id, text``) occurs in ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, item_id, first_token, last_token, matched_tokens, changed_slots, passage``. Token positions
-    count from 0 in the document, and ``passage`` is the document's matched tokens. While the benchmark's windows
-    are few enough to broadcast, only the hits are shuffled.
+    count from 0 in the document, and ``passage`` is the document's matched tokens.
     """
-    item_windows = broadcast_if_small(materialize(_item_windows(benchmark, rules)))
+    item_windows = materialize(_item_windows(benchmark, rules))
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    hits = _windows(texts, rules).drop("template").join(item_windows, "window")
+    hits = _hits(_windows(texts, rules).drop("template"), item_windows, rules.filter_words)
 
     def aligned_token(step: Column) -> Column:
         return F.struct(
@@ -114,6 +118,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without_ids(docs, find_leaks(docs, benchmark, rules))
 
 
+def _hits(windows: DataFrame, item_windows: DataFrame, filter_words: int) -> DataFrame:
+    """Join the corpus's windows to the benchmark's, without shuffling the many that match nothing.
+
+    A benchmark too large to broadcast is reduced to a Bloom filter of fixed size, which has all bits of a window in
+    one word. The windows that pass it take a salted join, because one leaked passage may be in any number of texts.
+    """
+    if is_small(item_windows):
+        return windows.join(F.broadcast(item_windows), "window")
+    word = F.pmod(F.shiftright("window", 6 * _BITS_PER_WINDOW), filter_words)
+    bits = [bit_of(F.shiftright("window", 6 * number)) for number in range(_BITS_PER_WINDOW)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    known = item_windows.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = windows.withColumn("word", word).join(F.broadcast(known), "word")
+    passed = probed.where(F.col("bits").bitwiseAND(mask) == mask).select(windows.columns)
+    return look_up(materialize(passed), item_windows, ["window"], spread_by="doc_id")
+
+
 def _windows(texts: DataFrame, rules: LeakRules) -> DataFrame:
     """Replace ``text`` by its windows: the position ``at``, the hash ``window`` of ``template``, and ``tokens``."""
     names = texts.drop("text").columns
