@@ -19,6 +19,11 @@ def benchmark_of(spark, items):
     return with_clashes(frame(spark, items, item_id="int64", text="string"))
 
 
+def leaks_of(spark, texts, items, *columns):
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark_of(spark, list(enumerate(items))))
+    return rows(found, "doc_id", "item_id", *columns)
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
 def test_reparameterised_questions_are_caught_and_lookalikes_are_not(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
@@ -31,6 +36,7 @@ def test_reparameterised_questions_are_caught_and_lookalikes_are_not(spark, monk
         ITEM[:70],
         " ".join(prose(random.Random(8), 50_000)) + " " + ITEM,
         f"tell me {SHORT_ITEM} thanks",
+        "too short",
     ]
     clean = [
         QUESTION.format("Chen", "5", "miles", "Dara", "70", "Emre", "5", "miles"),
@@ -39,7 +45,6 @@ def test_reparameterised_questions_are_caught_and_lookalikes_are_not(spark, monk
         QUESTION.format("Chen", "5", "miles", "Dara", "70", "Chen", "5", "kg"),
         ITEM[:45],
         "Ann Bo Cy Di Ed Flo Gus Hal Ida Jo Kim Lu Max Ned 1 2 3 4 5 6 7 8 9 10 11 12 13 14",
-        "too short",
         *ODD_TEXTS,
     ]
     items = [(1, ITEM), (1, ITEM), (None, SHORT_ITEM), (2, None), (3, ""), (4, "too short"), (5, "9 8 7 6 5 4 3 2 1")]
@@ -69,6 +74,27 @@ def test_the_filter_of_a_large_benchmark_changes_no_leak(spark, monkeypatch, fil
     assert rows(found) == [(number, item, 40, 64, 25, 0, items[item][1]) for number, item in leaked.items()]
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
+def test_short_unspaced_and_slot_heavy_items_are_found_verbatim(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    # Questions made up for the test, with their numbers of tokens.
+    items = {
+        "Which President succeeded Abraham Lincoln? Andrew Johnson, Ulysses Grant, James Buchanan, "
+        "Rutherford Hayes or James Garfield?": 16,
+        "Who directed The Empire Strikes Back?": 6,
+        "Who wrote Pride and Prejudice?": 5,
+        "小明有五个苹果，吃了两个，还剩几个？": 15,
+        "แมวกินอะไร": 9,
+        "9 8 7 6 5 4 3 2 1": 9,
+        "Photosynthesis?": 1,
+    }
+    copies = [*items, *(f"Quiz: {item} Thanks" for item in items)]
+    clean = ["Who wrote Crime and Punishment?", "Who wrote Pride", "1 2 3 4 5 6 7 8 9", "9 8 7 6 5 4", "小明有五个苹果"]
+    expected = [(number, *item) for number, item in enumerate([*enumerate(items.values())] * 2)]
+    texts = [*copies, "请问小明有五个苹果，吃了两个，还剩几个呢", *clean]
+    assert leaks_of(spark, texts, items, "matched_tokens") == [*expected, (len(copies), 3, 15)]
+
+
 def test_empty_tables(spark):
     assert rows(flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     assert rows(flag_contaminated(documents(spark, [(1, ITEM)]), benchmark_of(spark, []))) == [(1, False, 0, 0, 0)]

@@ -5,9 +5,12 @@ placeholder, a *slot*. Windows of template tokens are hash-joined, and the hits
 document form an alignment. An alignment is a leak if it is long enough and its slots are consistent: a value that
 the item repeats is repeated in the document, and two of the item's names never become one.
 
-Odd input: null and empty texts match nothing. An item with fewer tokens than a window, or made of slots alone, says
-too little to be recognised. Rows that share a ``doc_id``, null included, share one verdict; different items that
-share an ``item_id`` are matched separately. An empty benchmark flags nothing, and other columns are never read.
+A window that is nearly all slots, and an item shorter than a window, say too little as templates. They are joined on
+their lower-case tokens, so a verbatim copy of an item is always found, even if the item is one common word.
+
+Odd input: null texts, and texts without a letter or a digit 0-9, have no tokens and match nothing. Rows that share a
+``doc_id``, null included, share one verdict; different items that share an ``item_id`` are matched separately. An
+empty benchmark flags nothing, and other columns are never read.
 """
 
 from dataclasses import dataclass
@@ -20,8 +23,16 @@ from windowaudit.llm.rows import bit_of, look_up, matches_of, text_or_empty, wit
 from windowaudit.operators.joins import is_small
 from windowaudit.storage import materialize
 
-# A word, a number with its separators, or a currency or percent sign.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%](?:(?<=[0-9].)|(?=[0-9]))"
+# Scripts without spaces between words: those of South-East Asia, then those of China and Japan.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1B7F}\x{A980}-\x{AADF}"
+    r"\x{2E80}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+# A word, a letter of an unspaced script, a number with its separators, or a currency or percent sign.
+_TOKEN = (
+    rf"[a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*+"
+    r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%](?:(?<=[0-9].)|(?=[0-9]))"
+)
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _BITS_PER_WINDOW = 4
 
@@ -40,8 +51,8 @@ class LeakRules:
     """What counts as a leak.
 
     Attributes:
-        window: template tokens per joined window. A leak also has at least this many tokens unchanged.
-        window_words: tokens of a window that must not be slots, so that lists of names or figures match nothing.
+        window: template tokens per joined window. A leak also has this many tokens unchanged, or all of a shorter item.
+        window_words: tokens of a window that must not be slots. A list of names or figures matches only itself.
         min_tokens: tokens that an alignment must cover, unless it covers all that the item has.
         units: lower-case tokens that are units.
         filter_words: 64-bit words in the Bloom filter that is broadcast in place of a large benchmark. It never
@@ -66,25 +77,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     """
     item_windows = materialize(_item_windows(benchmark, rules))
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    hits = _hits(_windows(texts, rules).drop("template"), item_windows, rules.filter_words)
+    widths = sorted(width for (width,) in item_windows.select("item_width").distinct().collect())
+    windows = _windows(_spelled(texts, rules.units), ["cased", "tokens"], F.lit(widths).cast("array<int>"), rules)
+    hits = _hits(windows.select("doc_id", "version", "window", "at", "tokens"), item_windows, rules.filter_words)
 
     def aligned_token(step: Column) -> Column:
         return F.struct(
             (F.col("at") + step).alias("at"),
-            F.col("template")[step].alias("kind"),
-            F.lower(F.col("item_tokens")[step]).alias("theirs"),
-            F.lower(F.col("tokens")[step]).alias("ours"),
+            F.col("kinds")[step].alias("kind"),
+            F.col("item_tokens")[step].alias("theirs"),
+            F.col("tokens")[step].alias("ours"),
         )
 
     # An alignment has at most one hit per window of its item.
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(rules.window - 1)), aligned_token)
+    pairs = F.transform(F.sequence(F.lit(0), F.col("item_width") - 1), aligned_token)
     alignments = hits.groupBy("doc_id", "version", "item_id", "item_version", F.col("at") - F.col("item_at")).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(pairs)))).alias("pairs"), F.min("needed").alias("needed")
     )
 
     matched = F.size("pairs")
     changed = F.size(F.filter("pairs", lambda pair: pair["theirs"] != pair["ours"]))
-    long_enough = (matched >= F.col("needed")) & (matched - changed >= rules.window)
+    long_enough = (matched >= F.col("needed")) & (matched - changed >= F.least("needed", F.lit(rules.window)))
     return alignments.where(long_enough & _slots_are_consistent(F.col("pairs"))).select(
         "doc_id",
         "item_id",
@@ -135,51 +148,68 @@ def _hits(windows: DataFrame, item_windows: DataFrame, filter_words: int) -> Dat
     return look_up(materialize(passed), item_windows, ["window"], spread_by="doc_id")
 
 
-def _windows(texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Replace ``text`` by its windows: the position ``at``, the hash ``window`` of ``template``, and ``tokens``."""
-    names = texts.drop("text").columns
-    tokenised = texts.select(*names, matches_of(_TOKEN, text_or_empty()).alias("tokens"))
-    last = F.size("template") - rules.window
-    at = F.col("at")
+def _spelled(texts: DataFrame, units: tuple[str, ...]) -> DataFrame:
+    """Replace ``text`` by its lower-case ``tokens`` and two templates: ``cased`` has name slots, ``folded`` has none.
+
+    A word in mixed case is a name even at the start of a sentence, where questions often put their subject.
+    """
+
+    def folded(token: Column) -> Column:
+        return F.when(token.isin(*units), _UNIT).when(token < ":", _NUMBER).otherwise(token)
+
+    def cased(written: Column, at: Column) -> Column:
+        plain = F.col("folded")[at]
+        is_name = (written != F.col("tokens")[at]) & (plain != _UNIT) & (written != F.upper(written))
+        return F.when(is_name, _NAME).otherwise(plain)
+
     return (
-        tokenised.withColumn("template", F.transform("tokens", lambda token: _template_token(token, rules.units)))
-        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select(
-            *names,
-            "at",
-            F.xxhash64(*[F.col("template")[at + step] for step in range(rules.window)]).alias("window"),
-            *[F.slice(name, at + 1, rules.window).alias(name) for name in ("template", "tokens")],
-        )
+        texts.withColumn("written", matches_of(_TOKEN, text_or_empty()))
+        .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+        .withColumn("folded", F.transform("tokens", folded))
+        .withColumn("cased", F.transform("written", cased))
+        .drop("text", "written")
     )
 
 
-def _template_token(token: Column, units: tuple[str, ...]) -> Column:
-    """A word in mixed case is a name even at the start of a sentence, where questions often put their subject."""
-    folded = F.lower(token)
-    plain = F.when(token.isin(*units), _UNIT).when(token < ":", _NUMBER).otherwise(token)
-    cased = F.when(folded.isin(*units), _UNIT).when(F.upper(token) == token, folded).otherwise(_NAME)
-    return F.when(folded == token, plain).otherwise(cased)
+def _windows(spelled: DataFrame, spellings: list[str], widths: Column, rules: LeakRules) -> DataFrame:
+    """A row per window of each spelling and width: its position ``at``, its hash ``window``, and its ``tokens``."""
+    template, at, width = F.col("template"), F.col("at"), F.col("width")
+    last = F.size(template) - width
+    return (
+        spelled.withColumn("template", F.explode(F.array_distinct(F.array(*spellings))))
+        .withColumn("width", F.explode(widths))
+        .withColumn("at", F.explode(F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))))
+        .withColumns(
+            {
+                "window": F.xxhash64(*[F.when(step < width, template[at + step]) for step in range(rules.window)]),
+                "length": F.size("tokens"),
+                **{name: F.slice(name, at + 1, width) for name in ("template", "cased", "tokens")},
+            }
+        )
+    )
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The items' telling windows. Items are also indexed in lower case, to match copies whose case was flattened."""
-    spellings = benchmark.select(
-        "item_id", F.xxhash64("text").alias("version"), F.explode(F.array("text", F.lower("text"))).alias("text")
-    ).distinct()
+    """The items' windows, with and without name slots. Those that tell too little are hashed by their tokens."""
+    items = _spelled(benchmark.select("item_id", F.xxhash64("text").alias("version"), "text").distinct(), rules.units)
+    width = F.least(F.size("template"), F.lit(rules.window))
     words = F.size(F.filter("template", lambda kind: ~kind.isin(_NUMBER, _NAME, _UNIT)))
-    item = Window.partitionBy("item_id", "version")
-    newly_covered = F.least(F.col("at") - F.lag("at").over(item.orderBy("at")), F.lit(rules.window))
+    telling = F.col("telling")
+    alike = Window.partitionBy("item_id", "version", telling)
+    newly_covered = F.least(F.col("at") - F.lag("at").over(alike.orderBy("at")), F.lit(rules.window))
+    coverable = F.when(telling, F.sum("newly_covered").over(alike)).otherwise(F.col("length"))
     return (
-        _windows(spellings, rules)
-        .where(words >= rules.window_words)
+        _windows(items, ["cased", "folded"], F.array(width), rules)
+        .withColumn("telling", (words >= rules.window_words) & (F.col("length") >= rules.window))
         .withColumn("newly_covered", newly_covered)
         .select(
-            "window",
+            F.when(telling, F.col("window")).otherwise(F.xxhash64("tokens")).alias("window"),
             "item_id",
-            "template",
-            *[F.col(name).alias(f"item_{name}") for name in ("version", "at", "tokens")],
-            F.least(F.sum("newly_covered").over(item), F.lit(rules.min_tokens)).alias("needed"),
+            F.col("cased").alias("kinds"),
+            *[F.col(name).alias(f"item_{name}") for name in ("version", "at", "width", "tokens")],
+            F.least(coverable, F.lit(rules.min_tokens)).alias("needed"),
         )
+        .distinct()
     )
 
 
