@@ -95,6 +95,16 @@ def test_short_unspaced_and_slot_heavy_items_are_found_verbatim(spark, monkeypat
     assert leaks_of(spark, texts, items, "matched_tokens") == [*expected, (len(copies), 3, 15)]
 
 
+def test_copies_that_add_capitals_are_found(spark):
+    # Questions made up for the test.
+    war = "When did the United States enter the Second World War after the attack on Pearl Harbor?"
+    texts = [war, SHORT_ITEM.capitalize(), ITEM.title(), ITEM.replace("12", "40").title()]
+    texts += [ITEM.replace("12", "40", 1).title(), ITEM[:45].title()]
+    found = leaks_of(spark, texts, [war.lower(), SHORT_ITEM, ITEM], "matched_tokens", "changed_slots")
+    assert found == [(0, 0, 16, 0), (1, 1, 7, 0), (2, 2, 23, 0), (3, 2, 23, 2)]
+    assert leaks_of(spark, ["WIE HEISST DIESE STRASSE?"], ["Wie heißt diese Straße?"]) == [(0, 0)]
+
+
 def test_empty_tables(spark):
     assert rows(flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     assert rows(flag_contaminated(documents(spark, [(1, ITEM)]), benchmark_of(spark, []))) == [(1, False, 0, 0, 0)]

@@ -5,8 +5,11 @@ placeholder, a *slot*. Windows of template tokens are hash-joined, and the hits
 document form an alignment. An alignment is a leak if it is long enough and its slots are consistent: a value that
 the item repeats is repeated in the document, and two of the item's names never become one.
 
+Capitals are what marks a name, so both sides also get a template without name slots. Through it a copy is found
+whatever capitals it adds or drops.
+
 A window that is nearly all slots, and an item shorter than a window, say too little as templates. They are joined on
-their lower-case tokens, so a verbatim copy of an item is always found, even if the item is one common word.
+their case-folded tokens, so a verbatim copy of an item is always found, even if the item is one common word.
 
 Odd input: null texts, and texts without a letter or a digit 0-9, have no tokens and match nothing. Rows that share a
 ``doc_id``, null included, share one verdict; different items that share an ``item_id`` are matched separately. An
@@ -78,7 +81,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     item_windows = materialize(_item_windows(benchmark, rules))
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     widths = sorted(width for (width,) in item_windows.select("item_width").distinct().collect())
-    windows = _windows(_spelled(texts, rules.units), ["cased", "tokens"], F.lit(widths).cast("array<int>"), rules)
+    spellings = ["cased", "folded", "tokens"]
+    windows = _windows(_spelled(texts, rules.units), spellings, F.lit(widths).cast("array<int>"), rules)
     hits = _hits(windows.select("doc_id", "version", "window", "at", "tokens"), item_windows, rules.filter_words)
 
     def aligned_token(step: Column) -> Column:
@@ -149,9 +153,10 @@ def _hits(windows: DataFrame, item_windows: DataFrame, filter_words: int) -> Dat
 
 
 def _spelled(texts: DataFrame, units: tuple[str, ...]) -> DataFrame:
-    """Replace ``text`` by its lower-case ``tokens`` and two templates: ``cased`` has name slots, ``folded`` has none.
+    """Replace ``text`` by its case-folded ``tokens`` and two templates: ``cased`` has name slots, ``folded`` has none.
 
     A word in mixed case is a name even at the start of a sentence, where questions often put their subject.
+    Folding goes through upper case, which makes ß and SS alike. In a single pass, Spark would optimise that away.
     """
 
     def folded(token: Column) -> Column:
@@ -159,12 +164,12 @@ def _spelled(texts: DataFrame, units: tuple[str, ...]) -> DataFrame:
 
     def cased(written: Column, at: Column) -> Column:
         plain = F.col("folded")[at]
-        is_name = (written != F.col("tokens")[at]) & (plain != _UNIT) & (written != F.upper(written))
-        return F.when(is_name, _NAME).otherwise(plain)
+        mixed_case = (written != F.col("tokens")[at]) & (written != F.lower(written)) & (written != F.upper(written))
+        return F.when(mixed_case & (plain != _UNIT), _NAME).otherwise(plain)
 
     return (
         texts.withColumn("written", matches_of(_TOKEN, text_or_empty()))
-        .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+        .withColumn("tokens", F.transform(F.transform("written", F.upper), F.lower))
         .withColumn("folded", F.transform("tokens", folded))
         .withColumn("cased", F.transform("written", cased))
         .drop("text", "written")
