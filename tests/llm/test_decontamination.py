@@ -105,6 +105,39 @@ def test_copies_that_add_capitals_are_found(spark):
     assert leaks_of(spark, ["WIE HEISST DIESE STRASSE?"], ["Wie heißt diese Straße?"]) == [(0, 0)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
+def test_values_may_change_their_number_of_tokens(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    longer = QUESTION.format("Mary Ann", "1/2", "km", "Jean Luc Roy", "4 5/6", "Mary Ann", "1/2", "km")
+    leaks = {ITEM.replace("Alma", "Mary Ann"): 25, ITEM.replace("12", "1/2"): 25, longer: 31, ITEM: 23}
+    clean = [
+        QUESTION.format("Eva Lu", "7/8", "km", "Bo Li", "3", "Emre", "7/8", "km"),
+        QUESTION.format("Eva Lu", "7/8", "km", "Bo Li", "3", "Eva Lu", "9", "km"),
+    ]
+    expected = [(number, item, tokens) for number, tokens in enumerate(leaks.values()) for item in (0, 1)]
+    assert leaks_of(spark, [*leaks, *clean], [ITEM, longer], "matched_tokens") == expected
+    one_person = ITEM.replace("Alma", "Mary Ann").replace("Boris", "Mary Ann")
+    assert leaks_of(spark, ["Question: " + ITEM.replace("Alma", "Chen"), one_person], [ITEM]) == [(0, 0)]
+
+
+def test_pieces_at_nearby_offsets_add_up(spark):
+    words = prose(random.Random(5), 20)
+    head, tail = words[:10], words[10:]
+    texts = [[*head, "so", *tail], head + tail[1:], head + ["so"] * 19 + tail, words * 2]
+    texts += [head + ["so"] * 200 + tail, head * 2]
+    found = leaks_of(spark, map(" ".join, texts), [" ".join(words)], "first_token", "matched_tokens")
+    assert found == [(0, 0, 0, 20), (1, 0, 0, 19), (2, 0, 0, 20), (3, 0, 0, 20), (3, 0, 20, 20)]
+
+
+def test_a_phrase_that_an_item_repeats_neither_hides_nor_fakes_a_leak(spark):
+    # A question made up for the test.
+    phrase = "{} has {} red apples in a bag"
+    opening = phrase.format("Alma", 3) + " that was bought at the market"
+    item = f"{opening} and {phrase.format('Boris', 5)} so who has more"
+    texts = [item, item.replace("Alma", "Mary Ann"), opening, phrase.format("Alma", 3)]
+    assert leaks_of(spark, texts, [item], "matched_tokens") == [(0, 0, 27), (1, 0, 28), (2, 0, 14)]
+
+
 def test_empty_tables(spark):
     assert rows(flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     assert rows(flag_contaminated(documents(spark, [(1, ITEM)]), benchmark_of(spark, []))) == [(1, False, 0, 0, 0)]

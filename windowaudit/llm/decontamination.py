@@ -1,9 +1,11 @@
 """Find benchmark items in documents, even where their numbers, names and units were changed.
 
 Both sides are reduced to *templates*: case and punctuation go, and every number, name and unit becomes a typed
-placeholder, a *slot*. Windows of template tokens are hash-joined, and the hits that put an item at one offset of a
-document form an alignment. An alignment is a leak if it is long enough and its slots are consistent: a value that
-the item repeats is repeated in the document, and two of the item's names never become one.
+placeholder, a *slot*. Windows of template tokens are hash-joined, both token by token and with each run of names or
+of numbers as one slot. Hits whose offsets in a document differ by less than the item's length form an alignment, so
+inserted and deleted words do not split a copy. An alignment is a leak if it is long enough and its slots are
+consistent: a value that the item repeats is repeated in the document, at least in one of its tokens, and two of the
+item's names never become one. Where the whole is no leak, the hits at one exact offset can still be one.
 
 Capitals are what marks a name, so both sides also get a template without name slots. Through it a copy is found
 whatever capitals it adds or drops.
@@ -38,6 +40,7 @@ _TOKEN = (
 )
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _BITS_PER_WINDOW = 4
+_TEXT_AND_ITEM = ["doc_id", "version", "item_id", "item_version"]
 
 # Units of length, mass, volume, time, money and share. The spelled-out ones also count with a plural s.
 _UNIT_SIGNS = "mm cm m km ft feet inches mph mg g kg lb lbs oz ml sec min hr hrs usd eur $ € £ ¥ % percent"
@@ -83,33 +86,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     widths = sorted(width for (width,) in item_windows.select("item_width").distinct().collect())
     spellings = ["cased", "folded", "tokens"]
     windows = _windows(_spelled(texts, rules.units), spellings, F.lit(widths).cast("array<int>"), rules)
-    hits = _hits(windows.select("doc_id", "version", "window", "at", "tokens"), item_windows, rules.filter_words)
-
-    def aligned_token(step: Column) -> Column:
-        return F.struct(
-            (F.col("at") + step).alias("at"),
-            F.col("kinds")[step].alias("kind"),
-            F.col("item_tokens")[step].alias("theirs"),
-            F.col("tokens")[step].alias("ours"),
-        )
-
-    # An alignment has at most one hit per window of its item.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("item_width") - 1), aligned_token)
-    alignments = hits.groupBy("doc_id", "version", "item_id", "item_version", F.col("at") - F.col("item_at")).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(pairs)))).alias("pairs"), F.min("needed").alias("needed")
-    )
+    hits = _hits(windows.select("doc_id", "version", "window", "bounds", "tokens"), item_windows, rules.filter_words)
 
-    matched = F.size("pairs")
-    changed = F.size(F.filter("pairs", lambda pair: pair["theirs"] != pair["ours"]))
-    long_enough = (matched >= F.col("needed")) & (matched - changed >= F.least("needed", F.lit(rules.window)))
-    return alignments.where(long_enough & _slots_are_consistent(F.col("pairs"))).select(
-        "doc_id",
-        "item_id",
-        F.array_min("pairs.at").alias("first_token"),
-        F.array_max("pairs.at").alias("last_token"),
-        matched.alias("matched_tokens"),
-        changed.alias("changed_slots"),
-        F.array_join("pairs.ours", " ").alias("passage"),
+    # Both sides must be long enough, or a phrase that the item repeats would count twice.
+    matched = F.size("places")
+    long_enough = F.least("covered", matched + F.col("absorbed")) >= F.col("needed")
+    recognisable = F.col("unchanged") >= F.least("item_length", F.lit(rules.window))
+    is_whole = F.col("offset").isNull()
+    return (
+        _alignments(_pairs(_chained(hits.distinct())))
+        .where(long_enough & recognisable & _slots_are_consistent(F.col("slots")))
+        .withColumn("whole_leaks", F.max(is_whole).over(Window.partitionBy(*_TEXT_AND_ITEM, "chain")))
+        .where(is_whole | ~F.col("whole_leaks"))
+        .select(
+            "doc_id",
+            "item_id",
+            F.array_min("places.at").alias("first_token"),
+            F.array_max("places.at").alias("last_token"),
+            matched.alias("matched_tokens"),
+            (F.col("covered") - F.col("unchanged")).cast("int").alias("changed_slots"),
+            F.array_join("places.token", " ").alias("passage"),
+        )
     )
 
 
@@ -177,18 +174,34 @@ def _spelled(texts: DataFrame, units: tuple[str, ...]) -> DataFrame:
 
 
 def _windows(spelled: DataFrame, spellings: list[str], widths: Column, rules: LeakRules) -> DataFrame:
-    """A row per window of each spelling and width: its position ``at``, its hash ``window``, and its ``tokens``."""
-    template, at, width = F.col("template"), F.col("at"), F.col("width")
-    last = F.size(template) - width
+    """A row per window of each spelling and width: its position ``at``, its hash ``window``, and its ``tokens``.
+
+    A text is stepped through once by tokens and once by runs. ``bounds`` has the start of each step, then the end.
+    """
+    template, bounds, first, width = map(F.col, ("template", "bounds", "first", "width"))
+
+    def is_bound(at: Column) -> Column:
+        kind = F.get(template, at)
+        return ~(kind.isin(_NAME, _NUMBER) & (kind == F.get(template, at - 1))).eqNullSafe(True)
+
+    positions = F.sequence(F.lit(0), F.size(template))
+    last = F.size(bounds) - 1 - width
+    at, span = bounds[first], bounds[first + width] - bounds[first]
+    steps = [F.when(step < width, template[bounds[first + step]]) for step in range(rules.window)]
+    by_tokens = F.size(bounds) > F.size(template)
     return (
         spelled.withColumn("template", F.explode(F.array_distinct(F.array(*spellings))))
+        .withColumn("bounds", F.explode(F.array_distinct(F.array(positions, F.filter(positions, is_bound)))))
         .withColumn("width", F.explode(widths))
-        .withColumn("at", F.explode(F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))))
+        .withColumn("first", F.explode(F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))))
+        .where(by_tokens | (span > width))
         .withColumns(
             {
-                "window": F.xxhash64(*[F.when(step < width, template[at + step]) for step in range(rules.window)]),
+                "at": at,
+                "window": F.xxhash64(*steps),
                 "length": F.size("tokens"),
-                **{name: F.slice(name, at + 1, width) for name in ("template", "cased", "tokens")},
+                "bounds": F.slice(bounds, first + 1, width + 1),
+                **{name: F.slice(name, at + 1, span) for name in ("template", "cased", "tokens")},
             }
         )
     )
@@ -197,34 +210,126 @@ def _windows(spelled: DataFrame, spellings: list[str], widths: Column, rules: Le
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The items' windows, with and without name slots. Those that tell too little are hashed by their tokens."""
     items = _spelled(benchmark.select("item_id", F.xxhash64("text").alias("version"), "text").distinct(), rules.units)
-    width = F.least(F.size("template"), F.lit(rules.window))
+    width = F.least(F.size("bounds") - 1, F.lit(rules.window))
     words = F.size(F.filter("template", lambda kind: ~kind.isin(_NUMBER, _NAME, _UNIT)))
-    telling = F.col("telling")
-    alike = Window.partitionBy("item_id", "version", telling)
+    telling, by_tokens = F.col("telling"), F.size("tokens") == F.col("width")
+    alike = Window.partitionBy("item_id", "version", telling & by_tokens)
     newly_covered = F.least(F.col("at") - F.lag("at").over(alike.orderBy("at")), F.lit(rules.window))
-    coverable = F.when(telling, F.sum("newly_covered").over(alike)).otherwise(F.col("length"))
+    coverable = F.when(telling & by_tokens, F.sum("newly_covered").over(alike)).otherwise(F.col("length"))
     return (
         _windows(items, ["cased", "folded"], F.array(width), rules)
         .withColumn("telling", (words >= rules.window_words) & (F.col("length") >= rules.window))
+        .where(telling | by_tokens)
         .withColumn("newly_covered", newly_covered)
         .select(
             F.when(telling, F.col("window")).otherwise(F.xxhash64("tokens")).alias("window"),
             "item_id",
             F.col("cased").alias("kinds"),
-            *[F.col(name).alias(f"item_{name}") for name in ("version", "at", "width", "tokens")],
+            *[F.col(name).alias(f"item_{name}") for name in ("version", "length", "width", "bounds", "tokens")],
             F.least(coverable, F.lit(rules.min_tokens)).alias("needed"),
         )
         .distinct()
     )
 
 
-def _slots_are_consistent(pairs: Column) -> Column:
-    def is_function(kinds: list[str], argument: str, value: str) -> Column:
-        slots = F.filter(pairs, lambda pair: pair["kind"].isin(kinds))
+def _chained(hits: DataFrame) -> DataFrame:
+    """Give hits at nearby offsets one ``chain`` number.
+
+    Every hit counts for its whole chain, with a null ``offset``. One without runs also counts for its own offset.
+    """
+    start, end = (F.element_at("bounds", side) - F.element_at("item_bounds", side) for side in (1, -1))
+    by_offset = Window.partitionBy(*_TEXT_AND_ITEM).orderBy("start")
+    reached = F.max(F.greatest(start, end)).over(by_offset.rowsBetween(Window.unboundedPreceding, -1))
+    has_runs = F.greatest(F.size("tokens"), F.size("item_tokens")) > F.col("item_width")
+    whole = F.lit(None).cast("int")
+    return (
+        hits.withColumn("start", start)
+        .withColumn("is_far", start - reached >= F.col("item_length"))
+        .withColumn("chain", F.count_if("is_far").over(by_offset))
+        .withColumn("offset", F.explode(F.when(has_runs, F.array(whole)).otherwise(F.array(whole, start))))
+    )
+
+
+def _pairs(hits: DataFrame) -> DataFrame:
+    """The distinct steps of the hits: the item's tokens ``theirs`` at ``item_at`` stand against ``ours`` at ``at``."""
+    step = F.col("step")
+
+    def at_step(values: str, bounds: Column) -> Column:
+        return F.slice(values, bounds[step] - bounds[0] + 1, bounds[step + 1] - bounds[step])
+
+    bounds, item_bounds = F.col("bounds"), F.col("item_bounds")
+    return (
+        hits.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("item_width") - 1)))
+        .groupBy(
+            *_TEXT_AND_ITEM,
+            "item_length",
+            "chain",
+            "offset",
+            bounds[step].alias("at"),
+            item_bounds[step].alias("item_at"),
+            at_step("kinds", item_bounds)[0].alias("kind"),
+            at_step("item_tokens", item_bounds).alias("theirs"),
+            at_step("tokens", bounds).alias("ours"),
+        )
+        .agg(F.min("needed").alias("needed"))
+    )
+
+
+def _alignments(pairs: DataFrame) -> DataFrame:
+    """Per chain and offset: counts of the item's tokens, the ``places`` that they have in the document, and ``slots``.
+
+    Runs of one length are paired token by token. Otherwise a token stands against itself if it is still there, and
+    else against all that is new in the run. ``absorbed`` counts the tokens by which the item's runs have shrunk.
+    """
+    token, theirs, ours, places = map(F.col, ("token", "theirs", "ours", "places"))
+    run = F.transform(ours, lambda value, step: F.struct((F.col("at") + step).alias("at"), value.alias("token")))
+    same_length = F.size(theirs) == F.size(ours)
+    against = (
+        F.when(same_length, F.slice(run, F.col("step") + 1, 1))
+        .when(F.array_contains(ours, token), F.filter(run, lambda place: place["token"] == token))
+        .otherwise(F.filter(run, lambda place: ~F.array_contains(theirs, place["token"])))
+    )
+
+    def union(arrays: Column) -> Column:
+        # On structs, array_distinct compares all pairs; sorted neighbours are enough.
+        def firsts(ordered: Column) -> Column:
+            return F.filter(ordered, lambda value, at: ~value.eqNullSafe(F.get(ordered, at - 1)))
+
+        return F.transform(F.array(F.sort_array(F.flatten(F.collect_set(arrays)))), firsts)[0]
+
+    alignment = [*_TEXT_AND_ITEM, "item_length", "chain", "offset"]
+    item_tokens = (
+        pairs.select("*", F.posexplode(theirs).alias("step", "token"))
+        .groupBy(*alignment, F.col("item_at") + F.col("step"), "kind", "token")
+        .agg(
+            union(against).alias("places"),
+            union(F.when(~same_length, theirs)).alias("partners"),
+            F.max(F.col("step") >= F.size(ours)).alias("absorbed"),
+            F.min("needed").alias("needed"),
+        )
+        .withColumn("ours", places["token"])
+        .withColumn("unchanged", F.array_contains(ours, token))
+        .withColumn("in_one_place", F.array_max(places["at"]) - F.array_min(places["at"]) < F.size(places))
+    )
+    slot = F.struct("kind", "token", "ours", "partners", "unchanged", "in_one_place")
+    return item_tokens.groupBy(*alignment).agg(
+        F.count("*").alias("covered"),
+        *[F.count_if(name).alias(name) for name in ("unchanged", "absorbed")],
+        F.min("needed").alias("needed"),
+        union(places).alias("places"),
+        F.collect_set(F.when(F.col("kind").isin(_NUMBER, _NAME, _UNIT) & (F.size(ours) > 0), slot)).alias("slots"),
+    )
+
 
-        def distinct(*fields: str) -> Column:
-            return F.size(F.array_distinct(F.transform(slots, lambda slot: F.array(*map(slot.getField, fields)))))
+def _slots_are_consistent(slots: Column) -> Column:
+    """The parts of one name may become one word, and a name that fits several places proves nothing."""
 
-        return distinct("kind", argument) == distinct("kind", argument, value)
+    def clash(one: Column, other: Column) -> Column:
+        same_value = (one["kind"] == other["kind"]) & (one["token"] == other["token"])
+        merged = (one["ours"] == other["ours"]) & ~(one["unchanged"] & other["unchanged"])
+        for this, that in ((one, other), (other, one)):
+            merged &= (this["kind"] == _NAME) & this["in_one_place"]
+            merged &= ~F.array_contains(this["partners"], that["token"])
+        return F.when(same_value, ~F.arrays_overlap(one["ours"], other["ours"])).otherwise(merged)
 
-    return is_function([_NUMBER, _NAME, _UNIT], "theirs", "ours") & is_function([_NAME], "ours", "theirs")
+    return ~F.exists(slots, lambda one: F.exists(slots, lambda other: clash(one, other)))
