@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.feeds import arrivals_of, write_feed
 from tests.support import rows
 from windowaudit import AuditRules
 from windowaudit.cli import main
@@ -11,6 +12,7 @@ from windowaudit.plans.profiles import generate_events, run_audit
 from windowaudit.settings import Settings, SettingsError, load_settings, parse_settings, save_settings
 from windowaudit.sources.generator import Pace
 from windowaudit.sources.topics import BrokerTopic
+from windowaudit.streaming import job as stream_job
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -50,6 +52,17 @@ def test_a_generator_count_of_its_own_is_honoured(spark, tmp_path):
     assert rows(report, "event_count", "keys_over", "passed") == [(30, 5, False)]
 
 
+@pytest.mark.parametrize("keys, partitions", [(19, 2), (50, 6)])
+def test_a_long_backlog_gets_a_multiple_of_the_parallelism(spark, tmp_path, monkeypatch, keys, partitions):
+    monkeypatch.setattr(stream_job, "_BACKLOG_ROWS_PER_PARTITION", 10, raising=False)
+    feed = write_feed(tmp_path, event_arrivals=arrivals_of([*((key, 0) for key in range(keys)), (0, 120_000)]))
+    settings = tmp_path / "settings"
+    settings.write_text("in_place\nproducers: 1\nevents_per_key: 1\nslice_ms: 60000\nparallelism: 2\n")
+    job = run_audit(spark, str(settings), feed)
+    assert {state.numShufflePartitions for state in job.queries["report"].lastProgress.stateOperators} == {partitions}
+    assert rows(job.read("report"), "window_start_ms", "key_count", "keys_under", "keys_over") == [(0, keys, 0, 0)]
+
+
 @pytest.mark.parametrize("example", sorted(EXAMPLES.iterdir()), ids=lambda path: path.name)
 def test_the_examples_are_valid(example):
     settings = parse_settings(example.read_text())

@@ -44,7 +44,8 @@ def run_audit(
 
     With ``data_dir``, the input is its arrival log if ``in_place`` is present and its stored topic otherwise, and the
     roster gives the number of keys. Without it, the input is the generator or the configured topic, and ``num_keys``
-    is needed. A new ``job_dir`` replays the input from its start.
+    is needed. A new ``job_dir`` replays the input from its start. A stored input that is too long for ``parallelism``
+    state partitions gets a multiple of them.
 
     Raises:
         SettingsError: before any event is read, if a needed setting is absent or invalid.
@@ -59,7 +60,9 @@ def run_audit(
 
     in_place = settings.in_place is not None
     if data_dir:
-        rows = stream_table(spark, data_dir, "event_arrivals" if in_place else "topic_messages")
+        table = "event_arrivals" if in_place else "topic_messages"
+        rows = stream_table(spark, data_dir, table)
+        options = options.split_for(spark, read_table(spark, data_dir, table).count())
     elif in_place:
         rows = generator.generate_event_stream(keys, settings.in_place_shape(), pace, job_dir)
         options = options.for_pace(pace)

@@ -26,6 +26,7 @@ _ON_DISK_DEFAULTS = {
 }
 _POLL_SECONDS = 1
 _SHARDS_PER_PARTITION = 8
+_BACKLOG_ROWS_PER_PARTITION = 2**22
 
 # A query copies the settings of its session when it starts, so a job applies its own for just that moment.
 _one_start_at_a_time = threading.Lock()
@@ -55,6 +56,15 @@ class RunOptions:
         with _one_start_at_a_time:
             return self.parallelism or shuffle_partitions(spark)
 
+    def split_for(self, spark: SparkSession, backlog_rows: int) -> "RunOptions":
+        """These options with each state partition split as often as it takes to bound its share of a backlog.
+
+        A backlog is one batch, so a task counts all key-windows of its partition at once, closed or not.
+        """
+        partitions = self.partitions(spark)
+        splits = -(-backlog_rows // (partitions * _BACKLOG_ROWS_PER_PARTITION))
+        return replace(self, parallelism=partitions * max(splits, 1))
+
     def for_pace(self, pace: Pace) -> "RunOptions":
         """These options for a generated stream, which has no backlog to work off unless it has a last slice."""
         return replace(self, trigger_ms=self.trigger_ms or 0) if pace.slices is None else self
