@@ -1,6 +1,8 @@
 """Text handling inside a task, on the buffers of Arrow batches: no Python object is made per word."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import os
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,22 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def releasing_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The task function ``work``, followed by a return of freed memory to the operating system.
+
+    Spark keeps idle Python workers. Arrow's allocator and the C library's, which serves NumPy, would leave each at its
+    peak size through all later stages.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
+
+    return task
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes in column ``text``, or with one longer text."""
     for batch in batches:

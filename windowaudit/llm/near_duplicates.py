@@ -19,9 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.llm.batches import bounds_of, in_slices, mix, run_bounds, sum_runs
+from windowaudit.llm.batches import bounds_of, in_slices, mix, releasing_memory, run_bounds, sum_runs
 from windowaudit.llm.partenum import SIGNATURE, Similarity, fingerprints
-from windowaudit.llm.rows import join_groups, look_up, one_row_per_id, repeated_groups, with_ids, without_ids
+from windowaudit.llm.rows import (
+    join_groups,
+    look_up,
+    materialize_in_small_batches,
+    one_row_per_id,
+    repeated_groups,
+    with_ids,
+    without_ids,
+)
 from windowaudit.llm.sieve import Sieve, sieve_for
 from windowaudit.operators.components import connected_components
 from windowaudit.storage import materialize
@@ -49,8 +57,8 @@ def similarity_classes(
     distinct = without_ids(texts, members.where("doc_id != first"))
     sieve = sieve or sieve_for(docs.sparkSession, members.agg(F.sum("n_shingles")).first()[0] or 0, SIGNATURE)
 
-    buckets = materialize(_buckets(distinct, similarity, sieve))
-    sets = materialize(_shingle_sets(with_ids(texts, buckets.select("doc_id").distinct()), similarity))
+    buckets = materialize_in_small_batches(_buckets(distinct, similarity, sieve))
+    sets = materialize_in_small_batches(_shingle_sets(with_ids(texts, buckets.select("doc_id").distinct()), similarity))
     placed = materialize(_compare_with_pivots(buckets, sets, similarity))
     links = placed.where("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     links = links.union(_compare_blocks(buckets, placed, sets, similarity, block_shingles))
@@ -72,13 +80,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 def _copy_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, n_shingles`` and the ``first`` document with the same non-empty set."""
 
+    @releasing_memory
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             shingles, bounds = similarity.shingle_sets(batch["text"])
             columns = [batch["doc_id"], np.diff(bounds), *fingerprints(shingles, bounds)]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "low", "high"])
 
-    profiles = materialize(texts.mapInArrow(profile, "doc_id long, n_shingles long, low long, high long"))
+    schema = "doc_id long, n_shingles long, low long, high long"
+    profiles = materialize_in_small_batches(texts.mapInArrow(profile, schema))
     classes = repeated_groups(profiles.where("n_shingles > 0"), ["low", "high"], F.min("doc_id").alias("first"))
     return join_groups(profiles, classes, ["low", "high"], "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")
@@ -134,6 +144,7 @@ def _shared_signatures(postings: np.ndarray) -> pa.RecordBatch:
 
 
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @releasing_memory
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             shingles, bounds = similarity.shingle_sets(batch["text"])

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from windowaudit.operators.joins import is_small
-from windowaudit.session import shuffle_partitions
+from windowaudit.session import session_settings, shuffle_partitions
 from windowaudit.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _HOT_GROUP_ROWS = 100
 _MOST_HOT_GROUPS = 10_000
+_TEXT_BATCH_BYTES = 2**22
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -29,6 +30,15 @@ def bit_of(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows that Python makes of texts, which it gets a few megabytes at a time.
+
+    An Arrow batch lies twice outside the JVM's heap and once in the worker, and Spark's usual one is far larger.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BATCH_BYTES)}):
+        return materialize(rows)
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``. Null equals null."""
     return _filter_by_id(docs, unwanted, "left_anti")

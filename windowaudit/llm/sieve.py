@@ -20,7 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from windowaudit.llm.batches import mix, run_bounds
+from windowaudit.llm.batches import mix, releasing_memory, run_bounds
 from windowaudit.llm.planes import from_planes, to_planes
 from windowaudit.session import shuffle_partitions
 
@@ -63,10 +63,12 @@ class Sieve:
         while strides[0] * self.fan_out < self.buckets:
             strides.insert(0, strides[0] * self.fan_out)
 
+        @releasing_memory
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for postings in post(batches):
                 yield _packed(self._addressed(postings), strides[0], TaskContext.get().partitionId())
 
+        @releasing_memory
         def sift(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = np.zeros(0, dtype)
             for postings in _unpacked(packs, dtype):

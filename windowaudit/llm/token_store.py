@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from windowaudit import storage
-from windowaudit.llm.batches import bounds_of, buffers_of, in_slices, spans_of
+from windowaudit.llm.batches import bounds_of, buffers_of, in_slices, releasing_memory, spans_of
 from windowaudit.llm.planes import from_planes, to_planes
+from windowaudit.llm.rows import materialize_in_small_batches
 from windowaudit.llm.tokenizer import ID, Encoder, TokenizerFile, shared_encoder
 from windowaudit.session import shuffle_partitions
 
@@ -88,9 +89,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: TokenizerFile, layo
         .repartitionByRange(layout.shards or shuffle_partitions(spark), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    chunks = storage.materialize(
-        in_order.mapInArrow(lambda batches: _write_shard(batches, folder, encoder, layout), from_arrow_schema(_INDEX))
-    )
+    write = releasing_memory(lambda batches: _write_shard(batches, folder, encoder, layout))
+    chunks = materialize_in_small_batches(in_order.mapInArrow(write, from_arrow_schema(_INDEX)))
     # This window sees one row per shard.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = chunks.groupBy("shard").agg(F.zeroifnull(F.sum(F.sum("n_ids")).over(earlier)).alias("before"))
@@ -108,6 +108,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     by_shard = index.repartitionById(shards, "shard").sortWithinPartitions("start")
 
+    @releasing_memory
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, lengths, pending = [], [], bytearray()
         for chunk, ids in _read_chunks(batches, folder):

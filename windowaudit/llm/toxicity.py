@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowaudit.llm.batches import in_slices
-from windowaudit.llm.rows import text_or_empty, without_ids
+from windowaudit.llm.batches import in_slices, releasing_memory
+from windowaudit.llm.rows import materialize_in_small_batches, text_or_empty, without_ids
 from windowaudit.llm.text_cnn import CnnSettings, TextCnn
 from windowaudit.operators.joins import broadcast_if_small
 from windowaudit.storage import materialize
@@ -57,7 +57,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     labels = materialize(labels.groupBy("doc_id").agg(toxic).dropna())
     model = fit_classifier(training_sample(docs, labels, settings), settings.network)
-    scores = materialize(score_texts(docs, model))
+    scores = materialize_in_small_batches(score_texts(docs, model))
     thresholds = broadcast_if_small(materialize(calibrate(scores.join(labels, "doc_id"), settings)))
     threshold = F.coalesce("threshold", F.lit(settings.default_threshold))
     return scores.join(thresholds, scores["lang"].eqNullSafe(thresholds["lang"]), "left").select(
@@ -85,6 +85,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
 def fit_classifier(sample: DataFrame, settings: CnnSettings) -> bytes:
     """Fit the network on a ``training_sample``, and return its arrays in NumPy's ``.npz`` format."""
 
+    @releasing_memory
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices, saved = list(in_slices(batches)), io.BytesIO()
         labels = np.array([label for batch in slices for label in batch["toxic"].to_pylist()], int)
@@ -101,6 +102,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, lang, score``, with no shuffle."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @releasing_memory
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = TextCnn(**np.load(io.BytesIO(shared.value)))
         for batch in in_slices(batches):
