@@ -9,7 +9,8 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, words_of
 from tests.support import rows
 from windowaudit.llm.jobs import judge_document_quality
-from windowaudit.llm.quality import QualityRules, judge_quality
+from windowaudit.llm.quality import _TOKEN, QualityRules, judge_quality
+from windowaudit.llm.rows import matches_of, text_or_empty
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -55,6 +56,18 @@ def test_score_is_the_mean_log_ratio_of_the_features(spark):
     assert (scores, kept) == (pytest.approx(expected, abs=1e-4), (True, False))
 
 
+def test_tokens_are_runs_of_letters_or_of_punctuation(spark):
+    # Made up for the test: each character between letters, between punctuation, and alone.
+    texts = [*ODD_TEXTS, *(f"a{chr(code)}b !{chr(code)}? {chr(code)}" for code in [*range(0x180), 0xFFFF, 0x10FFFF])]
+    token = rf"[0-9A-Za-z\x80-\U0010FFFF]+|[{re.escape(string.punctuation)}]+"
+    found = documents(spark, list(enumerate(texts))).select("doc_id", matches_of(_TOKEN, text_or_empty()))
+    assert rows(found) == [(doc_id, re.findall(token, text or "")) for doc_id, text in enumerate(texts)]
+
+
+def test_token_pattern_has_no_slow_character_ranges():
+    assert "-" not in _TOKEN
+
+
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, medium_feed):
     docs = dict(stored(medium_feed, "documents", "doc_id", "text"))
     labels = dict(stored(medium_feed, "labels", "doc_id", "quality"))

@@ -10,6 +10,7 @@ Odd input: a null text is empty; it scores 0 and fails the base rules. Every row
 trusted text all scores are 0. An empty table gives an empty result, and other columns are never read.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from windowaudit.llm.rows import WORD, matches_of, text_or_empty, with_ids, without_ids
 from windowaudit.storage import materialize
 
+# Spelled out, because Java looks listed characters up in one table but tries ranges one by one, several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_PUNCTUATION = "".join(rf"\x{ord(mark):02X}" for mark in string.punctuation)
 # A run of ASCII punctuation is a token of its own, so that markup and decoration become frequent features.
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]++|[!-/:-@\[-`{-~]++"
+_TOKEN = f"[^{_SEPARATORS}]+|[{_PUNCTUATION}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _LOW_HALF = 2**32 - 1
